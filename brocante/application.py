@@ -55,7 +55,7 @@ def run(
 
 def status(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row on the tables that `run` keeps: KPIs, graph size and the newest window."""
-    graph = graph_job().store(spark, output_dir)
+    graph = graph_job().store(spark, output_dir).pinned()
     windows = window_job().store(spark, output_dir).read(WINDOWS)
     figures = {
         "vertex_count": graph.read(VERTICES).agg(F.count("*")),

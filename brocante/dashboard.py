@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from brocante.operators import serving
 from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
 from brocante.session import side_by_side
-from brocante.sources.snapshots import OUTPUT_TABLES, first_with_rows, folder_names
-from brocante.sources.store import Store
+from brocante.sources.snapshots import first_with_rows, folder_names
+from brocante.sources.store import Table
 from brocante.sources.tables import empty_table
-from brocante.streaming.graph import graph_job
-from brocante.streaming.windows import window_job
+from brocante.streaming.graph import EDGES, KPIS, VERTICES, graph_job
+from brocante.streaming.windows import WINDOWS, window_job
 
 logger = logging.getLogger(__name__)
 
+_JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "false"}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -42,6 +44,16 @@ class Dashboard:
         scalars = [figure.scalar().alias(name) for name, figure in figures.items()]
         return self.kpis.select("*", *scalars)
 
+    def to_json(self) -> str:
+        """All panels as one JSON object for a page to draw. The display limits bound its size."""
+        panels = {"nodes": self.nodes, "edges": self.edges, "windows": self.windows}
+        lists = [
+            panel.agg(F.sort_array(F.collect_list(F.struct(*panel.columns)))).scalar().alias(name)
+            for name, panel in panels.items()
+        ]
+        page = F.struct(F.struct(*self.kpis.columns).alias("kpis"), *lists)
+        return self.kpis.select(F.to_json(page, _JSON_OPTIONS)).first()[0]
+
 
 def load_output(
     spark: SparkSession,
@@ -50,20 +62,17 @@ def load_output(
 ) -> dict[str, DataFrame]:
     """Each output table, from the first of its folders that holds rows.
 
-    Where a running job writes the folder, batches that it has not committed are left out.
+    The tables of a streaming job are read as of its last commit, from its merged folders.
     """
-    graph, windows = (Store(spark, output_dir, job.name) for job in (graph_job(), window_job()))
-    committed = {store: store.batch_count() for store in (graph, windows) if store.exists()}
-
-    def load(table: str) -> DataFrame:
-        _, rows = first_with_rows(spark, output_dir, folders_of(table))
-        store = windows if table == "windows" else graph
-        if store in committed and "batch_id" in rows.columns:
-            return rows.where(F.col("batch_id") < committed[store])
-        return rows
-
-    loads = [partial(load, table) for table in OUTPUT_TABLES]
-    return dict(zip(OUTPUT_TABLES, side_by_side(spark, *loads)))
+    graph, windows = (job.store(spark, output_dir).pinned() for job in (graph_job(), window_job()))
+    stores = {VERTICES: graph, EDGES: graph, KPIS: graph, WINDOWS: windows}
+
+    def load(table: Table) -> tuple[str, DataFrame]:
+        if stores[table].keeps(table):
+            return table.name, stores[table].versions(table)
+        return table.name, first_with_rows(spark, output_dir, folders_of(table.name))[1]
+
+    return dict(side_by_side(spark, *[partial(load, table) for table in stores]))
 
 
 def refresh(tables: dict[str, DataFrame], max_edges: int = serving.MAX_EDGES) -> Dashboard:

@@ -1,17 +1,19 @@
-"""Connected components, by randomized contraction (Bögeholz et al. 2020).
+"""Connected components, by spreading random labels and contracting the graph.
 
-At each step every vertex takes the name of the member of its neighborhood, itself included, with
-the lowest hash. That shrinks the graph by a constant factor, so the number of steps grows with the
-logarithm of its size and not with the length of its paths.
+Every vertex draws a number and takes the lowest one within a few links. Vertices with the same
+number then become one vertex of a much smaller graph. The number of contractions grows with the
+logarithm of the graph's size, and not with the length of its paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brocante.graph.links import both_ways, undirected
-from brocante.operators.joins import salted_join, salted_lookups
+from brocante.graph.links import cached_graph, iterate, undirected
+from brocante.operators.joins import salted_join
 from brocante.scratch import checkpointed, written
 from brocante.sources.store import Store, Table
 
@@ -22,7 +24,7 @@ COMPONENTS = Table(
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each id, the smallest id of its ``component`` and the ``component_size``."""
-    return name_groups(_label(written(links)), "component")
+    return name_groups(_label(links), "component")
 
 
 def update_components(store: Store, links: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def update_components(store: Store, links: DataFrame) -> DataFrame:
     """
     (stored,) = store.newest(COMPONENTS)
     before = stored.select("id", F.col("component").alias("old_component"))
-    labels = _label(written(links.unionByName(before.toDF("src", "dst"))))
+    labels = _label(undirected(links.unionByName(before.toDF("src", "dst"))))
     members = checkpointed(labels.join(before, "id", "left"))
     components = members.groupBy("label").agg(
         F.min("id").alias("component"),
@@ -52,23 +54,18 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     return salted_join(members, groups, "label").drop("label")
 
 
-def _label(links: DataFrame, depth: int = 0) -> DataFrame:
-    """A stored table that gives each id, as ``label``, one id that stands for its component."""
-
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("id"))
-
-    lowest = F.min(F.least(drawn("id"), drawn("neighbor")))
-    leaders = written(both_ways(links).groupBy("id").agg(lowest["id"].alias("label")))
-    contracted = written(
-        undirected(
-            salted_lookups(links, src=leaders.toDF("src", "a"), dst=leaders.toDF("dst", "b"))
-            .where(F.col("a") != F.col("b"))
-            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        )
-    )
-    if contracted.isEmpty():
-        return leaders
-    deeper = _label(contracted, depth + 1).toDF("label", "deeper")
-    merged = salted_join(leaders, deeper, "label", "left")
+def _label(links: DataFrame, is_contracted: bool = False) -> DataFrame:
+    """A stored table that gives each id, as ``label``, a number that stands for its component."""
+    # On a single 64-bit number this hash is one-to-one, so no two vertices draw the same.
+    draw = F.col("id") if is_contracted else F.xxhash64(F.monotonically_increasing_id())
+    with cached_graph(links) as graph:
+        drawn = graph.vertices.select("id", draw.alias("label"))
+        labels = iterate(drawn, partial(graph.gather, label=F.min("label")))
+        nearby = graph.send(labels).select("id", F.col("label").alias("dst")).distinct()
+        touching = salted_join(nearby, labels.toDF("id", "src"), "id", hot=graph.hubs)
+        borders = written(touching.where(F.col("src") < F.col("dst")).drop("id").distinct())
+    if borders.isEmpty():
+        return labels
+    deeper = _label(borders, is_contracted=True).toDF("label", "deeper")
+    merged = salted_join(labels, deeper, "label", "left")
     return written(merged.select("id", F.coalesce("deeper", "label").alias("label")))

@@ -6,38 +6,34 @@ bound of at least h. Bounds only fall, and settle on the core numbers of all cor
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brocante.graph.links import STEPS_PER_CHECKPOINT, cached_graph, iterate
-from brocante.scratch import checkpointed
+from brocante.graph.links import Graph, cached_graph, converge, is_own, own
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
     """Each vertex's ``degree``, and as ``core_number`` the largest k whose k-core holds it."""
     with cached_graph(links) as graph:
-
-        def tighten(bounds: DataFrame) -> DataFrame:
-            # Neighbors are counted per bound first. A graph with m links has fewer than
-            # 2 * sqrt(m) different bounds, so even a hub sorts only a short list.
-            at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
-            return (
-                graph.arcs.send(bounds)
-                .groupBy("id", "bound")
-                .count()
-                .select("id", F.least("bound", at_least).alias("bound"))
-                .groupBy("id")
-                .agg(F.max("bound").alias("bound"))
-            )
-
-        bounds = graph.vertices.toDF("id", "bound")
-        before, total = None, _total(bounds)
-        while total != before:
-            bounds = iterate(bounds, tighten, STEPS_PER_CHECKPOINT)
-            before, total = total, _total(bounds)
-        core = F.zeroifnull("bound").cast("int").alias("core_number")
-        return checkpointed(graph.vertices.join(bounds, "id", "left").select("id", "degree", core))
-
-
-def _total(bounds: DataFrame) -> int:
-    return bounds.agg(F.sum("bound")).first()[0] or 0
+        bounds = converge(graph.vertices.toDF("id", "bound"), partial(_tighten, graph))
+    return bounds.select("id", "degree", F.col("bound").cast("int").alias("core_number"))
+
+
+def _tighten(graph: Graph, bounds: DataFrame) -> DataFrame:
+    # Neighbors are counted per bound first. A graph with m links has fewer than 2 * sqrt(m)
+    # different bounds, so even a hub sorts only a short list.
+    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
+    return (
+        graph.send(bounds.select("id", "bound"))
+        .groupBy("id", "bound")
+        .agg(F.count_if(~is_own()).alias("count"), own("bound").alias("before"))
+        .withColumn("bound", F.least("bound", at_least))
+        .groupBy("id")
+        .agg(
+            F.sum("count").alias("degree"),
+            F.max("bound").alias("bound"),
+            (F.max("bound") < F.max("before")).alias("changed"),
+        )
+    )

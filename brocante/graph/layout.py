@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import uniform_hash
-from brocante.graph.links import Arcs, cached_graph
-from brocante.operators.joins import stack
+from brocante.graph.links import cached_graph, from_neighbors, own
 from brocante.scratch import checkpointed
 
 AXES = ("x", "y")
@@ -32,54 +31,53 @@ HEAT = 0.3
 def force_layout(links: DataFrame, steps: int = 20, seed: int = 42) -> DataFrame:
     """Each vertex's ``degree`` and its place ``x``, ``y`` in the square from -1 to 1."""
     scattered = {axis: uniform_hash(F.lit(seed), F.lit(axis), "id") * 2 - 1 for axis in AXES}
+    pulled, cell, pushed = _pulled(), _cell(), _pushed()
+    mass = F.col("degree") + 1
+    weighed = [F.sum(mass), *[F.sum(mass * F.col(axis)) / F.sum(mass) for axis in AXES]]
     with cached_graph(links) as graph:
         places = graph.vertices.withColumns(scattered)
         for step in range(steps):
-            pulled = checkpointed(_pull(graph.arcs, places))
-            places = _push(pulled, limit=HEAT * (1 - step / (2 * steps)))
+            gridded = checkpointed(graph.gather(places, **pulled).withColumn("cell", cell))
+            limit = F.lit(HEAT * (1 - step / (2 * steps)))
+            field = _field(gridded.groupBy("cell").agg(*weighed)).withColumn("limit", limit)
+            places = gridded.join(F.broadcast(field), "cell").select("id", "degree", *pushed)
     return places
 
 
-def _pull(arcs: Arcs, places: DataFrame) -> DataFrame:
-    def pulled(axis: str) -> Column:
-        own = F.max(F.when(F.col("sender").isNull(), F.col(axis)))
-        neighbors = F.avg(F.when(F.col("sender").isNotNull(), F.col(axis)))
-        return (own + PULL * F.zeroifnull(neighbors - own)).alias(axis)
-
-    return (
-        stack(places, arcs.send(places.drop("degree")))
-        .groupBy("id")
-        .agg(F.max("degree").alias("degree"), *[pulled(axis) for axis in AXES])
-    )
+def _pulled() -> dict[str, Column]:
+    """The aggregates that move a vertex towards the mean of its neighbors."""
+    moved = {
+        axis: own(axis) + PULL * F.zeroifnull(F.avg(from_neighbors(F.col(axis))) - own(axis))
+        for axis in AXES
+    }
+    return {"degree": own("degree"), **moved}
 
 
-def _push(places: DataFrame, limit: float) -> DataFrame:
-    """Move each vertex by repulsion less gravity, but no farther than ``limit``."""
+def _cell() -> Column:
     column, row = (F.least(F.floor((F.col(axis) + 1) * GRID / 2), F.lit(GRID - 1)) for axis in AXES)
-    gridded = places.withColumn("cell", column * GRID + row)
+    return column * GRID + row
+
+
+def _pushed() -> list[Column]:
+    """A vertex's place after repulsion less gravity has moved it, no farther than ``limit``."""
 
     def force(axis: str) -> Column:
         within_cell = F.col("density") * (F.col(axis) - F.col(f"center_{axis}"))
         return PUSH * (F.col(f"field_{axis}") + within_cell - F.col(axis))
 
-    brake = limit / F.greatest(F.hypot(*[force(axis) for axis in AXES]), F.lit(limit))
-    moved = {
-        axis: F.greatest(F.least(F.col(axis) + brake * force(axis), F.lit(1.0)), F.lit(-1.0))
+    brake = F.col("limit") / F.greatest(F.hypot(*[force(axis) for axis in AXES]), "limit")
+    return [
+        F.greatest(F.least(F.col(axis) + brake * force(axis), F.lit(1.0)), F.lit(-1.0)).alias(axis)
         for axis in AXES
-    }
-    field = F.broadcast(_field(gridded))
-    return gridded.join(field, "cell").withColumns(moved).select(*places.columns)
+    ]
 
 
-def _field(gridded: DataFrame) -> DataFrame:
-    """One row per grid cell: its density, its center of mass, and the push of all other cells.
+def _field(cells: DataFrame) -> DataFrame:
+    """From each grid cell's mass and center: its density, and the push of all other cells.
 
-    Masses are scaled so that an even disc of radius 1 has density 1 and just balances gravity.
+    The grid has `GRID` squared cells, whatever the size of the graph. Masses are scaled so that an
+    even disc of radius 1 has density 1 and just balances gravity.
     """
-    mass = F.col("degree") + 1
-    cells = gridded.groupBy("cell").agg(
-        F.sum(mass), *[F.sum(mass * F.col(axis)) / F.sum(mass) for axis in AXES]
-    )
     grid = np.zeros((GRID * GRID, 3))
     for cell, *figures in cells.collect():
         grid[cell] = figures
@@ -98,4 +96,4 @@ def _field(gridded: DataFrame) -> DataFrame:
         "field_x": field.real,
         "field_y": field.imag,
     }
-    return gridded.sparkSession.createDataFrame(pa.table(columns))
+    return cells.sparkSession.createDataFrame(pa.table(columns))

@@ -1,22 +1,30 @@
-"""The undirected graph on which the algorithms run, laid out for repeated joins."""
+"""The undirected graph on which the algorithms run, laid out for repeated joins.
+
+The arcs are partitioned and sorted by their sender once. A step of an algorithm joins them, where
+they lie, with one row per vertex, and shuffles only what each task has combined per receiver.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import fan_out
-from brocante.operators.graph_tables import event_edges
 from brocante.operators.joins import HotKeys
-from brocante.scratch import checkpointed
-from brocante.session import shuffle_partitions
+from brocante.scratch import checkpointed, written
+from brocante.session import overrides
 
 STEPS_PER_CHECKPOINT = 5
 
+# A graph is spread over all cores, unless a partition would hold fewer or more links than this.
+MIN_LINKS_PER_PARTITION = 50_000
+MAX_LINKS_PER_PARTITION = 4_000_000
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each linked pair once, with ``src <= dst``. Self-links stay, so that no id gets lost."""
@@ -27,64 +35,109 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def event_links(events: DataFrame) -> DataFrame:
     """The `undirected` links of each clean event's product to its user and to its seller."""
-    return undirected(events.select(event_edges()))
-
-
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link as seen from either end: (``id``, ``neighbor``)."""
-    src, dst = F.col("src"), F.col("dst")
-    return links.select(fan_out({"id": src, "neighbor": dst}, {"id": dst, "neighbor": src}))
+    partners = F.explode(F.array("user_id", "seller_id"))
+    return undirected(events.select(partners.alias("src"), F.col("product_id").alias("dst")))
 
 
 @dataclass(frozen=True)
 class Arcs:
-    """Cached (``id``, ``neighbor``) rows, partitioned and sorted once by their sender.
-
-    A step of an algorithm then shuffles one value per vertex, never the arcs. The arcs of a hub
-    are split over many partitions, and only the hub's value is copied.
-    """
+    """Cached (``id``, ``neighbor``) rows. Those of a hub are split over many partitions."""
 
     rows: DataFrame
     hubs: HotKeys
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Hand each vertex's row to its neighbors: ``id`` is the receiver, ``sender`` the other."""
+        """Hand each vertex's row along its arcs: ``id`` is the receiver, ``sender`` the other."""
         payload = [name for name in values.columns if name != "id"]
         return self.rows.join(self.hubs.copy(values, ["id"]), self.hubs.join_key(["id"])).select(
             F.col("neighbor").alias("id"), F.col("id").alias("sender"), *payload
         )
 
-
-@contextmanager
-def cached_arcs(arcs: DataFrame) -> Iterator[Arcs]:
-    """Lay stored arcs out as `Arcs` for the length of a block."""
-    hubs = HotKeys.find(arcs, ["id"])
-    with _cached_by(hubs.scatter(arcs, ["id"]), hubs.join_key(["id"])) as rows:
-        yield Arcs(rows, hubs)
+    def gather(self, values: DataFrame, **aggregates: Column) -> DataFrame:
+        """`send` the rows, and aggregate what each vertex receives."""
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.send(values).groupBy("id").agg(*named)
 
 
 @dataclass(frozen=True)
-class Graph:
-    """All vertices (``id``, ``degree``), linked or not, and the arcs between different ones."""
+class Graph(Arcs):
+    """An arc each way for every link, and the stored ``vertices`` (``id``, ``degree``).
+
+    Every vertex, linked or not, also has one arc to itself, over which it receives its `own` row.
+    """
 
     vertices: DataFrame
-    arcs: Arcs
+
+
+def is_own() -> Column:
+    """Whether a received row is the vertex's own."""
+    return F.col("id") == F.col("sender")
+
+
+def own(name: str) -> Column:
+    """The aggregate that keeps a vertex's own value."""
+    return F.max(F.when(is_own(), F.col(name)))
+
+
+def from_neighbors(value: Column) -> Column:
+    """A received value, or null if the vertex sent it itself, so that aggregates skip it."""
+    return F.when(~is_own(), value)
+
+
+def planned_for(links: DataFrame) -> AbstractContextManager[None]:
+    """Set the session up, for the length of a block, to iterate over some stored links.
+
+    All steps use one number of partitions, sized to the links, so that their tables stay aligned.
+    There is then nothing to adapt or to broadcast, and every step can run the same compiled code.
+    """
+    spark, count = links.sparkSession, links.count()
+    partitions = max(
+        min(count // MIN_LINKS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism),
+        math.ceil(count / MAX_LINKS_PER_PARTITION),
+    )
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return overrides(spark, settings)
+
+
+@contextmanager
+def cached_arcs(arcs: DataFrame, hubs: HotKeys | None = None) -> Iterator[Arcs]:
+    """Lay stored arcs out as `Arcs` for the length of a block within `planned_for`."""
+    hubs = hubs or HotKeys.find(arcs, ["id"])
+    key = hubs.join_key(["id"])
+    rows = hubs.scatter(arcs, ["id"]).repartition(*key).sortWithinPartitions(*key).persist()
+    try:
+        yield Arcs(rows, hubs)
+    finally:
+        rows.unpersist()
 
 
 @contextmanager
 def cached_graph(links: DataFrame) -> Iterator[Graph]:
     """Cache `undirected` links as a `Graph` for the length of a block.
 
-    The links are checkpointed first, so a lost executor's share is rebuilt from shared storage.
+    A lost executor's share is rebuilt from tables on shared storage. Checkpoints would not do
+    here: in a plan that reads it twice, Spark overlooks a cache built on a partitioned one.
     """
-    ends = both_ways(checkpointed(links))
-    is_arc = F.col("id") != F.col("neighbor")
-    degrees = ends.groupBy("id").agg(F.count_if(is_arc).alias("degree"))
-    with cached_arcs(ends.where(is_arc)) as arcs, _cached_by(degrees, ["id"]) as vertices:
-        yield Graph(vertices, arcs)
+    links, src, dst = written(links), F.col("src"), F.col("dst")
+    ends = links.select(fan_out({"id": src, "neighbor": dst}, {"id": dst, "neighbor": src}))
+    is_link = F.col("id") != F.col("neighbor")
+    with planned_for(links):
+        vertices = written(ends.groupBy("id").agg(F.count_if(is_link).alias("degree")))
+        loops = vertices.select("id", F.col("id").alias("neighbor"))
+        hubs = HotKeys.largest(vertices, ["id"], "degree")
+        with cached_arcs(ends.where(is_link).unionByName(loops), hubs) as arcs:
+            yield Graph(arcs.rows, hubs, vertices)
+
 
+Step = Callable[[DataFrame], DataFrame]
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+
+def iterate(state: DataFrame, step: Step, times: int = STEPS_PER_CHECKPOINT) -> DataFrame:
     """Apply a step some number of times, with a checkpoint every few steps and at the end."""
     for done in range(1, times + 1):
         state = step(state)
@@ -93,11 +146,9 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     return state
 
 
-@contextmanager
-def _cached_by(rows: DataFrame, key: list[str]) -> Iterator[DataFrame]:
-    partitions = shuffle_partitions(rows.sparkSession)
-    cached = rows.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+def converge(state: DataFrame, step: Step) -> DataFrame:
+    """Apply a step until it marks no vertex as ``changed``."""
+    while True:
+        state = iterate(state, step)
+        if not state.agg(F.bool_or("changed")).first()[0]:
+            return state.drop("changed")

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.functions.measures import is_action, sums
-from brocante.graph.links import STEPS_PER_CHECKPOINT, Arcs, cached_arcs, cached_graph, iterate
+from brocante.functions.measures import is_action
+from brocante.graph.links import (
+    STEPS_PER_CHECKPOINT,
+    Arcs,
+    cached_arcs,
+    cached_graph,
+    from_neighbors,
+    iterate,
+    own,
+    planned_for,
+)
 from brocante.schema import PURCHASE, SELLER
-from brocante.scratch import checkpointed
+from brocante.scratch import checkpointed, written
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -21,12 +32,12 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
         count = max(count, 1)
         # Unlinked vertices all have this score and spread it evenly, so it needs no pass over them.
         floor = 1 / count
+        degree, inflow = own("degree"), damping * _inflow()
 
         def step(scores: DataFrame) -> DataFrame:
             nonlocal floor
             floor = (1 - damping + damping * unlinked * floor) / count
-            flowed = _with_inflow(graph.vertices, graph.arcs, scores)
-            return flowed.withColumn("score", floor + damping * F.col("score"))
+            return graph.gather(scores, degree=degree, score=floor + inflow)
 
         return iterate(graph.vertices.withColumn("score", F.lit(floor)), step, iterations)
 
@@ -35,17 +46,17 @@ def seed_affinity(
     links: DataFrame, seeds: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """How close each vertex is to the ids in ``seeds``: PageRank that restarts only at those."""
-    seeds = checkpointed(seeds.toDF("id").distinct())
-    weight = F.when(F.col("is_seed"), 1 / max(seeds.count(), 1)).otherwise(0.0)
+    seeds = checkpointed(seeds.toDF("id").distinct().withColumn("is_seed", F.lit(True)))
+    weight = 1 / max(seeds.count(), 1)
+    score = (1 - damping) * weight * own("is_seed").cast("double") + damping * _inflow()
     with cached_graph(links) as graph:
-        marked = graph.vertices.join(seeds.withColumn("is_seed", F.lit(True)), "id", "left")
-        vertices = checkpointed(marked.fillna({"is_seed": False}))
-
-        def step(scores: DataFrame) -> DataFrame:
-            flowed = _with_inflow(vertices, graph.arcs, scores)
-            return flowed.withColumn("score", (1 - damping) * weight + damping * F.col("score"))
-
-        return iterate(vertices.withColumn("score", weight), step, iterations).drop("degree")
+        start = (
+            graph.vertices.join(seeds, "id", "left")
+            .fillna({"is_seed": False})
+            .withColumn("score", weight * F.col("is_seed").cast("double"))
+        )
+        step = partial(graph.gather, degree=own("degree"), is_seed=own("is_seed"), score=score)
+        return iterate(start, step, iterations).drop("degree")
 
 
 def hubs_and_authorities(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -56,8 +67,9 @@ def hubs_and_authorities(events: DataFrame, iterations: int = ITERATIONS) -> Dat
     """
     if iterations < 1:
         raise ValueError("sellers have no score before the first iteration")
-    pairs = checkpointed(events.where(is_action(PURCHASE)).select("user_id", "seller_id").distinct())
+    pairs = written(events.where(is_action(PURCHASE)).select("user_id", "seller_id").distinct())
     with (
+        planned_for(pairs),
         cached_arcs(pairs.toDF("id", "neighbor")) as to_sellers,
         cached_arcs(pairs.toDF("neighbor", "id")) as to_buyers,
     ):
@@ -73,14 +85,13 @@ def hubs_and_authorities(events: DataFrame, iterations: int = ITERATIONS) -> Dat
     )
 
 
-def _summed(arcs: Arcs, scores: DataFrame) -> DataFrame:
-    return arcs.send(scores).groupBy("id").agg(*sums("score"))
+def _inflow() -> Column:
+    """What a vertex receives when each neighbor splits its score among its links."""
+    return F.zeroifnull(F.sum(from_neighbors(F.col("score") / F.col("degree"))))
 
 
-def _with_inflow(vertices: DataFrame, arcs: Arcs, scores: DataFrame) -> DataFrame:
-    """The vertices with the ``score`` they receive when each splits its own among its neighbors."""
-    shares = scores.select("id", F.try_divide("score", "degree").alias("score"))
-    return vertices.join(_summed(arcs, shares), "id", "left").fillna({"score": 0.0})
+def _summed(arcs: Arcs, scores: DataFrame) -> DataFrame:
+    return arcs.gather(scores, score=F.sum("score"))
 
 
 def _scaled_to_one(scores: DataFrame) -> DataFrame:

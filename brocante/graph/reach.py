@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brocante.graph.links import cached_graph
-from brocante.operators.joins import stack
+from brocante.graph.links import cached_graph, own
 from brocante.scratch import checkpointed
 
 # 2^10 registers: 1 KB per vertex at most, and a standard error of 3.3%.
@@ -20,24 +19,15 @@ PRECISION = 10
 def estimate_reach(links: DataFrame, max_hops: int = 3, precision: int = PRECISION) -> DataFrame:
     """Each vertex's ``degree``, and as ``reach_<n>`` the ids within n links, itself included."""
     with cached_graph(links) as graph:
-        itself = graph.vertices.withColumn("neighbor", F.col("id"))
-        balls = (
-            stack(itself, graph.arcs.rows)
-            .groupBy("id")
-            .agg(
-                F.max("degree").alias("degree"),
-                F.hll_sketch_agg(F.xxhash64("neighbor"), precision).alias("ball"),
-            )
+        balls = graph.rows.groupBy("id").agg(
+            (F.count("*") - 1).alias("degree"),
+            F.hll_sketch_agg(F.xxhash64("neighbor"), precision).alias("ball"),
         )
         at_least = F.col("degree") + 1
         for hops in range(2, max_hops + 1):
-            balls = checkpointed(balls)
-            known = [F.max(name).alias(name) for name in balls.drop("id", "ball").columns]
-            balls = (
-                stack(balls, graph.arcs.send(balls.select("id", "ball")))
-                .groupBy("id")
-                .agg(*known, F.hll_union_agg("ball").alias("ball"))
-                .withColumn(f"reach_{hops}", F.greatest(F.hll_sketch_estimate("ball"), at_least))
+            known = {name: own(name) for name in balls.drop("id", "ball").columns}
+            balls = graph.gather(balls, **known, ball=F.hll_union_agg("ball")).withColumn(
+                f"reach_{hops}", F.greatest(F.hll_sketch_estimate("ball"), at_least)
             )
             at_least = F.col(f"reach_{hops}")
         return checkpointed(balls.drop("ball"))

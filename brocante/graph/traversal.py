@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brocante.graph.links import Arcs, both_ways, cached_arcs, cached_graph
+from brocante.graph.links import Graph, cached_graph, converge, is_own, iterate, own, undirected
 from brocante.operators.joins import salted_lookups
 from brocante.schema import EDGE_COLUMNS, OFFER
-from brocante.scratch import checkpointed, scratch_folder
-from brocante.sources.snapshots import write_snapshot
+from brocante.scratch import checkpointed
 
 
 def hop_distances(links: DataFrame, source: str | None = None) -> DataFrame:
@@ -21,10 +20,10 @@ def hop_distances(links: DataFrame, source: str | None = None) -> DataFrame:
     links.
     """
     with cached_graph(links) as graph:
-        reached = _search(graph.arcs, _pick(graph.vertices, "degree", source))
-        return checkpointed(
-            graph.vertices.join(reached, "id", "left").select("id", "hops", "via")
-        )
+        reached = converge(_start(graph.vertices, "degree", source), partial(_advance, graph))
+        nearest = F.min(F.struct("hops", "sender"))["sender"]
+        ways = graph.gather(reached, hops=own("hops"), via=F.when(own("hops") > 0, nearest))
+        return checkpointed(graph.vertices.select("id").join(ways, "id", "left"))
 
 
 def seller_neighborhood(edges: DataFrame, seller: str | None = None, radius: int = 3) -> DataFrame:
@@ -34,37 +33,28 @@ def seller_neighborhood(edges: DataFrame, seller: str | None = None, radius: int
     """
     edges = checkpointed(edges)
     sellers = edges.where(F.col("relationship") == OFFER).groupBy(F.col("src").alias("id")).count()
-    with cached_arcs(both_ways(edges)) as arcs:
-        reached = _search(arcs, _pick(sellers, "count", seller), radius).select("id", "hops")
+    with cached_graph(undirected(edges)) as graph:
+        reached = iterate(_start(sellers, "count", seller), partial(_advance, graph), radius)
+    hops = reached.select("id", "hops")
     return salted_lookups(
-        edges, src=reached.toDF("src", "src_hops"), dst=reached.toDF("dst", "dst_hops")
+        edges, src=hops.toDF("src", "src_hops"), dst=hops.toDF("dst", "dst_hops")
     ).select(*EDGE_COLUMNS, "src_hops", "dst_hops")
 
 
-def _pick(candidates: DataFrame, size: str, chosen: str | None) -> DataFrame:
-    """The chosen id, or else the largest, ties going to the smallest id."""
+def _start(candidates: DataFrame, size: str, chosen: str | None) -> DataFrame:
+    """The search at the chosen id, or else at the largest, ties going to the smallest id."""
     if chosen is not None:
         candidates = candidates.where(F.col("id") == chosen)
-    return candidates.orderBy(F.desc(size), "id").limit(1).select("id")
-
-
-def _search(arcs: Arcs, source: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """The reached ids with ``via`` and ``hops``, as a table with one subfolder per distance.
-
-    Arcs go both ways, so a neighbor of the frontier is new unless it lies in the last two levels.
-    """
-    spark = source.sparkSession
-    folder = scratch_folder(spark)
-    frontier, behind = source.withColumn("via", F.lit(None).cast("string")), source.limit(0)
-    for hops in itertools.count():
-        level = write_snapshot(frontier, f"{folder}/hops={hops}").select("id")
-        if hops == max_hops or level.isEmpty():
-            break
-        frontier = (
-            arcs.send(level)
-            .groupBy("id")
-            .agg(F.min("sender").alias("via"))
-            .join(level.unionByName(behind), "id", "left_anti")
-        )
-        behind = level
-    return spark.read.schema("id string, via string, hops int").parquet(folder)
+    source = candidates.orderBy(F.desc(size), "id").limit(1)
+    return source.select("id", F.lit(0).alias("hops"), F.lit(True).alias("changed"))
+
+
+def _advance(graph: Graph, reached: DataFrame) -> DataFrame:
+    """Add the neighbors of the ids that the last step reached, and mark the new as ``changed``."""
+    hops = F.min(F.col("hops") + (~is_own()).cast("int"))
+    return (
+        graph.send(reached)
+        .where(F.col("changed") | is_own())
+        .groupBy("id")
+        .agg(hops.alias("hops"), F.bool_and(~is_own()).alias("changed"))
+    )

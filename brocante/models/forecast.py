@@ -60,7 +60,7 @@ def forecast_activity(
 
 
 def _market_rhythm(market: Counter, learned: range) -> tuple[list[float], list[float]]:
-    """From events per hour of the week: each hour of the day's share, and each weekly hour's factor.
+    """From events per hour of the week: a share per hour of the day, a factor per weekly hour.
 
     A factor turns what an hour of the day saw over all ``learned`` hours into one hour's worth.
     """

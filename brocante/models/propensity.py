@@ -51,7 +51,8 @@ def first_intents(events: DataFrame) -> DataFrame:
         )
         .withColumn("day", utc_day("intent_at"))
     )
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy("user_id").orderBy("day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
     records = (
         events.where(~is_action(LIKE))
         .groupBy("user_id", utc_day(at).alias("day"))
@@ -72,8 +73,10 @@ def predict_purchases(events: DataFrame, start: datetime, end: datetime) -> Data
     A logistic regression learns from the intents whose whole day lies before ``start``. No feature
     looks past the intent it describes.
     """
-    intents = checkpointed(first_intents(events)).withColumns(
-        {"features": array_to_vector(F.array(*_features())), "label": F.col("bought").cast("double")}
+    intents = (
+        checkpointed(first_intents(events))
+        .withColumn("features", array_to_vector(F.array(*_features())))
+        .withColumn("label", F.col("bought").cast("double"))
     )
     training = intents.where(shift_time("intent_at", PURCHASE_HORIZON) < start)
     wanted = intents.where((F.col("intent_at") >= start) & (F.col("intent_at") < end))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.measures import action_counts
+from brocante.operators.ordering import top_rows
 from brocante.scratch import checkpointed
 
 COUNTS = ("nb_aime", "nb_vout", "nb_achat", "nb_products")
@@ -17,7 +18,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 42) -> DataF
     """Each user's counts, their ``segment``, and their ``distance`` from its mean.
 
     A user's point is ln(1 + x) of each count. Many users share a point, so k-means runs on the
-    distinct points, weighted by their numbers of users.
+    distinct points, weighted by their numbers of users. If there are no more of those than
+    segments, each is a segment of its own.
     """
     users = checkpointed(
         events.groupBy("user_id").agg(
@@ -27,8 +29,11 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 42) -> DataF
     axes = {name: F.log1p(name) for name in COUNTS}
     point, weight = array_to_vector(F.array(*axes.values())), F.col("count")
     points = checkpointed(users.groupBy(*COUNTS).count()).withColumn("features", point)
-    if points.isEmpty():
-        return users.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    if points.count() <= segments:
+        numbered = top_rows(points, COUNTS, segments)
+        return users.join(F.broadcast(numbered), list(COUNTS)).select(
+            *users.columns, (F.col("position") - 1).alias("segment"), F.lit(0.0).alias("distance")
+        )
 
     model = KMeans(
         k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=0.005

@@ -18,6 +18,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 SALT = "salt"
 
+# How many rows of a barely hot key are looked at, which gives its size to about 5%.
+_PROBE_ROWS = 400
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,19 +35,31 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], min_rows: int | None = None) -> HotKeys:
-        """Count the keys of ``rows`` and take the largest, at most four per shuffle partition.
+        """Estimate the size of each key of ``rows``, and keep the `largest`.
+
+        The estimate only decides how rows are spread over tasks, and never changes a result.
+        """
+        share = min(1.0, _PROBE_ROWS / (min_rows or HOT_KEY_ROWS))
+        probe = rows.select(*key).sample(share, seed=0)
+        sizes = probe.groupBy(*key).agg((F.count("*") / share).alias("estimate"))
+        return cls.largest(sizes, key, "estimate", min_rows)
+
+    @classmethod
+    def largest(
+        cls, sizes: DataFrame, key: Sequence[str], size: str, min_rows: int | None = None
+    ) -> HotKeys:
+        """From a table with the ``size`` of each key, at most four per shuffle partition.
 
         Any key beyond those fills less than a quarter of an average partition.
         """
-        partitions = shuffle_partitions(rows.sparkSession)
-        largest = (
-            rows.groupBy(F.xxhash64(*key).alias("hash"))
-            .count()
-            .where(F.col("count") > (min_rows or HOT_KEY_ROWS))
-            .orderBy(F.desc("count"))
+        partitions = shuffle_partitions(sizes.sparkSession)
+        hashes = (
+            sizes.where(F.col(size) > (min_rows or HOT_KEY_ROWS))
+            .orderBy(F.desc(size))
+            .select(F.xxhash64(*key))
             .take(4 * partitions)
         )
-        return cls(tuple(row["hash"] for row in largest), max(partitions, MIN_SALTS))
+        return cls(tuple(value for (value,) in hashes), max(partitions, MIN_SALTS))
 
     def join_key(self, key: Sequence[str]) -> list[str]:
         """The columns on which scattered and copied rows meet."""

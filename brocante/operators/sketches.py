@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brocante.functions.columns import fan_out, translate, uniform_hash
+from brocante.functions.columns import translate, uniform_hash
 from brocante.functions.measures import finite
 from brocante.functions.times import utc_day
 from brocante.operators.graph_tables import event_edges

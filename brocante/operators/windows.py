@@ -27,9 +27,11 @@ from brocante.scratch import checkpointed
 CANDIDATE_DELAYS = (0, 30, 2 * MINUTE, 10 * MINUTE, HOUR, DAY)
 
 
-def windowed_activity(events: DataFrame, windowing: Windowing = ACTIVITY_WINDOWS) -> DataFrame:
+def windowed_activity(
+    events: DataFrame, windowing: Windowing = ACTIVITY_WINDOWS, by: Sequence[str] = ()
+) -> DataFrame:
     """Events, likes, intents, purchases and revenue per window, for a table or a stream."""
-    figures = events.groupBy(windowing.of("timestamp_ts")).agg(*activity())
+    figures = events.groupBy(windowing.of("timestamp_ts"), *by).agg(*activity())
     return figures.select(*window_bounds(), *figures.columns[1:])
 
 

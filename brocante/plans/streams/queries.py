@@ -26,7 +26,7 @@ def stream_window_activity(
 ) -> DataFrame:
     """The live window table, without the events that landed behind the two-minute watermark."""
     job, folders = windows.window_job(), Folders.scratch(spark)
-    follow(job, _deliveries(spark, data_dir, delivery_starts), folders)
+    follow(job, _window_deliveries(spark, data_dir, delivery_starts), folders)
     return job.store(spark, folders.output).read(windows.WINDOWS)
 
 
@@ -35,7 +35,7 @@ def stream_windows_closed(
 ) -> DataFrame:
     """The windows that the watermark has closed, each appended once."""
     job, folders = windows.closed_window_job(), Folders.scratch(spark)
-    follow(job, _deliveries(spark, data_dir, delivery_starts), folders)
+    follow(job, _window_deliveries(spark, data_dir, delivery_starts), folders)
     return job.read(spark, folders.output)
 
 
@@ -44,7 +44,8 @@ def stream_windows_restart(
 ) -> DataFrame:
     """The windows that each delivery changed, when the job runs once per delivery."""
     job, folders = windows.window_job(), Folders.scratch(spark)
-    last_batches = restart_for_each(job, _deliveries(spark, data_dir, delivery_starts), folders)
+    deliveries = _window_deliveries(spark, data_dir, delivery_starts)
+    last_batches = restart_for_each(job, deliveries, folders)
     log = job.store(spark, folders.output).log(windows.WINDOWS)
     return by_delivery(log.select("batch_id", *WINDOW_KEY, "nb_events", "nb_achat"), last_batches)
 
@@ -54,7 +55,8 @@ def stream_graph_batch_snapshots(
 ) -> DataFrame:
     """The KPIs and graph size of each delivery alone, from its published snapshot."""
     job, folders = graph.graph_job(graph.SNAPSHOTS), Folders.scratch(spark)
-    last_batches = follow(job, _deliveries(spark, data_dir, delivery_starts), folders)
+    deliveries = Deliveries(read_table(spark, data_dir, "interactions"), delivery_starts)
+    last_batches = follow(job, deliveries, folders)
     return by_delivery(graph.snapshot_sizes(job.store(spark, folders.output)), last_batches)
 
 
@@ -125,8 +127,11 @@ def stream_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_ids
 
 
-def _deliveries(spark: SparkSession, data_dir: str, starts: Sequence[datetime]) -> Deliveries:
-    return Deliveries(read_table(spark, data_dir, "interactions"), starts)
+def _window_deliveries(
+    spark: SparkSession, data_dir: str, starts: Sequence[datetime]
+) -> Deliveries:
+    needed = ["landed_at", "timestamp", "action_type", "price"]
+    return Deliveries(read_table(spark, data_dir, "interactions").select(*needed), starts)
 
 
 def _run(job: TableJob, spark: SparkSession, data_dir: str) -> Store:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,13 +85,21 @@ class Store:
     spark: SparkSession
     root: str
     job: str
+    pinned_count: int | None = None
 
-    def exists(self) -> bool:
-        """Whether the job has begun to write here."""
-        return files.exists(self.spark, self._commits)
+    def pinned(self) -> Store:
+        """A view for reading that stays at the present batch, so that its tables fit together."""
+        return replace(self, pinned_count=self.batch_count())
+
+    def keeps(self, table: Table) -> bool:
+        """Whether a table's folder holds this store's batches, and not, say, a plain snapshot."""
+        last = max(self.batch_count() - 1, 0)
+        return files.exists(self.spark, self._folder(table.name, range(last, last + 1)))
 
     def batch_count(self) -> int:
         """The number of committed batches, found by bisection since markers have no gaps."""
+        if self.pinned_count is not None:
+            return self.pinned_count
         known, beyond = 0, 1
         while files.exists(self.spark, self._marker(beyond - 1)):
             known, beyond = beyond, 2 * beyond
@@ -133,6 +141,13 @@ class Store:
         last = [range(count - 1, count)]
         return [self._scan(table, last).select(*table.columns) for table in tables]
 
+    def versions(self, table: Table) -> DataFrame:
+        """Like `log`, but from few folders, and so without the rows that merging has dropped."""
+        spans = covering_spans(self.batch_count())
+        if not spans:
+            return empty_table(self.spark, f"batch_id bigint, {table.schema}")
+        return self._scan(table, spans).select("batch_id", *table.columns)
+
     def log(self, table: Table) -> DataFrame:
         """Every row that a committed batch wrote, with its ``batch_id``."""
         count = self.batch_count()
@@ -145,7 +160,7 @@ class Store:
     def next_batch(self, writer: str = "", write_aliases: bool = True) -> Iterator[Batch]:
         """Open the next batch. It is committed if the block ends without an error."""
         files.make_folder(self.spark, self._commits)
-        batch = Batch(self, self.batch_count(), write_aliases)
+        batch = Batch(self.pinned(), write_aliases)
         try:
             yield batch
         finally:
@@ -211,9 +226,9 @@ class Store:
 class Batch:
     """One change to a store's tables, which readers see whole or not at all."""
 
-    def __init__(self, store: Store, batch_id: int, write_aliases: bool) -> None:
+    def __init__(self, store: Store, write_aliases: bool) -> None:
         self.store = store
-        self.batch_id = batch_id
+        self.batch_id = store.batch_count()
         self._write_aliases = write_aliases
         self._cached: list[DataFrame] = []
 

@@ -101,7 +101,7 @@ class TableJob:
         return self.store(events.sparkSession, folders.output)
 
     def _commit(self, folders: Folders, rows: DataFrame, batch_id: int) -> None:
-        store = self.store(rows.sparkSession, folders.output)
+        store = self.store(rows.sparkSession, folders.output).pinned()
         metadata = files.read_text(store.spark, f"{folders.checkpoints}/{self.name}/metadata")
         query_id, committed = json.loads(metadata)["id"], store.batch_count()
         in_step = batch_id in (committed - 1, committed)

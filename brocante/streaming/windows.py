@@ -9,8 +9,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing
+from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing, shift_time, slot_number
 from brocante.operators.events import valid_events
 from brocante.operators.versions import newest_per
 from brocante.operators.windows import windowed_activity
@@ -42,5 +43,16 @@ def closed_window_job(
 
 
 def _live_activity(events: DataFrame, windowing: Windowing, lateness: int) -> DataFrame:
-    timed = valid_events(events).select("timestamp_ts", "action_type", "price")
-    return windowed_activity(timed.withWatermark("timestamp_ts", f"{lateness} seconds"), windowing)
+    # Spark's watermark starts at 1970, so an older event would be late before any other has come.
+    # Such an event is counted in the first slide of 1970, and its windows are then moved back.
+    setback = F.least(slot_number("timestamp_ts", windowing.slide), F.lit(0)) * windowing.slide
+    timed = valid_events(events).select(
+        shift_time("timestamp_ts", -setback).alias("timestamp_ts"),
+        setback.alias("setback"),
+        "action_type",
+        "price",
+    )
+    watermarked = timed.withWatermark("timestamp_ts", f"{lateness} seconds")
+    bounds = {name: shift_time(name, F.col("setback")) for name in WINDOW_KEY}
+    activity = windowed_activity(watermarked, windowing, by=["setback"])
+    return activity.withColumns(bounds).drop("setback")
