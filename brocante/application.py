@@ -17,7 +17,7 @@ from brocante.session import side_by_side
 from brocante.sources import files
 from brocante.sources.feed import FILES_PER_BATCH, read_feed, stream_feed
 from brocante.sources.snapshots import publish
-from brocante.streaming.graph import EDGES, VERTICES, current_kpis, graph_job
+from brocante.streaming.graph import graph_job, whole_graph
 from brocante.streaming.jobs import Folders, supervise
 from brocante.streaming.windows import LATENESS, WINDOWS, window_job
 
@@ -55,18 +55,18 @@ def run(
 
 def status(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row on the tables that `run` keeps: KPIs, graph size and the newest window."""
-    graph = graph_job().store(spark, output_dir).pinned()
+    graph = whole_graph(graph_job().store(spark, output_dir))
     windows = window_job().store(spark, output_dir).read(WINDOWS)
     figures = {
-        "vertex_count": graph.read(VERTICES).agg(F.count("*")),
-        "edge_count": graph.read(EDGES).agg(F.count("*")),
+        "vertex_count": graph["vertices"].agg(F.count("*")),
+        "edge_count": graph["edges"].agg(F.count("*")),
         "newest_window_start": windows.agg(F.max("window_start")),
         "newest_window_events": windows.agg(F.max_by("nb_events", "window_start")),
     }
     scalars = [figure.scalar().alias(name) for name, figure in figures.items()]
     nullable = ("total_achats", "revenue", "newest_window_events")
     zeros = {name: F.zeroifnull(name) for name in nullable}
-    return current_kpis(graph).select("*", *scalars).withColumns(zeros)
+    return graph["kpis"].select("*", *scalars).withColumns(zeros)
 
 
 def rebuild(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:

@@ -49,7 +49,8 @@ def _rebuild(options: argparse.Namespace) -> None:
 def _dashboard(options: argparse.Namespace) -> None:
     """Print the dashboard's panels as one JSON object."""
     tables = dashboard.load_output(_session(options), options.output_dir)
-    print(dashboard.refresh(tables, options.max_edges).to_json())
+    page = dashboard.refresh(tables, options.max_edges)
+    print((page.with_layout(options.layout_steps) if options.layout_steps else page).to_json())
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -102,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("status", _status, "output")
     add("rebuild", _rebuild, "input", "output")
-    add("dashboard", _dashboard, "output").add_argument("--max-edges", type=int, default=MAX_EDGES)
+    page = add("dashboard", _dashboard, "output")
+    page.add_argument("--max-edges", type=int, default=MAX_EDGES)
+    page.add_argument("--layout-steps", type=int, help="also place the nodes; 20 steps will do")
     add("jobs", _jobs)
     job = add("job", _job, "data")
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="a name that `jobs` lists")

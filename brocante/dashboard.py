@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brocante.graph.layout import force_layout
+from brocante.graph.links import undirected
 from brocante.operators import serving
 from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
 from brocante.session import side_by_side
@@ -44,6 +46,11 @@ class Dashboard:
         scalars = [figure.scalar().alias(name) for name, figure in figures.items()]
         return self.kpis.select("*", *scalars)
 
+    def with_layout(self, steps: int = 20) -> Dashboard:
+        """The same panels, with a place ``x``, ``y`` for each node, linked or not."""
+        links = undirected(self.edges.select("src", "dst").union(self.nodes.select("id", "id")))
+        return replace(self, nodes=self.nodes.join(force_layout(links, steps).drop("degree"), "id"))
+
     def to_json(self) -> str:
         """All panels as one JSON object for a page to draw. The display limits bound its size."""
         panels = {"nodes": self.nodes, "edges": self.edges, "windows": self.windows}
@@ -80,7 +87,7 @@ def refresh(tables: dict[str, DataFrame], max_edges: int = serving.MAX_EDGES) ->
     try:
         graph = serving.graph_view(tables["vertices"], tables["edges"], max_edges)
     except serving.MissingColumnsError as error:
-        logger.warning("showing no graph: %s", error)
+        logger.info("showing no graph: %s", error)
         spark = tables["edges"].sparkSession
         graph = serving.graph_view(
             empty_table(spark, VERTEX_SCHEMA), empty_table(spark, EDGE_SCHEMA)

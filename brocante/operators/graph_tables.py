@@ -27,17 +27,6 @@ from brocante.schema import (
 _BITS = {relationship: 1 << place for place, relationship in enumerate(STRONGEST_FIRST)}
 
 
-def event_vertices() -> Column:
-    """Three rows (``id``, ``type``, ``label``) per event. A product's label adds its category."""
-    labels = {PRODUCT: F.concat_ws(" - ", "product_id", "product_cat")}
-    return fan_out(
-        *[
-            {"id": F.col(field), "type": role, "label": labels.get(role, F.col(field))}
-            for role, field in ROLE_FIELDS.items()
-        ]
-    )
-
-
 def event_edges() -> Column:
     """Two rows (``src``, ``dst``, ``relationship``) per event."""
     product = F.col("product_id")
@@ -58,8 +47,21 @@ def preferred_vertices(candidates: DataFrame) -> DataFrame:
 
 
 def build_vertices(events: DataFrame) -> DataFrame:
-    """The vertex table: one row per id."""
-    return preferred_vertices(events.select(event_vertices()).distinct())
+    """The vertex table: one row per id. A product's label adds its category to the id.
+
+    Spark can only find the smallest text by sorting, so repeats are hashed away before that.
+    """
+    categories = {PRODUCT: F.col("product_cat")}
+    mentions = [
+        {"id": F.col(field), "category": categories.get(role), "rank": rank}
+        for rank, (role, field) in enumerate(ROLE_FIELDS.items())
+    ]
+    return preferred_vertices(
+        events.select(fan_out(*mentions))
+        .groupBy("id", "category")
+        .agg(F.lit(list(ROLE_FIELDS))[F.min("rank")].alias("type"))
+        .select("id", "type", F.concat_ws(" - ", "id", "category").alias("label"))
+    )
 
 
 def build_edges(events: DataFrame) -> DataFrame:

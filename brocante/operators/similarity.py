@@ -73,9 +73,9 @@ def similar_pairs(
 def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFrame:
     """Each owner's ``count`` most similar others, ties going to the smallest name.
 
-    Returns ``owner``, ``position``, ``other``, ``nb_shared`` and ``similarity``. Sets meet freely
-    through rare items. Through a common item they meet only its `_contenders`; what a candidate
-    shares through the remaining rows is counted afterwards, so the result is exact.
+    Returns ``owner``, ``position``, ``other``, ``other_size``, ``nb_shared`` and ``similarity``.
+    Sets meet freely through rare items. Through a common item they meet only its `_contenders`;
+    what a candidate shares through the remaining rows is counted afterwards, so nothing is lost.
     """
     rows = _shareable(members, min_shared)
     is_common = F.col("owners") > COMMON_ITEM_OWNERS
@@ -100,7 +100,7 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
         )
     scored = shared.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
     return top_per_group(scored, ["owner"], [F.desc("similarity"), "other"], count).select(
-        "owner", "position", "other", "nb_shared", "similarity"
+        "owner", "position", "other", "other_size", "nb_shared", "similarity"
     )
 
 

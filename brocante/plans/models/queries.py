@@ -1,4 +1,4 @@
-"""The models, trained on the interactions before a cutoff so that later ones can judge them."""
+"""The models, trained on the interactions before a cutoff so that later ones can test them."""
 
 from __future__ import annotations
 

@@ -107,7 +107,8 @@ def product_co_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ten most often wanted or bought by the same people."""
     serious = clean_interactions(spark, data_dir).where(~is_action(LIKE))
     nearest = nearest_sets(serious.select("product_id", "user_id"), count=10, min_shared=2)
-    return nearest.withColumnsRenamed({"owner": "product_id", "other": "other_product_id"})
+    names = {"owner": "product_id", "other": "other_product_id"}
+    return nearest.drop("other_size").withColumnsRenamed(names)
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

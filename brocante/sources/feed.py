@@ -21,7 +21,12 @@ FILES_PER_BATCH = 5
 _FAULTY = "faulty_line"
 _RECORD_SCHEMA = f"{EVENT_SCHEMA}, {_FAULTY} string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULTY}
-_FOLDER_OPTIONS = {**_JSON_OPTIONS, "lineSep": "\n", "pathGlobFilter": "[!._]*"}
+_FOLDER_OPTIONS = {
+    **_JSON_OPTIONS,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "pathGlobFilter": "[!._]*",
+}
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +83,10 @@ def _is_object() -> Column:
 
 
 def _event_fields() -> list[Column]:
-    """A record's fields. Spark can keep the first fields of a cut-off line; they are dropped."""
+    """A record's fields, less what Spark lets through: parts of a cut-off line, and NaN prices."""
     is_object = _is_object()
-    return [F.when(is_object, F.col(name)).alias(name) for name in EVENT_COLUMNS]
+    values = {name: F.col(name) for name in EVENT_COLUMNS} | {"price": finite(F.col("price"))}
+    return [F.when(is_object, value).alias(name) for name, value in values.items()]
 
 
 def _events(records: DataFrame) -> DataFrame:

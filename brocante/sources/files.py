@@ -69,7 +69,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 def age_in_name_order(spark: SparkSession, folder: str) -> None:
     """Date a folder's files a millisecond apart by name, since streams read the oldest first."""
     file_system, location = _locate(spark, folder)
-    paths = sorted((status.getPath() for status in file_system.listStatus(location)), key=str)
+    paths = [status.getPath() for status in file_system.listStatus(location)]
+    paths.sort(key=lambda path: (len(path.getName()), path.getName()))
     first = int(time.time() * 1000) - len(paths)
     for modified, path in enumerate(paths, first):
         file_system.setTimes(path, modified, -1)

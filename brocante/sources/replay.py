@@ -21,7 +21,8 @@ def restore_feed(feed_lines: DataFrame, folder: str, in_landing_order: bool = Fa
     lines = visible_lines(feed_lines)
     if in_landing_order:
         lines = lines.orderBy("landed_at", "file_name", "line_no")
-    lines.select("line").write.text(folder)
+    # A line feed within a captured line would split it; a carriage return means the same in JSON.
+    lines.select(F.replace("line", F.lit("\n"), F.lit("\r"))).write.text(folder)
     if in_landing_order:
         files.age_in_name_order(feed_lines.sparkSession, folder)
     return folder

@@ -73,8 +73,8 @@ SNAPSHOTS = (write_vertices, write_edges, write_batch_kpis)
 def graph_job(steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True) -> TableJob:
     """Run some steps on the clean events of each batch, and commit their tables together.
 
-    ``store.read(table)`` is the accumulated graph, and ``store.newest(VERTICES, EDGES, KPIS)`` one
-    consistent snapshot of the last batch.
+    Read the tables of `CUMULATIVE` with `whole_graph`, and those of `SNAPSHOTS` with
+    `newest_snapshot`.
     """
 
     def prepare(events: DataFrame) -> DataFrame:
@@ -88,6 +88,17 @@ def graph_job(steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True)
     return TableJob("graph", prepare, update, write_aliases=write_aliases)
 
 
+def whole_graph(store: Store) -> dict[str, DataFrame]:
+    """The vertices, edges and KPIs of all committed batches, under both names of each table."""
+    store = store.pinned()
+    return _by_both_names(store.read(VERTICES), store.read(EDGES), current_kpis(store))
+
+
+def newest_snapshot(store: Store) -> dict[str, DataFrame]:
+    """The vertices, edges and KPIs of the last committed batch, under both names of each table."""
+    return _by_both_names(*store.newest(VERTICES, EDGES, KPIS))
+
+
 def current_kpis(store: Store) -> DataFrame:
     """The last published KPI row, or that of no events if there is none yet."""
     (newest,) = store.newest(KPIS)
@@ -114,3 +125,8 @@ def accumulated_sizes(store: Store) -> DataFrame:
     )
     totals = {name: (F.sum, name) for name in ("vertex_count", "edge_count")}
     return store.log(KPIS).join(running(checkpointed(growth), "batch_id", totals), "batch_id")
+
+
+def _by_both_names(*contents: DataFrame) -> dict[str, DataFrame]:
+    tables = zip((VERTICES, EDGES, KPIS), contents)
+    return {name: rows for table, rows in tables for name in (table.name, table.alias)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brocante.scratch import scratch_folder
-from brocante.session import defaults
+from brocante.session import defaults, overrides
 from brocante.sources import files
 from brocante.sources.store import Batch, Store, Transform
 
@@ -49,13 +50,15 @@ class AppendJob:
     name: str
     schema: str
     prepare: Transform
+    state_partitions: int | None = None
 
     def start(
         self, events: DataFrame, folders: Folders, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
         writer = _writer(self.prepare(events), f"{folders.checkpoints}/{self.name}", interval)
-        return writer.start(f"{folders.output}/{self.name}", "parquet")
+        with _state_split(events.sparkSession, self.state_partitions):
+            return writer.start(f"{folders.output}/{self.name}", "parquet")
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The rows of all completed batches."""
@@ -72,6 +75,8 @@ class TableJob:
         update: Writes one micro-batch. An error in it ends the job and commits nothing.
         output_mode: Spark's output mode for the prepared stream.
         settings: Spark settings for the job, where the session has none of its own.
+        state_partitions: For a small state, how many partitions hold it. Each one writes a file
+            per batch, so the session's number of shuffle partitions can be far too many.
         write_aliases: Whether tables that have a second name are copied to it.
     """
 
@@ -80,6 +85,7 @@ class TableJob:
     update: Callable[[DataFrame, Batch], object]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    state_partitions: int | None = None
     write_aliases: bool = True
 
     def store(self, spark: SparkSession, output_dir: str) -> Store:
@@ -92,7 +98,8 @@ class TableJob:
         """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
         writer = _writer(self.prepare(events), f"{folders.checkpoints}/{self.name}", interval)
         writer = writer.outputMode(self.output_mode).foreachBatch(partial(self._commit, folders))
-        with defaults(events.sparkSession, self.settings):
+        spark = events.sparkSession
+        with defaults(spark, self.settings), _state_split(spark, self.state_partitions):
             return writer.start()
 
     def catch_up(self, events: DataFrame, folders: Folders) -> Store:
@@ -128,6 +135,10 @@ def supervise(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _state_split(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    return overrides(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+
+
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

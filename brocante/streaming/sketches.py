@@ -11,7 +11,7 @@ from brocante.functions.times import HOUR, MINUTE, Windowing, window_bounds
 from brocante.operators.events import clean_events, roles
 from brocante.operators.sketches import id_sketches
 from brocante.operators.versions import newest_per
-from brocante.schema import WINDOW_KEY
+from brocante.schema import ROLE_FIELDS, WINDOW_KEY
 from brocante.sources.store import Table
 from brocante.streaming.jobs import STATE_ON_DISK, TableJob
 
@@ -75,5 +75,9 @@ def hot_id_job(share: float = 0.002) -> TableJob:
         )
 
     return TableJob(
-        "hot_ids", prepare, lambda ids, batch: batch.write(HOT_IDS, ids), output_mode="complete"
+        "hot_ids",
+        prepare,
+        lambda ids, batch: batch.write(HOT_IDS, ids),
+        output_mode="complete",
+        state_partitions=len(ROLE_FIELDS),
     )

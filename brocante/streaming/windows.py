@@ -11,15 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing, shift_time, slot_number
+from brocante.functions.measures import activity
+from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing, window_bounds
 from brocante.operators.events import valid_events
 from brocante.operators.versions import newest_per
-from brocante.operators.windows import windowed_activity
 from brocante.schema import WINDOW_KEY, WINDOW_SCHEMA
 from brocante.sources.store import Table
 from brocante.streaming.jobs import AppendJob, TableJob
 
 LATENESS = 2 * MINUTE
+# Each task sums its events per window first, so only a few rows reach the state from it.
+STATE_PARTITIONS = 2
 
 WINDOWS = Table("windows", WINDOW_SCHEMA, fold=newest_per(*WINDOW_KEY))
 
@@ -31,6 +33,7 @@ def window_job(windowing: Windowing = ACTIVITY_WINDOWS, lateness: int = LATENESS
         partial(_live_activity, windowing=windowing, lateness=lateness),
         lambda changed, batch: batch.write(WINDOWS, changed),
         output_mode="update",
+        state_partitions=STATE_PARTITIONS,
     )
 
 
@@ -39,20 +42,20 @@ def closed_window_job(
 ) -> AppendJob:
     """Append each window once, when the watermark has passed it and it can change no more."""
     prepare = partial(_live_activity, windowing=windowing, lateness=lateness)
-    return AppendJob("closed_windows", WINDOW_SCHEMA, prepare)
+    return AppendJob("closed_windows", WINDOW_SCHEMA, prepare, STATE_PARTITIONS)
 
 
 def _live_activity(events: DataFrame, windowing: Windowing, lateness: int) -> DataFrame:
-    # Spark's watermark starts at 1970, so an older event would be late before any other has come.
-    # Such an event is counted in the first slide of 1970, and its windows are then moved back.
-    setback = F.least(slot_number("timestamp_ts", windowing.slide), F.lit(0)) * windowing.slide
-    timed = valid_events(events).select(
-        shift_time("timestamp_ts", -setback).alias("timestamp_ts"),
-        setback.alias("setback"),
-        "action_type",
-        "price",
+    watermarked = valid_events(events).withWatermark("timestamp_ts", f"{lateness} seconds")
+    # Spark's watermark starts at 1970, which would close older windows before any event has come.
+    # A window therefore closes by this event-time column: at its end, but no earlier than that.
+    closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1))).alias(
+        "closes_at", metadata=watermarked.schema["timestamp_ts"].metadata
+    )
+    return (
+        watermarked.select(windowing.of("timestamp_ts"), "action_type", "price")
+        .select(*window_bounds(), closes_at, "action_type", "price")
+        .groupBy(*WINDOW_KEY, "closes_at")
+        .agg(*activity())
+        .drop("closes_at")
     )
-    watermarked = timed.withWatermark("timestamp_ts", f"{lateness} seconds")
-    bounds = {name: shift_time(name, F.col("setback")) for name in WINDOW_KEY}
-    activity = windowed_activity(watermarked, windowing, by=["setback"])
-    return activity.withColumns(bounds).drop("setback")

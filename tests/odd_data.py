@@ -66,6 +66,10 @@ def _interactions() -> list[dict]:
         _landed(9, "ACHAT", delay=11 * DAY, user_id="withdrawn"),
         _landed(-60 * 365 * DAY - 7, "ACHAT", delay=60 * 365 * DAY, price=None),
     ]
+    reset_clocks = [
+        _landed(0, timestamp=text)
+        for text in ("1969-12-31T23:59:10Z", "1969-12-31T23:59:59Z", "1970-01-01T00:00:00Z")
+    ]
     copies = [_landed(3 * DAY, "ACHAT", delay=n * HOUR, user_id="echo") for n in range(200)]
     crowd = [
         _landed(
@@ -77,7 +81,7 @@ def _interactions() -> list[dict]:
         )
         for _ in range(2000)
     ]
-    return 2 * (nulls + prices) + roles + lateness + copies + crowd
+    return 2 * (nulls + prices) + roles + lateness + reset_clocks + copies + crowd
 
 
 def _feed_lines() -> list[dict]:
@@ -87,7 +91,10 @@ def _feed_lines() -> list[dict]:
         json.dumps(event(when, "ACHAT", price=7, user_id=42)),
         json.dumps(event(when, user_city='"Sète"\t\\', extra={"deep": [1, 2]})),
         json.dumps(event(when, seller_id=None)),
+        json.dumps(event(when, "ACHAT", price="NaN")),
+        json.dumps(event(when), indent=1),
         json.dumps(event(when))[:-1],
+        "\ufeff" + json.dumps(event(when)),
         "{}",
         "null",
         "17",

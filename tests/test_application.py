@@ -106,6 +106,18 @@ def test_a_replayed_batch_is_not_counted_twice(site):
     assert rows_of(graph.current_kpis(store)) == [(2, 2, 20.0, 1, 1, 1)]
 
 
+def test_the_newest_snapshot_holds_one_batch_under_both_names(site):
+    land(site.feed, event(0), event(1))
+    job = graph.graph_job(graph.SNAPSHOTS)
+    job.catch_up(site.stream(), site.folders)
+    land(site.feed, event(2, user_id="u2"))
+    snapshot = graph.newest_snapshot(job.catch_up(site.stream(), site.folders))
+    assert rows_of(snapshot["vertices"].select("id")) == [("p1",), ("s1",), ("u2",)]
+    assert rows_of(snapshot["kpis"]) == [(1, 0, 0.0, 1, 1, 1)]
+    for name, alias in ALIASES.items():
+        assert_same(snapshot[name], snapshot[alias])
+
+
 def test_tables_refuse_a_job_with_another_checkpoint(site, tmp_path):
     job = graph.graph_job((graph.write_edges,))
     land(site.feed, event())
@@ -141,10 +153,11 @@ def test_the_command_line_runs_the_stream_and_prints_the_dashboard(site, monkeyp
     output = f"--output-dir={site.output}"
     folders = [f"--input-dir={site.feed}", output, f"--checkpoint-dir={site.checkpoints}"]
     cli.main(["run", *folders, "--once", "--no-aliases"])
-    cli.main(["dashboard", output, "--max-edges=1"])
+    cli.main(["dashboard", output, "--max-edges=1", "--layout-steps=1"])
     page = json.loads(capsys.readouterr().out)
     assert page["kpis"]["revenue"] == "1 234.50 €"
     assert [node["id"] for node in page["nodes"]] == ["p1", "s1"]
+    assert all(abs(node[axis]) <= 1 for node in page["nodes"] for axis in "xy")
     assert [edge["hover"] for edge in page["edges"]] == ["s1 → p1<br>PROPOSE"]
     assert page["windows"][0]["window_start"] == "2026-03-02T10:00:00.000Z"
 

@@ -47,7 +47,7 @@ def test_no_similar_pair_is_lost(spark, sets, threshold, min_shared, min_size):
 def test_nearest_sets_are_exact(spark, sets):
     expected = []
     for owner, items in sets.items():
-        others = [(other, *overlap(items, sets[other])) for other in sets if other != owner]
-        ranked = sorted((row for row in others if row[1] >= 2), key=lambda row: (-row[2], row[0]))
+        others = [(o, len(sets[o]), *overlap(items, sets[o])) for o in sets if o != owner]
+        ranked = sorted((row for row in others if row[2] >= 2), key=lambda row: (-row[3], row[0]))
         expected += [(owner, place, *row) for place, row in enumerate(ranked[:3], 1)]
     assert sorted(rows_of(similarity.nearest_sets(members(spark, sets), 3))) == sorted(expected)
