@@ -18,7 +18,7 @@ from brocante.scratch import checkpointed, written
 from brocante.sources.store import Store, Table
 
 COMPONENTS = Table(
-    "components", "id string, old_component string, component string, nb_merged bigint"
+    "components", "id string, old_component string, component string, nb_merged bigint", whole=True
 )
 
 
@@ -34,8 +34,7 @@ def update_components(store: Store, links: DataFrame) -> DataFrame:
     same ids. Each row also tells the id's ``old_component``, and in ``nb_merged`` how many old
     components its new one contains.
     """
-    (stored,) = store.newest(COMPONENTS)
-    before = stored.select("id", F.col("component").alias("old_component"))
+    before = store.read(COMPONENTS).select("id", F.col("component").alias("old_component"))
     labels = _label(undirected(links.unionByName(before.toDF("src", "dst"))))
     members = checkpointed(labels.join(before, "id", "left"))
     components = members.groupBy("label").agg(

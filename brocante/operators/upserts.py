@@ -11,14 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.operators.incremental import stored_matches
-from brocante.operators.joins import lacking_keys
+from brocante.operators.joins import stack
 from brocante.schema import EDGE_COLUMNS, EDGE_SCHEMA, VERTEX_SCHEMA, WINDOW_KEY, WINDOW_SCHEMA
+from brocante.scratch import written
 from brocante.sources.store import Store, Table
 from brocante.sources.tables import conform
 
-WINDOW_VERSIONS = Table("windows", f"{WINDOW_SCHEMA}, origin string")
-VERTEX_VERSIONS = Table("vertices", f"{VERTEX_SCHEMA}, outcome string")
+WINDOW_VERSIONS = Table("windows", f"{WINDOW_SCHEMA}, origin string", whole=True)
+VERTEX_VERSIONS = Table("vertices", f"{VERTEX_SCHEMA}, outcome string", whole=True)
 DISTINCT_EDGES = Table("edges", f"{EDGE_SCHEMA}, first_batch_id bigint")
 
 
@@ -44,26 +44,25 @@ def upsert_vertices(store: Store, vertices: DataFrame) -> DataFrame:
 
 
 def merge_edges(store: Store, edges: DataFrame) -> DataFrame:
-    """Add those of some distinct edges that the table lacks.
+    """Add the edges that the table lacks, each once.
 
     Returns the whole table with the ``outcome`` of each edge: inserted, matched, or kept if it is
-    not among ``edges``, which are read more than once.
+    not among ``edges``.
     """
-    with store.next_batch() as batch:
-        known = stored_matches(batch, DISTINCT_EDGES, edges).select(*EDGE_COLUMNS)
-        batch.write(DISTINCT_EDGES, conform(lacking_keys(edges, known), DISTINCT_EDGES.schema))
-    offered = edges.select(F.struct(*EDGE_COLUMNS).alias("offered"))
-    same_edge = [F.col(name).eqNullSafe(F.col("offered")[name]) for name in EDGE_COLUMNS]
+    stored = store.read(DISTINCT_EDGES).withColumn("is_stored", F.lit(True))
     outcome = (
-        F.when(F.col("batch_id") == batch.batch_id, "inserted")
-        .when(F.col("offered").isNull(), "kept")
-        .otherwise("matched")
+        F.when(F.bool_and("is_stored"), "kept")
+        .when(F.bool_or("is_stored"), "matched")
+        .otherwise("inserted")
     )
-    return (
-        store.log(DISTINCT_EDGES)
-        .join(offered, same_edge, "left")
-        .select(*EDGE_COLUMNS, outcome.alias("outcome"), "first_batch_id")
+    compared = written(
+        stack(stored, edges.withColumn("is_stored", F.lit(False)))
+        .groupBy(*EDGE_COLUMNS)
+        .agg(outcome.alias("outcome"), F.min("first_batch_id").alias("first_batch_id"))
     )
+    with store.next_batch() as batch:
+        batch.write(DISTINCT_EDGES, compared.where(F.col("outcome") == "inserted"))
+    return compared
 
 
 def _upsert(
@@ -75,7 +74,7 @@ def _upsert(
 ) -> DataFrame:
     """Commit the table's next version; its last column tells what became of each key."""
     *values, verdict = [name for name in table.columns if name not in key]
-    (stored,) = store.newest(table)
+    stored = store.read(table)
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(old.isNull(), "inserted")

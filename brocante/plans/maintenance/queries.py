@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from brocante.operators import integrity, upserts
-from brocante.operators.graph_tables import build_edges, build_vertices
+from brocante.operators.graph_tables import build_vertices, event_edges
 from brocante.operators.kpis import running_kpis
 from brocante.operators.versions import compact_windows, first_edges, newest_vertices
 from brocante.operators.windows import windowed_activity
 from brocante.plans.inputs import DELIVERY_STARTS, clean_interactions, valid_interactions
-from brocante.scratch import checkpointed, scratch_folder
+from brocante.scratch import scratch_folder
 from brocante.sources.archive import archive_delivery, describe_archive, read_archive
 from brocante.sources.replay import in_delivery
 from brocante.sources.snapshots import publish
@@ -68,8 +68,7 @@ def edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     upserts.seed(
         store, upserts.DISTINCT_EDGES, stored.withColumnRenamed("batch_id", "first_batch_id")
     )
-    edges = checkpointed(build_edges(clean_interactions(spark, data_dir)))
-    return upserts.merge_edges(store, edges)
+    return upserts.merge_edges(store, clean_interactions(spark, data_dir).select(event_edges()))
 
 
 def events_daily_archive(

@@ -123,8 +123,7 @@ def stream_window_uniques_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, products and sellers that hold 0.2% of the stream or more."""
-    (hot_ids,) = _run(sketches.hot_id_job(), spark, data_dir).newest(sketches.HOT_IDS)
-    return hot_ids
+    return _run(sketches.hot_id_job(), spark, data_dir).read(sketches.HOT_IDS)
 
 
 def _window_deliveries(

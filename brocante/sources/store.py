@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class Table:
         schema: Its columns. The files also hold the ``batch_id`` that wrote each row. A boolean
             column ``deleted`` marks rows that withdraw their key.
         fold: Reduces the rows of several batches to one per key. Without it, rows only add up.
+        whole: Whether each batch writes the whole table, in place of that of the batch before.
         day_of: A timestamp column. Its UTC day, ``event_day``, splits the files into subfolders.
         alias: A second folder under which the table is published.
     """
@@ -47,6 +49,7 @@ class Table:
     name: str
     schema: str
     fold: Transform | None = None
+    whole: bool = False
     day_of: str | None = None
     alias: str | None = None
 
@@ -58,15 +61,16 @@ class Table:
     def file_schema(self) -> str:
         return f"{self.schema}, batch_id bigint" + (", event_day date" if self.day_of else "")
 
-
-def covering_spans(batch_count: int) -> list[range]:
-    """The fewest folders that hold the first ``batch_count`` batches, as ranges of batch ids."""
-    spans, start = [], 0
-    for size in MERGE_SIZES:
-        while start + size <= batch_count:
-            spans.append(range(start, start + size))
-            start += size
-    return spans
+    def spans(self, batch_count: int) -> list[range]:
+        """The fewest folders that hold the table after some batches, as ranges of batch ids."""
+        if self.whole and batch_count:
+            return [_alone(batch_count - 1)]
+        spans, start = [], 0
+        for size in MERGE_SIZES:
+            while start + size <= batch_count:
+                spans.append(range(start, start + size))
+                start += size
+        return spans
 
 
 def on_days(days: DataFrame) -> Column:
@@ -94,7 +98,7 @@ class Store:
     def keeps(self, table: Table) -> bool:
         """Whether a table's folder holds this store's batches, and not, say, a plain snapshot."""
         last = max(self.batch_count() - 1, 0)
-        return files.exists(self.spark, self._folder(table.name, range(last, last + 1)))
+        return files.exists(self.spark, self._folder(table.name, _alone(last)))
 
     def batch_count(self) -> int:
         """The number of committed batches, found by bisection since markers have no gaps."""
@@ -121,11 +125,9 @@ class Store:
         ``narrow`` picks stored rows before they are folded, so that only those are shuffled. It
         must keep the newest version of a key if it keeps any, and is not called on a new store.
         """
-        spans = covering_spans(self.batch_count())
-        if not spans:
-            return empty_table(self.spark, table.schema).drop("deleted")
+        spans = table.spans(self.batch_count())
         rows = self._scan(table, spans)
-        if narrow:
+        if narrow and spans:
             rows = narrow(rows)
         if table.fold and len(spans) > 1:
             rows = table.fold(rows)
@@ -133,28 +135,14 @@ class Store:
             rows = rows.where(~F.col("deleted"))
         return rows.select(*table.columns).drop("deleted")
 
-    def newest(self, *tables: Table) -> list[DataFrame]:
-        """What the last committed batch wrote to each of the tables."""
-        count = self.batch_count()
-        if not count:
-            return [empty_table(self.spark, table.schema) for table in tables]
-        last = [range(count - 1, count)]
-        return [self._scan(table, last).select(*table.columns) for table in tables]
-
     def versions(self, table: Table) -> DataFrame:
-        """Like `log`, but from few folders, and so without the rows that merging has dropped."""
-        spans = covering_spans(self.batch_count())
-        if not spans:
-            return empty_table(self.spark, f"batch_id bigint, {table.schema}")
-        return self._scan(table, spans).select("batch_id", *table.columns)
+        """The rows that `read` would fold, with their ``batch_id``."""
+        return self._scan(table, table.spans(self.batch_count())).select("batch_id", *table.columns)
 
     def log(self, table: Table) -> DataFrame:
         """Every row that a committed batch wrote, with its ``batch_id``."""
-        count = self.batch_count()
-        if not count:
-            return empty_table(self.spark, f"batch_id bigint, {table.schema}")
-        rows = self.spark.read.schema(table.file_schema).parquet(f"{self.root}/{table.name}")
-        return rows.where(F.col("batch_id") < count).select("batch_id", *table.columns)
+        spans = [_alone(batch_id) for batch_id in range(self.batch_count())]
+        return self._scan(table, spans).select("batch_id", *table.columns)
 
     @contextmanager
     def next_batch(self, writer: str = "", write_aliases: bool = True) -> Iterator[Batch]:
@@ -169,7 +157,7 @@ class Store:
 
     def stage(self, table: Table, rows: DataFrame, batch_id: int, write_alias: bool) -> DataFrame:
         """Write the files of a batch that is not committed yet, and return the written rows."""
-        own = range(batch_id, batch_id + 1)
+        own = _alone(batch_id)
         rows = rows.select(*table.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._save(table, rows, self._folder(table.name, own))
         staged = self._scan(table, [own])
@@ -179,13 +167,13 @@ class Store:
         return staged.select(*table.columns)
 
     def _merge(self, table: Table, own: range) -> None:
-        whole = covering_spans(own.stop)[-1]
-        if whole == own:
+        target = table.spans(own.stop)[-1]
+        if target == own:
             return
-        parts = [span for span in covering_spans(own.start) if span.start in whole]
+        parts = [span for span in table.spans(own.start) if span.start in target]
         rows = self._scan(table, [*parts, own])
-        merged = table.fold(rows) if table.fold else rows
-        self._save(table, merged.hint("rebalance"), self._folder(table.name, whole))
+        merged = table.fold(rows) if table.fold else rows.hint("rebalance")
+        self._save(table, merged, self._folder(table.name, target))
 
     def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
         subfolders = []
@@ -197,18 +185,20 @@ class Store:
         )
 
     def _scan(self, table: Table, spans: list[range]) -> DataFrame:
+        if not spans:
+            return empty_table(self.spark, table.file_schema)
         by_parent: dict[str, list[str]] = {}
         for span in spans:
             folder = self._folder(table.name, span)
             by_parent.setdefault(folder.rpartition("/")[0], []).append(folder)
-        first, *rest = [
+        scans = [
             self.spark.read.schema(table.file_schema)
             .option("basePath", parent)
             .parquet(*folders)
             .select(*column_types(table.file_schema))
             for parent, folders in by_parent.items()
         ]
-        return first.unionByName(rest[0]) if rest else first
+        return reduce(DataFrame.unionByName, scans)
 
     def _folder(self, name: str, span: range) -> str:
         if len(span) == 1:
@@ -245,3 +235,7 @@ class Batch:
         """Drop what `cache` holds."""
         while self._cached:
             self._cached.pop().unpersist()
+
+
+def _alone(batch_id: int) -> range:
+    return range(batch_id, batch_id + 1)

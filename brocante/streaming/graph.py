@@ -7,6 +7,7 @@ order, so the store can fold them into the tables without the batch reading the
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ from brocante.streaming.jobs import TableJob
 
 VERTICES = Table("vertices", VERTEX_SCHEMA, fold=preferred_vertices, alias=ALIASES["vertices"])
 EDGES = Table("edges", EDGE_SCHEMA, fold=first_edges, alias=ALIASES["edges"])
-KPIS = Table("kpis", KPI_SCHEMA, alias=ALIASES["kpis"])
+KPIS = Table("kpis", KPI_SCHEMA, whole=True, alias=ALIASES["kpis"])
 SEEN_IDS = Table("seen_ids", "type string, id string")
 
 Step = Callable[[DataFrame, Batch], None]
@@ -56,7 +57,7 @@ def write_running_kpis(events: DataFrame, batch: Batch) -> None:
     """Write the KPIs of all batches so far: the last row, plus this batch's sums and new ids."""
     tallies = batch.cache(id_tallies(events))
     arrivals = append_unseen(batch, SEEN_IDS, tallies)
-    (previous,) = batch.store.newest(KPIS)
+    previous = batch.store.read(KPIS)
     parts = stack(previous, tallies.agg(*additive_totals()), arrivals.agg(*unique_counts()))
     batch.write(KPIS, parts.agg(*sums(*KPI_NAMES)))
 
@@ -96,13 +97,15 @@ def whole_graph(store: Store) -> dict[str, DataFrame]:
 
 def newest_snapshot(store: Store) -> dict[str, DataFrame]:
     """The vertices, edges and KPIs of the last committed batch, under both names of each table."""
-    return _by_both_names(*store.newest(VERTICES, EDGES, KPIS))
+    store = store.pinned()
+    last_only = [replace(table, whole=True) for table in (VERTICES, EDGES, KPIS)]
+    return _by_both_names(*map(store.read, last_only))
 
 
 def current_kpis(store: Store) -> DataFrame:
     """The last published KPI row, or that of no events if there is none yet."""
-    (newest,) = store.newest(KPIS)
-    return newest.agg(*sums(*KPI_NAMES)).fillna(0, ["total_events", *UNIQUE_COUNTS.values()])
+    kpis = store.read(KPIS).agg(*sums(*KPI_NAMES))
+    return kpis.fillna(0, ["total_events", *UNIQUE_COUNTS.values()])
 
 
 def snapshot_sizes(store: Store) -> DataFrame:

@@ -37,7 +37,7 @@ STANDINGS = Table(
     "nb_intents bigint, was_abandoned boolean",
     fold=newest_per(*PAIR),
 )
-CLOCK = Table("intent_clock", "newest_second bigint")
+CLOCK = Table("intent_clock", "newest_second bigint", whole=True)
 ABANDONED = Table(
     "abandoned_intents",
     "user_id string, product_id string, intent_at timestamp, due_at timestamp, "
@@ -127,7 +127,7 @@ def _timed(events: DataFrame, action: str, time_name: str) -> DataFrame:
 
 def _advance_clock(events: DataFrame, batch: Batch) -> tuple[int | None, int | None]:
     """Record the newest event time; return it in epoch seconds, before and after the batch."""
-    (previous,) = batch.store.newest(CLOCK)
+    previous = batch.store.read(CLOCK)
     times = events.select(F.unix_seconds("timestamp_ts").alias("newest_second"))
     newest = F.max("newest_second").alias("newest_second")
     current = batch.write(CLOCK, times.unionByName(previous).agg(newest))

@@ -10,6 +10,7 @@ from brocante.functions.measures import activity, count_action, finite, sums
 from brocante.functions.times import HOUR, floor_time, shift_time
 from brocante.operators.events import clean_events, valid_events
 from brocante.operators.incremental import stored_matches
+from brocante.operators.joins import having_keys
 from brocante.operators.ordering import top_per_group
 from brocante.operators.versions import newest_per
 from brocante.schema import PURCHASE
@@ -45,7 +46,8 @@ def category_job(listings: DataFrame) -> TableJob:
     """Keep hourly activity per category in `CATEGORY_HOURS`.
 
     The category is the catalog's, or the event's own where the catalog has none. A batch is summed
-    per product before it meets the catalog, so a popular product does not skew the join.
+    per product first, so a popular product does not skew the join, and meets only the listings of
+    its own products.
     """
     key, figures = CATEGORY_HOURS.columns[:2], CATEGORY_HOURS.columns[2:]
     catalog = listings.select("product_id", F.col("product_cat").alias("listed_cat"))
@@ -55,14 +57,14 @@ def category_job(listings: DataFrame) -> TableJob:
         return valid_events(events).select(_hour(), *needed)
 
     def update(events: DataFrame, batch: Batch) -> None:
+        tallies = batch.cache(events.groupBy(*key, "product_id").agg(*activity()))
+        listed = having_keys(catalog, tallies.select("product_id").distinct())
         added = (
-            events.groupBy(*key, "product_id")
-            .agg(*activity())
-            .join(catalog, "product_id", "left")
+            tallies.join(listed, "product_id", "left")
             .withColumn("product_cat", F.coalesce("listed_cat", "product_cat"))
             .select(*key, *figures)
         )
-        before = stored_matches(batch, CATEGORY_HOURS, events.select("window_start"))
+        before = stored_matches(batch, CATEGORY_HOURS, tallies.select("window_start"))
         batch.write(CATEGORY_HOURS, added.unionByName(before).groupBy(*key).agg(*sums(*figures)))
 
     return TableJob("categories", prepare, update)

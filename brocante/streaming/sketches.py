@@ -23,7 +23,9 @@ WINDOW_UNIQUES = Table(
     "unique_users bigint, unique_products bigint, unique_sellers bigint",
     fold=newest_per(*WINDOW_KEY),
 )
-HOT_IDS = Table("hot_ids", "type string, id string, estimated_events bigint, total_events bigint")
+HOT_IDS = Table(
+    "hot_ids", "type string, id string, estimated_events bigint, total_events bigint", whole=True
+)
 
 
 def uniques_job(windowing: Windowing = AUDIENCE_WINDOWS, lateness: int | None = None) -> TableJob:

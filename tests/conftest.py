@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/New_York",
     }

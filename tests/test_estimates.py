@@ -57,8 +57,7 @@ def test_hot_ids_stand_out_among_more_ids_than_the_sketch_holds(spark, tmp_path)
     for half in (users[::2], users[::-2]):
         land(tmp_path, *[event(user_id=user) for user in half])
         store = job.catch_up(stream_feed(spark, str(tmp_path)), folders)
-    (hot,) = store.newest(sketches.HOT_IDS)
-    found = rows_of(hot)
+    found = rows_of(store.read(sketches.HOT_IDS))
     expected = {"": 1881, "warm": 80, "p1": len(users), "s1": len(users)}
     assert {row[1]: row[2] for row in found} == pytest.approx(expected, abs=0.001 * len(users))
     assert {row[3] for row in found} == {len(users)}

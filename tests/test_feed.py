@@ -25,6 +25,12 @@ def test_a_broken_line_is_a_row_of_nulls(spark, tmp_path):
     assert feed.count() == 7
 
 
+def test_bad_bytes_and_endless_nesting_spare_the_next_line(spark, tmp_path):
+    lines = [b'{"user_id": "\xff\xfe', b"\x00\x00\x00{", b'{"a":' * 50_000, b"9" * 50_000]
+    (tmp_path / "events.json").write_bytes(b"\n".join([*lines, json.dumps(event()).encode()]))
+    assert rows_of(read_feed(spark, str(tmp_path)).select("user_id")) == [("u1",), *[(None,)] * 4]
+
+
 def test_a_field_of_the_wrong_type_spares_the_others(spark, tmp_path):
     land(tmp_path, event(price="12.5"), event(user_id=42, price=3), {"User_Id": "x", "price": True})
     found = rows_of(read_feed(spark, str(tmp_path)).select("user_id", "product_id", "price"))
