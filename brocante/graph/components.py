@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brocante.graph.links import cached_graph, iterate, undirected
-from brocante.operators.joins import salted_join
-from brocante.scratch import checkpointed, written
+from brocante.operators.graph_tables import end_ids
+from brocante.operators.joins import salted_join, salted_lookups
+from brocante.scratch import written
 from brocante.sources.store import Store, Table
+from brocante.sources.tables import conform
 
 COMPONENTS = Table(
     "components", "id string, old_component string, component string, nb_merged bigint", whole=True
@@ -30,19 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def update_components(store: Store, links: DataFrame) -> DataFrame:
     """Add links to the graph whose components the store holds, and commit the new components.
 
-    The links seen before are not needed: a link from each stored id to its component connects the
-    same ids. Each row also tells the id's ``old_component``, and in ``nb_merged`` how many old
-    components its new one contains.
+    Each row also tells the id's ``old_component``, and in ``nb_merged`` how many old components its
+    new one contains.
     """
-    before = store.read(COMPONENTS).select("id", F.col("component").alias("old_component"))
-    labels = _label(undirected(links.unionByName(before.toDF("src", "dst"))))
-    members = checkpointed(labels.join(before, "id", "left"))
-    components = members.groupBy("label").agg(
-        F.min("id").alias("component"),
-        F.count_if(F.col("id") == F.col("old_component")).alias("nb_merged"),
-    )
+    if store.batch_count():
+        rows = _extend(store.read(COMPONENTS), written(links))
+    else:
+        rows = conform(connected_components(links), COMPONENTS.schema).fillna({"nb_merged": 0})
     with store.next_batch() as batch:
-        return batch.write(COMPONENTS, salted_join(members, components, "label"))
+        return batch.write(COMPONENTS, rows)
 
 
 def name_groups(members: DataFrame, name: str) -> DataFrame:
@@ -53,6 +51,29 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     return salted_join(members, groups, "label").drop("label")
 
 
+def _extend(stored: DataFrame, links: DataFrame) -> DataFrame:
+    """Search only the new links, with each old component shrunk to one vertex, its ``anchor``."""
+    members = written(
+        stored.select("id", F.col("component").alias("old_component"))
+        .join(end_ids(links), "id", "full")
+        .withColumn("anchor", F.coalesce("old_component", "id"))
+    )
+    anchors = members.select("id", "anchor")
+    shrunk = salted_lookups(links, src=anchors.toDF("src", "a"), dst=anchors.toDF("dst", "b"))
+    labels = _label(undirected(shrunk.select("a", "b").toDF("src", "dst")))
+    groups = (
+        labels.join(members, "id")
+        .groupBy("label")
+        .agg(F.min("id").alias("component"), F.count("old_component").alias("nb_merged"))
+    )
+    touched = salted_join(labels, groups, "label").withColumnRenamed("id", "anchor")
+    return (
+        salted_join(members, touched, "anchor", "left")
+        .withColumn("component", F.coalesce("component", "old_component"))
+        .fillna({"nb_merged": 1})
+    )
+
+
 def _label(links: DataFrame, is_contracted: bool = False) -> DataFrame:
     """A stored table that gives each id, as ``label``, a number that stands for its component."""
     # On a single 64-bit number this hash is one-to-one, so no two vertices draw the same.

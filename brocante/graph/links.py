@@ -22,8 +22,8 @@ from brocante.session import overrides
 STEPS_PER_CHECKPOINT = 5
 
 # A graph is spread over all cores, unless a partition would hold fewer or more links than this.
-MIN_LINKS_PER_PARTITION = 50_000
-MAX_LINKS_PER_PARTITION = 4_000_000
+MIN_LINKS_PER_PARTITION = 25_000
+MAX_LINKS_PER_PARTITION = 2_000_000
 
 
 def undirected(edges: DataFrame) -> DataFrame:

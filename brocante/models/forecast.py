@@ -37,6 +37,7 @@ def forecast_activity(
         .agg(F.count("*").alias("nb_events"))
     )
     past = hourly.where(hour < cut)
+    # The market's rhythm is one number per hour of the week, however many events there are.
     market = Counter(dict(past.groupBy(F.pmod(hour, _WEEK)).agg(F.sum(count)).collect()))
     shares, factors = _market_rhythm(market, range(first, cut))
 

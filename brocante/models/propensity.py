@@ -13,8 +13,8 @@ from brocante.functions.measures import count_action, finite, is_action
 from brocante.functions.times import HOUR, seconds_between, shift_time, utc_day
 from brocante.operators.joins import salted_join
 from brocante.operators.visits import PURCHASE_HORIZON
-from brocante.schema import INTENT, LIKE, PURCHASE
-from brocante.scratch import checkpointed
+from brocante.schema import INTENT, LIKE, PAIR, PURCHASE
+from brocante.scratch import checkpointed, written
 
 # A like this shortly before an intent belongs to the same train of thought.
 RECENT_LIKE = 3 * HOUR
@@ -28,33 +28,28 @@ def first_intents(events: DataFrame) -> DataFrame:
     That is its ``price``, the ``seconds_since_like``, and the user's ``past_intents`` and
     ``past_purchases`` on earlier days.
     """
-    pair, at = ["user_id", "product_id"], F.col("timestamp_ts")
-    after_intent = seconds_between("intent_at", at)
-    # A pair keeps one row per action and second at most before it is brought into one task.
-    moments = events.groupBy(*pair, "action_type", at).agg(
-        F.min(finite(F.col("price"))).alias("price")
+    at = F.col("timestamp_ts")
+    moments = written(
+        events.groupBy(*PAIR, "action_type", at).agg(F.min(finite(F.col("price"))).alias("price"))
+    )
+    firsts = (
+        moments.where(is_action(INTENT))
+        .groupBy(*PAIR)
+        .agg(F.min(at).alias("intent_at"), F.min_by("price", at).alias("price"))
     )
+    after_intent = seconds_between("intent_at", at)
+    bought = F.bool_or(is_action(PURCHASE) & after_intent.between(0, PURCHASE_HORIZON))
+    since_like = F.min(F.when(is_action(LIKE) & (after_intent <= 0), -after_intent))
     intents = checkpointed(
-        moments.withColumn(
-            "intent_at", F.min(F.when(is_action(INTENT), at)).over(Window.partitionBy(*pair))
-        )
-        .where(F.col("intent_at").isNotNull())
-        .groupBy(*pair, "intent_at")
-        .agg(
-            F.bool_or(is_action(PURCHASE) & after_intent.between(0, PURCHASE_HORIZON)).alias(
-                "bought"
-            ),
-            F.min(F.when(is_action(INTENT) & (after_intent == 0), F.col("price"))).alias("price"),
-            F.min(F.when(is_action(LIKE) & (after_intent <= 0), -after_intent)).alias(
-                "seconds_since_like"
-            ),
-        )
+        salted_join(moments.drop("price"), firsts, PAIR)
+        .groupBy(*firsts.columns)
+        .agg(bought.alias("bought"), since_like.alias("seconds_since_like"))
         .withColumn("day", utc_day("intent_at"))
     )
     days = Window.partitionBy("user_id").orderBy("day")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
     records = (
-        events.where(~is_action(LIKE))
+        moments.where(~is_action(LIKE))
         .groupBy("user_id", utc_day(at).alias("day"))
         .agg(count_action(INTENT).alias("intents"), count_action(PURCHASE).alias("purchases"))
         .select(

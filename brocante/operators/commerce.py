@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import fan_out
 from brocante.functions.measures import action_counts, count_action, is_action, known_revenue, sums
 from brocante.functions.times import utc_day
-from brocante.operators.joins import salted_join, salted_lookups, stack
+from brocante.operators.joins import HotKeys, salted_join, salted_lookups, stack
 from brocante.operators.ordering import histogram_median, running
-from brocante.schema import INTENT, LIKE, PURCHASE
-from brocante.scratch import checkpointed
+from brocante.schema import ACTIONS, INTENT, LIKE, PAIR, PURCHASE
+from brocante.scratch import checkpointed, written
 
 
 def score_sellers(events: DataFrame) -> DataFrame:
@@ -61,39 +61,22 @@ def link_buyers_to_sellers(events: DataFrame) -> DataFrame:
 
 def funnel_by_category(events: DataFrame, listings: DataFrame) -> DataFrame:
     """How many liked (user, product) pairs were then wanted, then bought, and how fast."""
-    second = F.unix_seconds("timestamp_ts")
-    # A pair keeps only its first like, and one intent and one purchase per second at most.
-    moments = events.groupBy(
-        "user_id", "product_id", "action_type", F.when(~is_action(LIKE), second)
-    ).agg(F.min(second).alias("second"))
-
-    def first(action: str, not_before: str) -> Column:
-        in_turn = is_action(action) & (F.col("second") >= F.col(not_before))
-        return F.min(F.when(in_turn, F.col("second")))
-
-    pair = Window.partitionBy("user_id", "product_id")
+    stages = ("nb_liked", "nb_wanted", "nb_bought")
     outcomes = checkpointed(
-        moments.withColumn("liked", first(LIKE, "second").over(pair))
-        .where(F.col("liked").isNotNull())
-        .withColumn("wanted", first(INTENT, "liked").over(pair))
-        .groupBy("user_id", "product_id", "liked", "wanted")
-        .agg((first(PURCHASE, "wanted") - F.col("liked")).alias("seconds"))
+        _funnel_stages(events)
         .groupBy("product_id", "seconds")
-        .agg(F.count("*").alias("nb_liked"), F.count("wanted").alias("nb_wanted"))
+        .agg(*[count_action(action).alias(name) for action, name in zip(ACTIONS, stages)])
         .join(listings.select("product_id", "product_cat"), "product_id", "left")
         .groupBy("product_cat", "seconds")
-        .agg(*sums("nb_liked", "nb_wanted"))
+        .agg(*sums(*stages))
     )
     durations = outcomes.where(F.col("seconds").isNotNull())
-    bought = histogram_median(durations, "product_cat", "seconds", "nb_liked")
-    nb_bought = F.zeroifnull(F.max("total"))
     return (
-        stack(outcomes, bought)
+        stack(outcomes, histogram_median(durations, "product_cat", "seconds", "nb_bought"))
         .groupBy("product_cat")
         .agg(
-            *sums("nb_liked", "nb_wanted"),
-            nb_bought.alias("nb_bought"),
-            (nb_bought / F.sum("nb_liked")).alias("conversion"),
+            *sums(*stages),
+            (F.sum("nb_bought") / F.sum("nb_liked")).alias("conversion"),
             F.max("median").alias("median_seconds"),
         )
     )
@@ -119,3 +102,31 @@ def retention_by_cohort(events: DataFrame) -> DataFrame:
             (F.col("nb_active") / cohort_size).alias("retention"),
         )
     )
+
+
+def _funnel_stages(events: DataFrame) -> DataFrame:
+    """Each pair's first like, its first intent from then on, and its first purchase from then on.
+
+    A purchase has the ``seconds`` since the like.
+    """
+    second = F.unix_seconds("timestamp_ts")
+    moments = written(
+        events.groupBy(*PAIR, "action_type", F.when(~is_action(LIKE), second))
+        .agg(F.min(second).alias("second"))
+        .select(*PAIR, "action_type", "second")
+    )
+    hot = HotKeys.find(moments, PAIR)
+
+    def follow(stage: DataFrame, action: str) -> DataFrame:
+        before = stage.select(*PAIR, "liked", F.col("second").alias("since"))
+        return (
+            salted_join(moments.where(is_action(action)), before, PAIR, hot=hot)
+            .where(F.col("second") >= F.col("since"))
+            .groupBy(*PAIR, "action_type", "liked")
+            .agg(F.min("second").alias("second"))
+        )
+
+    liked = moments.where(is_action(LIKE)).withColumn("liked", F.col("second"))
+    wanted = follow(liked, INTENT)
+    bought = follow(wanted, PURCHASE).withColumn("seconds", F.col("second") - F.col("liked"))
+    return stack(liked, wanted, bought)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,12 +26,11 @@ _PROBE_ROWS = 400
 class HotKeys:
     """The keys of a table that are too large for one task, known by their hashes.
 
-    Their rows are scattered over ``salts`` groups, and their partners in a join are copied to each
-    group. Other keys are left alone.
+    The rows of each are scattered over as many groups as it has ``salts``, and its partners in a
+    join are copied to each group. Other keys are left alone.
     """
 
-    hashes: tuple[int, ...]
-    salts: int
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], min_rows: int | None = None) -> HotKeys:
@@ -52,33 +51,35 @@ class HotKeys:
 
         Any key beyond those fills less than a quarter of an average partition.
         """
-        partitions = shuffle_partitions(sizes.sparkSession)
-        hashes = (
-            sizes.where(F.col(size) > (min_rows or HOT_KEY_ROWS))
-            .orderBy(F.desc(size))
-            .select(F.xxhash64(*key))
-            .take(4 * partitions)
-        )
-        return cls(tuple(value for (value,) in hashes), max(partitions, MIN_SALTS))
+        partitions, min_rows = shuffle_partitions(sizes.sparkSession), min_rows or HOT_KEY_ROWS
+        # Rounded up to a power of four, so that few different numbers of salts occur.
+        pieces = F.pow(4, F.ceil(F.log(4.0, F.col(size) / min_rows)) + 1)
+        salts = F.least(pieces, F.lit(max(partitions, MIN_SALTS))).cast("int")
+        hot = sizes.where(F.col(size) > min_rows).orderBy(F.desc(size))
+        return cls(dict(hot.select(F.xxhash64(*key), salts).take(4 * partitions)))
 
     def join_key(self, key: Sequence[str]) -> list[str]:
         """The columns on which scattered and copied rows meet."""
-        return [*key, SALT] if self.hashes else list(key)
+        return [*key, SALT] if self.salts else list(key)
 
     def scatter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one salt, drawn from its content so that a retry agrees."""
-        if not self.hashes:
+        if not self.salts:
             return rows
         return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salts_of(key)))
 
     def copy(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
-        if not self.hashes:
+        if not self.salts:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
 
     def _salts_of(self, key: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*key).isin(*self.hashes), self.salts).otherwise(1)
+        tiers = [
+            F.when(F.xxhash64(*key).isin([hot for hot, n in self.salts.items() if n == tier]), tier)
+            for tier in sorted(set(self.salts.values()))
+        ]
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def salted_join(
@@ -98,6 +99,20 @@ def salted_join(
     return hot.scatter(rows, key).join(hot.copy(lookup, key), hot.join_key(key), how).drop(SALT)
 
 
+def expanding_join(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], min_rows: int
+) -> DataFrame:
+    """An inner join in which each row has many partners, so a key is hot from ``min_rows`` on.
+
+    Spark sizes tasks by what they read, and would give a small input with a large output to one
+    task. Both sides are therefore partitioned explicitly.
+    """
+    hot, partitions = HotKeys.find(rows, key, min_rows), shuffle_partitions(rows.sparkSession)
+    salted = hot.join_key(key)
+    scattered = hot.scatter(rows, key).repartition(partitions, *salted)
+    return scattered.join(hot.copy(others, key).repartition(partitions, *salted), salted).drop(SALT)
+
+
 def salted_lookups(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     """Inner `salted_join` with several tables, each on the column that its keyword names."""
     searches = [partial(HotKeys.find, rows, [key]) for key in lookups]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brocante.functions.columns import ascending, fan_out, rank_in
 from brocante.functions.display import edge_style, kpi_text, node_style, shown_value
+from brocante.operators.graph_tables import end_ids
 from brocante.operators.joins import broadcast_if_small
 from brocante.operators.ordering import top_per_group, top_rows
 from brocante.operators.versions import newest_per, newest_vertices
@@ -67,11 +68,6 @@ def newest_edges(edge_log: DataFrame, count: int = MAX_EDGES) -> DataFrame:
     )
 
 
-def end_ids(edges: DataFrame) -> DataFrame:
-    """The distinct ids at either end of some edges."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-
-
 def graph_view(vertex_log: DataFrame, edge_log: DataFrame, max_edges: int = MAX_EDGES) -> GraphView:
     """The subgraph of the newest edges, ready to draw.
 

@@ -14,12 +14,24 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.operators.joins import HOT_KEY_ROWS, HotKeys, salted_join, salted_lookups
+from brocante.functions.columns import translate
+from brocante.functions.measures import sums
+from brocante.operators.joins import (
+    HOT_KEY_ROWS,
+    expanding_join,
+    salted_join,
+    salted_lookups,
+    stack,
+)
 from brocante.operators.ordering import running, top_per_group, with_position
 from brocante.scratch import checkpointed
 
 # An item with more owners than this is common: its pairs are pruned, and spread over many tasks.
 COMMON_ITEM_OWNERS = 100
+# As many as a positive 64-bit number has room for, when it is doubled.
+ITEMS_WITH_BITS = 62
+
+_PAIR = ("owner", "size", "other", "other_size")
 
 
 def similar_pairs(
@@ -42,7 +54,8 @@ def similar_pairs(
         union = size + other_size - shared
         return (shared >= min_shared) & (shared * denominator >= union * numerator)
 
-    rows = _shareable(members, max(min_size, min_shared))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), 64))
+    rows = _shareable(_distinct(members), max(min_size, min_shared), bit)
     placed = checkpointed(with_position(rows, "rarity", ["owner"], _block_width()))
     size, position = F.col("size"), F.col("position")
     larger = placed.where(enough(position, size, position))
@@ -55,7 +68,7 @@ def similar_pairs(
         _meet(larger, smaller)
         .where((other_size < size) | ((other_size == size) & (F.col("other") < F.col("owner"))))
         .where(enough(most_shared, size, other_size))
-        .select("owner", "size", "other", "other_size")
+        .select(*_PAIR)
         .distinct()
     )
     return (
@@ -74,36 +87,58 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
     """Each owner's ``count`` most similar others, ties going to the smallest name.
 
     Returns ``owner``, ``position``, ``other``, ``other_size``, ``nb_shared`` and ``similarity``.
-    Sets meet freely through rare items. Through a common item they meet only its `_contenders`;
-    what a candidate shares through the remaining rows is counted afterwards, so nothing is lost.
-    """
-    rows = _shareable(members, min_shared)
-    is_common = F.col("owners") > COMMON_ITEM_OWNERS
-    common = rows.where(is_common)
-    pair = ["owner", "size", "other", "other_size"]
+    Items are handled in three ways, none of which can lose a neighbor:
 
-    def meetings(partners: DataFrame) -> DataFrame:
-        met = _meet(rows, _as_other(partners)).where(F.col("owner") != F.col("other"))
-        return met.groupBy(*pair).agg(F.count("*").alias("nb_shared"))
-
-    if common.isEmpty():
-        shared = meetings(rows)
-    else:
+    * All owners of a rare item meet, and their meetings are counted.
+    * The owners of a common item meet only its `_contenders`. What a pair shares through the
+      rows that were set aside is counted afterwards.
+    * The commonest items each have a bit in the signatures, from which any pair reads what it
+      shares. Of the pairs that they bring together only the best leave their task.
+    """
+    members, is_common = _distinct(members), F.col("owners") > COMMON_ITEM_OWNERS
+    commonest = _items(members).where(is_common).orderBy("rarity").take(ITEMS_WITH_BITS)
+    bits = {row["item"]: 1 << place for place, row in enumerate(commonest)}
+    rows = _shareable(members, min_shared, translate(F.col("item"), bits, 0).cast("bigint"))
+    counted = (F.max("nb_shared") + F.count("item")).alias("nb_shared")
+    if bits:
+        common, has_bit = rows.where(is_common), F.col("bit") != 0
         contenders = checkpointed(_contenders(common, count, min_shared))
-        partners = rows.where(~is_common).select(*contenders.columns).unionByName(contenders)
-        met = checkpointed(meetings(partners))
-        set_aside = common.join(contenders, ["owner", "item"], "left_anti")
-        shared = (
-            met.unionByName(_count_shared(met.select(*pair), set_aside, common))
-            .groupBy(*pair)
-            .agg(F.sum("nb_shared").alias("nb_shared"))
-        )
+        partners = rows.where(~is_common).unionByName(contenders.where(~has_bit))
+        best = _nearest_by_bits(rows.where(has_bit), contenders.where(has_bit), count, min_shared)
+        shared = stack(_meetings(rows.where(~has_bit), partners), best).groupBy(*_PAIR).agg(counted)
+        if len(bits) == ITEMS_WITH_BITS:
+            shared = _add_set_aside(checkpointed(shared), common.where(~has_bit), contenders)
+    else:
+        shared = _meetings(rows, rows).groupBy(*_PAIR).agg(counted)
     scored = shared.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
-    return top_per_group(scored, ["owner"], [F.desc("similarity"), "other"], count).select(
+    return _most_similar(scored, count).select(
         "owner", "position", "other", "other_size", "nb_shared", "similarity"
     )
 
 
+def _nearest_by_bits(
+    rows: DataFrame, partners: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """Each owner's nearest partners, if only the items with bits were shared.
+
+    A first pass deals the partners into lots and keeps each lot's highest similarity. The
+    ``count``-th of those is a bar that the nearest reach and few others do, so little is sorted.
+    """
+
+    def scored(owners: DataFrame) -> DataFrame:
+        at_rarest_shared = F.col("shared_bits") < 2 * F.col("bit")
+        met = _meetings(owners, partners).where(at_rarest_shared)
+        return met.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
+
+    lot = F.pmod(F.hash("other"), 2 * count)
+    highest = scored(rows).groupBy("owner", lot).agg(F.max("similarity").alias("bar"))
+    bars = top_per_group(highest, ["owner"], [F.desc("bar")], count)
+    bars = bars.where(F.col("position") == count).select("owner", "bar")
+    barred = scored(checkpointed(rows.join(bars, "owner", "left")))
+    close = barred.where(F.col("similarity") >= F.zeroifnull("bar"))
+    return _most_similar(close, count).select(*_PAIR, "nb_shared")
+
+
 def _contenders(common: DataFrame, count: int, min_shared: int) -> DataFrame:
     """The rows of common items through which an owner can be among anybody's nearest.
 
@@ -120,29 +155,42 @@ def _contenders(common: DataFrame, count: int, min_shared: int) -> DataFrame:
     marked = running(common.withColumns(marks), "rarity", totals, ["owner"], _block_width())
     deep_enough = marked.where(F.col("depth") >= min_shared)
     smallest = top_per_group(deep_enough, ["item", *marks], ["size", "owner"], count + 1)
-    return smallest.select("owner", "item", "size")
+    return smallest.select(*common.columns)
+
 
+def _add_set_aside(shared: DataFrame, common: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Add to each pair's count the common items of which the other is no contender."""
+    set_aside = common.join(contenders, ["owner", "item"], "left_anti")
+    missed = _count_shared(shared.select(*_PAIR), set_aside, common)
+    return shared.unionByName(missed).groupBy(*_PAIR).agg(*sums("nb_shared"))
 
-def _shareable(members: DataFrame, min_size: int) -> DataFrame:
-    """The distinct rows whose set is large enough and whose item has a second owner.
 
-    Each gets its set's full ``size`` and ``signature``, its item's number of ``owners``, and the
-    item's ``rarity``, which orders items by owners and then by hash.
+def _distinct(members: DataFrame) -> DataFrame:
+    return checkpointed(members.toDF("owner", "item").distinct())
+
+
+def _items(members: DataFrame) -> DataFrame:
+    """Each item's number of ``owners``, and its ``rarity``, which orders by that and by hash."""
+    tie_break = F.shiftrightunsigned(F.xxhash64("item"), 32)
+    rarity = -(F.shiftleft(F.least("owners", F.lit(1 << 30)), 32) + tie_break)
+    return members.groupBy("item").agg(F.count("*").alias("owners")).withColumn("rarity", rarity)
+
+
+def _shareable(members: DataFrame, min_size: int, bit: Column) -> DataFrame:
+    """The rows whose set is large enough and whose item has a second owner.
+
+    Each gets the figures of `_items`, its item's ``bit``, and its set's full ``size`` and
+    ``signature``, in which every item has flipped its bit.
     """
-    members = checkpointed(members.toDF("owner", "item").distinct())
-    item_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), 64))
     sets = members.groupBy("owner").agg(
-        F.count("*").alias("size"), F.bit_xor(item_bit).alias("signature")
+        F.count("*").alias("size"), F.bit_xor(bit).alias("signature")
     )
-    items = members.groupBy("item").agg(F.count("*").alias("owners"))
-    tie_break = F.shiftrightunsigned(F.xxhash64("item"), 32)
-    rarity = -(F.shiftleft(F.least("owners", F.lit(1 << 30)), 32) + tie_break)
     return checkpointed(
         salted_lookups(
             members,
             owner=sets.where(F.col("size") >= min_size),
-            item=items.where(F.col("owners") > 1),
-        ).withColumn("rarity", rarity)
+            item=_items(members).where(F.col("owners") > 1),
+        ).withColumn("bit", bit)
     )
 
 
@@ -157,7 +205,21 @@ def _as_other(rows: DataFrame, *details: str) -> DataFrame:
 
 
 def _meet(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return salted_join(rows, others, "item", hot=HotKeys.find(rows, ["item"], COMMON_ITEM_OWNERS))
+    return expanding_join(rows, others, ["item"], COMMON_ITEM_OWNERS)
+
+
+def _meetings(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each owner with the other partners of each item; ``nb_shared`` counts their shared bits."""
+    return (
+        _meet(rows, _as_other(partners, "signature"))
+        .where(F.col("owner") != F.col("other"))
+        .withColumn("shared_bits", F.col("signature").bitwiseAND(F.col("other_signature")))
+        .withColumn("nb_shared", F.bit_count("shared_bits"))
+    )
+
+
+def _most_similar(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_group(scored, ["owner"], [F.desc("similarity"), "other"], count)
 
 
 def _count_shared(pairs: DataFrame, other_rows: DataFrame, owner_rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from brocante.functions.measures import count_action, is_action, known_revenue, sums
 from brocante.functions.times import DAY, MINUTE, floor_time, seconds_between, slot_number
-from brocante.operators.joins import HotKeys, salted_join
-from brocante.schema import INTENT, PURCHASE
+from brocante.operators.joins import expanding_join, salted_join
+from brocante.schema import INTENT, PAIR, PURCHASE
 
 SESSION_GAP = 30 * MINUTE
 PURCHASE_HORIZON = DAY
@@ -65,18 +65,18 @@ def match_purchases(
     Such a purchase lies in the intent's period of ``horizon`` seconds or in the next, which turns
     the range into a join key.
     """
-    pair, period = ["user_id", "product_id"], slot_number("timestamp_ts", horizon)
+    period = slot_number("timestamp_ts", horizon)
     intents = intents_from.where(is_action(INTENT)).select(
-        *pair,
+        *PAIR,
         F.col("timestamp_ts").alias("intent_at"),
         F.explode(F.array(period, period + 1)).alias("period"),
     )
     purchases = purchases_from.where(is_action(PURCHASE)).select(
-        *pair, F.col("timestamp_ts").alias("purchase_at"), period.alias("period")
+        *PAIR, F.col("timestamp_ts").alias("purchase_at"), period.alias("period")
     )
-    key = [*pair, "period"]
+    key = [*PAIR, "period"]
     return (
-        salted_join(intents, purchases, key, hot=HotKeys.find(intents, key, _BUSY_PAIR_INTENTS))
+        expanding_join(intents, purchases, key, _BUSY_PAIR_INTENTS)
         .withColumn("seconds_between", seconds_between("intent_at", "purchase_at"))
         .where(F.col("seconds_between").between(0, horizon))
         .drop("period")

@@ -12,12 +12,10 @@ from brocante.operators.incremental import append_unseen, stored_matches
 from brocante.operators.joins import having_keys, stack
 from brocante.operators.versions import newest_per
 from brocante.operators.visits import PURCHASE_HORIZON, match_purchases
-from brocante.schema import INTENT, LIKE, PURCHASE
+from brocante.schema import INTENT, LIKE, PAIR, PURCHASE
 from brocante.sources.store import Batch, Table, on_days
 from brocante.streaming.jobs import TableJob
 
-PAIR = ("user_id", "product_id")
-
 SIGNALS = Table(
     "intents_and_purchases",
     "user_id string, product_id string, action_type string, timestamp_ts timestamp",

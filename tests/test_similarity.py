@@ -44,7 +44,9 @@ def test_no_similar_pair_is_lost(spark, sets, threshold, min_shared, min_size):
     assert sorted(rows_of(found)) == [p for p in pairs if p[2] >= min_shared and p[3] >= threshold]
 
 
-def test_nearest_sets_are_exact(spark, sets):
+@pytest.mark.parametrize("items_with_bits", [4, similarity.ITEMS_WITH_BITS])
+def test_nearest_sets_are_exact(spark, sets, monkeypatch, items_with_bits):
+    monkeypatch.setattr(similarity, "ITEMS_WITH_BITS", items_with_bits)
     expected = []
     for owner, items in sets.items():
         others = [(o, len(sets[o]), *overlap(items, sets[o])) for o in sets if o != owner]

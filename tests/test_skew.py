@@ -37,8 +37,17 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
     rows = spark.range(600_000).withColumn("key", F.greatest("id", F.lit(200_000)))
     hot = joins.HotKeys.find(rows, ["key"])
     groups = hot.scatter(rows, ["key"]).groupBy(hot.join_key(["key"])).count()
-    assert len(hot.hashes) == 1
-    assert groups.agg(F.max("count")).first()[0] < 1.2 * 200_000 / hot.salts
+    (salts,) = hot.salts.values()
+    assert salts >= 16
+    assert groups.agg(F.max("count")).first()[0] < 1.2 * 200_000 / salts
+
+
+def test_the_pairs_of_one_key_are_made_by_all_tasks(spark):
+    rows = spark.range(0, 1000, numPartitions=1).withColumn("key", F.least("id", F.lit(0)))
+    pairs = joins.expanding_join(rows, rows.toDF("other", "key"), ["key"], min_rows=100)
+    sizes = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1000 * 1000
+    assert max(sizes) < 0.7 * sum(sizes)
 
 
 def test_only_a_table_that_fits_is_broadcast(spark, monkeypatch):
