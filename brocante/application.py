@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from brocante.sources import files
 from brocante.sources.feed import FILES_PER_BATCH, read_feed, stream_feed
 from brocante.sources.snapshots import publish
 from brocante.streaming.graph import graph_job, whole_graph
-from brocante.streaming.jobs import Folders, supervise
+from brocante.streaming.jobs import AppendJob, Folders, TableJob, run_together
 from brocante.streaming.windows import LATENESS, WINDOWS, window_job
 
 INTERVAL = "5 seconds"
@@ -35,22 +36,20 @@ def run(
     windowing: Windowing = ACTIVITY_WINDOWS,
     lateness: int = LATENESS,
     write_aliases: bool = True,
+    extra_jobs: Sequence[AppendJob | TableJob] = (),
 ) -> None:
     """Watch ``input_dir`` and keep the window, vertex, edge and KPI tables up to date.
 
-    Windows and graph are separate queries, and each resumes from its own checkpoint. If either
-    fails, the other is stopped and the error is raised. With ``interval=None`` the call returns
-    once the files that are there now are processed; otherwise it runs until it is stopped.
+    Windows, graph and any ``extra_jobs`` are separate queries, and each resumes from its own
+    checkpoint. If one fails, the others are stopped and the error is raised. With ``interval=None``
+    the call returns once the present files are processed; otherwise it runs until it is stopped.
     """
     for folder in (input_dir, output_dir, checkpoint_dir):
         files.make_folder(spark, folder)
     folders = Folders(output_dir, checkpoint_dir)
     feed = stream_feed(spark, input_dir, files_per_batch)
-    windows = window_job(windowing, lateness).start(feed, folders, interval)
-    try:
-        supervise(windows, graph_job(write_aliases=write_aliases).start(feed, folders, interval))
-    finally:
-        windows.stop()
+    jobs = [window_job(windowing, lateness), graph_job(write_aliases=write_aliases), *extra_jobs]
+    run_together(jobs, feed, folders, interval)
 
 
 def status(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +15,31 @@ from brocante.operators.serving import MAX_EDGES
 from brocante.plans.registry import FAMILIES, all_jobs, jobs_of
 from brocante.session import build_session
 from brocante.sources.feed import FILES_PER_BATCH
-from brocante.streaming.windows import LATENESS
+from brocante.streaming import events, intents, products, sketches, users, windows
+
+EXTRA_JOBS = {
+    job.name: job
+    for job in (
+        events.clean_event_job(),
+        events.dedup_job(),
+        windows.closed_window_job(),
+        products.trending_job(),
+        products.product_state_job(),
+        users.session_job(),
+        users.burst_job(),
+        intents.match_job(),
+        intents.abandonment_job(),
+        sketches.uniques_job(),
+        sketches.hot_id_job(),
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command of the command line."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 
@@ -33,6 +54,7 @@ def _run(options: argparse.Namespace) -> None:
         interval=None if options.once else options.interval,
         lateness=options.lateness,
         write_aliases=options.aliases,
+        extra_jobs=[job for name, job in EXTRA_JOBS.items() if name in options.also],
     )
 
 
@@ -63,7 +85,12 @@ def _jobs(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of Parquet tables."""
-    result = all_jobs()[options.name](_session(options), options.data_dir)
+    job = all_jobs()[options.name]
+    if options.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.name} keeps no tables and takes no --work-dir")
+        job = partial(job, work_dir=options.work_dir)
+    result = job(_session(options), options.data_dir)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
@@ -94,7 +121,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     run.add_argument("--interval", default=application.INTERVAL, help="time between batches")
     run.add_argument("--once", action="store_true", help="stop when the present files are done")
-    run.add_argument("--lateness", type=int, default=LATENESS, help="watermark delay in seconds")
+    run.add_argument(
+        "--lateness",
+        type=int,
+        default=windows.LATENESS,
+        help="the watermark delay of the windows table, in seconds",
+    )
+    run.add_argument("--also", nargs="+", default=[], choices=EXTRA_JOBS, help="more live tables")
     run.add_argument(
         "--aliases",
         action=argparse.BooleanOptionalAction,
@@ -109,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _jobs)
     job = add("job", _job, "data")
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="a name that `jobs` lists")
+    job.add_argument("--work-dir", help="where the job keeps its tables from one run to the next")
     job.add_argument("--save-to", help="a new Parquet folder; without it, the first rows are shown")
     return parser
 

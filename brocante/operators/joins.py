@@ -13,7 +13,8 @@ from brocante.session import shuffle_partitions, side_by_side
 
 # A key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS = 50_000
-MIN_SALTS = 64
+# A key gets at most one salt per shuffle partition, but may always get this many.
+SALT_ALLOWANCE = 64
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 SALT = "salt"
@@ -54,7 +55,7 @@ class HotKeys:
         partitions, min_rows = shuffle_partitions(sizes.sparkSession), min_rows or HOT_KEY_ROWS
         # Rounded up to a power of four, so that few different numbers of salts occur.
         pieces = F.pow(4, F.ceil(F.log(4.0, F.col(size) / min_rows)) + 1)
-        salts = F.least(pieces, F.lit(max(partitions, MIN_SALTS))).cast("int")
+        salts = F.least(pieces, F.lit(max(partitions, SALT_ALLOWANCE))).cast("int")
         hot = sizes.where(F.col(size) > min_rows).orderBy(F.desc(size))
         return cls(dict(hot.select(F.xxhash64(*key), salts).take(4 * partitions)))
 
@@ -75,10 +76,12 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
 
     def _salts_of(self, key: Sequence[str]) -> Column:
-        tiers = [
-            F.when(F.xxhash64(*key).isin([hot for hot, n in self.salts.items() if n == tier]), tier)
-            for tier in sorted(set(self.salts.values()))
-        ]
+        # As SQL text, thousands of hashes reach the JVM in one call.
+        def has_salts(count: int) -> Column:
+            hashes = ", ".join(f"{hot}L" for hot, salts in self.salts.items() if salts == count)
+            return F.expr(f"xxhash64({', '.join(key)}) IN ({hashes})")
+
+        tiers = [F.when(has_salts(count), count) for count in sorted(set(self.salts.values()))]
         return F.coalesce(*tiers, F.lit(1))
 
 

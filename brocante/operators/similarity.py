@@ -106,6 +106,7 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
         partners = rows.where(~is_common).unionByName(contenders.where(~has_bit))
         best = _nearest_by_bits(rows.where(has_bit), contenders.where(has_bit), count, min_shared)
         shared = stack(_meetings(rows.where(~has_bit), partners), best).groupBy(*_PAIR).agg(counted)
+        # Unless the bits ran out, every common item has one and nothing is left to count.
         if len(bits) == ITEMS_WITH_BITS:
             shared = _add_set_aside(checkpointed(shared), common.where(~has_bit), contenders)
     else:

@@ -1,4 +1,7 @@
 """Ready-made jobs over a data folder, each a function of ``(spark, data_dir)``.
 
+A job that keeps tables takes a ``work_dir`` of its own for them. Without one, it writes to a
+scratch folder that lasts as long as the Spark application.
+
 Where SQL can state a job's result, a DuckDB query of the same name lies beside it.
 """

@@ -36,10 +36,12 @@ def marketplace_stream_job(
     return application.status(spark, folders.output)
 
 
-def batch_rebuild_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_rebuild_from_feed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rebuild all four output tables from the feed in one bounded run; return the windows."""
-    tables = application.rebuild(spark, _feed_folder(spark, data_dir), scratch_folder(spark))
-    return tables["windows"]
+    output_dir = work_dir or scratch_folder(spark)
+    return application.rebuild(spark, _feed_folder(spark, data_dir), output_dir)["windows"]
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,9 @@ def stream_feed_clean_events(
     return job.read(spark, folders.output)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set aside each line that the graph would drop, with its place and the reason."""
-    store = Store(spark, scratch_folder(spark), "quarantine")
+    store = Store(spark, work_dir or scratch_folder(spark), "quarantine")
     return quarantine(store, read_table(spark, data_dir, "feed_lines"))
 
 

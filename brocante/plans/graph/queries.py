@@ -67,10 +67,13 @@ def graph_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(_links(spark, data_dir))
 
 
-def graph_components_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_components_incremental(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write the stored graph's components, then update that table with the interactions."""
-    store = Store(spark, scratch_folder(spark), "components")
-    components.update_components(store, undirected(read_table(spark, data_dir, "stored_edges")))
+    store = Store(spark, work_dir or scratch_folder(spark), "components")
+    if not store.batch_count():
+        components.update_components(store, undirected(read_table(spark, data_dir, "stored_edges")))
     return components.update_components(store, _links(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Checks and updates of stored output. Updates work on a copy and leave the data folder alone."""
+"""Checks and updates of stored output. Updates keep a copy in ``work_dir`` and change only that."""
 
 from __future__ import annotations
 
@@ -39,31 +39,35 @@ def kpis_from_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_kpis(kpis, read_table(spark, data_dir, "stored_vertices"))
 
 
-def window_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_log_compact(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write the log of window updates as one current row per window."""
     windows = compact_windows(read_table(spark, data_dir, "stored_windows"))
-    return publish(windows, scratch_folder(spark), "windows")
+    return publish(windows, work_dir or scratch_folder(spark), "windows")
 
 
-def windows_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def windows_backfill_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Recompute all windows, late events included, and upsert them into the stored ones."""
-    store = Store(spark, scratch_folder(spark), "window_backfill")
+    store = Store(spark, work_dir or scratch_folder(spark), "window_backfill")
     stored = compact_windows(read_table(spark, data_dir, "stored_windows"))
     upserts.seed(store, upserts.WINDOW_VERSIONS, stored)
     return upserts.upsert_windows(store, windowed_activity(valid_interactions(spark, data_dir)))
 
 
-def vertices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertices_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the vertices of the interactions into the stored ones, telling what changed."""
-    store = Store(spark, scratch_folder(spark), "vertex_upsert")
+    store = Store(spark, work_dir or scratch_folder(spark), "vertex_upsert")
     stored = newest_vertices(read_table(spark, data_dir, "stored_vertices"))
     upserts.seed(store, upserts.VERTEX_VERSIONS, stored)
     return upserts.upsert_vertices(store, build_vertices(clean_interactions(spark, data_dir)))
 
 
-def edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def edges_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fold the stored edge log and the edges of the interactions into one table."""
-    store = Store(spark, scratch_folder(spark), "edge_merge")
+    store = Store(spark, work_dir or scratch_folder(spark), "edge_merge")
     stored = first_edges(read_table(spark, data_dir, "stored_edges"))
     upserts.seed(
         store, upserts.DISTINCT_EDGES, stored.withColumnRenamed("batch_id", "first_batch_id")
@@ -72,10 +76,14 @@ def edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_daily_archive(
-    spark: SparkSession, data_dir: str, delivery_starts: Sequence[datetime] = DELIVERY_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    delivery_starts: Sequence[datetime] = DELIVERY_STARTS,
 ) -> DataFrame:
     """Load the clean events into an archive by event day, delivery after delivery; describe it."""
-    events, folder = clean_interactions(spark, data_dir), scratch_folder(spark)
+    events = clean_interactions(spark, data_dir)
+    folder = f"{work_dir or scratch_folder(spark)}/archive"
     for number in range(1, len(delivery_starts) + 2):
         archive_delivery(events.where(in_delivery(number, delivery_starts)), folder, number)
     return describe_archive(read_archive(spark, folder))

@@ -32,10 +32,13 @@ def kpis_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpis_per_city_and_category(clean_interactions(spark, data_dir))
 
 
-def kpis_unique_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis_unique_approx(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write a small summary per day; estimate distinct ids per day, week and to date from those."""
     summaries = sketches.daily_summaries(clean_interactions(spark, data_dir))
-    return sketches.uniques_over_spans(publish(summaries, scratch_folder(spark), "daily_summaries"))
+    stored = publish(summaries, work_dir or scratch_folder(spark), "daily_summaries")
+    return sketches.uniques_over_spans(stored)
 
 
 def window_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming jobs, run to the end of the recorded interactions.
 
 Where the result depends on what lands when, the table is replayed in deliveries by ``landed_at``.
-All other jobs stream its files in place.
+All other jobs stream its files in place. Given a ``work_dir``, they keep their tables and their
+checkpoint there, and the next run reads only the files that are new.
 """
 
 from __future__ import annotations
@@ -60,70 +61,100 @@ def stream_graph_batch_snapshots(
     return by_delivery(graph.snapshot_sizes(job.store(spark, folders.output)), last_batches)
 
 
-def stream_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_graph_vertices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The live vertex table."""
-    return _run(graph.graph_job((graph.write_vertices,)), spark, data_dir).read(graph.VERTICES)
+    job = graph.graph_job((graph.write_vertices,), name="vertices")
+    return _run(job, spark, data_dir, work_dir).read(graph.VERTICES)
 
 
-def stream_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_graph_edges(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The live edge table."""
-    return _run(graph.graph_job((graph.write_edges,)), spark, data_dir).read(graph.EDGES)
+    job = graph.graph_job((graph.write_edges,), name="edges")
+    return _run(job, spark, data_dir, work_dir).read(graph.EDGES)
 
 
-def stream_kpis_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpis_cumulative(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The live KPI row over everything streamed, with exact distinct counts."""
-    return graph.current_kpis(_run(graph.graph_job((graph.write_running_kpis,)), spark, data_dir))
+    job = graph.graph_job((graph.write_running_kpis,), name="kpis")
+    return graph.current_kpis(_run(job, spark, data_dir, work_dir))
 
 
-def stream_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_events_dedup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The valid events without those that were sent again."""
-    return _run(events.dedup_job(), spark, data_dir).read(events.UNIQUE_EVENTS)
+    return _run(events.dedup_job(), spark, data_dir, work_dir).read(events.UNIQUE_EVENTS)
 
 
-def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Hourly activity and revenue per catalog category."""
     job = products.category_job(read_table(spark, data_dir, "listings"))
-    return _run(job, spark, data_dir).read(products.CATEGORY_HOURS)
+    return _run(job, spark, data_dir, work_dir).read(products.CATEGORY_HOURS)
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each hour's five busiest products, with their counts of the hour before."""
-    return _run(products.trending_job(), spark, data_dir).read(products.TRENDING)
+    return _run(products.trending_job(), spark, data_dir, work_dir).read(products.TRENDING)
 
 
-def stream_product_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each product's latest known seller, category and price."""
-    return _run(products.product_state_job(), spark, data_dir).read(products.PRODUCT_STATE)
+    job = products.product_state_job()
+    return _run(job, spark, data_dir, work_dir).read(products.PRODUCT_STATE)
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each user's visits, separated by more than thirty minutes of silence."""
-    return users.read_sessions(_run(users.session_job(), spark, data_dir))
+    return users.read_sessions(_run(users.session_job(), spark, data_dir, work_dir))
 
 
-def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Alerts on users with ten or more events in a minute."""
-    return _run(users.burst_job(), spark, data_dir).read(users.BURSTS)
+    return _run(users.burst_job(), spark, data_dir, work_dir).read(users.BURSTS)
 
 
-def stream_intent_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intent_purchases(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Purchases matched with the intents that came up to a day before them."""
-    return _run(intents.match_job(), spark, data_dir).read(intents.MATCHES)
+    return _run(intents.match_job(), spark, data_dir, work_dir).read(intents.MATCHES)
 
 
-def stream_abandoned_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_intents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The intents that went a full day without a purchase."""
-    return _run(intents.abandonment_job(), spark, data_dir).read(intents.ABANDONED)
+    return _run(intents.abandonment_job(), spark, data_dir, work_dir).read(intents.ABANDONED)
 
 
-def stream_window_uniques_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_uniques_approx(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct users, products and sellers in hourly windows."""
-    return _run(sketches.uniques_job(), spark, data_dir).read(sketches.WINDOW_UNIQUES)
+    return _run(sketches.uniques_job(), spark, data_dir, work_dir).read(sketches.WINDOW_UNIQUES)
 
 
-def stream_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hot_keys_approx(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The users, products and sellers that hold 0.2% of the stream or more."""
-    return _run(sketches.hot_id_job(), spark, data_dir).read(sketches.HOT_IDS)
+    return _run(sketches.hot_id_job(), spark, data_dir, work_dir).read(sketches.HOT_IDS)
 
 
 def _window_deliveries(
@@ -133,5 +164,6 @@ def _window_deliveries(
     return Deliveries(read_table(spark, data_dir, "interactions").select(*needed), starts)
 
 
-def _run(job: TableJob, spark: SparkSession, data_dir: str) -> Store:
-    return job.catch_up(stream_table(spark, data_dir, "interactions"), Folders.scratch(spark))
+def _run(job: TableJob, spark: SparkSession, data_dir: str, work_dir: str | None) -> Store:
+    folders = Folders.under(work_dir) if work_dir else Folders.scratch(spark)
+    return job.catch_up(stream_table(spark, data_dir, "interactions"), folders)

@@ -32,6 +32,10 @@ Transform = Callable[[DataFrame], DataFrame]
 MERGE_SIZES = (4096, 256, 16, 1)
 
 
+class ForeignOutputError(RuntimeError):
+    """A folder holds the output of another job, or of the same job with another checkpoint."""
+
+
 @dataclass(frozen=True)
 class Table:
     """How an output table is stored.
@@ -157,6 +161,8 @@ class Store:
 
     def stage(self, table: Table, rows: DataFrame, batch_id: int, write_alias: bool) -> DataFrame:
         """Write the files of a batch that is not committed yet, and return the written rows."""
+        if batch_id == 0:
+            self._claim(table)
         own = _alone(batch_id)
         rows = rows.select(*table.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._save(table, rows, self._folder(table.name, own))
@@ -166,6 +172,15 @@ class Store:
         self._merge(table, own)
         return staged.select(*table.columns)
 
+    def _claim(self, table: Table) -> None:
+        """Note that a table's folder is this job's, unless something else has written to it."""
+        claim, folder = f"{self._commits}/{table.name}.claim", f"{self.root}/{table.name}"
+        if files.exists(self.spark, claim):
+            return
+        if files.exists(self.spark, folder):
+            raise ForeignOutputError(f"{folder} was not written by the {self.job} job")
+        files.write_text(self.spark, claim, "")
+
     def _merge(self, table: Table, own: range) -> None:
         target = table.spans(own.stop)[-1]
         if target == own:

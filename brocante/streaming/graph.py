@@ -71,7 +71,9 @@ CUMULATIVE = (write_vertices, write_edges, write_running_kpis)
 SNAPSHOTS = (write_vertices, write_edges, write_batch_kpis)
 
 
-def graph_job(steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True) -> TableJob:
+def graph_job(
+    steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True, name: str = "graph"
+) -> TableJob:
     """Run some steps on the clean events of each batch, and commit their tables together.
 
     Read the tables of `CUMULATIVE` with `whole_graph`, and those of `SNAPSHOTS` with
@@ -86,7 +88,7 @@ def graph_job(steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True)
         shared = batch.cache(events) if len(steps) > 1 else events
         side_by_side(events.sparkSession, *[partial(step, shared, batch) for step in steps])
 
-    return TableJob("graph", prepare, update, write_aliases=write_aliases)
+    return TableJob(name, prepare, update, write_aliases=write_aliases)
 
 
 def whole_graph(store: Store) -> dict[str, DataFrame]:

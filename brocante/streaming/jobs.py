@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,7 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from brocante.scratch import scratch_folder
 from brocante.session import defaults, overrides
 from brocante.sources import files
-from brocante.sources.store import Batch, Store, Transform
+from brocante.sources.store import Batch, ForeignOutputError, Store, Transform
+
+logger = logging.getLogger(__name__)
 
 # For state that grows with the number of keys: it lives on disk, and only changes are uploaded.
 STATE_ON_DISK = {
@@ -25,10 +28,6 @@ STATE_ON_DISK = {
 }
 
 
-class ForeignOutputError(RuntimeError):
-    """The output folder was not written from this checkpoint."""
-
-
 @dataclass(frozen=True)
 class Folders:
     """Where jobs keep their tables and their checkpoints. The two belong together."""
@@ -36,11 +35,15 @@ class Folders:
     output: str
     checkpoints: str
 
+    @classmethod
+    def under(cls, root: str) -> Folders:
+        """The subfolders ``output`` and ``checkpoints`` of one folder."""
+        return cls(f"{root}/output", f"{root}/checkpoints")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folders:
         """New folders for a run whose tables need not outlive the application."""
-        root = scratch_folder(spark)
-        return cls(f"{root}/output", f"{root}/checkpoints")
+        return cls.under(scratch_folder(spark))
 
 
 @dataclass(frozen=True)
@@ -122,6 +125,7 @@ class TableJob:
             return
         with store.next_batch(query_id, self.write_aliases) as batch:
             self.update(rows, batch)
+        logger.info("%s: committed batch %d", self.name, batch_id)
 
 
 def supervise(*queries: StreamingQuery) -> None:
@@ -135,6 +139,18 @@ def supervise(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def run_together(
+    jobs: Sequence[AppendJob | TableJob], events: DataFrame, folders: Folders, interval: str | None
+) -> None:
+    """Start several jobs on one stream and `supervise` them. An error leaves none running."""
+    with ExitStack() as started:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(events, folders, interval))
+            started.callback(queries[-1].stop)
+        supervise(*queries)
+
+
 def _state_split(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
     return overrides(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
 

@@ -50,5 +50,5 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def eager_salting(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat a key with a handful of rows as hot, so that small tables take the salted path."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(joins, "MIN_SALTS", 4)
+    monkeypatch.setattr(joins, "SALT_ALLOWANCE", 4)
     monkeypatch.setattr(links, "MIN_LINKS_PER_PARTITION", 2)

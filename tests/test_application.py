@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brocante import application, cli
 from brocante.functions.times import MINUTE
+from brocante.schema import KPI_NAMES
 from brocante.sources.feed import stream_feed
 from brocante.sources.snapshots import ALIASES
 from brocante.streaming import graph, windows
 from brocante.streaming.events import clean_event_job
 from brocante.streaming.jobs import Folders, supervise
-from tests.builders import event, land, micros
+from tests.builders import event, land, micros, raw_table
 from tests.compare import assert_same, rows_of
 
 
@@ -66,7 +67,7 @@ def test_the_application_starts_on_nothing_and_resumes(site):
 def test_a_failed_write_ends_both_queries_with_an_error(site):
     land(site.feed, event())
     site.output.mkdir()
-    (site.output / "edges").write_text("a file where the table's folder belongs")
+    (site.output / "graph_edges").write_text("a file where the table's folder belongs")
     with pytest.raises(StreamingQueryException):
         application.run(site.spark, str(site.feed), *map(str, (site.output, site.checkpoints)))
     assert not site.spark.streams.active
@@ -152,7 +153,8 @@ def test_the_command_line_runs_the_stream_and_prints_the_dashboard(site, monkeyp
     land(site.feed, event(0, "ACHAT", price=1234.5))
     output = f"--output-dir={site.output}"
     folders = [f"--input-dir={site.feed}", output, f"--checkpoint-dir={site.checkpoints}"]
-    cli.main(["run", *folders, "--once", "--no-aliases"])
+    cli.main(["run", *folders, "--once", "--no-aliases", "--also", "clean_events"])
+    assert clean_event_job().read(site.spark, str(site.output)).count() == 1
     cli.main(["dashboard", output, "--max-edges=1", "--layout-steps=1"])
     page = json.loads(capsys.readouterr().out)
     assert page["kpis"]["revenue"] == "1 234.50 €"
@@ -168,3 +170,18 @@ def test_the_command_line_lists_and_saves_jobs(spark, small_dir, tmp_path, monke
     assert "kpis_overall" in capsys.readouterr().out
     cli.main(["job", "kpis_overall", f"--data-dir={small_dir}", f"--save-to={tmp_path}/kpis"])
     assert spark.read.parquet(f"{tmp_path}/kpis").count() == 1
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        cli.main(["job", "kpis_overall", f"--data-dir={small_dir}", f"--work-dir={tmp_path}"])
+
+
+def test_a_job_with_a_work_folder_reads_only_new_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    job = ["job", "stream_kpis_cumulative", f"--data-dir={tmp_path}", f"--work-dir={tmp_path}/work"]
+    for user in ("u1", "u2"):
+        events = raw_table(spark, [event(0, "ACHAT", user_id=user)])
+        events.write.parquet(f"{tmp_path}/interactions.parquet", mode="append")
+        cli.main(job)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/work/output/kpis").select(*KPI_NAMES)) == [
+        (1, 1, 10.0, 1, 1, 1),
+        (2, 2, 20.0, 2, 1, 1),
+    ]

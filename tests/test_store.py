@@ -11,7 +11,7 @@ from brocante.operators.windows import windowed_activity
 from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
 from brocante.sources import store as storage
 from brocante.sources.archive import archive_delivery, describe_archive, read_archive
-from brocante.sources.store import Store, Table
+from brocante.sources.store import ForeignOutputError, Store, Table
 from tests.builders import clean_table, event, micros, moment, table
 from tests.compare import assert_same, rows_of
 
@@ -45,6 +45,13 @@ def test_a_failed_batch_stays_invisible_and_is_written_again(store):
     assert rows_of(store.read(PRICES)) == [("a", 1.0), ("b", 2.0)]
 
 
+def test_a_job_cannot_take_over_the_table_of_another(store):
+    set_prices(store, ("a", 1.0, False))
+    with pytest.raises(ForeignOutputError):
+        set_prices(Store(store.spark, store.root, "other"), ("b", 2.0, False))
+    assert rows_of(store.read(PRICES)) == [("a", 1.0)]
+
+
 def test_merging_keeps_updates_and_withdrawals_in_few_folders(store, monkeypatch):
     monkeypatch.setattr(storage, "MERGE_SIZES", (4, 2, 1))
     changes = [("a", 1.0, False), ("b", 2.0, False), ("a", 3.0, False), ("b", None, True)]
