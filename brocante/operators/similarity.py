@@ -14,23 +14,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.functions.columns import translate
 from brocante.functions.measures import sums
-from brocante.operators.joins import (
-    HOT_KEY_ROWS,
-    expanding_join,
-    salted_join,
-    salted_lookups,
-    stack,
-)
-from brocante.operators.ordering import running, top_per_group, with_position
+from brocante.operators.joins import HOT_KEY_ROWS, expanding_join, salted_lookups, stack
+from brocante.operators.ordering import running, top_per_group, top_rows, with_position
 from brocante.scratch import checkpointed
 
 # An item with more owners than this is common: its pairs are pruned, and spread over many tasks.
 COMMON_ITEM_OWNERS = 100
-# As many as a positive 64-bit number has room for, when it is doubled.
-ITEMS_WITH_BITS = 62
+# Bounds the signature of a set to 64 bytes. Common items beyond these are counted without bits.
+ITEMS_WITH_BITS = 512
 
+_WORD = 64
 _PAIR = ("owner", "size", "other", "other_size")
 
 
@@ -54,15 +48,15 @@ def similar_pairs(
         union = size + other_size - shared
         return (shared >= min_shared) & (shared * denominator >= union * numerator)
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), 64))
-    rows = _shareable(_distinct(members), max(min_size, min_shared), bit)
+    hashed = _distinct(members).withColumn("bit", F.pmod(F.hash("item"), _WORD))
+    rows = _shareable(hashed, max(min_size, min_shared), _WORD)
     placed = checkpointed(with_position(rows, "rarity", ["owner"], _block_width()))
     size, position = F.col("size"), F.col("position")
     larger = placed.where(enough(position, size, position))
     smaller = _as_other(placed.where(enough(position, size, size)), "position", "signature")
 
     other_size = F.col("other_size")
-    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
+    differing = F.bit_count(F.col("signature")[0].bitwiseXOR(F.col("other_signature")[0]))
     most_shared = F.least(position, "other_position", F.floor((size + other_size - differing) / 2))
     candidates = (
         _meet(larger, smaller)
@@ -96,29 +90,33 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
       shares. Of the pairs that they bring together only the best leave their task.
     """
     members, is_common = _distinct(members), F.col("owners") > COMMON_ITEM_OWNERS
-    commonest = _items(members).where(is_common).orderBy("rarity").take(ITEMS_WITH_BITS)
-    bits = {row["item"]: 1 << place for place, row in enumerate(commonest)}
-    rows = _shareable(members, min_shared, translate(F.col("item"), bits, 0).cast("bigint"))
+    commonest = top_rows(_items(members).where(is_common), ["rarity"], ITEMS_WITH_BITS)
+    bits = checkpointed(commonest.select("item", (F.col("position") - 1).alias("bit")))
+    width = bits.count()
+    rows = _shareable(members.join(F.broadcast(bits), "item", "left"), min_shared, width)
     counted = (F.max("nb_shared") + F.count("item")).alias("nb_shared")
-    if bits:
-        common, has_bit = rows.where(is_common), F.col("bit") != 0
+    if width:
+        common, has_bit = rows.where(is_common), F.col("bit").isNotNull()
         contenders = checkpointed(_contenders(common, count, min_shared))
         partners = rows.where(~is_common).unionByName(contenders.where(~has_bit))
-        best = _nearest_by_bits(rows.where(has_bit), contenders.where(has_bit), count, min_shared)
-        shared = stack(_meetings(rows.where(~has_bit), partners), best).groupBy(*_PAIR).agg(counted)
+        found = stack(
+            _meetings(rows.where(~has_bit), partners, width),
+            _best_by_bits(rows.where(has_bit), contenders.where(has_bit), width, count, min_shared),
+        )
+        shared = found.groupBy(*_PAIR).agg(counted)
         # Unless the bits ran out, every common item has one and nothing is left to count.
-        if len(bits) == ITEMS_WITH_BITS:
+        if width == ITEMS_WITH_BITS:
             shared = _add_set_aside(checkpointed(shared), common.where(~has_bit), contenders)
     else:
-        shared = _meetings(rows, rows).groupBy(*_PAIR).agg(counted)
+        shared = _meetings(rows, rows, width).groupBy(*_PAIR).agg(counted)
     scored = shared.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
     return _most_similar(scored, count).select(
         "owner", "position", "other", "other_size", "nb_shared", "similarity"
     )
 
 
-def _nearest_by_bits(
-    rows: DataFrame, partners: DataFrame, count: int, min_shared: int
+def _best_by_bits(
+    rows: DataFrame, partners: DataFrame, width: int, count: int, min_shared: int
 ) -> DataFrame:
     """Each owner's nearest partners, if only the items with bits were shared.
 
@@ -127,8 +125,8 @@ def _nearest_by_bits(
     """
 
     def scored(owners: DataFrame) -> DataFrame:
-        at_rarest_shared = F.col("shared_bits") < 2 * F.col("bit")
-        met = _meetings(owners, partners).where(at_rarest_shared)
+        at_rarest_shared = _shared_bits(width, F.col("bit")) == 1
+        met = _meetings(owners, partners, width).where(at_rarest_shared)
         return met.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
 
     lot = F.pmod(F.hash("other"), 2 * count)
@@ -177,24 +175,45 @@ def _items(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("owners")).withColumn("rarity", rarity)
 
 
-def _shareable(members: DataFrame, min_size: int, bit: Column) -> DataFrame:
+def _shareable(members: DataFrame, min_size: int, width: int) -> DataFrame:
     """The rows whose set is large enough and whose item has a second owner.
 
-    Each gets the figures of `_items`, its item's ``bit``, and its set's full ``size`` and
-    ``signature``, in which every item has flipped its bit.
+    Each gets the figures of `_items`, and its set's full ``size`` and ``signature``. That is an
+    array of words, ``width`` bits in all, in which every item has flipped its ``bit``, if any.
     """
+
+    def word(start: int) -> Column:
+        place = F.col("bit") - start
+        flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        return F.bit_xor(F.when(place.between(0, _WORD - 1), flip).otherwise(0))
+
     sets = members.groupBy("owner").agg(
-        F.count("*").alias("size"), F.bit_xor(bit).alias("signature")
+        F.count("*").alias("size"), F.array(*map(word, _word_starts(width))).alias("signature")
     )
     return checkpointed(
         salted_lookups(
             members,
             owner=sets.where(F.col("size") >= min_size),
             item=_items(members).where(F.col("owners") > 1),
-        ).withColumn("bit", bit)
+        )
     )
 
 
+def _word_starts(width: int) -> range:
+    return range(0, max(width, 1), _WORD)
+
+
+def _shared_bits(width: int, first: Column | int = 0) -> Column:
+    """How many bits, from bit ``first`` on, are set in both signatures of a pair."""
+    counts = []
+    for number, start in enumerate(_word_starts(width)):
+        both = F.col("signature")[number].bitwiseAND(F.col("other_signature")[number])
+        skipped = F.greatest(F.lit(first) - start, F.lit(0))
+        left = F.bit_count(F.call_function("shiftrightunsigned", both, skipped))
+        counts.append(F.when(skipped < _WORD, left).otherwise(0))
+    return sum(counts)
+
+
 def _block_width() -> Column:
     """An ordinary set is scanned as one block; a huge one in 256 blocks per number of owners."""
     return F.when(F.col("size") > HOT_KEY_ROWS, 1 << 24).otherwise((1 << 63) - 1)
@@ -209,13 +228,12 @@ def _meet(rows: DataFrame, others: DataFrame) -> DataFrame:
     return expanding_join(rows, others, ["item"], COMMON_ITEM_OWNERS)
 
 
-def _meetings(rows: DataFrame, partners: DataFrame) -> DataFrame:
+def _meetings(rows: DataFrame, partners: DataFrame, width: int) -> DataFrame:
     """Each owner with the other partners of each item; ``nb_shared`` counts their shared bits."""
     return (
         _meet(rows, _as_other(partners, "signature"))
         .where(F.col("owner") != F.col("other"))
-        .withColumn("shared_bits", F.col("signature").bitwiseAND(F.col("other_signature")))
-        .withColumn("nb_shared", F.bit_count("shared_bits"))
+        .withColumn("nb_shared", _shared_bits(width))
     )
 
 
@@ -227,7 +245,7 @@ def _count_shared(pairs: DataFrame, other_rows: DataFrame, owner_rows: DataFrame
     """Per pair, how many of the other's ``other_rows`` have their item in the owner's rows."""
     other_items = other_rows.select(F.col("owner").alias("other"), "item")
     return (
-        salted_join(pairs, other_items, "other")
+        expanding_join(pairs, other_items, ["other"], COMMON_ITEM_OWNERS)
         .join(owner_rows.select("owner", "item"), ["owner", "item"], "left_semi")
         .groupBy(*pairs.columns)
         .agg(F.count("*").alias("nb_shared"))

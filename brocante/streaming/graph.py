@@ -85,8 +85,10 @@ def graph_job(
         return clean_events(events).select(*needed)
 
     def update(events: DataFrame, batch: Batch) -> None:
-        shared = batch.cache(events) if len(steps) > 1 else events
-        side_by_side(events.sparkSession, *[partial(step, shared, batch) for step in steps])
+        if len(steps) > 1:
+            # The cache is filled first, or steps that start together would each decode the batch.
+            batch.cache(events).count()
+        side_by_side(events.sparkSession, *[partial(step, events, batch) for step in steps])
 
     return TableJob(name, prepare, update, write_aliases=write_aliases)
 

@@ -47,6 +47,15 @@ def test_no_similar_pair_is_lost(spark, sets, threshold, min_shared, min_size):
 @pytest.mark.parametrize("items_with_bits", [4, similarity.ITEMS_WITH_BITS])
 def test_nearest_sets_are_exact(spark, sets, monkeypatch, items_with_bits):
     monkeypatch.setattr(similarity, "ITEMS_WITH_BITS", items_with_bits)
+    assert_nearest_are_exact(spark, sets)
+
+
+def test_nearest_sets_are_exact_with_signatures_of_several_words(spark):
+    draw, items = random.Random(3), [f"i{n}" for n in range(150)]
+    assert_nearest_are_exact(spark, {f"o{n}": set(draw.sample(items, n)) for n in range(1, 80)})
+
+
+def assert_nearest_are_exact(spark, sets):
     expected = []
     for owner, items in sets.items():
         others = [(o, len(sets[o]), *overlap(items, sets[o])) for o in sets if o != owner]
