@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brocante.llm import language, packing, quality, toxicity, urls
+from brocante.llm import chat, katz, language, packing, quality, toxicity, urls
+from brocante.llm.decontamination import find_leaks, flag_contaminated
+from brocante.llm.embeddings import embedding_duplicates
+from brocante.llm.jaccard import JaccardJoin
 from brocante.sources.tables import read_table
 
 # Classifiers are tested on one document in three, and the language model on one in five.
@@ -75,3 +78,76 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket"
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: those 75% alike in five-word shingles, and theirs."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, literally or reworded, and where."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(documents, find_leaks(documents, benchmark))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates within its label, and which one of them to keep."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of those that are not held out."""
+    documents, is_test = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = katz.fit_katz(documents.where(~is_test))
+    scores = katz.katz_scores(documents, model).join(katz.unigram_scores(documents, model), "doc_id")
+    return scores.select(
+        "doc_id",
+        is_test,
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Format plain-text messages, then read each conversation back and digest what came out.
+
+    ``turns_sha256`` covers a line with the role and one with the text for each turn, and
+    ``loss_sha256`` the text under the loss mask. Turns without a number come last. A digest needs
+    its whole conversation, so this audit, unlike the formatter, joins the segments of each.
+    """
+    formatted, turns = F.col("formatted"), F.col("turns")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    segments = chat.format_conversations(chat.text_turns(messages))
+    read = F.struct(
+        F.col("segment").isNull(),
+        "segment",
+        F.array_join(lines, "").alias("lines"),
+        chat.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    conversations = (
+        segments.withColumn("turns", chat.read_turns(formatted))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size(turns)).alias("n_turns"),
+            F.sort_array(F.collect_list(read)).alias("read"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sum(F.size("attachments")).alias("n_attachments"),
+            F.sum("expanded_tokens").alias("expanded_tokens"),
+        )
+    )
+    loss = F.array_join("read.loss", "")
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("read.lines", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_attachments",
+        "expanded_tokens",
+    )
