@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +48,17 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result with itself
     that estimate is squared at every step, until computing it stalls the planning.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _written_under(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `written`, for large tables whose storage is freed when the block ends."""
+    with files.own_folder(spark, scratch_folder(spark)) as folder:
+        yield partial(_written_under, folder)
+
+
+def _written_under(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -63,6 +63,11 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContex
     return overrides(spark, {name: settings[name] for name in unset})
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each action's shuffle files when it ends, for steps that all end in a stored table."""
+    return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, wait for all, and raise the first error."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
