@@ -138,29 +138,27 @@ def weak_examples(
 
 
 def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 1e-5) -> UrlModel:
-    """Learn from all (``url``, ``rejected``) rows without nulls; a fifth of the URLs calibrate.
+    """Learn from all (``url``, ``rejected``) rows without nulls.
 
     A context or continuation is kept if it makes up ``min_share`` of its class's characters. That
     lets the order vary with the evidence, and bounds each length of them to 1 / ``min_share``.
-    Unless the calibrating URLs hold both classes, the ratio itself is taken as the log-odds.
+    A fifth of the URLs calibrate the ratio, under models counted from the others. Unless they hold
+    both classes, the ratio itself is taken as the log-odds.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must be between 0 and 6")
+    if not 0 <= order <= 5:
+        raise ValueError("order must be between 0 and 5")
     examples = examples.select(F.col("url").alias("text"), "rejected").dropna()
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    schema = "rejected boolean, key bigint, count bigint"
-    tallies = map_texts(examples.where(~calibrates), partial(_count, order), schema, "rejected")
-    counts = written(tallies.groupBy("rejected", "key").agg(F.sum("count").alias("count")))
-    totals = counts.where(F.col("key") == -_EMPTY_CONTEXT).select("rejected", F.col("count").alias("total"))
-    frequent = counts.join(F.broadcast(totals), "rejected")
-    kept = frequent.where(F.col("count") >= min_share * F.col("total")).toArrow()
-    model = UrlModel(
-        *[MarkovModel.of(order, kept.filter(pc.field("rejected") == side)) for side in (False, True)]
-    )
+    examples = examples.withColumn("calibrates", F.xxhash64("text") % CALIBRATION_FOLDS == 0)
+    groups = ["calibrates", "rejected"]
+    schema = "calibrates boolean, rejected boolean, key bigint, count bigint"
+    tallies = map_texts(examples, partial(_count, order), schema, *groups)
+    counts = written(tallies.groupBy(*groups, "key").agg(F.sum("count").alias("count")))
+    trial = _frequent_part(counts.where(~F.col("calibrates")), order, min_share)
+    model = _frequent_part(counts, order, min_share)
     # The ratio per character is bounded, and so is this histogram of it.
     histogram = (
-        examples.where(calibrates)
-        .select(F.round(model.evidence("text").log_ratio, 3).alias("ratio"), "rejected")
+        examples.where("calibrates")
+        .select(F.round(trial.evidence("text").log_ratio, 3).alias("ratio"), "rejected")
         .groupBy("ratio")
         .agg(F.count_if("rejected"), F.count_if(~F.col("rejected")))
     )
@@ -189,6 +187,15 @@ def judge_urls(
     )
 
 
+def _frequent_part(counts: DataFrame, order: int, min_share: float) -> UrlModel:
+    counts = counts.groupBy("rejected", "key").agg(F.sum("count").alias("count"))
+    totals = counts.where(F.col("key") == -_EMPTY_CONTEXT).drop("key").toDF("rejected", "total")
+    shares = counts.join(F.broadcast(totals), "rejected")
+    kept = shares.where(F.col("count") >= min_share * F.col("total")).toArrow()
+    sides = [kept.filter(pc.field("rejected") == side) for side in (False, True)]
+    return UrlModel(*[MarkovModel.of(order, side) for side in sides])
+
+
 def _transitions(urls: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """The steps of each URL, its end included; then each step's contexts and its byte.
 
@@ -207,8 +214,10 @@ def _count(order: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Counts of continuations, and of contexts under their negated keys."""
     for chunk in chunks:
         sizes, contexts, following = _transitions(chunk["text"], order)
-        rejected = chunk["rejected"].to_numpy(zero_copy_only=False)[owners_of(sizes)]
+        calibrates, rejected = (np.array(chunk[name]) for name in ("calibrates", "rejected"))
+        groups = (2 * calibrates + rejected)[owners_of(sizes)]
         for context in contexts:
             for keys in (-context, context << 8 | following):
-                tagged, counts = np.unique(keys << 1 | rejected, return_counts=True)
-                yield {"rejected": tagged & 1 == 1, "key": tagged >> 1, "count": counts}
+                tagged, counts = np.unique(keys << 2 | groups, return_counts=True)
+                group = {"calibrates": tagged & 2 > 0, "rejected": tagged & 1 > 0}
+                yield group | {"key": tagged >> 2, "count": counts}
