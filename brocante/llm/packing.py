@@ -7,30 +7,31 @@ A batch drawn from one bucket needs no padding, and no sequence crosses a docume
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brocante.llm.arrays import starts_of
 from brocante.llm.batches import Columns, map_texts
-from brocante.llm.words import encoded
 
 TOKEN_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 # A bucket is numbered in this many independent lanes, so that no task sorts a whole bucket.
 LANES = 1 << 16
-# A task forgets the ids of the words that it has met once it knows more than this many.
-REMEMBERED_WORDS = 1_000_000
 
+# Large chunks, since the share of distinct words falls with their size.
+_CHUNK_BYTES = 48 << 20
+_WORDS_AT_ONCE = 512
 _BLANKS = " \t\n\v\f\r"
+_DIVIDER = " \x01 "
 
 
 def decompose(
@@ -47,7 +48,7 @@ def decompose(
         raise ValueError("max_length must be a power of two")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_documents, definition, end_id, max_length)
-    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id")
+    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id", chunk_bytes=_CHUNK_BYTES)
 
 
 def bucket_by_length(pieces: DataFrame) -> DataFrame:
@@ -73,11 +74,10 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
 def _cut_documents(
     definition: str, end_id: int, max_length: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, end = _Encoder(definition), np.array([end_id], TOKEN_TYPE).tobytes()
-    sizes = max_length >> np.arange(max_length.bit_length())
+    encoder, sizes = _Encoder(definition), max_length >> np.arange(max_length.bit_length())
     for chunk in chunks:
-        tokens = [ids + end for ids in encoder.encode(chunk["text"])]
-        totals = np.array([len(ids) for ids in tokens]) // TOKEN_TYPE.itemsize
+        tokens = pc.binary_join_element_wise(encoder.encode(chunk["text"]), _packed([end_id]), b"")
+        totals = pc.binary_length(tokens).to_numpy() // TOKEN_TYPE.itemsize
         times = totals[:, None] // sizes
         times[:, 1:] %= 2
         owners, size = np.divmod(np.repeat(np.arange(times.size), times.ravel()), len(sizes))
@@ -87,44 +87,51 @@ def _cut_documents(
             "start": starts_of(lengths) - starts_of(totals)[owners],
             "length": lengths,
             "doc_tokens": totals[owners],
-            "token_ids": _split_ids(b"".join(tokens), lengths),
+            "token_ids": _split_ids(tokens.buffers()[2], lengths),
         }
 
 
-def _split_ids(ids: bytes, lengths: np.ndarray) -> list[bytes]:
-    ends = (np.cumsum(lengths) * TOKEN_TYPE.itemsize).tolist()
-    return [ids[start:end] for start, end in pairwise([0, *ends])]
+def _packed(ids: Sequence[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, TOKEN_TYPE).tobytes()
+
+
+def _split_ids(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
+    offsets = (np.append(0, np.cumsum(lengths)) * TOKEN_TYPE.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), ids])
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space, encodes every distinct word only once."""
+    """A tokenizer that, if it drops white space, encodes each distinct word of a chunk once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
         apart = self._ids("One") + self._ids("two,") + self._ids("3")
         self._by_word = all(self._ids(f"One{gap}two,{gap}{gap}3") == apart for gap in _BLANKS)
+        self._divider = self._ids(_DIVIDER)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         if not self._by_word:
-            return [self._ids(text) for text in texts.to_pylist()]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in encoded(texts)]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
-
-    def _learn(self, words: list[bytes], at_once: int = 512) -> None:
-        for start in range(0, len(words), at_once):
-            some = words[start : start + at_once]
-            found = self._tokenizer.encode(
-                [word.decode() for word in some], is_pretokenized=True, add_special_tokens=False
-            )
-            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            ids = np.array(found.ids, TOKEN_TYPE).tobytes()
-            self._known.update(zip(some, _split_ids(ids, lengths)))
+            return self._singly(texts.to_pylist())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
+        groups = (words.dictionary.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
+        ids = pa.concat_arrays([self._together(group) for group in groups])
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Encode words as one text with dividers, unless a word has the divider's id in it."""
+        ids = np.array(self._ids(_DIVIDER.join([*words, ""])), TOKEN_TYPE)
+        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else []
+        if len(ends) != len(words):
+            return self._singly(words)
+        return _split_ids(pa.py_buffer(np.delete(ids, ends)), np.diff(ends, prepend=-1) - 1)
+
+    def _singly(self, texts: list[str]) -> pa.Array:
+        return pa.array([_packed(self._ids(text)) for text in texts], pa.binary())
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
