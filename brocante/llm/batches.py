@@ -69,6 +69,11 @@ def map_groups(rows: DataFrame, key: Sequence[str], work: Work, schema: str) ->
     return rows.groupBy(*key).applyInArrow(apply, schema)
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of some batches, for tables in which a row holds a whole tile or shard."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
 def _cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     return zip(*runs(np.cumsum(weights) // chunk_bytes))

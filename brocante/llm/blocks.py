@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import zstandard
@@ -21,31 +21,31 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     values = np.asarray(columns, np.int64)
     codes = np.minimum(values.view(np.uint64), _ESCAPE).astype("<u4", order="C")
     planes = codes.view(np.uint8).reshape(*values.shape, 4).transpose(0, 2, 1)[:, :3]
-    parts = [plane.tobytes() for column in planes for plane in column]
+    parts = [plane.tobytes() for column in planes.copy() for plane in column]
     parts.append(values[codes == _ESCAPE].tobytes())
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
     coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
     return b"".join([np.array(values.shape, "<i4").tobytes(), *coded, stream.flush()])
 
 
-def unpack(blocks: Iterable[bytes]) -> np.ndarray:
+def unpack(blocks: Sequence[bytes]) -> np.ndarray:
     """The columns of some blocks, one block after the other."""
-    return np.concatenate([_unpack_one(block) for block in blocks], axis=1)
+    shapes = [np.frombuffer(block, "<i4", 2).tolist() for block in blocks]
+    values, start = np.zeros((shapes[0][0], sum(length for _, length in shapes)), "<i8"), 0
+    for block, (width, length) in zip(blocks, shapes):
+        data = np.frombuffer(zstandard.decompress(block[8:]), np.uint8)
+        planes, escaped = np.split(data, [3 * width * length])
+        part, start = values[:, start : start + length], start + length
+        for byte in range(3):
+            part.view(np.uint8)[:, byte::8] = planes.reshape(width, 3, length)[:, byte]
+        part[part == _ESCAPE] = escaped.view("<i8")
+    return values
 
 
 def by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
     """Rows of `BLOCK_SCHEMA`: one block for each shard, with its rows in their present order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
     starts, sizes = runs(shards[order])
-    blocks = [pack([column[rows] for column in columns]) for rows in np.split(order, starts[1:])]
+    columns = [column[order] for column in columns]
+    blocks = [pack([column[start:][:size] for column in columns]) for start, size in zip(starts, sizes)]
     return {"shard": shards[order[starts]], "size": sizes, "block": blocks}
-
-
-def _unpack_one(block: bytes) -> np.ndarray:
-    width, length = np.frombuffer(block, "<i4", 2).tolist()
-    data = np.frombuffer(zstandard.decompress(block[8:]), np.uint8)
-    planes, escaped = np.split(data, [3 * width * length])
-    low, middle, high = planes.reshape(width, 3, length).astype(np.int32).transpose(1, 0, 2)
-    values = (low | middle << 8 | high << 16).astype(np.int64)
-    values[values == _ESCAPE] = escaped.view(np.int64)
-    return values

@@ -31,8 +31,8 @@ from brocante.llm.batches import Columns, map_batches, map_groups, map_texts, te
 from brocante.llm.blocks import BLOCK_SCHEMA
 from brocante.llm.trigrams import GRAM, GRAM_SCHEMA, MAX_DISCOUNTED, Discounts, Layout
 from brocante.operators.joins import HotKeys, salted_join, stack
-from brocante.scratch import scratch_folder, written
-from brocante.session import defaults
+from brocante.scratch import passing_tables, scratch_folder, written
+from brocante.session import freeing_shuffles
 
 # Tasks get a list of this many frequent words. All other words are found by joins.
 LISTED_WORDS = 500_000
@@ -40,10 +40,9 @@ LISTED_WORDS = 500_000
 SHARD_TOKENS = 500_000
 MIN_SHARDS, SHARDS_PER_BUCKET = 256, 8
 
-_CHUNK_BYTES = 6 << 20
-# Every step ends in a stored table, after which its shuffle files are of no more use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_TABLES = "array<struct<entries binary, logarithms binary>>"
+_CHUNK_BYTES = 5 << 20
+_IMPORT_KEY = ["order", "previous", "word"]
+_TABLES = "array<struct<places binary, logarithms binary>>"
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ class KatzModel:
     Attributes:
         train_tokens: The tokens that it was counted from.
         vocabulary: How many of them differ.
-        shards: Per ``shard``, the packed ``probabilities`` and ``backoffs`` of orders 2 and 3.
+        shards: Per ``shard``, the packed ``counts``, ``probabilities`` and ``backoffs``.
         common: By order, the probability ``p`` of words and of the n-grams of hot contexts.
         hot_backoffs: By order, the ``backoff`` weights of those contexts, at most one per shard.
     """
@@ -77,10 +76,10 @@ def fit_katz(
     The two parameters decide where n-grams are kept, and never change a probability.
     """
     spark = documents.sparkSession
-    with defaults(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark), passing_tables(spark) as kept_for_now:
         schema = "is_context boolean, key bigint, count bigint"
         tallies = map_texts(documents, trigrams.count_words, schema, chunk_bytes=_CHUNK_BYTES)
-        tallies = written(tallies.groupBy("is_context", "key").agg(F.sum("count").alias("count")))
+        tallies = kept_for_now(tallies.groupBy("is_context", "key").agg(F.sum("count").alias("count")))
         words = tallies.where(~F.col("is_context")).select("key", "count")
         classes = words.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2)))
         spectrum = sorted(classes.agg(F.count("*"), F.sum("count")).collect())
@@ -91,7 +90,7 @@ def fit_katz(
 
         shard_count = max(min_shards, math.ceil(tokens / SHARD_TOKENS))
         layout = _layout(tallies, tokens, shard_count, listed_words)
-        counted = written(_count_shards(documents, layout))
+        counted = kept_for_now(_count_shards(documents, layout))
         discounts |= _higher_discounts(counted, sums := written(_common_counts(counted)))
         unigrams = _coded(words, layout).withColumn("p", _kept(discounts[1]) / word_total)
         common, hot_backoffs = {1: written(unigrams)}, {}
@@ -100,8 +99,9 @@ def fit_katz(
             common[order], hot_backoffs[order] = _normalise(level, common[order - 1], order)
         weigh = partial(trigrams.weigh_shards, layout, discounts, word_total)
         buckets = math.ceil(shard_count / SHARDS_PER_BUCKET)
-        schema = f"shard int, probabilities {_TABLES}, backoffs {_TABLES}"
-        shards = _bucketed(map_batches(_with_imports(counted, common, buckets), weigh, schema), buckets)
+        schema = f"shard int, counts binary, probabilities {_TABLES}, backoffs {_TABLES}"
+        complete = _with_imports(counted, kept_for_now(_imports(counted, common)), buckets)
+        shards = _bucketed(map_batches(complete, weigh, schema), buckets)
     return KatzModel(
         train_tokens=tokens,
         vocabulary=sum(number for _, number, _ in spectrum),
@@ -134,7 +134,7 @@ def katz_scores(documents: DataFrame, model: KatzModel) -> DataFrame:
     )
     score = partial(trigrams.score_shards, model.layout, model.discounts[1], model.word_total)
     parts = map_batches(bundles, score, f"doc_id bigint, {GRAM_SCHEMA}, n_tokens bigint, score double")
-    with defaults(documents.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(documents.sparkSession):
         parts = written(_totals(parts, "doc_id", *GRAM))
     is_sum = F.col("word") == 0
     rest = _finish(parts.where(~is_sum), model).withColumn("score", F.col("n_tokens") * F.log10("p"))
@@ -198,7 +198,7 @@ def _coded(words: DataFrame, layout: Layout) -> DataFrame:
 def _count_shards(documents: DataFrame, layout: Layout) -> DataFrame:
     deal = partial(trigrams.deal_counts, layout)
     schema = (
-        "shard int, block binary, spectra array<struct<order int, count int, number bigint>>, "
+        "shard int, counts binary, spectra array<struct<order int, count int, number bigint>>, "
         f"common array<struct<order bigint, {GRAM_SCHEMA}, count bigint>>"
     )
     dealt = map_texts(documents, deal, BLOCK_SCHEMA, chunk_bytes=_CHUNK_BYTES)
@@ -237,19 +237,21 @@ def _normalise(level: DataFrame, lower: DataFrame, order: int) -> tuple[DataFram
     return level.join(F.broadcast(contexts), context).select(*GRAM[-order:], chance), contexts.drop("total")
 
 
-def _with_imports(counted: DataFrame, common: Mapping[int, DataFrame], buckets: int) -> DataFrame:
-    """Each shard's counts, with the common probabilities that its own contexts back off to."""
-    key = ["order", "previous", "word"]
-    offered = stack(*[common[order].withColumn("order", F.lit(order).cast("bigint")) for order in (1, 2)])
-    imports = (
-        counted.select("shard", F.inline("common"))
-        .join(offered.fillna(0, "previous"), key)
+def _imports(counted: DataFrame, common: Mapping[int, DataFrame]) -> DataFrame:
+    """For each shard, the common probabilities that its own contexts back off to."""
+    offered = stack(*[common[order].withColumn("order", F.lit(order)) for order in (1, 2)])
+    asked = counted.select("shard", F.inline("common"))
+    return asked.join(offered.fillna(0, "previous"), _IMPORT_KEY).select("shard", *_IMPORT_KEY, "p")
+
+
+def _with_imports(counted: DataFrame, imports: DataFrame, buckets: int) -> DataFrame:
+    gathered = F.collect_list(F.struct(*_IMPORT_KEY, "p")).alias("imports")
+    return (
+        counted.select("shard", "counts")
         .repartition(buckets, "shard")
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct(*key, "p")).alias("imports"))
+        .join(imports.repartition(buckets, "shard").groupBy("shard").agg(gathered), "shard", "left")
+        .withColumn("imports", F.coalesce("imports", F.array()))
     )
-    counts = counted.select("shard", "block").repartition(buckets, "shard")
-    return counts.join(imports.hint("merge"), "shard", "left").withColumn("imports", F.coalesce("imports", F.array()))
 
 
 def _finish(trigram_rows: DataFrame, model: KatzModel) -> DataFrame:

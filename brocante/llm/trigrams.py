@@ -21,7 +21,7 @@ from pyspark.sql import Column
 
 from brocante.llm import blocks
 from brocante.llm.arrays import Lookup, list_column, owners_of, ranges, row_hashes, runs, scramble, starts_of
-from brocante.llm.batches import Columns
+from brocante.llm.batches import Columns, each_row
 from brocante.llm.words import Words
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
@@ -161,7 +161,7 @@ def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     entries = pa.StructArray.from_arrays(np.concatenate(common, axis=1), ["order", *GRAM, "count"])
     yield {
         "shard": table["shard"][:1].combine_chunks(),
-        "block": [blocks.pack([column[depth < 3] for column in (*grams, depth, counts)])],
+        "counts": [blocks.pack([column[depth < 3] for column in (*grams, depth, counts)])],
         "spectra": [spectra],
         "common": list_column([len(entries)], entries),
     }
@@ -170,10 +170,13 @@ def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def weigh_shards(
     layout: Layout, discounts: Mapping[int, Discounts], tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Turn each shard's counts into log-probabilities and backoff weights of orders 2 and 3."""
+    """Add to each shard's counts the probabilities and the backoff weights of orders 2 and 3.
+
+    Both are listed in the order in which their n-grams and contexts first occur in the counts.
+    """
     listed = discounts[1].kept(layout.listed_counts) / tokens
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        *grams, depth, counts = blocks.unpack([row["block"].as_py()])
+    for row in each_row(batches):
+        *grams, depth, counts = blocks.unpack([row["counts"].as_py()])
         *key, chances = [field.to_numpy() for field in row["imports"].values.flatten()]
         imported = Lookup(row_hashes(*key), chances, np.nan)
         word, unlisted = grams[2], grams[2] < 0
@@ -184,16 +187,16 @@ def weigh_shards(
             ids, firsts = _groups(*grams[-order:])
             words, own = [column[firsts] for column in grams[-order:]], depth[firsts] < order
             sums = np.bincount(ids, counts).astype(np.int64)
-            kept, (context, leaders) = discounts[order].kept(sums), _groups(*words[:-1])
+            kept, context = discounts[order].kept(sums), _numbered(row_hashes(*words[:-1]))
             total, all_kept, covered = (np.bincount(context, part) for part in (sums, kept, lower[firsts]))
             total = total + (total == all_kept)
             chances = kept / total[context]
             chances[~own] = imported[_common_key(order, words[-2][~own], words[-1][~own])]
-            weights, is_own = backoff_weight(total, all_kept, covered), own[leaders]
-            probabilities.append(_stored(words, chances))
-            backoffs.append(_stored([column[leaders[is_own]] for column in words[:-1]], weights[is_own]))
+            probabilities.append(_stored(chances))
+            backoffs.append(_stored(backoff_weight(total, all_kept, covered)))
             lower = chances[ids]
-        yield {"shard": [row["shard"].as_py()], "probabilities": [probabilities], "backoffs": [backoffs]}
+        given = {name: [row[name].as_py()] for name in ("shard", "counts")}
+        yield given | {"probabilities": [probabilities], "backoffs": [backoffs]}
 
 
 def score_shards(
@@ -204,11 +207,9 @@ def score_shards(
     A sum has the code of `START`, which is never predicted, as its word.
     """
     listed = np.log10(np.append(np.nan, discounts.kept(layout.listed_counts[1:]) / tokens))
-    for row in (row for batch in batches for row in batch.to_struct_array()):
+    for row in each_row(batches):
         *grams, depth, ids = blocks.unpack(row["blocks"].as_py())
-        probabilities = _loaded(row["probabilities"].as_py(), np.nan)
-        backoffs = _loaded(row["backoffs"].as_py(), 0.0)
-        log_p, is_open = _evaluate(probabilities, backoffs, listed, grams, depth)
+        log_p, is_open = _Shard(row, listed).evaluate(grams, depth)
         document, firsts = _groups(ids)
         yield {
             "doc_id": ids[firsts],
@@ -224,24 +225,37 @@ def score_shards(
         }
 
 
-def _evaluate(
-    probabilities: Sequence[Lookup],
-    backoffs: Sequence[Lookup],
-    listed: np.ndarray,
-    grams: Sequence[np.ndarray],
-    depth: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Katz's recursion as far as a shard can take it, and for which tokens it is still open."""
-    order = len(grams)
-    log_p = probabilities[order - 2][row_hashes(*grams)] if order > 1 else listed[np.maximum(grams[0], 0)]
-    is_open = np.isnan(log_p)
-    unseen = np.flatnonzero(is_open & (depth < order))
-    log_p[is_open] = 0
-    if len(unseen):
-        grams = [column[unseen] for column in grams]
-        lower, is_open[unseen] = _evaluate(probabilities, backoffs, listed, grams[1:], depth[unseen])
-        log_p[unseen] = backoffs[order - 2][row_hashes(*grams[:-1])] + lower
-    return log_p, is_open
+class _Shard:
+    """A row of `weigh_shards`, or of nulls if it got no counts, and the listed words' logarithms."""
+
+    def __init__(self, row: pa.StructScalar, listed: np.ndarray) -> None:
+        self._row, self._listed = row, listed
+        self._grams = blocks.unpack([row["counts"].as_py()])[:3] if row["counts"].is_valid else None
+
+    def evaluate(self, grams: Sequence[np.ndarray], depth: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Katz's recursion as far as the shard can take it, and for which tokens it is open."""
+        order = len(grams)
+        if order == 1:
+            log_p = self._listed[np.maximum(grams[0], 0)]
+        else:
+            log_p = self._find("probabilities", order, grams, np.nan)
+        is_open = np.isnan(log_p)
+        unseen = np.flatnonzero(is_open & (depth < order))
+        log_p[is_open] = 0
+        if len(unseen):
+            grams = [column[unseen] for column in grams]
+            lower, is_open[unseen] = self.evaluate(grams[1:], depth[unseen])
+            log_p[unseen] = self._find("backoffs", order, grams[:-1], 0.0) + lower
+        return log_p, is_open
+
+    def _find(self, name: str, order: int, words: Sequence[np.ndarray], default: float) -> np.ndarray:
+        if self._grams is None:
+            return np.full(len(words[0]), default)
+        table, known = self._row[name][order - 2].as_py(), self._grams[-order:][: len(words)]
+        logarithms = np.append(np.frombuffer(table["logarithms"]), default)
+        places = np.append(blocks.unpack([table["places"]]), -1)
+        ids = _numbered(np.append(row_hashes(*known), row_hashes(*words)))[known.shape[1] :]
+        return logarithms[places[np.minimum(ids, len(places) - 1)]]
 
 
 def _merged(*columns: np.ndarray) -> list[np.ndarray]:
@@ -253,9 +267,14 @@ def _merged(*columns: np.ndarray) -> list[np.ndarray]:
     return [*[column[starts] for column in keys], np.diff(np.append(0, counts.cumsum())[starts], append=counts.sum())]
 
 
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many different ones come before its first occurrence."""
+    return pd.factorize(keys)[0]
+
+
 def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each row's group of equal rows, and the first row of each group."""
-    ids = pd.factorize(row_hashes(*columns))[0]
+    ids = _numbered(row_hashes(*columns))
     return ids, runs(np.maximum.accumulate(ids))[0]
 
 
@@ -263,15 +282,8 @@ def _common_key(order: int, previous: np.ndarray | int, word: np.ndarray) -> np.
     return row_hashes(np.full(len(word), order), previous, word)
 
 
-def _stored(words: Sequence[np.ndarray], values: np.ndarray) -> dict:
-    """A table's packed words, each with the place of its value among the distinct logarithms."""
-    places, distinct = pd.factorize(values)
-    return {"entries": blocks.pack([*words, places]), "logarithms": np.log10(distinct).tobytes()}
-
-
-def _loaded(tables: list[dict] | None, default: float) -> list[Lookup]:
-    """The `_stored` tables of orders 2 and 3. A shard that got no counts has none."""
-    if tables is None:
-        return [Lookup(np.zeros(0, np.int64), np.zeros(0), default)] * 2
-    unpacked = [(blocks.unpack([table["entries"]]), np.frombuffer(table["logarithms"])) for table in tables]
-    return [Lookup(row_hashes(*words), values[places], default) for (*words, places), values in unpacked]
+def _stored(values: np.ndarray) -> dict[str, bytes]:
+    """The logarithms of the few distinct values, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    logarithms = np.log10(coded.dictionary.to_numpy())
+    return {"places": blocks.pack([coded.indices.to_numpy()]), "logarithms": logarithms.tobytes()}
