@@ -9,7 +9,7 @@ from brocante.operators.feed_quality import audit_files, quarantine
 from brocante.plans.inputs import clean_interactions
 from brocante.scratch import scratch_folder
 from brocante.sources.clickstream import clicks_to_events
-from brocante.sources.feed import read_feed, stream_feed, write_feed
+from brocante.sources.feed import FILES_PER_BATCH, read_feed, stream_feed, write_feed
 from brocante.sources.replay import restore_feed
 from brocante.sources.store import Store
 from brocante.sources.tables import read_table
@@ -18,19 +18,19 @@ from brocante.streaming.jobs import Folders, supervise
 
 
 def marketplace_stream_job(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Run the whole application over the feed, and describe the tables that it leaves.
 
-    To work off the backlog it takes one file per core in each batch, without pausing.
+    It works off the restored folder in the order of landing, without pausing between batches.
     """
     folders = Folders.scratch(spark)
     application.run(
         spark,
-        _feed_folder(spark, data_dir, in_landing_order=True),
+        _feed_folder(spark, data_dir),
         folders.output,
         folders.checkpoints,
-        files_per_batch=files_per_batch or spark.sparkContext.defaultParallelism,
+        files_per_batch=files_per_batch,
         interval=None,
     )
     return application.status(spark, folders.output)
@@ -50,12 +50,11 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_clean_events(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the feed into a table of clean events, by default one file per core in each batch."""
+    """Stream the feed into a table of clean events."""
     job, folders = clean_event_job(), Folders.scratch(spark)
-    intake = files_per_batch or spark.sparkContext.defaultParallelism
-    supervise(job.start(stream_feed(spark, _feed_folder(spark, data_dir), intake), folders))
+    supervise(job.start(stream_feed(spark, _feed_folder(spark, data_dir), files_per_batch), folders))
     return job.read(spark, folders.output)
 
 
@@ -83,6 +82,6 @@ def events_from_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_to_events(*[read_table(spark, data_dir, name) for name in names])
 
 
-def _feed_folder(spark: SparkSession, data_dir: str, in_landing_order: bool = False) -> str:
+def _feed_folder(spark: SparkSession, data_dir: str) -> str:
     lines = read_table(spark, data_dir, "feed_lines")
-    return restore_feed(lines, f"{scratch_folder(spark)}/feed", in_landing_order)
+    return restore_feed(lines, f"{scratch_folder(spark)}/feed")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -36,6 +39,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,6 +76,39 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def in_own_session(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator in a copy of its first table's session, whose settings it is free to change.
+
+    Its tables are moved there, and its result is moved back. No rows are copied.
+    """
+
+    @wraps(operator)
+    def isolated(rows: DataFrame, *given: object, **named: object) -> DataFrame:
+        spark = rows.sparkSession
+        own = spark.newSession()
+        # With a class loader of its own, every such session would compile all its code again.
+        settings = spark.conf.getAll | {"spark.sql.artifact.isolation.enabled": "false"}
+        for name, value in settings.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
+        moved = partial(_moved, own)
+        result = operator(*map(moved, (rows, *given)), **{name: moved(value) for name, value in named.items()})
+        return _moved(spark, result)
+
+    return isolated
+
+
+def _moved(spark: SparkSession, value: Result) -> Result:
+    if not isinstance(value, DataFrame):
+        return value
+    name = f"brocante_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan, so the view is given a plan that nobody has cached.
+    value.withColumn(name, F.lit(name)).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}").drop(name)
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, wait for all, and raise the first error."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

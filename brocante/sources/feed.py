@@ -1,8 +1,9 @@
 """The event feed: a folder of JSON-lines files with one event per line.
 
-Files whose name starts with ``.`` or ``_`` are unfinished and ignored, as are blank lines. A field
-of the wrong type becomes null and spares the others. A line that is no complete JSON object
-becomes a row of nulls, so that nothing in the folder can stop a job.
+Files whose name starts with ``.`` or ``_`` are unfinished and ignored, as are blank lines. A number
+in a text field keeps its spelling, and a price that is no number becomes null. A line that is no
+complete JSON object becomes a row of nulls, so that nothing in the folder can stop a job. Folders
+and captured lines go through the same decoder, so the jobs and the quarantine always agree.
 """
 
 from __future__ import annotations
@@ -13,33 +14,32 @@ from pyspark.sql import functions as F
 from brocante.functions.columns import evaluated_once
 from brocante.functions.measures import finite
 from brocante.functions.times import format_event_time, utc_wall_clock
-from brocante.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from brocante.schema import EVENT_COLUMNS, EVENT_SCHEMA, column_types
 
 FILES_PER_BATCH = 5
+# A file whose name starts with one of these is unfinished.
+HIDING_MARKS = "._"
 
 # Spark keeps the text of a line in this column if any part of it could not be read.
 _FAULTY = "faulty_line"
 _RECORD_SCHEMA = f"{EVENT_SCHEMA}, {_FAULTY} string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULTY}
-_FOLDER_OPTIONS = {
-    **_JSON_OPTIONS,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "pathGlobFilter": "[!._]*",
-}
+_FOLDER_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"[!{HIDING_MARKS}]*"}
+
+# A JSON number as the value of a text field. Spark would respell it, so it is put in quotes first.
+_TEXT_FIELDS = "|".join(name for name, kind in column_types(EVENT_SCHEMA).items() if kind == "string")
+_NUMBER_AS_TEXT = rf'("(?:{_TEXT_FIELDS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All events in the folder, decoded but unchecked."""
-    return _events(spark.read.schema(_RECORD_SCHEMA).options(**_FOLDER_OPTIONS).json(folder))
+    return _events(spark.read.options(**_FOLDER_OPTIONS).text(folder))
 
 
-def stream_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Watch the folder and read each file once, oldest first."""
-    reader = spark.readStream.schema(_RECORD_SCHEMA).options(**_FOLDER_OPTIONS)
-    return _events(reader.option("maxFilesPerTrigger", files_per_batch).json(folder))
+def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Watch the folder and read each file once, oldest first; with None, all new files at once."""
+    intake = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _events(spark.readStream.options(**_FOLDER_OPTIONS, **intake).text(folder))
 
 
 def write_feed(events: DataFrame, folder: str) -> None:
@@ -57,18 +57,28 @@ def write_feed(events: DataFrame, folder: str) -> None:
 
 def visible_lines(feed_lines: DataFrame) -> DataFrame:
     """The rows of a captured feed (``file_name``, ``line``) that a reader of the folder sees."""
-    hidden = F.col("file_name").startswith(".") | F.col("file_name").startswith("_")
+    hidden = F.substring("file_name", 1, 1).isin(*HIDING_MARKS)
     return feed_lines.where(~hidden & ~_is_blank(F.col("line")))
 
 
 def decode_lines(feed_lines: DataFrame) -> DataFrame:
     """The visible lines of a captured feed, each with its event fields and ``is_object``."""
-    record = evaluated_once(F.from_json("line", _RECORD_SCHEMA, _JSON_OPTIONS))
+    return _decoded(visible_lines(feed_lines))
+
+
+def _events(texts: DataFrame) -> DataFrame:
+    return _decoded(texts.toDF("line").where(~_is_blank(F.col("line")))).select(*EVENT_COLUMNS)
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Add the event fields, less what Spark lets through: parts of a cut-off line, and NaN prices."""
+    record = F.from_json(F.regexp_replace("line", _NUMBER_AS_TEXT, '$1"$2"'), _RECORD_SCHEMA, _JSON_OPTIONS)
+    fields = {name: F.col("record")[name] for name in EVENT_COLUMNS} | {"price": finite(F.col("record.price"))}
+    trusted = [F.when(F.col("is_object"), value).alias(name) for name, value in fields.items()]
     return (
-        visible_lines(feed_lines)
-        .withColumn("record", record)
-        .select("*", "record.*")
-        .select(*feed_lines.columns, *_event_fields(), _is_object().alias("is_object"))
+        lines.withColumn("record", evaluated_once(record))
+        .withColumn("is_object", evaluated_once(_is_object()))
+        .select(*lines.columns, *trusted, "is_object")
     )
 
 
@@ -77,20 +87,6 @@ def _is_blank(line: Column) -> Column:
 
 
 def _is_object() -> Column:
-    """Whether a record came from a complete JSON object. Only faulty lines are parsed again."""
-    line = F.col(_FAULTY)
-    return line.isNull() | (line.rlike(r"\A\s*\{") & F.try_parse_json(line).isNotNull())
-
-
-def _event_fields() -> list[Column]:
-    """A record's fields, less what Spark lets through: parts of a cut-off line, and NaN prices."""
-    is_object = _is_object()
-    values = {name: F.col(name) for name in EVENT_COLUMNS} | {"price": finite(F.col("price"))}
-    return [F.when(is_object, value).alias(name) for name, value in values.items()]
-
-
-def _events(records: DataFrame) -> DataFrame:
-    # Spark refuses a scan of the faulty column alone, so the filter also names an event field.
-    line = F.col(_FAULTY)
-    has_content = line.isNull() | F.col("timestamp").isNotNull() | ~_is_blank(line)
-    return records.where(has_content).select(*_event_fields())
+    """Whether a line is a complete JSON object. Only faulty lines are parsed again."""
+    content, faulty = F.btrim("line", F.lit(" \t\r\n")), F.col("record")[_FAULTY]
+    return content.startswith("{") & content.endswith("}") & (faulty.isNull() | F.try_parse_json(faulty).isNotNull())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -81,11 +80,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def age_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Date a folder's files a millisecond apart by name, since streams read the oldest first."""
+def sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
+    """The bytes of each entry of a folder whose name fits a pattern. A missing folder has none."""
     file_system, location = _locate(spark, folder)
-    paths = [status.getPath() for status in file_system.listStatus(location)]
-    paths.sort(key=lambda path: (len(path.getName()), path.getName()))
-    first = int(time.time() * 1000) - len(paths)
-    for modified, path in enumerate(paths, first):
-        file_system.setTimes(path, modified, -1)
+    if not file_system.exists(location):
+        return {}
+    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Date a file, which decides its place in a stream: the oldest is read first."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, milliseconds, -1)

@@ -2,29 +2,60 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brocante.functions.columns import translate
 from brocante.scratch import scratch_folder
+from brocante.session import shuffle_partitions
 from brocante.sources import files
-from brocante.sources.feed import visible_lines
+from brocante.sources.feed import HIDING_MARKS
 
+FEED_PERIODS = 20
+LINES_PER_FILE = 5_000_000
 
-def restore_feed(feed_lines: DataFrame, folder: str, in_landing_order: bool = False) -> str:
-    """Write a captured feed into a new folder, packing its small files into one per task.
 
-    With ``in_landing_order``, a stream on the folder meets the lines in the order they landed.
+def restore_feed(feed_lines: DataFrame, folder: str, periods: int = FEED_PERIODS) -> str:
+    """Write a captured feed into a folder, so that a stream meets its lines as they landed.
+
+    The landing times are cut into ``periods`` of equal length. The small files of each are packed
+    into one, or into several if the feed is large. Blank lines stay, and unfinished files are packed
+    into files that are hidden in the same way. The result depends on the data alone.
     """
-    lines = visible_lines(feed_lines)
-    if in_landing_order:
-        lines = lines.orderBy("landed_at", "file_name", "line_no")
-    # A line feed within a captured line would split it; a carriage return means the same in JSON.
-    lines.select(F.replace("line", F.lit("\n"), F.lit("\r"))).write.text(folder)
-    if in_landing_order:
-        files.age_in_name_order(feed_lines.sparkSession, folder)
+    spark, landed = feed_lines.sparkSession, F.unix_millis("landed_at")
+    count, first, last = feed_lines.agg(F.count("*"), F.min(landed), F.max(landed)).first()
+    files.make_folder(spark, folder)
+    if not count:
+        return folder
+    lots, packed = math.ceil(count / periods / LINES_PER_FILE), f"{scratch_folder(spark)}/packed"
+    period = F.floor((landed - first) / ((last - first) // periods + 1))
+    place = period * lots + F.pmod(F.xxhash64("file_name"), F.lit(lots))
+    mark = translate(F.substring("file_name", 1, 1), {mark: mark for mark in HIDING_MARKS}, "")
+    (
+        feed_lines.withColumn("name", F.format_string(f"%sevents_{first}_%d", mark, place))
+        .repartition(shuffle_partitions(spark), "name")
+        .sortWithinPartitions("name", "landed_at", "file_name", "line_no")
+        # A line feed within a captured line would split it; a carriage return means the same in JSON.
+        .select("name", F.replace("line", F.lit("\n"), F.lit("\r")))
+        .write.partitionBy("name")
+        .text(packed)
+    )
+
+    def land(part: str) -> None:
+        name = part.removeprefix("name=")
+        for number, piece in enumerate(files.sizes(spark, f"{packed}/{part}", "part-*")):
+            files.set_modified(spark, f"{packed}/{part}/{piece}", now + int(name.rpartition("_")[2]))
+            files.rename(spark, f"{packed}/{part}/{piece}", f"{folder}/{name}_{number}.json")
+
+    now = time.time_ns() // 1_000_000
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(land, files.sizes(spark, packed, "name=*")))
     return folder
 
 

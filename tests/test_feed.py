@@ -3,10 +3,13 @@
 import json
 import math
 
-from brocante.operators.feed_quality import quarantine
+from brocante.operators.events import clean_events
+from brocante.operators.feed_quality import quarantine, rejected_lines
+from brocante.session import overrides
 from brocante.sources.feed import read_feed, write_feed
+from brocante.sources.replay import restore_feed
 from brocante.sources.store import Store
-from tests.builders import clean_table, event, land, table
+from tests.builders import clean_table, event, land, moment, table
 from tests.compare import rows_of
 
 
@@ -37,6 +40,39 @@ def test_a_field_of_the_wrong_type_spares_the_others(spark, tmp_path):
     assert found == [("42", "p1", 3.0), ("u1", "p1", None), (None, None, None)]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, tmp_path):
+    land(tmp_path, r'{"user_id": 1.50, "seller_id" :1e3 , "user_city": "\"user_id\": 2.0,", "price": 1.50}')
+    found = read_feed(spark, str(tmp_path)).select("user_id", "seller_id", "user_city", "price")
+    assert rows_of(found) == [("1.50", "1e3", '"user_id": 2.0,', 1.5)]
+
+
+def test_each_line_is_either_clean_or_quarantined(spark, tmp_path):
+    whole = json.dumps(event(0, "ACHAT"))
+    lines = [f" {whole}\r", f"[{whole}, {whole}]", f"[{whole}]", "[]", f"{whole} junk"]
+    land(tmp_path, *lines)
+    rows = [("a", *line) for line in enumerate(lines)]
+    captured = table(spark, "file_name string, line_no bigint, line string", rows)
+    assert clean_events(read_feed(spark, str(tmp_path))).count() == 1
+    assert rows_of(rejected_lines(captured).select("line_no", "reason")) == [(n, "malformed") for n in (1, 2, 3, 4)]
+
+
+def test_a_restored_feed_keeps_all_lines_and_does_not_depend_on_the_partitions(spark, tmp_path):
+    rows = [(f"e{n}", line, moment(n), f"{n}.{line}") for n in range(6) for line in (2, 1)]
+    rows += [("e0", 3, moment(0), " "), (".e.tmp", 1, moment(0), "half"), ("_e", 1, moment(5), "held")]
+    captured = table(spark, "file_name string, line_no bigint, landed_at timestamp, line string", rows)
+    for partitions in ("1", "7"):
+        with overrides(spark, {"spark.sql.shuffle.partitions": partitions}):
+            restore_feed(captured, str(tmp_path / partitions), periods=3)
+        paths = sorted((tmp_path / partitions).glob("*.json"), key=lambda path: (path.stat().st_mtime, path.name))
+        assert [(path.name[0], path.read_text()) for path in paths] == [
+            (".", "half\n"),
+            ("e", "0.1\n0.2\n \n1.1\n1.2\n"),
+            ("e", "2.1\n2.2\n3.1\n3.2\n"),
+            ("_", "held\n"),
+            ("e", "4.1\n4.2\n5.1\n5.2\n"),
+        ]
+
+
 def test_written_events_come_back_in_utc_with_their_texts(spark, tmp_path):
     city = 'Sète "port"\t\\ \U0001f30a\n'
     events = [
