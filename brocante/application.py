@@ -3,83 +3,98 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brocante.dashboard import load_output
 from brocante.functions.times import ACTIVITY_WINDOWS, Windowing
+from brocante.operators import serving
 from brocante.operators.events import valid_events, with_all_ids
-from brocante.operators.graph_tables import build_edges, build_vertices
-from brocante.operators.kpis import compute_kpis
 from brocante.operators.windows import windowed_activity
+from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
 from brocante.scratch import written
 from brocante.session import side_by_side
-from brocante.sources import files
+from brocante.sources import files, ownership
 from brocante.sources.feed import FILES_PER_BATCH, read_feed, stream_feed
-from brocante.sources.snapshots import publish
-from brocante.streaming.graph import graph_job, whole_graph
+from brocante.sources.store import Store
+from brocante.sources.tables import conform
+from brocante.streaming.graph import BUILDERS, graph_job, snapshot_job
 from brocante.streaming.jobs import AppendJob, Folders, TableJob, run_together
 from brocante.streaming.windows import LATENESS, WINDOWS, window_job
 
+INPUT_DIR, OUTPUT_DIR, CHECKPOINT_DIR = "data/input_json", "output", "checkpoints"
 INTERVAL = "5 seconds"
 
 
 def run(
     spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
+    input_dir: str = INPUT_DIR,
+    output_dir: str = OUTPUT_DIR,
+    checkpoint_dir: str = CHECKPOINT_DIR,
     *,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = FILES_PER_BATCH,
     interval: str | None = INTERVAL,
     windowing: Windowing = ACTIVITY_WINDOWS,
     lateness: int = LATENESS,
+    per_batch: bool = False,
     write_aliases: bool = True,
     extra_jobs: Sequence[AppendJob | TableJob] = (),
 ) -> None:
     """Watch ``input_dir`` and keep the window, vertex, edge and KPI tables up to date.
 
+    The graph and the KPIs cover all events so far or, with ``per_batch``, the last batch alone.
     Windows, graph and any ``extra_jobs`` are separate queries, and each resumes from its own
     checkpoint. If one fails, the others are stopped and the error is raised. With ``interval=None``
     the call returns once the present files are processed; otherwise it runs until it is stopped.
+
+    After a `rebuild`, the queries first regain their state from the whole folder in one batch.
     """
     for folder in (input_dir, output_dir, checkpoint_dir):
         files.make_folder(spark, folder)
     folders = Folders(output_dir, checkpoint_dir)
-    feed = stream_feed(spark, input_dir, files_per_batch)
-    jobs = [window_job(windowing, lateness), graph_job(write_aliases=write_aliases), *extra_jobs]
-    run_together(jobs, feed, folders, interval)
+    jobs = [window_job(windowing, lateness), (snapshot_job if per_batch else graph_job)(write_aliases=write_aliases)]
+    if rebuilt := [job for job in jobs if job.was_rebuilt(spark, output_dir)]:
+        run_together(rebuilt, stream_feed(spark, input_dir, files_per_batch=None), folders, interval=None)
+    run_together([*jobs, *extra_jobs], stream_feed(spark, input_dir, files_per_batch), folders, interval)
+
 
+def status(spark: SparkSession, output_dir: str = OUTPUT_DIR) -> DataFrame:
+    """One row on an output folder, whichever job wrote it: KPIs, graph size and the newest window."""
+    return describe(load_output(spark, output_dir))
 
-def status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row on the tables that `run` keeps: KPIs, graph size and the newest window."""
-    graph = whole_graph(graph_job().store(spark, output_dir))
-    windows = window_job().store(spark, output_dir).read(WINDOWS)
+
+def describe(tables: dict[str, DataFrame]) -> DataFrame:
+    """The `status` of loaded output tables."""
+    newest = serving.latest_windows(tables["windows"], 1)
     figures = {
-        "vertex_count": graph["vertices"].agg(F.count("*")),
-        "edge_count": graph["edges"].agg(F.count("*")),
-        "newest_window_start": windows.agg(F.max("window_start")),
-        "newest_window_events": windows.agg(F.max_by("nb_events", "window_start")),
+        "vertex_count": conform(tables["vertices"], VERTEX_SCHEMA).agg(F.count_distinct("id")),
+        "edge_count": conform(tables["edges"], EDGE_SCHEMA).distinct().agg(F.count("*")),
+        "newest_window_start": newest.agg(F.max("window_start")),
+        "newest_window_events": newest.agg(F.max("nb_events")),
     }
     scalars = [figure.scalar().alias(name) for name, figure in figures.items()]
-    nullable = ("total_achats", "revenue", "newest_window_events")
-    zeros = {name: F.zeroifnull(name) for name in nullable}
-    return graph["kpis"].select("*", *scalars).withColumns(zeros)
+    return serving.latest_kpis(tables["kpis"]).select("*", *scalars).fillna(0)
 
 
-def rebuild(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def rebuild(spark: SparkSession, input_dir: str = INPUT_DIR, output_dir: str = OUTPUT_DIR) -> dict[str, DataFrame]:
     """Replace the four output tables with those of the whole folder, and return them by name.
 
-    No event is late in a bounded run. The JSON is decoded once, for all four tables.
+    No event is late in a bounded run. The JSON is decoded once, for all four tables, and nothing is
+    replaced before all are written. Stop any stream on the output first; it can go on afterwards.
     """
     valid = written(valid_events(read_feed(spark, input_dir)).drop("timestamp", "user_city"))
-    clean = with_all_ids(valid)
-    tables = {
-        "windows": windowed_activity(valid),
-        "vertices": build_vertices(clean),
-        "edges": build_edges(clean),
-        "kpis": compute_kpis(clean),
-    }
-    writes = [partial(publish, rows, output_dir, name) for name, rows in tables.items()]
-    return dict(zip(tables, side_by_side(spark, *writes)))
+    contents = {WINDOWS: windowed_activity(valid)}
+    contents |= {table: build(with_all_ids(valid)) for table, build in BUILDERS.items()}
+    with ExitStack() as open_batches:
+        batches, writes = {}, []
+        for table, rows in contents.items():
+            usual_job = window_job() if table is WINDOWS else graph_job()
+            job = ownership.owner_of(spark, output_dir, table.name) or usual_job.name
+            ownership.claim(spark, output_dir, table.name, job, adopt=True)
+            if job not in batches:
+                batches[job] = open_batches.enter_context(Store(spark, output_dir, job).next_batch(afresh=True))
+            writes.append(partial(batches[job].write, table, rows))
+        return {table.name: rows for table, rows in zip(contents, side_by_side(spark, *writes))}

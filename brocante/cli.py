@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -17,6 +18,11 @@ from brocante.session import build_session
 from brocante.sources.feed import FILES_PER_BATCH
 from brocante.streaming import events, intents, products, sketches, users, windows
 
+DEFAULT_FOLDERS = {
+    "input": application.INPUT_DIR,
+    "output": application.OUTPUT_DIR,
+    "checkpoint": application.CHECKPOINT_DIR,
+}
 EXTRA_JOBS = {
     job.name: job
     for job in (
@@ -53,13 +59,14 @@ def _run(options: argparse.Namespace) -> None:
         files_per_batch=options.files_per_batch,
         interval=None if options.once else options.interval,
         lateness=options.lateness,
+        per_batch=options.per_batch,
         write_aliases=options.aliases,
         extra_jobs=[job for name, job in EXTRA_JOBS.items() if name in options.also],
     )
 
 
 def _status(options: argparse.Namespace) -> None:
-    """Show the KPIs, the graph's size and the newest window of the live tables."""
+    """Show the KPIs, the graph's size and the newest window of an output folder."""
     application.status(_session(options), options.output_dir).show(truncate=False, vertical=True)
 
 
@@ -70,9 +77,9 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Print the dashboard's panels as one JSON object."""
-    tables = dashboard.load_output(_session(options), options.output_dir)
-    page = dashboard.refresh(tables, options.max_edges)
-    print((page.with_layout(options.layout_steps) if options.layout_steps else page).to_json())
+    pages = dashboard.refreshes(_session(options), options.output_dir, options.every or 0, options.max_edges)
+    for page in itertools.islice(pages, 1 if options.every is None else options.times):
+        print((page.with_layout(options.layout_steps) if options.layout_steps else page).to_json(), flush=True)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -106,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_setting,
         metavar="NAME=VALUE",
-        help="a Spark setting, such as spark.sql.shuffle.partitions=4; may be repeated",
+        help="a Spark setting, such as spark.sql.shuffle.partitions=64; may be repeated",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -114,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=_summary(command), description=_summary(command))
         subparser.set_defaults(command=command)
         for folder in folders:
-            subparser.add_argument(f"--{folder}-dir", required=True)
+            default = DEFAULT_FOLDERS.get(folder)
+            subparser.add_argument(f"--{folder}-dir", default=default, required=default is None)
         return subparser
 
     run = add("run", _run, "input", "output", "checkpoint")
@@ -127,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         default=windows.LATENESS,
         help="the watermark delay of the windows table, in seconds",
     )
+    run.add_argument("--per-batch", action="store_true", help="show the graph and KPIs of the last batch alone")
     run.add_argument("--also", nargs="+", default=[], choices=EXTRA_JOBS, help="more live tables")
     run.add_argument(
         "--aliases",
@@ -139,6 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     page = add("dashboard", _dashboard, "output")
     page.add_argument("--max-edges", type=int, default=MAX_EDGES)
     page.add_argument("--layout-steps", type=int, help="also place the nodes; 20 steps will do")
+    page.add_argument(
+        "--every",
+        type=float,
+        nargs="?",
+        const=dashboard.REFRESH_SECONDS,
+        metavar="SECONDS",
+        help="print a new line again and again, by default every 5 seconds",
+    )
+    page.add_argument("--times", type=int, help="with --every, stop after so many lines")
     add("jobs", _jobs)
     job = add("job", _job, "data")
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="a name that `jobs` lists")

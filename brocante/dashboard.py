@@ -3,37 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brocante.graph.layout import force_layout
 from brocante.graph.links import undirected
 from brocante.operators import serving
-from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
+from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA, folder_names
 from brocante.session import side_by_side
-from brocante.sources.snapshots import first_with_rows, folder_names
-from brocante.sources.store import Table
+from brocante.sources.ownership import owner_of
+from brocante.sources.snapshots import first_with_rows
+from brocante.sources.store import Store, Table
 from brocante.sources.tables import empty_table
-from brocante.streaming.graph import EDGES, KPIS, VERTICES, graph_job
-from brocante.streaming.windows import WINDOWS, window_job
+from brocante.streaming.graph import EDGES, KPIS, VERTICES
+from brocante.streaming.windows import WINDOWS
 
 logger = logging.getLogger(__name__)
 
+REFRESH_SECONDS = 5
+
 _JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """What the page shows: one row of KPI texts, a styled subgraph and the newest windows."""
+    """What the page shows: one row of KPI texts, a styled subgraph and the newest windows.
+
+    ``tables`` are the whole output tables that these were cut from.
+    """
 
     kpis: DataFrame
     nodes: DataFrame
     edges: DataFrame
     windows: DataFrame
+    tables: dict[str, DataFrame]
 
     def summary(self) -> DataFrame:
         """One row with the KPI texts and the size of each panel."""
@@ -52,14 +60,17 @@ class Dashboard:
         return replace(self, nodes=self.nodes.join(force_layout(links, steps).drop("degree"), "id"))
 
     def to_json(self) -> str:
-        """All panels as one JSON object for a page to draw. The display limits bound its size."""
+        """All panels as one JSON object for a page to draw. The display limits bound its size.
+
+        Where there is no graph to draw, a ``preview`` of the two graph tables helps to see why.
+        """
         panels = {"nodes": self.nodes, "edges": self.edges, "windows": self.windows}
-        lists = [
-            panel.agg(F.sort_array(F.collect_list(F.struct(*panel.columns)))).scalar().alias(name)
-            for name, panel in panels.items()
-        ]
-        page = F.struct(F.struct(*self.kpis.columns).alias("kpis"), *lists)
-        return self.kpis.select(F.to_json(page, _JSON_OPTIONS)).first()[0]
+        parts = [F.struct(*self.kpis.columns).alias("kpis")]
+        parts += [_rows(rows).alias(name) for name, rows in panels.items()]
+        if self.nodes.isEmpty():
+            previews = [_preview(self.tables[name]).alias(name) for name in ("vertices", "edges")]
+            parts.append(F.struct(*previews).alias("preview"))
+        return self.kpis.select(F.to_json(F.struct(*parts), _JSON_OPTIONS)).first()[0]
 
 
 def load_output(
@@ -69,17 +80,19 @@ def load_output(
 ) -> dict[str, DataFrame]:
     """Each output table, from the first of its folders that holds rows.
 
-    The tables of a streaming job are read as of its last commit, from its merged folders.
+    A table that a job has committed is read as of that job's last commit, so that tables fit
+    together and stay readable while the job goes on.
     """
-    graph, windows = (job.store(spark, output_dir).pinned() for job in (graph_job(), window_job()))
-    stores = {VERTICES: graph, EDGES: graph, KPIS: graph, WINDOWS: windows}
+    owners = {table: owner_of(spark, output_dir, table.name) for table in (VERTICES, EDGES, KPIS, WINDOWS)}
+    stores = {job: Store(spark, output_dir, job).pinned() for job in set(owners.values()) - {None}}
 
     def load(table: Table) -> tuple[str, DataFrame]:
-        if stores[table].keeps(table):
-            return table.name, stores[table].versions(table)
+        store = stores.get(owners[table])
+        if store and store.batch_count():
+            return table.name, store.current(table)
         return table.name, first_with_rows(spark, output_dir, folders_of(table.name))[1]
 
-    return dict(side_by_side(spark, *[partial(load, table) for table in stores]))
+    return dict(side_by_side(spark, *[partial(load, table) for table in owners]))
 
 
 def refresh(tables: dict[str, DataFrame], max_edges: int = serving.MAX_EDGES) -> Dashboard:
@@ -89,12 +102,36 @@ def refresh(tables: dict[str, DataFrame], max_edges: int = serving.MAX_EDGES) ->
     except serving.MissingColumnsError as error:
         logger.info("showing no graph: %s", error)
         spark = tables["edges"].sparkSession
-        graph = serving.graph_view(
-            empty_table(spark, VERTEX_SCHEMA), empty_table(spark, EDGE_SCHEMA)
-        )
+        graph = serving.graph_view(empty_table(spark, VERTEX_SCHEMA), empty_table(spark, EDGE_SCHEMA))
     return Dashboard(
         kpis=serving.kpi_texts(serving.latest_kpis(tables["kpis"])),
         nodes=graph.nodes,
         edges=graph.edges,
         windows=serving.latest_windows(tables["windows"]),
+        tables=tables,
+    )
+
+
+def refreshes(
+    spark: SparkSession, output_dir: str, seconds: float = REFRESH_SECONDS, max_edges: int = serving.MAX_EDGES
+) -> Iterator[Dashboard]:
+    """A `refresh` of an output folder now, and then without end at most every so many seconds."""
+    while True:
+        due = time.monotonic() + seconds
+        yield refresh(load_output(spark, output_dir), max_edges)
+        time.sleep(max(due - time.monotonic(), 0))
+
+
+def _rows(panel: DataFrame) -> Column:
+    return panel.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+
+
+def _preview(table: DataFrame) -> Column:
+    """The size, the column names and the first rows of a table, whatever its columns."""
+    texts = table.select(*[F.col(f"`{name}`").cast("string") for name in table.columns])
+    first = texts.orderBy(F.struct(*[F.col(f"`{name}`") for name in table.columns])).limit(serving.PREVIEW_ROWS)
+    return F.struct(
+        table.agg(F.count("*")).scalar().alias("row_count"),
+        F.lit(table.columns).cast("array<string>").alias("columns"),
+        (_rows(first) if table.columns else F.array().cast("array<string>")).alias("first_rows"),
     )

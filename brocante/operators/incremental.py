@@ -2,29 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
 
-from brocante.functions.times import utc_day
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brocante.functions.times import DAY, HOUR, slot_number
 from brocante.operators.joins import having_keys, lacking_keys
-from brocante.sources.store import Batch, Table, on_days
+from brocante.sources.store import Batch, Table
 
+# Up to this many keys are spelled out in the scan's filter, their times as this many ranges.
+PUSHED_KEYS = 2000
+PUSHED_RANGES = 64
 
-def stored_matches(batch: Batch, table: Table, keys: DataFrame) -> DataFrame:
-    """The table's rows, as they were before this batch, that agree with a row of ``keys``.
 
-    If the keys include the time by which the table is split, only their days are opened.
+def looked_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of ``keys``, which is read twice.
+
+    The keys' times, and a few keys' first text, go into the scan, which then skips the days, files
+    and pages that cannot hold them. The rest is left to a join, so the result is always exact.
+    """
+    times, texts = ([name for name, kind in keys.dtypes if kind == wanted] for wanted in ("timestamp", "string"))
+    few = keys.withColumns({name: F.unix_seconds(name) for name in times}).take(PUSHED_KEYS + 1)
+    if not few:
+        return stored.limit(0)
+    if len(few) <= PUSHED_KEYS:
+        for name in times[:1]:
+            stored = during(stored, name, [(row[name], row[name]) for row in few])
+        for name in texts[:1]:
+            stored = stored.where(_among(name, {row[name] for row in few}))
+    elif times:
+        # The calendar bounds the number of hours.
+        hours = keys.select(slot_number(times[0], HOUR) * HOUR).distinct().collect()
+        stored = during(stored, times[0], [(start, start + HOUR - 1) for (start,) in hours])
+    return having_keys(stored, keys)
+
+
+def during(stored: DataFrame, time: str, periods: list[tuple[int, int]]) -> DataFrame:
+    """At least the rows whose ``time`` lies in one of some periods of epoch seconds, ends included.
+
+    Periods must be equal or apart. All but the widest gaps between them are closed.
     """
+    periods = sorted(set(periods))
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(periods)), key=lambda gap: gap[0] - gap[1])
+    bounds = [periods[0][0], *[edge for gap in sorted(gaps[: PUSHED_RANGES - 1]) for edge in gap], periods[-1][1]]
+    ranges = list(zip(bounds[::2], bounds[1::2]))
+    if "event_day" in stored.columns:
+        days = {f"unix_date(event_day) BETWEEN {start // DAY} AND {end // DAY}" for start, end in ranges}
+        stored = stored.where(" OR ".join(days))
+    spans = [f"{time} >= timestamp_seconds({start}) AND {time} < timestamp_seconds({end + 1})" for start, end in ranges]
+    return stored.where(" OR ".join(spans))
 
-    def narrow(stored: DataFrame) -> DataFrame:
-        wanted = batch.cache(keys.distinct())
-        if table.day_of in keys.columns:
-            stored = stored.where(on_days(wanted.select(utc_day(table.day_of))))
-        return having_keys(stored, wanted)
 
-    return batch.store.read(table, narrow)
+def stored_matches(batch: Batch, table: Table, keys: DataFrame) -> DataFrame:
+    """The table's rows, as they were before this batch, that agree with a row of ``keys``."""
+    return batch.store.read(table, lambda stored: looked_up(stored, batch.cache(keys.distinct())))
 
 
 def append_unseen(batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
     """Write the distinct rows that the table does not hold yet, and return them."""
     rows = rows.select(*table.columns)
     return batch.write(table, lacking_keys(rows.distinct(), stored_matches(batch, table, rows)))
+
+
+def _among(name: str, values: set[str | None]) -> Column:
+    listed = F.col(name).isin(*values - {None})
+    return listed | F.col(name).isNull() if None in values else listed

@@ -25,11 +25,13 @@ CUBE_LEVELS = {0: "city_category", 1: "city", 2: "category", 3: "all"}
 def id_tallies(events: DataFrame, *by: Column | str) -> DataFrame:
     """The additive KPIs of each (``type``, ``id``) within each group."""
     mentions = events.select(*by, roles(), "action_type", "price")
-    return mentions.groupBy(*mentions.columns[:-2]).agg(
-        F.count("*").alias("total_events"),
-        count_action(PURCHASE).alias("total_achats"),
-        revenue().alias("revenue"),
-    )
+    return mentions.groupBy(*mentions.columns[:-2]).agg(*event_totals())
+
+
+def event_totals() -> list[Column]:
+    """The three additive KPIs, over events."""
+    totals = (F.count("*"), count_action(PURCHASE), revenue())
+    return [total.alias(name) for name, total in zip(ADDITIVE_KPIS, totals)]
 
 
 def unique_counts() -> list[Column]:

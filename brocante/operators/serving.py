@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from brocante.functions.columns import ascending, fan_out, rank_in
 from brocante.functions.display import edge_style, kpi_text, node_style, shown_value
 from brocante.operators.graph_tables import end_ids
-from brocante.operators.joins import broadcast_if_small
 from brocante.operators.ordering import top_per_group, top_rows
 from brocante.operators.versions import newest_per, newest_vertices
 from brocante.schema import (
@@ -26,7 +25,6 @@ from brocante.schema import (
     WINDOW_KEY,
     WINDOW_SCHEMA,
 )
-from brocante.scratch import checkpointed
 from brocante.sources.tables import conform
 
 MAX_EDGES = 100
@@ -76,11 +74,9 @@ def graph_view(vertex_log: DataFrame, edge_log: DataFrame, max_edges: int = MAX_
     """
     require_columns(vertex_log, "vertices", VERTEX_COLUMNS)
     require_columns(edge_log, "edges", EDGE_COLUMNS)
-    sample = checkpointed(newest_edges(as_log(edge_log, EDGE_SCHEMA), max_edges))
-    versions = as_log(vertex_log, VERTEX_SCHEMA).join(
-        broadcast_if_small(end_ids(sample)), "id", "left_semi"
-    )
-    nodes = checkpointed(
+    sample = _fetched(newest_edges(as_log(edge_log, EDGE_SCHEMA), max_edges))
+    versions = as_log(vertex_log, VERTEX_SCHEMA).join(F.broadcast(end_ids(sample)), "id", "left_semi")
+    nodes = _fetched(
         newest_vertices(versions)
         .fillna({"type": "UNKNOWN"})
         .withColumn("label", F.coalesce("label", "id"))
@@ -138,3 +134,8 @@ def as_log(rows: DataFrame, schema: str) -> DataFrame:
     """A table in the columns of ``schema`` plus ``batch_id``; a plain snapshot is batch 0."""
     numbered = rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(0))
     return conform(numbered, f"batch_id bigint, {schema}")
+
+
+def _fetched(panel: DataFrame) -> DataFrame:
+    """Compute rows whose number a display limit bounds, and keep them at hand."""
+    return panel.sparkSession.createDataFrame(panel.toArrow(), panel.schema)

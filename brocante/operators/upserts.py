@@ -17,9 +17,9 @@ from brocante.scratch import written
 from brocante.sources.store import Store, Table
 from brocante.sources.tables import conform
 
-WINDOW_VERSIONS = Table("windows", f"{WINDOW_SCHEMA}, origin string", whole=True)
-VERTEX_VERSIONS = Table("vertices", f"{VERTEX_SCHEMA}, outcome string", whole=True)
-DISTINCT_EDGES = Table("edges", f"{EDGE_SCHEMA}, first_batch_id bigint")
+WINDOW_VERSIONS = Table("windows", f"{WINDOW_SCHEMA}, origin string", whole=True, published=True)
+VERTEX_VERSIONS = Table("vertices", f"{VERTEX_SCHEMA}, outcome string", whole=True, published=True)
+DISTINCT_EDGES = Table("edges", f"{EDGE_SCHEMA}, first_batch_id bigint", published=True)
 
 
 def seed(store: Store, table: Table, rows: DataFrame) -> None:

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from brocante.functions.measures import count_action, is_action, known_revenue, sums
 from brocante.functions.times import DAY, MINUTE, floor_time, seconds_between, slot_number
-from brocante.operators.joins import expanding_join, salted_join
+from brocante.operators.joins import salted_join
 from brocante.schema import INTENT, PAIR, PURCHASE
 
 SESSION_GAP = 30 * MINUTE
 PURCHASE_HORIZON = DAY
 
-# Each intent can match many purchases, so a pair's intents are spread from this many on.
-_BUSY_PAIR_INTENTS = 500
-
 
 def session_pieces(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """What each user did with each product in each ``slot`` of ``gap`` seconds.
@@ -57,27 +54,20 @@ def assemble_sessions(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def match_purchases(
-    intents_from: DataFrame, purchases_from: DataFrame, horizon: int = PURCHASE_HORIZON
-) -> DataFrame:
+def match_purchases(events: DataFrame, horizon: int = PURCHASE_HORIZON) -> DataFrame:
     """Each intent with every purchase of that user and product up to ``horizon`` seconds later.
 
     Such a purchase lies in the intent's period of ``horizon`` seconds or in the next, which turns
-    the range into a join key.
+    the range into a join key. Repeats count once, so the seconds of a period bound the rows of a
+    key. ``events`` may be a table or a stream.
     """
-    period = slot_number("timestamp_ts", horizon)
-    intents = intents_from.where(is_action(INTENT)).select(
-        *PAIR,
-        F.col("timestamp_ts").alias("intent_at"),
-        F.explode(F.array(period, period + 1)).alias("period"),
-    )
-    purchases = purchases_from.where(is_action(PURCHASE)).select(
-        *PAIR, F.col("timestamp_ts").alias("purchase_at"), period.alias("period")
-    )
-    key = [*PAIR, "period"]
-    return (
-        expanding_join(intents, purchases, key, _BUSY_PAIR_INTENTS)
-        .withColumn("seconds_between", seconds_between("intent_at", "purchase_at"))
-        .where(F.col("seconds_between").between(0, horizon))
-        .drop("period")
-    )
+
+    def times_of(action: str, name: str) -> DataFrame:
+        return events.where(is_action(action)).select(*PAIR, F.col("timestamp_ts").alias(name)).dropDuplicates()
+
+    period = slot_number("intent_at", horizon)
+    intents = times_of(INTENT, "intent_at").withColumn("period", F.explode(F.array(period, period + 1)))
+    purchases = times_of(PURCHASE, "purchase_at").withColumn("period", slot_number("purchase_at", horizon))
+    delay = seconds_between("intent_at", "purchase_at")
+    matches = intents.join(purchases, [*PAIR, "period"]).where(delay.between(0, horizon))
+    return matches.withColumn("seconds_between", delay).drop("period")

@@ -8,8 +8,7 @@ from brocante import dashboard
 from brocante.operators import serving
 from brocante.operators.kpis import compute_kpis
 from brocante.plans.inputs import clean_interactions
-from brocante.schema import EDGE_COLUMNS, VERTEX_COLUMNS
-from brocante.sources.snapshots import folder_names
+from brocante.schema import EDGE_COLUMNS, VERTEX_COLUMNS, folder_names
 from brocante.sources.tables import read_table
 
 

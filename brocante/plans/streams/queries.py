@@ -55,7 +55,7 @@ def stream_graph_batch_snapshots(
     spark: SparkSession, data_dir: str, delivery_starts: Sequence[datetime] = DELIVERY_STARTS
 ) -> DataFrame:
     """The KPIs and graph size of each delivery alone, from its published snapshot."""
-    job, folders = graph.graph_job(graph.SNAPSHOTS), Folders.scratch(spark)
+    job, folders = graph.snapshot_job(), Folders.scratch(spark)
     deliveries = Deliveries(read_table(spark, data_dir, "interactions"), delivery_starts)
     last_batches = follow(job, deliveries, folders)
     return by_delivery(graph.snapshot_sizes(job.store(spark, folders.output)), last_batches)
@@ -65,7 +65,7 @@ def stream_graph_vertices(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The live vertex table."""
-    job = graph.graph_job((graph.write_vertices,), name="vertices")
+    job = graph.graph_job([graph.VERTEX_STEP], name="vertices")
     return _run(job, spark, data_dir, work_dir).read(graph.VERTICES)
 
 
@@ -73,7 +73,7 @@ def stream_graph_edges(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The live edge table."""
-    job = graph.graph_job((graph.write_edges,), name="edges")
+    job = graph.graph_job([graph.EDGE_STEP], name="edges")
     return _run(job, spark, data_dir, work_dir).read(graph.EDGES)
 
 
@@ -81,7 +81,7 @@ def stream_kpis_cumulative(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The live KPI row over everything streamed, with exact distinct counts."""
-    job = graph.graph_job((graph.write_running_kpis,), name="kpis")
+    job = graph.graph_job([graph.KPI_STEP], name="kpis")
     return graph.current_kpis(_run(job, spark, data_dir, work_dir))
 
 

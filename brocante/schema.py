@@ -37,6 +37,14 @@ KPI_SCHEMA = (
     "unique_users bigint, unique_products bigint, unique_sellers bigint"
 )
 
+# The second name of each output table that has one.
+ALIASES = {"vertices": "graph_vertices", "edges": "graph_edges", "kpis": "dashboard_kpis"}
+
+
+def folder_names(table: str) -> list[str]:
+    """The folders that may hold an output table, in the order in which readers try them."""
+    return [ALIASES[table], table] if table in ALIASES else [table]
+
 
 def column_types(schema: str) -> dict[str, str]:
     """The type of each column of a flat schema, in order."""

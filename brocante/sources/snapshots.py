@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from brocante.operators.joins import stack
+from brocante.schema import ALIASES, folder_names
 from brocante.session import side_by_side
-from brocante.sources.tables import empty_table
+from brocante.sources.ownership import ForeignOutputError, owner_of
+from brocante.sources.tables import conform, empty_table
 
-# The second name of each output table that has one. Readers try it first.
-ALIASES = {"vertices": "graph_vertices", "edges": "graph_edges", "kpis": "dashboard_kpis"}
 OUTPUT_TABLES = ("vertices", "edges", "kpis", "windows")
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def folder_names(table: str) -> list[str]:
-    """The folders that may hold an output table, in the order in which readers try them."""
-    return [ALIASES[table], table] if table in ALIASES else [table]
+_TOLERANT = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.parquet",
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+}
 
 
 def write_snapshot(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
@@ -31,7 +37,9 @@ def write_snapshot(rows: DataFrame, folder: str, mode: str = "overwrite") -> Dat
 
 
 def publish(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
-    """Replace an output table under each of its names, computing the rows only once."""
+    """Replace an output table under each of its names, unless a job that commits batches owns it."""
+    if owner := owner_of(rows.sparkSession, output_dir, table):
+        raise ForeignOutputError(f"{output_dir}/{table} belongs to the {owner} job")
     published = write_snapshot(rows, f"{output_dir}/{table}")
     if table in ALIASES:
         write_snapshot(published, f"{output_dir}/{ALIASES[table]}")
@@ -41,23 +49,35 @@ def publish(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
 def read_tolerant(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All readable Parquet files at any depth of a folder, with columns matched by name.
 
-    A missing or empty folder is an empty table. Without ``schema`` the columns are those of all
-    files together, which costs a pass over their footers. Since broken files are skipped in
-    silence, this reader is for display and not for jobs whose results must be whole.
+    A missing or empty folder is an empty table. Values are cast to the types of ``schema``. Without
+    one, the columns are those of all files together, and a column on whose type files disagree is
+    text, unless all hold numbers. Since broken files are skipped in silence, this reader is for
+    display and not for jobs whose results must be whole.
     """
-    reader = spark.read.options(
-        recursiveFileLookup=True,
-        pathGlobFilter="*.parquet",
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-        mergeSchema=True,
-    )
+    parts = _agreeing_parts(spark, [folder])
+    if schema:
+        return stack(empty_table(spark, schema), *[conform(part, schema) for part in parts])
+    kinds = defaultdict(set)
+    for column in (column for part in parts for column in part.schema):
+        kinds[column.name].add(isinstance(column.dataType, NumericType) or column.dataType)
+    texts = [{name: part[name].cast("string") for name in part.columns if len(kinds[name]) > 1} for part in parts]
+    return stack(*[part.withColumns(text) for part, text in zip(parts, texts)] or [spark.range(0).drop("id")])
+
+
+def _agreeing_parts(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """The files as one table or, if their types clash, the same for each half of them."""
     try:
-        return (reader.schema(schema) if schema else reader).parquet(folder)
+        return [spark.read.options(**_TOLERANT, mergeSchema=True).parquet(*paths)]
     except AnalysisException as error:
         if error.getCondition() not in _NOTHING_TO_READ:
             raise
-    return empty_table(spark, schema) if schema else spark.range(0).drop("id")
+        return []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    paths = sorted(map(unquote, spark.read.options(**_TOLERANT).load(paths, "binaryFile").inputFiles()))
+    middle = len(paths) // 2
+    return _agreeing_parts(spark, paths[:middle]) + _agreeing_parts(spark, paths[middle:])
 
 
 def first_with_rows(
@@ -83,4 +103,4 @@ def describe_output(spark: SparkSession, output_dir: str) -> DataFrame:
         )
 
     described = side_by_side(spark, *[partial(describe, table) for table in OUTPUT_TABLES])
-    return reduce(DataFrame.unionByName, described)
+    return stack(*described)

@@ -9,31 +9,33 @@
 Readers go by the commit markers, so they see all tables of a batch or none. A batch that failed
 has no marker and is simply written again. Every so often a batch also merges the folders before
 it, which keeps the number of folders that a reader opens small.
+
+A *published* table keeps those folders under ``<root>/_log`` instead. Its own folder, and that of
+its second name, hold nothing but its current rows as plain files (`publishing`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brocante.functions.times import utc_day
-from brocante.schema import column_types
-from brocante.sources import files
+from brocante.schema import ALIASES, column_types
+from brocante.session import side_by_side
+from brocante.sources import files, ownership
+from brocante.sources.publishing import PublishedFolder, Swap, Transform
 from brocante.sources.tables import empty_table
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # How many batches a folder can hold. A row is rewritten once for each size above 1.
 MERGE_SIZES = (4096, 256, 16, 1)
-
-
-class ForeignOutputError(RuntimeError):
-    """A folder holds the output of another job, or of the same job with another checkpoint."""
+# Tables that are split by day are sorted and have small pages, which a lookup can skip.
+PAGE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,9 @@ class Table:
         schema: Its columns. The files also hold the ``batch_id`` that wrote each row. A boolean
             column ``deleted`` marks rows that withdraw their key.
         fold: Reduces the rows of several batches to one per key. Without it, rows only add up.
-        whole: Whether each batch writes the whole table, in place of that of the batch before.
+        whole: Whether a batch writes the whole table, in place of all that came before.
         day_of: A timestamp column. Its UTC day, ``event_day``, splits the files into subfolders.
-        alias: A second folder under which the table is published.
+        published: Whether its current rows are also kept as plain files, for any Parquet reader.
     """
 
     name: str
@@ -55,7 +57,7 @@ class Table:
     fold: Transform | None = None
     whole: bool = False
     day_of: str | None = None
-    alias: str | None = None
+    published: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -65,27 +67,35 @@ class Table:
     def file_schema(self) -> str:
         return f"{self.schema}, batch_id bigint" + (", event_day date" if self.day_of else "")
 
-    def spans(self, batch_count: int) -> list[range]:
-        """The fewest folders that hold the table after some batches, as ranges of batch ids."""
-        if self.whole and batch_count:
-            return [_alone(batch_count - 1)]
-        spans, start = [], 0
+
+@dataclass(frozen=True)
+class Commit:
+    """What a marker says.
+
+    Attributes:
+        count: The batches committed, this one included.
+        origin: The batch with which the tables last started afresh.
+        writer: The id of the stream that wrote the batch, or nothing for a batch job.
+        since: For a table that a later batch than the origin wrote whole, that batch.
+        swaps: By published folder, the files that leave and enter it with this batch.
+    """
+
+    count: int = 0
+    origin: int = 0
+    writer: str = ""
+    since: Mapping[str, int] = field(default_factory=dict)
+    swaps: Mapping[str, Swap] = field(default_factory=dict)
+
+    def spans(self, table: Table) -> list[range]:
+        """The fewest folders that hold a table, as ranges of batch ids."""
+        spans, start = [], self.since.get(table.name, self.origin)
         for size in MERGE_SIZES:
-            while start + size <= batch_count:
+            while start + size <= self.count:
                 spans.append(range(start, start + size))
                 start += size
         return spans
 
 
-def on_days(days: DataFrame) -> Column:
-    """A filter that opens only the subfolders of the dates in a one-column table.
-
-    The distinct dates are collected; the calendar bounds their number.
-    """
-    numbers = days.select(F.unix_date(days[0])).distinct().collect()
-    return F.unix_date("event_day").isin([number for (number,) in numbers])
-
-
 @dataclass(frozen=True)
 class Store:
     """The tables that one job keeps under ``root``. Its batches are numbered from 0."""
@@ -93,21 +103,16 @@ class Store:
     spark: SparkSession
     root: str
     job: str
-    pinned_count: int | None = None
+    pin: Commit | None = None
 
     def pinned(self) -> Store:
         """A view for reading that stays at the present batch, so that its tables fit together."""
-        return replace(self, pinned_count=self.batch_count())
+        return replace(self, pin=self.last_commit())
 
-    def keeps(self, table: Table) -> bool:
-        """Whether a table's folder holds this store's batches, and not, say, a plain snapshot."""
-        last = max(self.batch_count() - 1, 0)
-        return files.exists(self.spark, self._folder(table.name, _alone(last)))
-
-    def batch_count(self) -> int:
-        """The number of committed batches, found by bisection since markers have no gaps."""
-        if self.pinned_count is not None:
-            return self.pinned_count
+    def last_commit(self) -> Commit:
+        """The newest commit, found by bisection since markers have no gaps."""
+        if self.pin:
+            return self.pin
         known, beyond = 0, 1
         while files.exists(self.spark, self._marker(beyond - 1)):
             known, beyond = beyond, 2 * beyond
@@ -117,11 +122,11 @@ class Store:
                 known = middle
             else:
                 beyond = middle
-        return known
+        return Commit(**json.loads(files.read_text(self.spark, self._marker(known - 1)))) if known else Commit()
 
-    def writer_of(self, batch_id: int) -> str:
-        """Who committed a batch."""
-        return files.read_text(self.spark, self._marker(batch_id))
+    def batch_count(self) -> int:
+        """The number of committed batches."""
+        return self.last_commit().count
 
     def read(self, table: Table, narrow: Transform | None = None) -> DataFrame:
         """The current rows of a table.
@@ -129,82 +134,57 @@ class Store:
         ``narrow`` picks stored rows before they are folded, so that only those are shuffled. It
         must keep the newest version of a key if it keeps any, and is not called on a new store.
         """
-        spans = table.spans(self.batch_count())
-        rows = self._scan(table, spans)
+        return self.current(table, narrow).drop("batch_id")
+
+    def current(self, table: Table, narrow: Transform | None = None) -> DataFrame:
+        """Like `read`, with the ``batch_id`` that wrote each row."""
+        spans = self.last_commit().spans(table)
+        rows = self.scan(table, spans)
         if narrow and spans:
             rows = narrow(rows)
         if table.fold and len(spans) > 1:
             rows = table.fold(rows)
         if "deleted" in table.columns:
             rows = rows.where(~F.col("deleted"))
-        return rows.select(*table.columns).drop("deleted")
-
-    def versions(self, table: Table) -> DataFrame:
-        """The rows that `read` would fold, with their ``batch_id``."""
-        return self._scan(table, table.spans(self.batch_count())).select("batch_id", *table.columns)
+        return rows.select("batch_id", *table.columns).drop("deleted")
 
     def log(self, table: Table) -> DataFrame:
-        """Every row that a committed batch wrote, with its ``batch_id``."""
-        spans = [_alone(batch_id) for batch_id in range(self.batch_count())]
-        return self._scan(table, spans).select("batch_id", *table.columns)
+        """Every row that a committed batch wrote since the last fresh start, with its ``batch_id``."""
+        last = self.last_commit()
+        spans = [range(batch_id, batch_id + 1) for batch_id in range(last.origin, last.count)]
+        return self.scan(table, spans).select("batch_id", *table.columns)
 
     @contextmanager
-    def next_batch(self, writer: str = "", write_aliases: bool = True) -> Iterator[Batch]:
-        """Open the next batch. It is committed if the block ends without an error."""
-        files.make_folder(self.spark, self._commits)
-        batch = Batch(self.pinned(), write_aliases)
+    def next_batch(self, writer: str = "", write_aliases: bool = True, afresh: bool = False) -> Iterator[Batch]:
+        """Open the next batch. It is committed and published if the block ends without an error.
+
+        A batch that starts ``afresh`` finds the tables empty, and replaces them.
+        """
+        last = self.publish()
+        start = Commit(last.count, origin=last.count) if afresh else last
+        batch = Batch(replace(self, pin=start), write_aliases)
         try:
             yield batch
         finally:
             batch.release()
-        files.write_text(self.spark, self._marker(batch.batch_id), writer)
-
-    def stage(self, table: Table, rows: DataFrame, batch_id: int, write_alias: bool) -> DataFrame:
-        """Write the files of a batch that is not committed yet, and return the written rows."""
-        if batch_id == 0:
-            self._claim(table)
-        own = _alone(batch_id)
-        rows = rows.select(*table.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        self._save(table, rows, self._folder(table.name, own))
-        staged = self._scan(table, [own])
-        if table.alias and write_alias:
-            self._save(table, staged, self._folder(table.alias, own))
-        self._merge(table, own)
-        return staged.select(*table.columns)
-
-    def _claim(self, table: Table) -> None:
-        """Note that a table's folder is this job's, unless something else has written to it."""
-        claim, folder = f"{self._commits}/{table.name}.claim", f"{self.root}/{table.name}"
-        if files.exists(self.spark, claim):
-            return
-        if files.exists(self.spark, folder):
-            raise ForeignOutputError(f"{folder} was not written by the {self.job} job")
-        files.write_text(self.spark, claim, "")
-
-    def _merge(self, table: Table, own: range) -> None:
-        target = table.spans(own.stop)[-1]
-        if target == own:
-            return
-        parts = [span for span in table.spans(own.start) if span.start in target]
-        rows = self._scan(table, [*parts, own])
-        merged = table.fold(rows) if table.fold else rows.hint("rebalance")
-        self._save(table, merged, self._folder(table.name, target))
-
-    def _save(self, table: Table, rows: DataFrame, folder: str) -> None:
-        subfolders = []
-        if table.day_of:
-            rows = rows.withColumn("event_day", utc_day(table.day_of))
-            rows, subfolders = rows.hint("rebalance", "event_day"), ["event_day"]
-        rows.write.option("partitionOverwriteMode", "static").parquet(
-            folder, mode="overwrite", partitionBy=subfolders
-        )
-
-    def _scan(self, table: Table, spans: list[range]) -> DataFrame:
+        commit = batch.outcome(writer)
+        files.write_text(self.spark, self._marker(batch.batch_id), json.dumps(asdict(commit)))
+        replace(self, pin=commit).publish()
+
+    def publish(self) -> Commit:
+        """Bring the published folders up to the last commit, if a crash left them behind it."""
+        last = self.last_commit()
+        for name, swap in last.swaps.items():
+            PublishedFolder(self.spark, self.root, name).show(Swap(*swap), last.count - 1)
+        return last
+
+    def scan(self, table: Table, spans: list[range]) -> DataFrame:
+        """The files of some spans of batches, committed or not."""
         if not spans:
             return empty_table(self.spark, table.file_schema)
         by_parent: dict[str, list[str]] = {}
         for span in spans:
-            folder = self._folder(table.name, span)
+            folder = self.folder(table, span)
             by_parent.setdefault(folder.rpartition("/")[0], []).append(folder)
         scans = [
             self.spark.read.schema(table.file_schema)
@@ -215,17 +195,13 @@ class Store:
         ]
         return reduce(DataFrame.unionByName, scans)
 
-    def _folder(self, name: str, span: range) -> str:
-        if len(span) == 1:
-            return f"{self.root}/{name}/batch={span.start}"
-        return f"{self.root}/{name}/_merged/batches={span[0]}-{span[-1]}"
+    def folder(self, table: Table, span: range) -> str:
+        """Where a span of a table's batches lies."""
+        home = f"{self.root}/_log/{table.name}" if table.published else f"{self.root}/{table.name}"
+        return f"{home}/batch={span.start}" if len(span) == 1 else f"{home}/_merged/batches={span[0]}-{span[-1]}"
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self._commits}/{batch_id}"
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits/{self.job}"
+        return f"{self.root}/_commits/{self.job}/{batch_id}"
 
 
 class Batch:
@@ -236,10 +212,29 @@ class Batch:
         self.batch_id = store.batch_count()
         self._write_aliases = write_aliases
         self._cached: list[DataFrame] = []
+        self._since = dict(store.last_commit().since)
+        self._swaps: dict[str, Swap] = {}
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write this batch's rows of a table, one per key, and return them as written."""
-        return self.store.stage(table, rows, self.batch_id, self._write_aliases)
+    def write(self, table: Table, rows: DataFrame, rivals: Transform | None = None) -> DataFrame:
+        """Write this batch's rows of a table, one per key, and return them as written.
+
+        If the table is published and holds some of these keys already, ``rivals`` must pick at
+        least those of its rows.
+        """
+        store, own = self.store, range(self.batch_id, self.batch_id + 1)
+        ownership.claim(store.spark, store.root, table.name, store.job)
+        if table.whole:
+            self._since[table.name] = self.batch_id
+        self._save(table, rows.select(*table.columns, F.lit(self.batch_id).cast("bigint").alias("batch_id")), own)
+        *earlier, last = self.outcome().spans(table)
+        if last != own:
+            parts = store.scan(table, [*store.last_commit().spans(table)[len(earlier) :], own])
+            self._save(table, table.fold(parts) if table.fold else parts, last)
+        written = store.scan(table, [own]).select(*table.columns)
+        if table.published:
+            size = sum(files.sizes(store.spark, store.folder(table, own)).values())
+            self._draft(table, written, size, rivals, is_whole=[*earlier, last] == [own])
+        return written
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the batch ends."""
@@ -251,6 +246,31 @@ class Batch:
         while self._cached:
             self._cached.pop().unpersist()
 
+    def outcome(self, writer: str = "") -> Commit:
+        """The commit of what has been written so far."""
+        origin = self.store.last_commit().origin
+        return Commit(self.batch_id + 1, origin, writer, dict(self._since), dict(self._swaps))
 
-def _alone(batch_id: int) -> range:
-    return range(batch_id, batch_id + 1)
+    def _save(self, table: Table, rows: DataFrame, span: range) -> None:
+        if table.day_of:
+            order = ["event_day", table.day_of, *[name for name in table.columns if name != table.day_of][:1]]
+            days = rows.withColumn("event_day", utc_day(table.day_of)).hint("rebalance", "event_day")
+            writer = days.sortWithinPartitions(*order).write.partitionBy("event_day")
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        else:
+            writer = (rows if table.whole else rows.hint("rebalance")).write
+        writer.option("partitionOverwriteMode", "static").parquet(self.store.folder(table, span), mode="overwrite")
+
+    def _draft(self, table: Table, rows: DataFrame, size: int, rivals: Transform | None, is_whole: bool) -> None:
+        """A second name can only begin with a whole table, and is then kept up for good."""
+        spark, root, names = self.store.spark, self.store.root, [table.name]
+        alias = ALIASES.get(table.name)
+        if alias and ((is_whole and self._write_aliases) or files.exists(spark, f"{root}/{alias}")):
+            names.append(alias)
+
+        def draft(name: str) -> None:
+            folder = PublishedFolder(spark, root, name)
+            change = partial(folder.draft_change, rivals=rivals, fold=table.fold)
+            self._swaps[name] = (folder.draft_whole if is_whole else change)(rows, size)
+
+        side_by_side(spark, *[partial(draft, name) for name in names])

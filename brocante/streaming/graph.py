@@ -1,139 +1,172 @@
 """The live interaction graph and its KPIs. No event is too late for them.
 
-Each batch writes its own distinct vertices and edges. Merging them gives the same result in any
-order, so the store can fold them into the tables without the batch reading the graph so far.
+Every event states a few *facts*: its ids, their roles, its product's label, its two edges. Spark's
+keyed state on disk remembers each fact and tells which ones a batch is the first to state. Only
+those are written, so a batch costs what it holds and not what came before. The facts are counted,
+not deduplicated, since a count combines the events of a hot id before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brocante.functions.columns import fan_out
 from brocante.functions.measures import sums
 from brocante.operators.events import clean_events
 from brocante.operators.graph_tables import build_edges, build_vertices, preferred_vertices
-from brocante.operators.incremental import append_unseen
+from brocante.operators.incremental import looked_up
 from brocante.operators.joins import stack
-from brocante.operators.kpis import additive_totals, compute_kpis, id_tallies, unique_counts
+from brocante.operators.kpis import compute_kpis, event_totals
 from brocante.operators.ordering import running
-from brocante.operators.versions import first_edges
 from brocante.schema import (
+    ADDITIVE_KPIS,
+    EDGE_COLUMNS,
     EDGE_SCHEMA,
     KPI_NAMES,
     KPI_SCHEMA,
+    OFFER,
+    PRODUCT,
     ROLE_FIELDS,
     UNIQUE_COUNTS,
     VERTEX_SCHEMA,
 )
 from brocante.scratch import checkpointed
 from brocante.session import side_by_side
-from brocante.sources.snapshots import ALIASES
 from brocante.sources.store import Batch, Store, Table
-from brocante.streaming.jobs import TableJob
+from brocante.streaming.jobs import STATE_ON_DISK, TableJob
 
-VERTICES = Table("vertices", VERTEX_SCHEMA, fold=preferred_vertices, alias=ALIASES["vertices"])
-EDGES = Table("edges", EDGE_SCHEMA, fold=first_edges, alias=ALIASES["edges"])
-KPIS = Table("kpis", KPI_SCHEMA, whole=True, alias=ALIASES["kpis"])
-SEEN_IDS = Table("seen_ids", "type string, id string")
+VERTICES = Table("vertices", VERTEX_SCHEMA, fold=preferred_vertices, published=True)
+EDGES = Table("edges", EDGE_SCHEMA, published=True)
+KPIS = Table("kpis", KPI_SCHEMA, whole=True, published=True)
 
-Step = Callable[[DataFrame, Batch], None]
+# How each table is computed from a bounded set of clean events.
+BUILDERS = {VERTICES: build_vertices, EDGES: build_edges, KPIS: compute_kpis}
 
+# The kinds of facts. All events state the one fact of the kind TOTAL.
+ID, ROLE, LABEL, EDGE, TOTAL = range(5)
+_FACT = ("kind", "subject", "detail", "type")
 
-def write_vertices(events: DataFrame, batch: Batch) -> None:
-    """Merge a batch's vertices into `VERTICES`."""
-    batch.write(VERTICES, build_vertices(events))
 
+class Step(NamedTuple):
+    """The kinds of facts that a table needs, and how to write it from those that a batch states."""
 
-def write_edges(events: DataFrame, batch: Batch) -> None:
-    """Merge a batch's edges into `EDGES`."""
-    batch.write(EDGES, build_edges(events))
+    kinds: tuple[int, ...]
+    write: Callable[[DataFrame, Batch], object]
 
 
-def write_running_kpis(events: DataFrame, batch: Batch) -> None:
-    """Write the KPIs of all batches so far: the last row, plus this batch's sums and new ids."""
-    tallies = batch.cache(id_tallies(events))
-    arrivals = append_unseen(batch, SEEN_IDS, tallies)
-    previous = batch.store.read(KPIS)
-    parts = stack(previous, tallies.agg(*additive_totals()), arrivals.agg(*unique_counts()))
-    batch.write(KPIS, parts.agg(*sums(*KPI_NAMES)))
+def _write_vertices(facts: DataFrame, batch: Batch) -> None:
+    is_offer = _is_new(LABEL) | (_is_new(ROLE) & (F.col("type") != PRODUCT))
+    label = F.concat_ws(" - ", "subject", "detail").alias("label")
+    offers = facts.where(is_offer).select(F.col("subject").alias("id"), "type", label)
+    contested = batch.cache(offers.select("id").subtract(facts.where(_is_new(ID)).select("subject")))
+    batch.write(VERTICES, preferred_vertices(offers), partial(looked_up, keys=contested))
 
 
-def write_batch_kpis(events: DataFrame, batch: Batch) -> None:
-    """Write the KPIs of this batch alone."""
-    batch.write(KPIS, compute_kpis(events))
+def _write_edges(facts: DataFrame, batch: Batch) -> None:
+    batch.write(EDGES, facts.where(_is_new(EDGE)).select(*_FACT[1:]).toDF(*EDGE_COLUMNS))
 
 
-CUMULATIVE = (write_vertices, write_edges, write_running_kpis)
-SNAPSHOTS = (write_vertices, write_edges, write_batch_kpis)
+def _write_kpis(facts: DataFrame, batch: Batch) -> None:
+    """The sums are those of the state, unless the batch is empty; new ids add to the last counts."""
+    arrivals = [(F.col("type") == role).cast("bigint").alias(name) for role, name in UNIQUE_COUNTS.items()]
+    totals = [F.when(F.col("kind") == TOTAL, F.col(name)).alias(name) for name in ADDITIVE_KPIS]
+    news = facts.where(_is_new(ROLE) | (F.col("kind") == TOTAL)).select(*totals, *arrivals)
+    newest = [F.max_by(name, "total_events").alias(name) for name in ADDITIVE_KPIS]
+    batch.write(KPIS, _with_zeros(stack(batch.store.read(KPIS), news).agg(*newest, *sums(*UNIQUE_COUNTS.values()))))
+
+
+VERTEX_STEP = Step((ID, ROLE, LABEL), _write_vertices)
+EDGE_STEP = Step((EDGE,), _write_edges)
+KPI_STEP = Step((ROLE, TOTAL), _write_kpis)
 
 
 def graph_job(
-    steps: tuple[Step, ...] = CUMULATIVE, write_aliases: bool = True, name: str = "graph"
+    steps: Collection[Step] = (VERTEX_STEP, EDGE_STEP, KPI_STEP), write_aliases: bool = True, name: str = "graph"
 ) -> TableJob:
-    """Run some steps on the clean events of each batch, and commit their tables together.
+    """Keep the tables of some steps over all clean events so far, and commit them together."""
 
-    Read the tables of `CUMULATIVE` with `whole_graph`, and those of `SNAPSHOTS` with
-    `newest_snapshot`.
-    """
+    def update(facts: DataFrame, batch: Batch) -> None:
+        news = batch.cache(facts.where(F.col("is_new") | (F.col("kind") == TOTAL)))
+        # The cache is filled first, or steps that start together would each update the state.
+        news.count()
+        side_by_side(facts.sparkSession, *[partial(step.write, news, batch) for step in steps])
 
-    def prepare(events: DataFrame) -> DataFrame:
-        needed = [*ROLE_FIELDS.values(), "product_cat", "action_type", "price"]
-        return clean_events(events).select(*needed)
+    prepare = partial(_counted_facts, kinds={kind for step in steps for kind in step.kinds})
+    return TableJob(name, prepare, update, "update", STATE_ON_DISK, write_aliases=write_aliases)
 
-    def update(events: DataFrame, batch: Batch) -> None:
-        if len(steps) > 1:
-            # The cache is filled first, or steps that start together would each decode the batch.
-            batch.cache(events).count()
-        side_by_side(events.sparkSession, *[partial(step, events, batch) for step in steps])
 
-    return TableJob(name, prepare, update, write_aliases=write_aliases)
+def snapshot_job(write_aliases: bool = True) -> TableJob:
+    """Replace the vertices, edges and KPIs, together, by those of each batch alone."""
 
+    def prepare(events: DataFrame) -> DataFrame:
+        return clean_events(events).select(*ROLE_FIELDS.values(), "product_cat", "action_type", "price")
 
-def whole_graph(store: Store) -> dict[str, DataFrame]:
-    """The vertices, edges and KPIs of all committed batches, under both names of each table."""
-    store = store.pinned()
-    return _by_both_names(store.read(VERTICES), store.read(EDGES), current_kpis(store))
-
+    def update(events: DataFrame, batch: Batch) -> None:
+        batch.cache(events).count()
+        writes = [partial(batch.write, replace(table, whole=True), build(events)) for table, build in BUILDERS.items()]
+        side_by_side(events.sparkSession, *writes)
 
-def newest_snapshot(store: Store) -> dict[str, DataFrame]:
-    """The vertices, edges and KPIs of the last committed batch, under both names of each table."""
-    store = store.pinned()
-    last_only = [replace(table, whole=True) for table in (VERTICES, EDGES, KPIS)]
-    return _by_both_names(*map(store.read, last_only))
+    return TableJob("graph_snapshots", prepare, update, write_aliases=write_aliases)
 
 
 def current_kpis(store: Store) -> DataFrame:
     """The last published KPI row, or that of no events if there is none yet."""
-    kpis = store.read(KPIS).agg(*sums(*KPI_NAMES))
-    return kpis.fillna(0, ["total_events", *UNIQUE_COUNTS.values()])
+    return _with_zeros(store.read(KPIS).agg(*sums(*KPI_NAMES)))
 
 
 def snapshot_sizes(store: Store) -> DataFrame:
-    """For each batch with events, its KPI row and the size of its own graph."""
+    """For each batch of `snapshot_job` with events, its KPI row and the size of its own graph."""
     vertices = store.log(VERTICES).groupBy("batch_id").agg(F.count("*").alias("vertex_count"))
     edges = store.log(EDGES).groupBy("batch_id").agg(F.count("*").alias("edge_count"))
     return store.log(KPIS).join(vertices, "batch_id").join(edges, "batch_id")
 
 
 def accumulated_sizes(store: Store) -> DataFrame:
-    """For each batch with events, its KPI row and the size of the whole graph after it."""
-    vertex_log = store.log(VERTICES)
-    arrivals = stack(
-        vertex_log.select("batch_id").distinct(),
-        vertex_log.groupBy("id").agg(F.min("batch_id").alias("batch_id")),
-        first_edges(store.log(EDGES)),
-    )
-    growth = arrivals.groupBy("batch_id").agg(
-        F.count("id").alias("vertex_count"), F.count("src").alias("edge_count")
+    """For each batch of `graph_job` with events, its KPI row and the size of the graph after it."""
+    kpis = store.log(KPIS)
+    eventful = kpis.where(F.col("total_events") > 0).groupBy("total_events").agg(F.min("batch_id").alias("batch_id"))
+    vertices = store.log(VERTICES).groupBy("id").agg(F.min("batch_id").alias("batch_id"))
+    growth = (
+        stack(eventful, vertices, store.log(EDGES))
+        .groupBy("batch_id")
+        .agg(F.count("id").alias("vertex_count"), F.count("src").alias("edge_count"))
     )
     totals = {name: (F.sum, name) for name in ("vertex_count", "edge_count")}
-    return store.log(KPIS).join(running(checkpointed(growth), "batch_id", totals), "batch_id")
+    return kpis.join(running(checkpointed(growth), "batch_id", totals), "batch_id")
+
+
+def _counted_facts(events: DataFrame, kinds: Collection[int]) -> DataFrame:
+    """A stream of the facts that each batch states. One ``is_new`` if no other batch has."""
+    user, product, seller = map(F.col, ROLE_FIELDS.values())
+    nothing = F.lit(None).cast("string")
+    facts = [
+        *[(ID, F.col(field), nothing, nothing) for field in ROLE_FIELDS.values()],
+        *[(ROLE, F.col(field), nothing, role) for role, field in ROLE_FIELDS.items()],
+        (LABEL, product, F.col("product_cat"), PRODUCT),
+        (EDGE, user, product, F.col("action_type")),
+        (EDGE, seller, product, OFFER),
+        (TOTAL, nothing, nothing, nothing),
+    ]
+    stated = fan_out(*[dict(zip(_FACT, fact)) for fact in facts if fact[0] in kinds])
+    totals = event_totals() if TOTAL in kinds else []
+    # In a stream the current time is that of the batch: the same for all its rows, and on a replay.
+    return (
+        clean_events(events)
+        .select(stated, "action_type", "price", F.current_timestamp().alias("batch_time"))
+        .groupBy(*_FACT)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *totals)
+    )
 
 
-def _by_both_names(*contents: DataFrame) -> dict[str, DataFrame]:
-    tables = zip((VERTICES, EDGES, KPIS), contents)
-    return {name: rows for table, rows in tables for name in (table.name, table.alias)}
+def _is_new(kind: int) -> Column:
+    return F.col("is_new") & (F.col("kind") == kind)
+
+
+def _with_zeros(kpis: DataFrame) -> DataFrame:
+    return kpis.fillna(0, ["total_events", *UNIQUE_COUNTS.values()])

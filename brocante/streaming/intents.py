@@ -5,41 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.functions.measures import is_action, sums
-from brocante.functions.times import DAY, shift_time, utc_day
+from brocante.functions.measures import count_action, is_action
+from brocante.functions.times import HOUR, floor_time, shift_time
 from brocante.operators.events import clean_events
-from brocante.operators.incremental import append_unseen, stored_matches
-from brocante.operators.joins import having_keys, stack
+from brocante.operators.incremental import during, looked_up
 from brocante.operators.versions import newest_per
 from brocante.operators.visits import PURCHASE_HORIZON, match_purchases
 from brocante.schema import INTENT, LIKE, PAIR, PURCHASE
-from brocante.sources.store import Batch, Table, on_days
-from brocante.streaming.jobs import TableJob
+from brocante.sources.store import Batch, Table
+from brocante.streaming.jobs import STATE_ON_DISK, TableJob
 
-SIGNALS = Table(
-    "intents_and_purchases",
-    "user_id string, product_id string, action_type string, timestamp_ts timestamp",
-    day_of="timestamp_ts",
-)
 MATCHES = Table(
     "intent_purchases",
-    "user_id string, product_id string, intent_at timestamp, purchase_at timestamp, "
-    "seconds_between bigint",
-)
-INTENTS = Table(
-    "intents", "user_id string, product_id string, intent_at timestamp", day_of="intent_at"
+    "user_id string, product_id string, intent_at timestamp, purchase_at timestamp, seconds_between bigint",
 )
-STANDINGS = Table(
-    "intent_standings",
-    "user_id string, product_id string, intent_at timestamp, purchase_at timestamp, "
-    "nb_intents bigint, was_abandoned boolean",
+# The pairs whose newest intent was not yet due when they last changed, filed by its hour.
+WAITING = Table(
+    "waiting_intents",
+    "user_id string, product_id string, hour timestamp, intent_at timestamp, nb_intents bigint, deleted boolean",
     fold=newest_per(*PAIR),
+    day_of="hour",
 )
 CLOCK = Table("intent_clock", "newest_second bigint", whole=True)
 ABANDONED = Table(
     "abandoned_intents",
-    "user_id string, product_id string, intent_at timestamp, due_at timestamp, "
-    "nb_intents bigint, deleted boolean",
+    "user_id string, product_id string, intent_at timestamp, due_at timestamp, nb_intents bigint, deleted boolean",
     fold=newest_per(*PAIR),
 )
 
@@ -47,86 +37,70 @@ ABANDONED = Table(
 def match_job(horizon: int = PURCHASE_HORIZON) -> TableJob:
     """Append to `MATCHES` each intent with each purchase up to ``horizon`` seconds after it.
 
-    A match is written once, by the batch that brings the later to land of its two events.
+    A match is written once, by the batch that brings the later to land of its two events. Both
+    sides wait in Spark's keyed state, without a watermark, since no event is too late.
     """
-
-    def prepare(events: DataFrame) -> DataFrame:
-        return clean_events(events).where(~is_action(LIKE)).select(*SIGNALS.columns)
-
-    def update(events: DataFrame, batch: Batch) -> None:
-        added = append_unseen(batch, SIGNALS, events)
-
-        def in_reach(stored: DataFrame) -> DataFrame:
-            ends = [utc_day(shift_time("timestamp_ts", reach)) for reach in (-horizon, horizon)]
-            days = added.select(F.explode(F.sequence(*ends)))
-            return having_keys(stored.where(on_days(days)), added.select(*PAIR).distinct())
-
-        before = batch.store.read(SIGNALS, in_reach)
-        of_new_intents = match_purchases(added, added.unionByName(before), horizon)
-        of_old_intents = match_purchases(before, added, horizon)
-        batch.write(MATCHES, of_new_intents.unionByName(of_old_intents))
-
-    return TableJob("matches", prepare, update)
+    return TableJob(
+        "matches",
+        lambda events: match_purchases(clean_events(events), horizon),
+        lambda matches, batch: batch.write(MATCHES, matches),
+        settings=STATE_ON_DISK,
+    )
 
 
 def abandonment_job(wait: int = PURCHASE_HORIZON) -> TableJob:
     """Keep in `ABANDONED` the pairs whose newest intent went ``wait`` seconds without a purchase.
 
-    The clock is the newest event time seen. A batch looks again at the pairs that it names, and at
-    those with an intent that its advance of the clock makes due.
+    Spark's keyed state holds each pair's standing. The clock is the newest event time seen. A batch
+    judges the pairs that it changes, and those in `WAITING` that its advance of the clock makes due.
     """
 
-    def is_abandoned(clock: int | None) -> Column:
-        is_due = F.unix_seconds("intent_at") + wait <= F.lit(clock)
-        not_bought = F.coalesce(F.col("purchase_at") < F.col("intent_at"), F.lit(True))
-        return (is_due & not_bought).eqNullSafe(True)
-
-    def update(events: DataFrame, batch: Batch) -> None:
-        events = batch.cache(events)
-        then, now = _advance_clock(events, batch)
-
-        def falling_due(stored: DataFrame) -> DataFrame:
-            if then is None:
-                return stored
-            first, last = then - wait + 1, now - wait
-            in_days = F.unix_date("event_day").between(first // DAY, last // DAY)
-            return stored.where(in_days & F.unix_seconds("intent_at").between(first, last))
-
-        intents = append_unseen(batch, INTENTS, _timed(events, INTENT, "intent_at"))
-        news = stack(
-            intents.withColumn("nb_intents", F.lit(1)),
-            _timed(events, PURCHASE, "purchase_at"),
-            batch.store.read(INTENTS, falling_due).select(*PAIR),
-        )
-        before = stored_matches(batch, STANDINGS, news.select(*PAIR))
-        standings = batch.write(
-            STANDINGS,
-            stack(news, before.withColumn("was_abandoned", is_abandoned(then)))
-            .groupBy(*PAIR)
-            .agg(
-                *[F.max(name).alias(name) for name in ("intent_at", "purchase_at")],
-                *sums("nb_intents"),
-                F.bool_or("was_abandoned").alias("was_abandoned"),
-            ),
+    def is_due(time: str, clock: int | None) -> Column:
+        return (F.unix_seconds(time) + wait <= F.lit(clock)).eqNullSafe(True)
+
+    def falling_due(batch: Batch, then: int, now: int) -> DataFrame:
+        def newest_versions(stored: DataFrame) -> DataFrame:
+            recent = during(stored, "hour", [(then - wait - HOUR, then)]).where(~is_due("intent_at", then))
+            due = during(recent, "hour", [(then - wait - HOUR, now - wait)]).where(is_due("intent_at", now))
+            return looked_up(recent, batch.cache(due.select(*PAIR).distinct()))
+
+        return batch.store.read(WAITING, newest_versions).where(is_due("intent_at", now))
+
+    def update(standings: DataFrame, batch: Batch) -> None:
+        then, now = _advance_clock(batch.cache(standings), batch)
+        changed = standings.where(F.col("nb_intents") > 0)
+        batch.write(WAITING, changed.where(~is_due("intent_at", now)).withColumn("hour", floor_time("intent_at", HOUR)))
+        judged = changed.where(is_due("first_intent_at", now))
+        if then is not None and now > then:
+            unchanged = falling_due(batch, then, now).join(changed, list(PAIR), "left_anti")
+            judged = judged.unionByName(unchanged.withColumn("deleted", F.lit(False)), allowMissingColumns=True)
+        verdict = {"due_at": shift_time("intent_at", wait), "deleted": F.col("deleted") | ~is_due("intent_at", now)}
+        batch.write(ABANDONED, judged.withColumns(verdict))
+
+    return TableJob("abandonment", _standings, update, "update", STATE_ON_DISK)
+
+
+def _standings(events: DataFrame) -> DataFrame:
+    """Each pair's intents, ``deleted`` if a purchase followed. Likes, as one null pair, only tell the time."""
+    pair = [F.when(~is_action(LIKE), F.col(name)).alias(name) for name in PAIR]
+    intent, purchase = (F.when(is_action(action), F.col("timestamp_ts")) for action in (INTENT, PURCHASE))
+    return (
+        clean_events(events)
+        .select(*pair, "action_type", "timestamp_ts")
+        .dropDuplicates()
+        .groupBy(*PAIR)
+        .agg(
+            F.min(intent).alias("first_intent_at"),
+            F.max(intent).alias("intent_at"),
+            count_action(INTENT).alias("nb_intents"),
+            (F.max(purchase) >= F.max(intent)).eqNullSafe(True).alias("deleted"),
+            F.max(F.unix_seconds("timestamp_ts")).alias("newest_second"),
         )
-        changes = standings.where(is_abandoned(now) | F.col("was_abandoned")).withColumns(
-            {"due_at": shift_time("intent_at", wait), "deleted": ~is_abandoned(now)}
-        )
-        batch.write(ABANDONED, changes)
-
-    return TableJob(
-        "abandonment", lambda events: clean_events(events).select(*SIGNALS.columns), update
     )
 
 
-def _timed(events: DataFrame, action: str, time_name: str) -> DataFrame:
-    return events.where(is_action(action)).select(*PAIR, F.col("timestamp_ts").alias(time_name))
-
-
-def _advance_clock(events: DataFrame, batch: Batch) -> tuple[int | None, int | None]:
+def _advance_clock(standings: DataFrame, batch: Batch) -> tuple[int | None, int | None]:
     """Record the newest event time; return it in epoch seconds, before and after the batch."""
-    previous = batch.store.read(CLOCK)
-    times = events.select(F.unix_seconds("timestamp_ts").alias("newest_second"))
-    newest = F.max("newest_second").alias("newest_second")
-    current = batch.write(CLOCK, times.unionByName(previous).agg(newest))
+    previous, newest = batch.store.read(CLOCK), F.max("newest_second").alias("newest_second")
+    current = batch.write(CLOCK, standings.select("newest_second").unionByName(previous).agg(newest))
     return previous.agg(newest).first()[0], current.first()[0]

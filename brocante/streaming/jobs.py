@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brocante.scratch import scratch_folder
-from brocante.session import defaults, overrides
+from brocante.session import defaults, is_local, overrides
 from brocante.sources import files
-from brocante.sources.store import Batch, ForeignOutputError, Store, Transform
+from brocante.sources.ownership import ForeignOutputError
+from brocante.sources.publishing import Transform
+from brocante.sources.store import Batch, Store
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +28,16 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The shuffle partitions of a stream on a single machine, unless the session has chosen a number.
+LOCAL_PARTITIONS = 4
+
+# A stream's own session has adaptive execution off, which a batch's writes need to size their files.
+# Spark's default type for times has no statistics in Parquet, so no lookup could skip a page.
+_WHILE_WRITING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 @dataclass(frozen=True)
@@ -80,7 +92,7 @@ class TableJob:
         settings: Spark settings for the job, where the session has none of its own.
         state_partitions: For a small state, how many partitions hold it. Each one writes a file
             per batch, so the session's number of shuffle partitions can be far too many.
-        write_aliases: Whether tables that have a second name are copied to it.
+        write_aliases: Whether new tables are also published under their second names.
     """
 
     name: str
@@ -99,31 +111,40 @@ class TableJob:
         self, events: DataFrame, folders: Folders, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
-        writer = _writer(self.prepare(events), f"{folders.checkpoints}/{self.name}", interval)
-        writer = writer.outputMode(self.output_mode).foreachBatch(partial(self._commit, folders))
         spark = events.sparkSession
+        last = self.store(spark, folders.output).last_commit()
+        # Rebuilt tables do not fit the old state, so the stream starts over in a new checkpoint.
+        origin = last.origin if last.writer else last.count
+        checkpoint = f"{folders.checkpoints}/{self.name}" + (f"-from-{origin}" if origin else "")
+        writer = _writer(self.prepare(events), checkpoint, interval).outputMode(self.output_mode)
         with defaults(spark, self.settings), _state_split(spark, self.state_partitions):
-            return writer.start()
+            return writer.foreachBatch(partial(self._commit, folders.output, checkpoint, origin)).start()
 
     def catch_up(self, events: DataFrame, folders: Folders) -> Store:
         """Process all input that is available now, stop, and return the job's tables."""
         supervise(self.start(events, folders))
         return self.store(events.sparkSession, folders.output)
 
-    def _commit(self, folders: Folders, rows: DataFrame, batch_id: int) -> None:
-        store = self.store(rows.sparkSession, folders.output).pinned()
-        metadata = files.read_text(store.spark, f"{folders.checkpoints}/{self.name}/metadata")
-        query_id, committed = json.loads(metadata)["id"], store.batch_count()
-        in_step = batch_id in (committed - 1, committed)
-        if not in_step or (committed and store.writer_of(committed - 1) != query_id):
-            raise ForeignOutputError(
-                f"{folders.output} was not written by the {self.name} job in {folders.checkpoints}"
-            )
-        if batch_id < committed:
+    def was_rebuilt(self, spark: SparkSession, output_dir: str) -> bool:
+        """Whether a batch job wrote the tables last. The stream's next batch then replaces them."""
+        last = self.store(spark, output_dir).last_commit()
+        return last.count > 0 and not last.writer
+
+    def _commit(self, output_dir: str, checkpoint: str, origin: int, rows: DataFrame, number: int) -> None:
+        store = self.store(rows.sparkSession, output_dir).pinned()
+        query_id = json.loads(files.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
+        last, batch_id = store.last_commit(), origin + number
+        if batch_id not in (last.count - 1, last.count) or (last.count > origin and last.writer != query_id):
+            raise ForeignOutputError(f"{output_dir} was not written by the stream in {checkpoint}")
+        if batch_id < last.count:
             # The tables hold this replayed batch already, but Spark's own state must still see it.
             rows.write.save(format="noop", mode="append")
+            store.publish()
             return
-        with store.next_batch(query_id, self.write_aliases) as batch:
+        with (
+            overrides(store.spark, _WHILE_WRITING),
+            store.next_batch(query_id, self.write_aliases, afresh=number == 0) as batch,
+        ):
             self.update(rows, batch)
         logger.info("%s: committed batch %d", self.name, batch_id)
 
@@ -152,7 +173,9 @@ def run_together(
 
 
 def _state_split(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
-    return overrides(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+    if partitions:
+        return overrides(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    return defaults(spark, {"spark.sql.shuffle.partitions": str(LOCAL_PARTITIONS)} if is_local(spark) else {})
 
 
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """Live tables about users: their sessions, and bursts that are too fast for a person.
 
-Events may be late without limit, so the history that they can change is kept in Parquet, split by
-day, and not in a state store. A batch reads back only the part that its own events touch.
+Events may be late without limit, so the history that they can change is kept in Parquet, sorted by
+time, and not in a state store. A batch reads back only the slots that its own events touch.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from brocante.functions.measures import count_action, sums
 from brocante.functions.times import (
     ACTIVITY_WINDOWS,
-    DAY,
+    HOUR,
     Windowing,
     floor_time,
     shift_time,
     slot_number,
-    utc_day,
     window_bounds,
 )
 from brocante.operators.events import clean_events
@@ -36,13 +35,13 @@ SESSION_PIECES = Table(
     "nb_events bigint, nb_achat bigint, revenue double",
     day_of="slot",
 )
-# A session is filed under every day that it spans, so that an event's day finds its neighbors.
-SESSION_DAYS = Table(
+# A session is filed under every hour that it spans, so that an event's hour finds its neighbors.
+SESSION_HOURS = Table(
     "sessions",
     "user_id string, session_start timestamp, session_end timestamp, nb_events bigint, "
-    "nb_products bigint, nb_achat bigint, revenue double, day_start timestamp, deleted boolean",
-    fold=newest_per("user_id", "session_start", "day_start"),
-    day_of="day_start",
+    "nb_products bigint, nb_achat bigint, revenue double, hour timestamp, deleted boolean",
+    fold=newest_per("user_id", "session_start", "hour"),
+    day_of="hour",
 )
 USER_PANES = Table(
     "user_panes",
@@ -64,7 +63,7 @@ def session_job(gap: int = SESSION_GAP) -> TableJob:
     new pieces. A session whose start is gone, because a late event came before it or joined it to
     another, is withdrawn.
     """
-    key = ["user_id", "session_start", "day_start"]
+    key = ["user_id", "session_start", "hour"]
 
     def prepare(events: DataFrame) -> DataFrame:
         needed = ["user_id", "product_id", "timestamp_ts", "action_type", "price"]
@@ -72,28 +71,25 @@ def session_job(gap: int = SESSION_GAP) -> TableJob:
 
     def update(events: DataFrame, batch: Batch) -> None:
         added = batch.write(SESSION_PIECES, session_pieces(events, gap))
-        days_in_reach = _periods("first_at", "last_at", DAY, margin=gap).alias("day_start")
-        nearby = stored_matches(batch, SESSION_DAYS, added.select("user_id", days_in_reach))
-        nearby = nearby.drop("day_start").distinct()
+        hours_in_reach = _periods("first_at", "last_at", HOUR, margin=gap).alias("hour")
+        nearby = stored_matches(batch, SESSION_HOURS, added.select("user_id", hours_in_reach))
+        nearby = nearby.drop("hour").distinct()
         slots = _periods("session_start", "session_end", gap).alias("slot")
         before = stored_matches(batch, SESSION_PIECES, nearby.select("user_id", slots))
         sessions = assemble_sessions(added.unionByName(before), gap)
         changes = (
             sessions.withColumn("deleted", F.lit(False))
             .unionByName(nearby.withColumn("deleted", F.lit(True)))
-            .withColumn("day_start", _periods("session_start", "session_end", DAY))
+            .withColumn("hour", _periods("session_start", "session_end", HOUR))
         )
-        batch.write(SESSION_DAYS, top_per_group(changes, key, ["deleted"], 1))
+        batch.write(SESSION_HOURS, top_per_group(changes, key, ["deleted"], 1))
 
     return TableJob("sessions", prepare, update)
 
 
 def read_sessions(store: Store) -> DataFrame:
     """One row per session, open ones included."""
-    first_days = store.read(
-        SESSION_DAYS, lambda rows: rows.where(F.col("event_day") == utc_day("session_start"))
-    )
-    return first_days.drop("day_start")
+    return store.read(SESSION_HOURS, lambda rows: rows.where(F.col("hour") <= F.col("session_start"))).drop("hour")
 
 
 def burst_job(min_events: int = 10, windowing: Windowing = ACTIVITY_WINDOWS) -> TableJob:

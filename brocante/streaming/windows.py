@@ -14,35 +14,37 @@ from pyspark.sql import functions as F
 from brocante.functions.measures import activity
 from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing, window_bounds
 from brocante.operators.events import valid_events
+from brocante.operators.incremental import looked_up
 from brocante.operators.versions import newest_per
 from brocante.schema import WINDOW_KEY, WINDOW_SCHEMA
-from brocante.sources.store import Table
+from brocante.sources.store import Batch, Table
 from brocante.streaming.jobs import AppendJob, TableJob
 
 LATENESS = 2 * MINUTE
 # Each task sums its events per window first, so only a few rows reach the state from it.
 STATE_PARTITIONS = 2
 
-WINDOWS = Table("windows", WINDOW_SCHEMA, fold=newest_per(*WINDOW_KEY))
+WINDOWS = Table("windows", WINDOW_SCHEMA, fold=newest_per(*WINDOW_KEY), published=True)
 
 
-def window_job(windowing: Windowing = ACTIVITY_WINDOWS, lateness: int = LATENESS) -> TableJob:
+def window_job(
+    windowing: Windowing = ACTIVITY_WINDOWS, lateness: int = LATENESS, state_partitions: int | None = STATE_PARTITIONS
+) -> TableJob:
     """Upsert into `WINDOWS` the running totals of the windows that each batch changes."""
-    return TableJob(
-        "windows",
-        partial(_live_activity, windowing=windowing, lateness=lateness),
-        lambda changed, batch: batch.write(WINDOWS, changed),
-        output_mode="update",
-        state_partitions=STATE_PARTITIONS,
-    )
+
+    def update(changed: DataFrame, batch: Batch) -> None:
+        batch.write(WINDOWS, batch.cache(changed), partial(looked_up, keys=changed.select("window_start")))
+
+    prepare = partial(_live_activity, windowing=windowing, lateness=lateness)
+    return TableJob("windows", prepare, update, output_mode="update", state_partitions=state_partitions)
 
 
 def closed_window_job(
-    windowing: Windowing = ACTIVITY_WINDOWS, lateness: int = LATENESS
+    windowing: Windowing = ACTIVITY_WINDOWS, lateness: int = LATENESS, state_partitions: int | None = STATE_PARTITIONS
 ) -> AppendJob:
     """Append each window once, when the watermark has passed it and it can change no more."""
     prepare = partial(_live_activity, windowing=windowing, lateness=lateness)
-    return AppendJob("closed_windows", WINDOW_SCHEMA, prepare, STATE_PARTITIONS)
+    return AppendJob("closed_windows", WINDOW_SCHEMA, prepare, state_partitions)
 
 
 def _live_activity(events: DataFrame, windowing: Windowing, lateness: int) -> DataFrame:

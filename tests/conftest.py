@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from brocante.graph import links
 from brocante.operators import joins
 from brocante.session import build_session
 from tests.odd_data import write_odd_folder
+from tests.installation import Site
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +31,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough events to score estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +54,11 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_folder(small_dir, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site.under(spark, tmp_path)
+
+
 @pytest.fixture
 def eager_salting(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat a key with a handful of rows as hot, so that small tables take the salted path."""

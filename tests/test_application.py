@@ -1,53 +1,16 @@
 """The application from end to end: files land in a folder and the output tables follow."""
 
-import json
-from dataclasses import dataclass
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
 
-from brocante import application, cli
+from brocante import application
 from brocante.functions.times import MINUTE
-from brocante.schema import KPI_NAMES
-from brocante.sources.feed import stream_feed
-from brocante.sources.snapshots import ALIASES
+from brocante.schema import ALIASES
 from brocante.streaming import graph, windows
 from brocante.streaming.events import clean_event_job
 from brocante.streaming.jobs import Folders, supervise
-from tests.builders import event, land, micros, raw_table
-from tests.compare import assert_same, rows_of
-
-
-@dataclass
-class Site:
-    """The three folders of one installation."""
-
-    spark: SparkSession
-    feed: Path
-    output: Path
-    checkpoints: Path
-
-    @property
-    def folders(self) -> Folders:
-        return Folders(str(self.output), str(self.checkpoints))
-
-    def stream(self, files_per_batch: int = 5) -> DataFrame:
-        return stream_feed(self.spark, str(self.feed), files_per_batch)
-
-    def catch_up(self) -> None:
-        paths = map(str, (self.feed, self.output, self.checkpoints))
-        application.run(self.spark, *paths, interval=None)
-
-    def status(self) -> tuple:
-        (row,) = rows_of(application.status(self.spark, str(self.output)))
-        return row
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path / "feed", tmp_path / "output", tmp_path / "checkpoints")
+from tests.builders import event, land, micros
+from tests.compare import rows_of
 
 
 def test_the_application_starts_on_nothing_and_resumes(site):
@@ -60,8 +23,8 @@ def test_the_application_starts_on_nothing_and_resumes(site):
     land(site.feed, event(3, "ACHAT", user_id="u2"), event(4))
     site.catch_up()
     assert site.status() == (4, 2, 20.0, 2, 1, 1, 4, 4, micros(0), 5)
-    for name, alias in ALIASES.items():
-        assert_same(*[site.spark.read.parquet(str(site.output / n)) for n in (name, alias)])
+    for name, size in {"vertices": 4, "edges": 4, "kpis": 1}.items():
+        assert len(site.shown(name)) == size and site.shown(ALIASES[name]) == site.shown(name)
 
 
 def test_a_failed_write_ends_both_queries_with_an_error(site):
@@ -107,20 +70,8 @@ def test_a_replayed_batch_is_not_counted_twice(site):
     assert rows_of(graph.current_kpis(store)) == [(2, 2, 20.0, 1, 1, 1)]
 
 
-def test_the_newest_snapshot_holds_one_batch_under_both_names(site):
-    land(site.feed, event(0), event(1))
-    job = graph.graph_job(graph.SNAPSHOTS)
-    job.catch_up(site.stream(), site.folders)
-    land(site.feed, event(2, user_id="u2"))
-    snapshot = graph.newest_snapshot(job.catch_up(site.stream(), site.folders))
-    assert rows_of(snapshot["vertices"].select("id")) == [("p1",), ("s1",), ("u2",)]
-    assert rows_of(snapshot["kpis"]) == [(1, 0, 0.0, 1, 1, 1)]
-    for name, alias in ALIASES.items():
-        assert_same(snapshot[name], snapshot[alias])
-
-
 def test_tables_refuse_a_job_with_another_checkpoint(site, tmp_path):
-    job = graph.graph_job((graph.write_edges,))
+    job = graph.graph_job([graph.EDGE_STEP])
     land(site.feed, event())
     job.catch_up(site.stream(), site.folders)
     with pytest.raises(StreamingQueryException, match="ForeignOutputError"):
@@ -139,49 +90,11 @@ def test_clean_events_are_appended_once_at_the_chosen_intake(site):
 
 
 def test_a_rebuild_replaces_earlier_output(site, tmp_path):
+    site.spark.range(9).write.parquet(str(site.output / "graph_edges" / "by_another_tool"))
     land(tmp_path / "earlier", event(500, user_id="gone"))
     land(site.feed, event(0), event(1, seller_id=None))
     for folder in (tmp_path / "earlier", site.feed):
         application.rebuild(site.spark, str(folder), str(site.output))
-    sizes = {p.name: site.spark.read.parquet(str(p)).count() for p in site.output.iterdir()}
+    sizes = {path.name: len(site.shown(path.name)) for path in site.output.glob("[!_]*")}
     expected = {"windows": 2, "vertices": 3, "edges": 2, "kpis": 1}
     assert sizes == expected | {alias: expected[name] for name, alias in ALIASES.items()}
-
-
-def test_the_command_line_runs_the_stream_and_prints_the_dashboard(site, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: site.spark)
-    land(site.feed, event(0, "ACHAT", price=1234.5))
-    output = f"--output-dir={site.output}"
-    folders = [f"--input-dir={site.feed}", output, f"--checkpoint-dir={site.checkpoints}"]
-    cli.main(["run", *folders, "--once", "--no-aliases", "--also", "clean_events"])
-    assert clean_event_job().read(site.spark, str(site.output)).count() == 1
-    cli.main(["dashboard", output, "--max-edges=1", "--layout-steps=1"])
-    page = json.loads(capsys.readouterr().out)
-    assert page["kpis"]["revenue"] == "1 234.50 €"
-    assert [node["id"] for node in page["nodes"]] == ["p1", "s1"]
-    assert all(abs(node[axis]) <= 1 for node in page["nodes"] for axis in "xy")
-    assert [edge["hover"] for edge in page["edges"]] == ["s1 → p1<br>PROPOSE"]
-    assert page["windows"][0]["window_start"] == "2026-03-02T10:00:00.000Z"
-
-
-def test_the_command_line_lists_and_saves_jobs(spark, small_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
-    cli.main(["jobs"])
-    assert "kpis_overall" in capsys.readouterr().out
-    cli.main(["job", "kpis_overall", f"--data-dir={small_dir}", f"--save-to={tmp_path}/kpis"])
-    assert spark.read.parquet(f"{tmp_path}/kpis").count() == 1
-    with pytest.raises(SystemExit, match="keeps no tables"):
-        cli.main(["job", "kpis_overall", f"--data-dir={small_dir}", f"--work-dir={tmp_path}"])
-
-
-def test_a_job_with_a_work_folder_reads_only_new_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
-    job = ["job", "stream_kpis_cumulative", f"--data-dir={tmp_path}", f"--work-dir={tmp_path}/work"]
-    for user in ("u1", "u2"):
-        events = raw_table(spark, [event(0, "ACHAT", user_id=user)])
-        events.write.parquet(f"{tmp_path}/interactions.parquet", mode="append")
-        cli.main(job)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/work/output/kpis").select(*KPI_NAMES)) == [
-        (1, 1, 10.0, 1, 1, 1),
-        (2, 2, 20.0, 2, 1, 1),
-    ]

@@ -33,6 +33,16 @@ def test_nested_files_are_matched_by_column_name_and_broken_ones_skipped(spark,
     assert rows_of(read_tolerant(spark, f"{tmp_path}/missing", VERTEX_SCHEMA)) == []
 
 
+def test_files_that_disagree_on_types_all_load(spark, tmp_path):
+    write_snapshot(table(spark, "id bigint, size int", [(1, 2)]), f"{tmp_path}/a folder")
+    write_snapshot(table(spark, "id string, size double, type string", [("x", 0.5, "USER")]), f"{tmp_path}/b")
+    write_snapshot(table(spark, "id bigint", [(3,)]), f"{tmp_path}/c")
+    found = read_tolerant(spark, str(tmp_path)).select("id", "size")
+    assert rows_of(found) == [("1", 2.0), ("3", None), ("x", 0.5)]
+    declared = read_tolerant(spark, str(tmp_path), VERTEX_SCHEMA)
+    assert rows_of(declared) == [("1", None, None), ("3", None, None), ("x", "USER", None)]
+
+
 def test_the_first_folder_with_rows_is_used(spark, tmp_path):
     edges = table(spark, EDGE_SCHEMA, [("a", "b", "AIME")])
     names = ["missing", "graph_edges", "edges"]
@@ -55,12 +65,12 @@ def test_a_graph_without_its_columns_is_not_shown(spark, tmp_path):
 
 
 def test_a_batch_in_the_making_is_not_shown(spark, tmp_path):
-    job = graph.graph_job()
+    job = graph.snapshot_job()
     store = job.store(spark, str(tmp_path))
     with store.next_batch() as batch:
         job.update(clean_table(spark, [event()]), batch)
     with store.next_batch() as batch:
-        job.update(clean_table(spark, [event(user_id="u2")]), batch)
+        job.update(clean_table(spark, [event(), event(user_id="u2")]), batch)
         assert summary(spark, tmp_path) == ("1", "0", "0.00 €", "1", "1", "1", 3, 2, 0, None)
     assert summary(spark, tmp_path) == ("2", "0", "0.00 €", "2", "1", "1", 4, 3, 0, None)
 

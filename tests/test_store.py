@@ -11,7 +11,8 @@ from brocante.operators.windows import windowed_activity
 from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
 from brocante.sources import store as storage
 from brocante.sources.archive import archive_delivery, describe_archive, read_archive
-from brocante.sources.store import ForeignOutputError, Store, Table
+from brocante.sources.ownership import ForeignOutputError
+from brocante.sources.store import Store, Table
 from tests.builders import clean_table, event, micros, moment, table
 from tests.compare import assert_same, rows_of
 
