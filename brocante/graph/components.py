@@ -16,6 +16,7 @@ from brocante.graph.links import cached_graph, iterate, undirected
 from brocante.operators.graph_tables import end_ids
 from brocante.operators.joins import salted_join, salted_lookups
 from brocante.scratch import written
+from brocante.session import in_own_session
 from brocante.sources.store import Store, Table
 from brocante.sources.tables import conform
 
@@ -74,6 +75,7 @@ def _extend(stored: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+@in_own_session
 def _label(links: DataFrame, is_contracted: bool = False) -> DataFrame:
     """A stored table that gives each id, as ``label``, a number that stands for its component."""
     # On a single 64-bit number this hash is one-to-one, so no two vertices draw the same.

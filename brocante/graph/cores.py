@@ -6,34 +6,39 @@ bound of at least h. Bounds only fall, and settle on the core numbers of all cor
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brocante.graph.links import Graph, cached_graph, converge, is_own, own
+from brocante.session import in_own_session
 
 
+@in_own_session
 def core_numbers(links: DataFrame) -> DataFrame:
     """Each vertex's ``degree``, and as ``core_number`` the largest k whose k-core holds it."""
     with cached_graph(links) as graph:
-        bounds = converge(graph.vertices.toDF("id", "bound"), partial(_tighten, graph))
-    return bounds.select("id", "degree", F.col("bound").cast("int").alias("core_number"))
+        start = graph.vertices.toDF("id", "value").withColumn("is_open", F.lit(True))
+        bounds = converge(graph, start, _tighten, _within_reach)
+    return graph.vertices.join(bounds, "id").select("id", "degree", F.col("value").cast("int").alias("core_number"))
 
 
 def _tighten(graph: Graph, bounds: DataFrame) -> DataFrame:
     # Neighbors are counted per bound first. A graph with m links has fewer than 2 * sqrt(m)
     # different bounds, so even a hub sorts only a short list.
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
+    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("value")))
+    is_open, before = F.max("is_open"), F.max("before")
+    bound = F.when(is_open, F.max("value")).otherwise(before)
     return (
-        graph.send(bounds.select("id", "bound"))
-        .groupBy("id", "bound")
-        .agg(F.count_if(~is_own()).alias("count"), own("bound").alias("before"))
-        .withColumn("bound", F.least("bound", at_least))
+        graph.send(bounds.select("id", "value", "is_open"))
+        .groupBy("id", "value")
+        .agg(F.count_if(~is_own()).alias("count"), own("value").alias("before"), own("is_open").alias("is_open"))
+        .withColumn("value", F.least("value", at_least))
         .groupBy("id")
-        .agg(
-            F.sum("count").alias("degree"),
-            F.max("bound").alias("bound"),
-            (F.max("bound") < F.max("before")).alias("changed"),
-        )
+        .agg(bound.alias("value"), before.alias("before"), is_open.alias("is_open"), (bound < before).alias("changed"))
     )
+
+
+def _within_reach(changed: DataFrame) -> Column:
+    """A bound that falls from a to b can only lower bounds above b and up to a, and not below b."""
+    lowest, highest = changed.agg(F.min("value"), F.max("before")).first()
+    return F.col("value").between(lowest + 1, highest)

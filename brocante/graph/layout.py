@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brocante.functions.columns import uniform_hash
 from brocante.graph.links import cached_graph, from_neighbors, own
 from brocante.scratch import checkpointed
+from brocante.session import in_own_session
 
 AXES = ("x", "y")
 GRID = 64
@@ -28,6 +29,7 @@ PUSH = 0.25
 HEAT = 0.3
 
 
+@in_own_session
 def force_layout(links: DataFrame, steps: int = 20, seed: int = 42) -> DataFrame:
     """Each vertex's ``degree`` and its place ``x``, ``y`` in the square from -1 to 1."""
     scattered = {axis: uniform_hash(F.lit(seed), F.lit(axis), "id") * 2 - 1 for axis in AXES}

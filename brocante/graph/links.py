@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,7 @@ def from_neighbors(value: Column) -> Column:
 def planned_for(links: DataFrame) -> AbstractContextManager[None]:
     """Set the session up, for the length of a block, to iterate over some stored links.
 
+    Algorithms do so `in_own_session`, which leaves the caller's other work alone.
     All steps use one number of partitions, sized to the links, so that their tables stay aligned.
     There is then nothing to adapt or to broadcast, and every step can run the same compiled code.
     """
@@ -146,9 +148,31 @@ def iterate(state: DataFrame, step: Step, times: int = STEPS_PER_CHECKPOINT) ->
     return state
 
 
-def converge(state: DataFrame, step: Step) -> DataFrame:
-    """Apply a step until it marks no vertex as ``changed``."""
+def converge(
+    graph: Graph,
+    state: DataFrame,
+    step: Callable[[Graph, DataFrame], DataFrame],
+    may_change: Callable[[DataFrame], Column],
+) -> DataFrame:
+    """Apply a step until it marks no vertex as ``changed``, on a graph that shrinks as it settles.
+
+    The state has a ``value`` that can only fall, and ``is_open`` for vertices that may still change.
+    ``may_change`` gets the changed rows, and gives a condition on ``value`` that holds for all such
+    vertices, those without a state included. Once they touch no more than half of the links, the
+    search goes on with those links alone. Returns the ``id`` and ``value`` of all that have one.
+    """
+    (ends,) = graph.vertices.agg(F.sum("degree")).first()
     while True:
-        state = iterate(state, step)
-        if not state.agg(F.bool_or("changed")).first()[0]:
-            return state.drop("changed")
+        state = iterate(state, partial(step, graph))
+        changed = state.where("changed")
+        if changed.isEmpty():
+            return state.select("id", "value")
+        is_open = F.coalesce("is_open", F.lit(True)) & may_change(changed)
+        unsettled = graph.vertices.join(state, "id", "left").where(is_open)
+        if 4 * (unsettled.agg(F.sum("degree")).first()[0] or 0) < ends:
+            break
+    links = undirected(graph.send(unsettled.select("id")).where(~is_own()).toDF("src", "dst"))
+    with cached_graph(links) as rest:
+        start = state.withColumn("is_open", is_open).join(rest.vertices, "id", "left_semi")
+        late = converge(rest, written(start), step, may_change)
+    return written(state.select("id", "value").union(late).groupBy("id").agg(F.min("value").alias("value")))

@@ -20,11 +20,13 @@ from brocante.graph.links import (
 )
 from brocante.schema import PURCHASE, SELLER
 from brocante.scratch import checkpointed, written
+from brocante.session import in_own_session
 
 ITERATIONS = 20
 DAMPING = 0.85
 
 
+@in_own_session
 def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each vertex's ``degree`` and PageRank ``score``. Scores add up to 1."""
     with cached_graph(links) as graph:
@@ -42,6 +44,7 @@ def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DA
         return iterate(graph.vertices.withColumn("score", F.lit(floor)), step, iterations)
 
 
+@in_own_session
 def seed_affinity(
     links: DataFrame, seeds: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def seed_affinity(
         return iterate(start, step, iterations).drop("degree")
 
 
+@in_own_session
 def hubs_and_authorities(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Sellers scored by their buyers and buyers by their sellers (HITS); each role adds up to 1.
 

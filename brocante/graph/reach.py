@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from brocante.graph.links import cached_graph, own
 from brocante.scratch import checkpointed
+from brocante.session import in_own_session
 
 # 2^10 registers: 1 KB per vertex at most, and a standard error of 3.3%.
 PRECISION = 10
 
 
+@in_own_session
 def estimate_reach(links: DataFrame, max_hops: int = 3, precision: int = PRECISION) -> DataFrame:
     """Each vertex's ``degree``, and as ``reach_<n>`` the ids within n links, itself included."""
     with cached_graph(links) as graph:

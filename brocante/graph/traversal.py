@@ -11,8 +11,10 @@ from brocante.graph.links import Graph, cached_graph, converge, is_own, iterate,
 from brocante.operators.joins import salted_lookups
 from brocante.schema import EDGE_COLUMNS, OFFER
 from brocante.scratch import checkpointed
+from brocante.session import in_own_session
 
 
+@in_own_session
 def hop_distances(links: DataFrame, source: str | None = None) -> DataFrame:
     """Each id's ``hops`` from the source, and ``via``, its smallest neighbor on a shortest way.
 
@@ -20,12 +22,14 @@ def hop_distances(links: DataFrame, source: str | None = None) -> DataFrame:
     links.
     """
     with cached_graph(links) as graph:
-        reached = converge(_start(graph.vertices, "degree", source), partial(_advance, graph))
+        start = _start(graph.vertices, "degree", source)
+        reached = converge(graph, start, _advance, lambda _: F.col("value").isNull()).toDF("id", "hops")
         nearest = F.min(F.struct("hops", "sender"))["sender"]
         ways = graph.gather(reached, hops=own("hops"), via=F.when(own("hops") > 0, nearest))
         return checkpointed(graph.vertices.select("id").join(ways, "id", "left"))
 
 
+@in_own_session
 def seller_neighborhood(edges: DataFrame, seller: str | None = None, radius: int = 3) -> DataFrame:
     """The edges with both ends within ``radius`` hops of a seller, whatever their direction.
 
@@ -35,7 +39,7 @@ def seller_neighborhood(edges: DataFrame, seller: str | None = None, radius: int
     sellers = edges.where(F.col("relationship") == OFFER).groupBy(F.col("src").alias("id")).count()
     with cached_graph(undirected(edges)) as graph:
         reached = iterate(_start(sellers, "count", seller), partial(_advance, graph), radius)
-    hops = reached.select("id", "hops")
+    hops = reached.select("id", "value")
     return salted_lookups(
         edges, src=hops.toDF("src", "src_hops"), dst=hops.toDF("dst", "dst_hops")
     ).select(*EDGE_COLUMNS, "src_hops", "dst_hops")
@@ -46,15 +50,15 @@ def _start(candidates: DataFrame, size: str, chosen: str | None) -> DataFrame:
     if chosen is not None:
         candidates = candidates.where(F.col("id") == chosen)
     source = candidates.orderBy(F.desc(size), "id").limit(1)
-    return source.select("id", F.lit(0).alias("hops"), F.lit(True).alias("changed"))
+    return source.select("id", F.lit(0).alias("value"), F.lit(True).alias("changed"))
 
 
 def _advance(graph: Graph, reached: DataFrame) -> DataFrame:
     """Add the neighbors of the ids that the last step reached, and mark the new as ``changed``."""
-    hops = F.min(F.col("hops") + (~is_own()).cast("int"))
+    hops = F.min(F.col("value") + (~is_own()).cast("int"))
     return (
         graph.send(reached)
         .where(F.col("changed") | is_own())
         .groupBy("id")
-        .agg(hops.alias("hops"), F.bool_and(~is_own()).alias("changed"))
+        .agg(hops.alias("value"), F.bool_and(~is_own()).alias("changed"), F.lit(False).alias("is_open"))
     )

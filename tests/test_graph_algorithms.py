@@ -11,7 +11,7 @@ from brocante.graph import components, ranking, traversal
 from brocante.graph.cores import core_numbers
 from brocante.graph.embeddings import embed_vertices
 from brocante.graph.layout import force_layout
-from brocante.graph.links import undirected
+from brocante.graph.links import Arcs, undirected
 from brocante.graph.reach import estimate_reach
 from brocante.plans.graph import queries
 from brocante.sources.store import Store
@@ -98,15 +98,38 @@ def test_hop_distances_follow_shortest_ways(links, source):
     assert sorted(found) == sorted((v, hops.get(v), via.get(v)) for v in neighbors)
 
 
-def test_core_numbers_equal_those_of_peeling(links):
-    neighbors = neighbors_of(PAIRS)
-    left, expected, core = set(neighbors), [], 0
+def peeled(pairs):
+    neighbors = neighbors_of(pairs)
+    left, cores, core = set(neighbors), [], 0
     while left:
         vertex = min(left, key=lambda v: len(neighbors[v] & left))
         core = max(core, len(neighbors[vertex] & left))
-        expected.append((vertex, len(neighbors[vertex]), core))
+        cores.append((vertex, len(neighbors[vertex]), core))
         left.remove(vertex)
-    assert sorted(rows_of(core_numbers(links))) == sorted(expected)
+    return sorted(cores)
+
+
+def test_core_numbers_equal_those_of_peeling(links):
+    assert sorted(rows_of(core_numbers(links))) == peeled(PAIRS)
+
+
+def test_late_steps_touch_only_the_tail_and_leave_the_session_alone(spark, monkeypatch):
+    pairs = [*itertools.combinations([f"v{n}" for n in range(60)], 2)]
+    pairs += itertools.pairwise(["v0", *[f"tail{n}" for n in range(18)]])
+    settings, sizes, send = spark.conf.getAll, [], Arcs.send
+
+    def watched(arcs, values):
+        assert spark.conf.getAll == settings
+        sizes.append(arcs.rows.count())
+        return send(arcs, values)
+
+    monkeypatch.setattr(Arcs, "send", watched)
+    cores = core_numbers(link_table(spark, pairs))
+    assert sorted(rows_of(cores)) == peeled(pairs) and cores.sparkSession is spark
+    hops = traversal.hop_distances(link_table(spark, pairs)).select("id", "hops")
+    assert dict(rows_of(hops)) == distances(neighbors_of(pairs), "v0")
+    # Each search takes five steps and one cut on the whole graph; the ways need one more pass.
+    assert sum(size > 60 for size in sizes) == 13 < len(sizes) / 3
 
 
 def test_pagerank_spreads_the_score_of_unlinked_vertices(links):
