@@ -14,8 +14,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brocante.functions.columns import fan_out
 from brocante.functions.measures import sums
-from brocante.operators.joins import HOT_KEY_ROWS, expanding_join, salted_lookups, stack
+from brocante.operators.joins import HOT_KEY_ROWS, expanding_join, salted_join, salted_lookups, stack
 from brocante.operators.ordering import running, top_per_group, top_rows, with_position
 from brocante.scratch import checkpointed
 
@@ -23,6 +24,8 @@ from brocante.scratch import checkpointed
 COMMON_ITEM_OWNERS = 100
 # Bounds the signature of a set to 64 bytes. Common items beyond these are counted without bits.
 ITEMS_WITH_BITS = 512
+# A common item is loose if less than this share of the pairs of its owners need a look.
+LOOSE_SHARE = 0.25
 
 _WORD = 64
 _PAIR = ("owner", "size", "other", "other_size")
@@ -60,7 +63,7 @@ def similar_pairs(
     most_shared = F.least(position, "other_position", F.floor((size + other_size - differing) / 2))
     candidates = (
         _meet(larger, smaller)
-        .where((other_size < size) | ((other_size == size) & (F.col("other") < F.col("owner"))))
+        .where(_is_smaller())
         .where(enough(most_shared, size, other_size))
         .select(*_PAIR)
         .distinct()
@@ -81,19 +84,27 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
     """Each owner's ``count`` most similar others, ties going to the smallest name.
 
     Returns ``owner``, ``position``, ``other``, ``other_size``, ``nb_shared`` and ``similarity``.
-    Items are handled in three ways, none of which can lose a neighbor:
+    Items are handled in four ways, none of which can lose a neighbor:
 
     * All owners of a rare item meet, and their meetings are counted.
     * The owners of a common item meet only its `_contenders`. What a pair shares through the
       rows that were set aside is counted afterwards.
     * The commonest items each have a bit in the signatures, from which any pair reads what it
       shares. Of the pairs that they bring together only the best leave their task.
+    * Where the bits do not suffice, the common items whose owners seldom share a second one are
+      taken out, and only the owners that do are paired (`_through_second_items`).
     """
     members, is_common = _distinct(members), F.col("owners") > COMMON_ITEM_OWNERS
-    commonest = top_rows(_items(members).where(is_common), ["rarity"], ITEMS_WITH_BITS)
+    common_items, loose, linked = checkpointed(_items(members).where(is_common)), None, None
+    if min_shared > 1 and common_items.count() > ITEMS_WITH_BITS:
+        loose, linked = _through_second_items(_shareable(members.withColumn("bit", F.lit(0)), min_shared, 0))
+        common_items = common_items.join(loose, "item", "left_anti")
+    commonest = top_rows(common_items, ["rarity"], ITEMS_WITH_BITS)
     bits = checkpointed(commonest.select("item", (F.col("position") - 1).alias("bit")))
     width = bits.count()
     rows = _shareable(members.join(F.broadcast(bits), "item", "left"), min_shared, width)
+    if loose is not None:
+        rows = checkpointed(salted_join(rows, loose, "item", "left_anti"))
     counted = (F.max("nb_shared") + F.count("item")).alias("nb_shared")
     if width:
         common, has_bit = rows.where(is_common), F.col("bit").isNotNull()
@@ -109,12 +120,58 @@ def nearest_sets(members: DataFrame, count: int, min_shared: int = 2) -> DataFra
             shared = _add_set_aside(checkpointed(shared), common.where(~has_bit), contenders)
     else:
         shared = _meetings(rows, rows, width).groupBy(*_PAIR).agg(counted)
+    if linked is not None:
+        shared = stack(shared.where(F.col("nb_shared") >= min_shared), linked)
+        shared = shared.groupBy(*_PAIR).agg(F.max("nb_shared").alias("nb_shared"))
     scored = shared.where(F.col("nb_shared") >= min_shared).select("*", _similarity())
     return _most_similar(scored, count).select(
         "owner", "position", "other", "other_size", "nb_shared", "similarity"
     )
 
 
+def _through_second_items(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The *loose* common items, and the exact ``nb_shared`` of the pairs that share one and more.
+
+    Each row of a common item takes the cheaper of two ways. A set that is no larger than the item
+    has owners lists its other items, and meets the owners who list the same. A larger set is checked
+    against all owners. An item is loose if that makes far fewer pairs than its owners have.
+    """
+    common, is_small = rows.where(F.col("owners") > COMMON_ITEM_OWNERS), F.col("size") <= F.col("owners")
+    both = ["item", "second"]
+    seconds = rows.select("owner", F.col("item").alias("second"))
+    small = common.where(is_small).select("owner", "size", "item")
+    listed = expanding_join(small, seconds, ["owner"], COMMON_ITEM_OWNERS)
+    listed = checkpointed(listed.where(F.col("item") != F.col("second")))
+    groups = checkpointed(listed.groupBy(*both).count().where(F.col("count") > 1))
+    costs = stack(
+        groups.select("item", (F.col("count") * (F.col("count") - 1.0)).alias("pairs")),
+        common.select("item", "owners", F.when(~is_small, 2.0 * F.col("owners")).otherwise(0).alias("pairs")),
+    )
+    judged = costs.groupBy("item").agg((F.sum("pairs") < LOOSE_SHARE * F.pow(F.max("owners"), 2)).alias("is_loose"))
+    loose = checkpointed(judged.where("is_loose").select("item"))
+
+    grouped = checkpointed(salted_join(listed, salted_join(groups, loose, "item").select(*both), both))
+    others = grouped.withColumnsRenamed({"owner": "other", "size": "other_size"})
+    among_small = (
+        expanding_join(grouped, others, both, COMMON_ITEM_OWNERS)
+        .where(F.col("owner") < F.col("other"))
+        .repartition("owner", "other")
+        .groupBy(*_PAIR)
+        .agg((F.count("*") / F.count_distinct("item") + 1).cast("bigint").alias("nb_shared"))
+    )
+    owners = checkpointed(salted_join(common, loose, "item"))
+    with_large = _meet(owners.where(~is_small), _as_other(owners)).where(_is_smaller()).select(*_PAIR).distinct()
+    pairs = among_small.unionByName(_count_shared(checkpointed(with_large), rows, rows))
+    one_way = {name: F.col(name) for name in _PAIR}
+    other_way = dict(zip(_PAIR, map(F.col, _PAIR[2:] + _PAIR[:2])))
+    return loose, pairs.select(fan_out(one_way, other_way), "nb_shared")
+
+
+def _is_smaller() -> Column:
+    """Whether the other set of a pair is the smaller one, or of equal ones the first."""
+    return F.struct("other_size", "other") < F.struct(F.col("size").alias("other_size"), F.col("owner").alias("other"))
+
+
 def _best_by_bits(
     rows: DataFrame, partners: DataFrame, width: int, count: int, min_shared: int
 ) -> DataFrame:

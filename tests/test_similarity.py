@@ -8,6 +8,7 @@ import pytest
 from brocante.operators import similarity
 from tests.builders import table
 from tests.compare import rows_of
+from tests.metrics import measured
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +56,35 @@ def test_nearest_sets_are_exact_with_signatures_of_several_words(spark):
     assert_nearest_are_exact(spark, {f"o{n}": set(draw.sample(items, n)) for n in range(1, 80)})
 
 
+def scattered(items, owners_each):
+    """Items whose owners are drawn at random, four items to an owner on average."""
+    draw, sets = random.Random(5), {}
+    for item in range(items):
+        for owner in draw.sample(range(items * owners_each // 4), owners_each):
+            sets.setdefault(f"o{owner}", set()).add(f"i{item}")
+    return sets
+
+
+def test_nearest_sets_are_exact_with_loose_and_tight_items_and_a_huge_set(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ITEMS_WITH_BITS", 2)
+    sets = scattered(80, 30)
+    for number, items in enumerate(sets.values()):
+        items |= {f"rare{number // 3}"} | ({"a", "b", "c"} if number % 20 == 0 else set())
+    assert_nearest_are_exact(spark, sets | {"huge": set.union(*sets.values())})
+
+
+def test_loose_items_shuffle_in_proportion_to_input_and_result(spark, monkeypatch):
+    """Twice the owners are twice the input and four times the pairs that share two items."""
+    monkeypatch.undo()
+    monkeypatch.setattr(similarity, "COMMON_ITEM_OWNERS", 20)
+    shuffled_per_row = []
+    for owners_each in (25, 50):
+        with measured(spark) as work:
+            found = similarity.nearest_sets(members(spark, scattered(600, owners_each)), 10).count()
+        shuffled_per_row.append(work.shuffled / (600 * owners_each + found))
+    assert shuffled_per_row[1] <= shuffled_per_row[0]
+
+
 def assert_nearest_are_exact(spark, sets):
     expected = []
     for owner, items in sets.items():
