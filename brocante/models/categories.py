@@ -16,7 +16,8 @@ def predict_categories(events: DataFrame, listings: DataFrame, categories: DataF
     The labels are the listed categories that occur in ``categories``. A product's traits are its
     users, its sellers and the sizes of its prices. Each trait votes with the labels of the *other*
     products that have it, so no prediction sees its own label and a misfiled listing stands out.
-    A product without any vote gets the first label in use, with confidence 0.
+    A product without any vote gets the commonest label of the other products, with confidence 0.
+    Only the one labeled product of a whole catalog is given its own label.
     """
     known = categories.distinct().withColumn("listed_cat", F.col("product_cat"))
     labels = listings.join(broadcast_if_small(known), "product_cat", "left")
@@ -39,7 +40,14 @@ def predict_categories(events: DataFrame, listings: DataFrame, categories: DataF
     others = F.col("total") - F.col("listed_cat").isNotNull().cast("int")
     votes = F.col("votes")
     winner = F.min(F.when(votes > 0, F.struct(-F.round(votes, 9), "label")))["label"]
-    first_label = labeled.agg(F.min("listed_cat")).scalar()
+    # Leaving one product out can only swap the two commonest labels.
+    sizes = labeled.dropna(subset="listed_cat").groupBy("listed_cat").agg(F.count_distinct("product_id").alias("size"))
+    leaders = sizes.orderBy(F.desc("size"), "listed_cat").take(2)
+    standings = [
+        F.struct((F.col("listed_cat").eqNullSafe(label).cast("int") - size).alias("rank"), F.lit(label).alias("label"))
+        for label, size in leaders
+    ]
+    usual_label = F.array_min(F.array(*standings))["label"] if leaders else F.lit(None)
     return (
         salted_join(labeled, tallies, "trait", "left")
         .groupBy("product_id", "listed_cat", "label")
@@ -49,5 +57,5 @@ def predict_categories(events: DataFrame, listings: DataFrame, categories: DataF
             winner.alias("predicted_cat"),
             F.zeroifnull(F.try_divide(F.max(votes), F.sum(votes))).alias("confidence"),
         )
-        .withColumn("predicted_cat", F.coalesce("predicted_cat", first_label))
+        .withColumn("predicted_cat", F.coalesce("predicted_cat", usual_label))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from brocante.functions.columns import translate
+from brocante.functions.columns import evaluated_once, translate
 from brocante.functions.times import format_event_time, utc_wall_clock
+from brocante.operators.joins import HotKeys, salted_join
 from brocante.schema import INTENT, LIKE, PURCHASE
 
 # The marketplace's action for each kind of click.
@@ -30,7 +31,7 @@ def clicks_to_events(
 
     The product is the field ``k`` of the click's JSON ``props``, and its seller is the smallest
     supplier that has shipped it. The lookups are joined with each other first. The log then meets
-    only two tables, in plain joins that Spark can broadcast, or split where a key is hot.
+    only two tables, in joins that split hot users and products, null among them.
     """
     cities = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey")).select(
         F.col("c_custkey").alias("user_id"), "n_name"
@@ -42,24 +43,27 @@ def clicks_to_events(
         sellers, "part", "full"
     )
     has_zone = isinstance(clicks.schema["ts"].dataType, TimestampType)
-    return (
-        clicks.withColumn("part", F.from_json("props", "k bigint")["k"])
-        .join(cities, "user_id", "left")
-        .join(products, "part", "left")
-        .select(
-            format_event_time(utc_wall_clock("ts") if has_zone else F.col("ts")).alias("timestamp"),
-            _id(USER_ID_FORMAT, "user_id").alias("user_id"),
-            F.col("n_name").alias("user_city"),
-            _id(PRODUCT_ID_FORMAT, "part").alias("product_id"),
-            F.col("p_type").alias("product_cat"),
-            _id(SELLER_ID_FORMAT, "supplier").alias("seller_id"),
-            translate(F.col("event_type"), CLICK_ACTIONS, F.upper("event_type")).alias(
-                "action_type"
-            ),
-            F.col("value").alias("price"),
-        )
+    keyed = clicks.withColumn("part", evaluated_once(_product_key(F.col("props"))))
+    located = salted_join(keyed, cities, "user_id", "left", HotKeys.find(clicks, ["user_id"]))
+    return salted_join(located, products, "part", "left", HotKeys.find(keyed, ["part"])).select(
+        format_event_time(utc_wall_clock("ts") if has_zone else F.col("ts")).alias("timestamp"),
+        _id(USER_ID_FORMAT, "user_id").alias("user_id"),
+        F.col("n_name").alias("user_city"),
+        _id(PRODUCT_ID_FORMAT, "part").alias("product_id"),
+        F.col("p_type").alias("product_cat"),
+        _id(SELLER_ID_FORMAT, "supplier").alias("seller_id"),
+        translate(F.col("event_type"), CLICK_ACTIONS, F.upper("event_type")).alias("action_type"),
+        F.col("value").alias("price"),
     )
 
 
+def _product_key(props: Column) -> Column:
+    """The integer ``k`` of a JSON object. Spark overlooks text after a value, except within a list."""
+    as_list = F.try_parse_json(F.concat(F.lit("["), props, F.lit("]")))
+    is_alone = F.size(as_list.try_cast("array<variant>")) == 1
+    is_object = is_alone & F.btrim(props, F.lit(" \t\r\n")).endswith("}")
+    return F.when(is_object, F.from_json(props, "k bigint")["k"])
+
+
 def _id(id_format: str, number: str) -> Column:
     return F.when(F.col(number).isNotNull(), F.format_string(id_format, number))

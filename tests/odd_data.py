@@ -137,6 +137,7 @@ def _stored_windows() -> list[dict]:
 
 def _clicks() -> list[dict]:
     props = ['{"k": -3}', '{"k": 123456}', '{"k": "7"}', '{"k": 1.5}', "{}", "{", None]
+    props += ["{'k': 5}", '{"k": 5} junk', '{"k": 5}{}', '{"k": 5}, {}', '[{"k": 5}]', ' {"k": 5} ']
     return [{"event_id": 0}] + [
         {"event_id": 0, "user_id": -5, "event_type": "View", "props": text} for text in props
     ]

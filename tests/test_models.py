@@ -148,3 +148,13 @@ def test_a_misfiled_listing_does_not_vote_for_its_own_category(spark):
     found = {row[0]: row[2:] for row in rows_of(predict_categories(events, listings, categories))}
     assert found["misfiled"] == ("Jardin", 1.0)
     assert found["blank"] == ("Jardin", pytest.approx(0.75))
+
+
+@pytest.mark.parametrize("label", ["Auto", "Jardin", "Mode", None])
+def test_a_listing_without_votes_is_predicted_without_its_own_label(spark, label):
+    listed = {"p1": "Jardin", "p2": "Mode", "alone": label}
+    events = [event(user_id=name, product_id=name, seller_id=name, price=4.0**n) for n, name in enumerate(listed)]
+    listings = table(spark, "product_id string, product_cat string", listed.items())
+    categories = table(spark, "product_cat string", [("Auto",), ("Jardin",), ("Mode",)])
+    found = rows_of(predict_categories(clean_table(spark, events), listings, categories))
+    assert found[0] == ("alone", label, "Jardin", 0.0)
