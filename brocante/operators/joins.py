@@ -92,7 +92,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left join that splits the hot keys of ``rows`` over many tasks.
+    """An inner, left or anti join that splits the hot keys of ``rows`` over many tasks.
 
     Unless ``hot`` is given, ``rows`` is read once more to find them and should be checkpointed.
     Both sides must give the key the same types.
