@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brocante import application
+from brocante import application, dashboard
 from brocante.operators.feed_quality import audit_files, quarantine
-from brocante.plans.inputs import clean_interactions
-from brocante.scratch import scratch_folder
+from brocante.operators.joins import stack
+from brocante.operators.serving import latest_kpis
+from brocante.plans.inputs import FEED_DELIVERY_STARTS, clean_interactions
+from brocante.schema import WINDOW_SCHEMA, folder_names
+from brocante.scratch import scratch_folder, written
 from brocante.sources.clickstream import clicks_to_events
 from brocante.sources.feed import FILES_PER_BATCH, read_feed, stream_feed, write_feed
-from brocante.sources.replay import restore_feed
+from brocante.sources.replay import deliver_feed, restore_feed
+from brocante.sources.snapshots import OUTPUT_TABLES, first_with_rows
 from brocante.sources.store import Store
-from brocante.sources.tables import read_table
+from brocante.sources.tables import conform, read_table
 from brocante.streaming.events import clean_event_job
+from brocante.streaming.graph import snapshot_job
 from brocante.streaming.jobs import Folders, supervise
 
 
@@ -44,6 +53,45 @@ def batch_rebuild_from_feed(
     return application.rebuild(spark, _feed_folder(spark, data_dir), output_dir)["windows"]
 
 
+def marketplace_live_dashboard(
+    spark: SparkSession, data_dir: str, delivery_starts: Sequence[datetime] = FEED_DELIVERY_STARTS
+) -> DataFrame:
+    """What the dashboard shows at first and after each delivery, when each batch replaces the graph."""
+    feed, folders = scratch_folder(spark), Folders.scratch(spark)
+    pages, store = dashboard.refreshes(spark, folders.output, seconds=0), snapshot_job().store(spark, folders.output)
+
+    def refreshed(delivery: int) -> DataFrame:
+        page = next(pages)
+        node_count = page.nodes.agg(F.count("*")).scalar().alias("node_count")
+        figures = ["total_events", "revenue", "vertex_count", "edge_count", node_count, "newest_window_start"]
+        return application.describe(page.tables).select(F.lit(delivery).alias("delivery"), *figures)
+
+    shown = [refreshed(0)]
+    for delivery in deliver_feed(read_table(spark, data_dir, "feed_lines"), delivery_starts, feed):
+        batches = store.batch_count()
+        _catch_up(spark, feed, folders, per_batch=True)
+        if store.batch_count() > batches:
+            shown.append(refreshed(delivery).where(F.col("total_events") > 0))
+    return stack(*shown)
+
+
+def live_output_rebuild_resume(
+    spark: SparkSession, data_dir: str, delivery_starts: Sequence[datetime] = FEED_DELIVERY_STARTS, rebuild_at: int = 3
+) -> DataFrame:
+    """The published tables after each delivery, when a rebuild in mid-stream restores late events."""
+    feed, folders, sizes = scratch_folder(spark), Folders.scratch(spark), []
+    for delivery in deliver_feed(read_table(spark, data_dir, "feed_lines"), delivery_starts, feed):
+        if delivery == rebuild_at:
+            application.rebuild(spark, feed, folders.output)
+        else:
+            _catch_up(spark, feed, folders)
+        sizes.append(written(_published_sizes(spark, folders.output).select(F.lit(delivery).alias("delivery"), "*")))
+        if delivery == rebuild_at:
+            # The streams start again before more files land, and so regain their watermark first.
+            _catch_up(spark, feed, folders)
+    return stack(*sizes)
+
+
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the feed in the eight event fields, broken lines as rows of nulls."""
     return read_feed(spark, _feed_folder(spark, data_dir))
@@ -82,6 +130,26 @@ def events_from_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_to_events(*[read_table(spark, data_dir, name) for name in names])
 
 
+def _catch_up(spark: SparkSession, feed: str, folders: Folders, per_batch: bool = False) -> None:
+    paths = (feed, folders.output, folders.checkpoints)
+    application.run(spark, *paths, files_per_batch=None, interval=None, per_batch=per_batch)
+
+
+def _published_sizes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Refresh the dashboard from the plain folders, as another tool would, and count their rows."""
+    published = {name: first_with_rows(spark, output_dir, folder_names(name))[1] for name in OUTPUT_TABLES}
+    tables = dashboard.refresh(published).tables
+    windows = conform(tables["windows"], WINDOW_SCHEMA)
+    figures = {
+        "vertex_count": tables["vertices"].agg(F.count("*")),
+        "edge_count": tables["edges"].agg(F.count("*")),
+        "window_count": windows.agg(F.count("*")),
+        "window_events": windows.agg(F.sum("nb_events")),
+    }
+    scalars = [figure.scalar().alias(name) for name, figure in figures.items()]
+    return latest_kpis(tables["kpis"]).select("total_events", *scalars).fillna(0)
+
+
 def _feed_folder(spark: SparkSession, data_dir: str) -> str:
     lines = read_table(spark, data_dir, "feed_lines")
     return restore_feed(lines, f"{scratch_folder(spark)}/feed")

@@ -11,6 +11,8 @@ from brocante.sources.tables import read_table
 
 # The moments at which a new delivery begins when the interactions are replayed by landing time.
 DELIVERY_STARTS = tuple(datetime(2026, 3, day, tzinfo=timezone.utc) for day in (5, 9, 13))
+# The same for the captured feed.
+FEED_DELIVERY_STARTS = tuple(datetime(2026, 3, 16, *time, tzinfo=timezone.utc) for time in ((1, 30), (3, 0), (4, 30)))
 
 
 def valid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,13 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        remove(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they have created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

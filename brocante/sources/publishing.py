@@ -66,15 +66,24 @@ class PublishedFolder:
 
     def show(self, swap: Swap, batch_id: int) -> None:
         """Carry a swap out, or what an interrupted attempt has left of it."""
-        retired = f"{self.root}/_retired/{self.name}"
-        for folder in (self.path, retired):
+        for folder in (self.path, self._retired):
             files.make_folder(self.spark, folder)
-        moves = [(f"{self.path}/{name}", f"{retired}/{batch_id}-{name}") for name in swap.leaving]
-        moves += [(f"{self._drafts}/{name}", f"{self.path}/{name}") for name in swap.entering]
-        for source, target in moves:
+        for source, target in (self.departures(swap, batch_id) | self.arrivals(swap)).items():
             if files.exists(self.spark, source):
                 files.rename(self.spark, source, target)
 
+    def departures(self, swap: Swap, batch_id: int) -> dict[str, str]:
+        """From where to where each leaving file moves."""
+        return {f"{self.path}/{name}": f"{self._retired}/{batch_id}-{name}" for name in swap.leaving}
+
+    def arrivals(self, swap: Swap) -> dict[str, str]:
+        """From where to where each entering file moves."""
+        return {f"{self._drafts}/{name}": f"{self.path}/{name}" for name in swap.entering}
+
+    @property
+    def _retired(self) -> str:
+        return f"{self.root}/_retired/{self.name}"
+
     @property
     def _drafts(self) -> str:
         return f"{self.root}/_drafts/{self.name}"

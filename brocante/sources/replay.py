@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import translate
-from brocante.scratch import scratch_folder
+from brocante.operators.joins import salted_join
+from brocante.scratch import scratch_folder, written
 from brocante.session import shuffle_partitions
 from brocante.sources import files
 from brocante.sources.feed import HIDING_MARKS
@@ -98,3 +99,15 @@ class Deliveries:
 
     def _waiting(self, number: int) -> str:
         return f"{self._root}/waiting/delivery={number}"
+
+
+def deliver_feed(feed_lines: DataFrame, boundaries: Sequence[datetime], folder: str) -> Iterator[int]:
+    """Restore a captured feed delivery by delivery, yielding the number of each, also an empty one.
+
+    A file belongs to the delivery in which its first line landed.
+    """
+    firsts = feed_lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    dated = written(salted_join(feed_lines.drop("landed_at"), firsts, "file_name"))
+    for number in range(1, len(boundaries) + 2):
+        restore_feed(dated.where(in_delivery(number, boundaries)), folder, periods=1)
+        yield number

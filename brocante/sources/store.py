@@ -205,11 +205,18 @@ class Store:
 
 
 class Batch:
-    """One change to a store's tables, which readers see whole or not at all."""
+    """One change to a store's tables, which readers see whole or not at all.
+
+    Attributes:
+        made: The folders and files that the batch adds.
+        superseded: Those that readers no longer need after it, each with the path that it then has.
+    """
 
     def __init__(self, store: Store, write_aliases: bool) -> None:
         self.store = store
         self.batch_id = store.batch_count()
+        self.made: list[str] = []
+        self.superseded: dict[str, str] = {}
         self._write_aliases = write_aliases
         self._cached: list[DataFrame] = []
         self._since = dict(store.last_commit().since)
@@ -227,9 +234,12 @@ class Batch:
             self._since[table.name] = self.batch_id
         self._save(table, rows.select(*table.columns, F.lit(self.batch_id).cast("bigint").alias("batch_id")), own)
         *earlier, last = self.outcome().spans(table)
+        replaced = store.last_commit().spans(table)[len(earlier) :]
         if last != own:
-            parts = store.scan(table, [*store.last_commit().spans(table)[len(earlier) :], own])
+            replaced.append(own)
+            parts = store.scan(table, replaced)
             self._save(table, table.fold(parts) if table.fold else parts, last)
+        self.superseded |= {store.folder(table, span): store.folder(table, span) for span in replaced}
         written = store.scan(table, [own]).select(*table.columns)
         if table.published:
             size = sum(files.sizes(store.spark, store.folder(table, own)).values())
@@ -260,6 +270,7 @@ class Batch:
         else:
             writer = (rows if table.whole else rows.hint("rebalance")).write
         writer.option("partitionOverwriteMode", "static").parquet(self.store.folder(table, span), mode="overwrite")
+        self.made.append(self.store.folder(table, span))
 
     def _draft(self, table: Table, rows: DataFrame, size: int, rivals: Transform | None, is_whole: bool) -> None:
         """A second name can only begin with a whole table, and is then kept up for good."""
@@ -270,7 +281,9 @@ class Batch:
 
         def draft(name: str) -> None:
             folder = PublishedFolder(spark, root, name)
-            change = partial(folder.draft_change, rivals=rivals, fold=table.fold)
-            self._swaps[name] = (folder.draft_whole if is_whole else change)(rows, size)
+            swap = folder.draft_whole(rows, size) if is_whole else folder.draft_change(rows, size, rivals, table.fold)
+            self._swaps[name] = swap
+            self.made += folder.arrivals(swap).values()
+            self.superseded |= folder.departures(swap, self.batch_id)
 
         side_by_side(spark, *[partial(draft, name) for name in names])

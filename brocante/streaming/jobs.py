@@ -7,7 +7,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from brocante.scratch import scratch_folder
 from brocante.session import defaults, is_local, overrides
 from brocante.sources import files
+from brocante.sources.housekeeping import Housekeeping
 from brocante.sources.ownership import ForeignOutputError
 from brocante.sources.publishing import Transform
 from brocante.sources.store import Batch, Store
@@ -30,6 +30,8 @@ STATE_ON_DISK = {
 }
 # The shuffle partitions of a stream on a single machine, unless the session has chosen a number.
 LOCAL_PARTITIONS = 4
+# Ten minutes at the default trigger.
+GRACE_BATCHES = 120
 
 # A stream's own session has adaptive execution off, which a batch's writes need to size their files.
 # Spark's default type for times has no statistics in Parquet, so no lookup could skip a page.
@@ -93,6 +95,8 @@ class TableJob:
         state_partitions: For a small state, how many partitions hold it. Each one writes a file
             per batch, so the session's number of shuffle partitions can be far too many.
         write_aliases: Whether new tables are also published under their second names.
+        grace: After how many batches a run removes the files that it has itself written and
+            replaced. The store's log reaches back at least that far.
     """
 
     name: str
@@ -102,6 +106,7 @@ class TableJob:
     settings: Mapping[str, str] = field(default_factory=dict)
     state_partitions: int | None = None
     write_aliases: bool = True
+    grace: int = GRACE_BATCHES
 
     def store(self, spark: SparkSession, output_dir: str) -> Store:
         """The job's tables."""
@@ -117,8 +122,9 @@ class TableJob:
         origin = last.origin if last.writer else last.count
         checkpoint = f"{folders.checkpoints}/{self.name}" + (f"-from-{origin}" if origin else "")
         writer = _writer(self.prepare(events), checkpoint, interval).outputMode(self.output_mode)
+        commit = _Committer(self, folders.output, checkpoint, origin, Housekeeping(self.grace))
         with defaults(spark, self.settings), _state_split(spark, self.state_partitions):
-            return writer.foreachBatch(partial(self._commit, folders.output, checkpoint, origin)).start()
+            return writer.foreachBatch(commit).start()
 
     def catch_up(self, events: DataFrame, folders: Folders) -> Store:
         """Process all input that is available now, stop, and return the job's tables."""
@@ -130,12 +136,23 @@ class TableJob:
         last = self.store(spark, output_dir).last_commit()
         return last.count > 0 and not last.writer
 
-    def _commit(self, output_dir: str, checkpoint: str, origin: int, rows: DataFrame, number: int) -> None:
-        store = self.store(rows.sparkSession, output_dir).pinned()
-        query_id = json.loads(files.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
-        last, batch_id = store.last_commit(), origin + number
-        if batch_id not in (last.count - 1, last.count) or (last.count > origin and last.writer != query_id):
-            raise ForeignOutputError(f"{output_dir} was not written by the stream in {checkpoint}")
+
+@dataclass(frozen=True)
+class _Committer:
+    """Turns the micro-batches of one run into the store's batches from ``origin`` on."""
+
+    job: TableJob
+    output_dir: str
+    checkpoint: str
+    origin: int
+    housekeeping: Housekeeping
+
+    def __call__(self, rows: DataFrame, number: int) -> None:
+        store = self.job.store(rows.sparkSession, self.output_dir).pinned()
+        query_id = json.loads(files.read_text(store.spark, f"{self.checkpoint}/metadata"))["id"]
+        last, batch_id = store.last_commit(), self.origin + number
+        if batch_id not in (last.count - 1, last.count) or (last.count > self.origin and last.writer != query_id):
+            raise ForeignOutputError(f"{self.output_dir} was not written by the stream in {self.checkpoint}")
         if batch_id < last.count:
             # The tables hold this replayed batch already, but Spark's own state must still see it.
             rows.write.save(format="noop", mode="append")
@@ -143,10 +160,11 @@ class TableJob:
             return
         with (
             overrides(store.spark, _WHILE_WRITING),
-            store.next_batch(query_id, self.write_aliases, afresh=number == 0) as batch,
+            store.next_batch(query_id, self.job.write_aliases, afresh=number == 0) as batch,
         ):
-            self.update(rows, batch)
-        logger.info("%s: committed batch %d", self.name, batch_id)
+            self.job.update(rows, batch)
+        self.housekeeping.after(batch)
+        logger.info("%s: committed batch %d", self.job.name, batch_id)
 
 
 def supervise(*queries: StreamingQuery) -> None:

@@ -1,12 +1,14 @@
 """The output folder means the same to every reader, after any batches, crashes and rebuilds."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from brocante import application, dashboard
 from brocante.functions.times import MINUTE
+from brocante.plans.feed.queries import marketplace_stream_job
 from brocante.plans.maintenance import queries as maintenance
 from brocante.plans.streams import queries as streams
 from brocante.schema import ALIASES
@@ -74,6 +76,25 @@ def test_a_batch_without_news_rewrites_no_vertex_or_edge_file(site):
     assert site.status()[:8] == (7, 0, 0.0, 3, 1, 1, 5, 4)
 
 
+def test_a_run_frees_what_it_has_superseded_but_nothing_of_an_earlier_run(site, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_SIZES", (3, 1))
+    job = replace(graph.graph_job(), grace=0)
+    for lines in (OVERLAPPING[:1], OVERLAPPING[1:]):
+        for line in lines:
+            land(site.feed, line)
+        job.catch_up(site.stream(files_per_batch=1), site.folders)
+    kept = {name: sorted(path.name for path in (site.output / "_log" / name).iterdir()) for name in ("kpis", "edges")}
+    assert kept == {"kpis": ["batch=0", "batch=2"], "edges": ["_merged", "batch=0"]}
+    assert len(list((site.output / "_retired" / "kpis").glob("*.parquet"))) == 1
+    assert graph_tables(site) == TABLES and site.status()[:8] == (*TABLES["kpis"][0], 4, 3)
+
+
+def test_the_recorded_feed_takes_four_batches(spark, medium_dir, caplog):
+    with caplog.at_level("INFO", "brocante"):
+        marketplace_stream_job(spark, medium_dir)
+    assert sum(message.startswith("graph: committed") for message in caplog.messages) == 4
+
+
 def test_a_crash_in_mid_write_shows_nothing_and_a_restart_recovers(site):
     doomed = graph.graph_job([graph.VERTEX_STEP, graph.EDGE_STEP._replace(write=crash), graph.KPI_STEP])
     for lines in (OVERLAPPING[:1], OVERLAPPING[1:]):
