@@ -29,6 +29,7 @@ from brocante.llm.prefixes import list_links, merge_components
 from brocante.llm.words import Words, shingles
 from brocante.operators.joins import HotKeys, broadcast_if_small, salted_join
 from brocante.scratch import written
+from brocante.session import freeing_shuffles
 
 # About this many shingles are compared in one lot of step 2.
 LOT_SHINGLES = 2_000_000
@@ -60,8 +61,9 @@ class JaccardJoin:
             raise ValueError("threshold must be above 0 and at most 1")
         self._threshold, self._tile_load = Fraction(threshold).limit_denominator(10_000), tile_load
         texts = documents.select("doc_id", "text").dropna(subset="doc_id")
-        self.members = written(_fold_copies(texts, width))
-        self._sets = written(self._ordered_sets(self._promising_sets(texts, width)))
+        with freeing_shuffles(documents.sparkSession):
+            self.members = written(_fold_copies(texts, width))
+            self._sets = written(self._ordered_sets(self._promising_sets(texts, width)))
 
     def components(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the smallest id that links reach.
@@ -100,7 +102,7 @@ class JaccardJoin:
         """The representatives with enough repeated ``shingles`` for a link, and their ``size``."""
         (total,) = self.members.agg(F.sum("n_shingles")).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        lots = max(math.ceil((total or 0) / LOT_SHINGLES), 32 * cores)
+        lots = max(math.ceil((total or 0) / LOT_SHINGLES), cores)
         schema = "lot bigint, holders array<bigint>, shingles array<bigint>"
         dealt = map_texts(texts, partial(_deal, width, lots), schema, "doc_id", chunk_bytes=4 << 20)
         repeated = map_groups(dealt, ["lot"], _repeated, "doc_id bigint, shingle bigint")
@@ -186,7 +188,7 @@ def _fold_copies(texts: DataFrame, width: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("summary").size.alias("n_shingles"), F.when(is_clear, F.max("summary")).alias("digest"))
     )
-    firsts = summaries.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    firsts = written(summaries.groupBy("digest").agg(F.min("doc_id").alias("first")))
     return salted_join(summaries, firsts, "digest", "left").select(
         "doc_id",
         "n_shingles",
