@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brocante.graph.components import connected_components
 from brocante.graph.links import undirected
-from brocante.llm.batches import Columns, map_batches
+from brocante.llm.batches import Columns, each_row, map_batches
 from brocante.operators.joins import salted_join
 from brocante.scratch import written
 from brocante.session import shuffle_partitions
@@ -148,10 +148,6 @@ def _with_tiles(pairs: DataFrame, tiles: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
-
-
 def _arrays(tile: pa.StructScalar) -> list[np.ndarray]:
     return [column.values.to_numpy() for column in tile.values()]
 
@@ -166,7 +162,7 @@ def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in _rows(batches):
+    for row in each_row(batches):
         sides = map(_arrays, (row["left_tile"], row["right_tile"]))
         shaped = [(codes.reshape(len(scales), -1), scales, errors) for codes, scales, errors in sides]
         possible = upper_bounds(*shaped) >= threshold
@@ -178,7 +174,7 @@ def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 
 
 def _confirm(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in _rows(batches):
+    for row in each_row(batches):
         left, right = _arrays(row["left_tile"]), _arrays(row["right_tile"])
         ids, copies, vectors = map(np.append, left, right)
         vectors = _balanced(vectors.reshape(len(ids), -1))

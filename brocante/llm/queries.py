@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/fr/"),
 )
 
+# By job, the DuckDB query that states its result, where SQL can.
+SQL_DEFINITIONS = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*.sql")}
+
 
 def held_out(folds: int = CLASSIFIER_FOLDS) -> Column:
     """Whether a document is kept from training, so that a model can be tested on it."""

@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from brocante.llm import queries
 from brocante.llm.embeddings import embedding_duplicates, quantise, upper_bounds
+from brocante.sources.tables import read_table
 from tests.builders import table
-from tests.compare import rows_of
+from tests.compare import assert_same, duck, rows_of
 from tests.llm.corpus import smallest_reachable, with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -50,3 +52,13 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
 
 def test_an_empty_table(spark):
     assert embedding_duplicates(table(spark, SCHEMA, [(1, [1.0], 1)]).limit(0)).isEmpty()
+
+
+def test_the_job_agrees_with_its_sql(spark, small_dir, tmp_path):
+    given = read_table(spark, small_dir, "embeddings")
+    # Made up for the test: copies that are disturbed more and more.
+    shift = "transform(embedding, (x, n) -> float(x * (1 + sin(n * vec_id) * (vec_id % 50) / 100)))"
+    given.union(given.selectExpr("-1 - vec_id", shift, "label")).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_groups(spark, str(tmp_path))
+    assert_same(found, duck(str(tmp_path), queries.SQL_DEFINITIONS["embedding_groups"]))
+    assert 0 < found.where("NOT kept").count() < given.count()
