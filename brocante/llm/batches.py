@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brocante.llm.arrays import runs
+from brocante.session import defaults
 
 Columns = Mapping[str, Any]
 Work = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 # Texts are handed over about this many bytes at a time. A longer text comes whole.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 # What a row counts for beyond its text, which bounds the rows of a chunk too.
 _ROW_BYTES = 512
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, send tasks a few megabytes at a time; each batch is held several times over."""
+    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and with broken UTF-8 bytes replaced."""
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
@@ -34,7 +42,7 @@ def text_function(compute: Callable[[pa.Array], Columns], schema: str, name: str
     fields = _arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts.slice(*cut)) for cut in _cuts(texts, CHUNK_BYTES)]
+        parts = [compute(texts.slice(*cut)) for cut in cuts(texts, CHUNK_BYTES)]
         return pa.concat_arrays([batch.to_struct_array() for batch in _batches(parts, fields)])
 
     return F.arrow_udf(apply, schema)(whole_text(name))
@@ -53,7 +61,7 @@ def map_texts(
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (batch.slice(*cut) for cut in _cuts(batch["text"], chunk_bytes))
+            yield from (batch.slice(*cut) for cut in cuts(batch["text"], chunk_bytes))
 
     texts = rows.select(whole_text().alias("text"), *others)
     return map_batches(texts, lambda batches: work(chunks(batches)), schema)
@@ -74,7 +82,8 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
 
-def _cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+def cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+    """The offset and the length of each chunk of some texts."""
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     return zip(*runs(np.cumsum(weights) // chunk_bytes))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from brocante.llm import trigrams
 from brocante.llm.arrays import list_column, owners_of
-from brocante.llm.batches import Columns, map_batches, map_groups, map_texts, text_function
+from brocante.llm.batches import Columns, map_batches, map_groups, map_texts, small_batches, text_function
 from brocante.llm.blocks import BLOCK_SCHEMA
 from brocante.llm.trigrams import GRAM, GRAM_SCHEMA, MAX_DISCOUNTED, Discounts, Layout
 from brocante.operators.joins import HotKeys, salted_join, stack
@@ -76,7 +76,7 @@ def fit_katz(
     The two parameters decide where n-grams are kept, and never change a probability.
     """
     spark = documents.sparkSession
-    with freeing_shuffles(spark), passing_tables(spark) as kept_for_now:
+    with freeing_shuffles(spark), small_batches(spark), passing_tables(spark) as kept_for_now:
         schema = "is_context boolean, key bigint, count bigint"
         tallies = map_texts(documents, trigrams.count_words, schema, chunk_bytes=_CHUNK_BYTES)
         tallies = kept_for_now(tallies.groupBy("is_context", "key").agg(F.sum("count").alias("count")))
@@ -134,7 +134,7 @@ def katz_scores(documents: DataFrame, model: KatzModel) -> DataFrame:
     )
     score = partial(trigrams.score_shards, model.layout, model.discounts[1], model.word_total)
     parts = map_batches(bundles, score, f"doc_id bigint, {GRAM_SCHEMA}, n_tokens bigint, score double")
-    with freeing_shuffles(documents.sparkSession):
+    with freeing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         parts = written(_totals(parts, "doc_id", *GRAM))
     is_sum = F.col("word") == 0
     rest = _finish(parts.where(~is_sum), model).withColumn("score", F.col("n_tokens") * F.log10("p"))
@@ -163,7 +163,8 @@ def unigram_scores(documents: DataFrame, model: KatzModel, pseudo_count: float =
 
     found = text_function(score_listed, "n_known bigint, base_score double, others array<bigint>")
     texts = documents.dropna(subset="doc_id")
-    parts = written(texts.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
+    with small_batches(documents.sparkSession):
+        parts = written(texts.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
     others = parts.select("doc_id", F.explode("others").alias("word"))
     others = salted_join(others, model.common[1], "word", "left").select(
         "doc_id",

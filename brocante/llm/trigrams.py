@@ -34,6 +34,8 @@ MAX_DISCOUNTED = 5
 # Every word's hash is made negative, which tells it from the code of a listed word.
 START, END = -1, -2
 _NEGATIVE = np.int64(-1 << 63)
+# A task sums the scores of its shards by document, until it holds this many documents.
+_DOCUMENTS_HELD = 500_000
 
 
 @dataclass(frozen=True)
@@ -207,22 +209,23 @@ def score_shards(
     A sum has the code of `START`, which is never predicted, as its word.
     """
     listed = np.log10(np.append(np.nan, discounts.kept(layout.listed_counts[1:]) / tokens))
+    sums = [np.zeros(0, np.int64)] * 3
     for row in each_row(batches):
         *grams, depth, ids = blocks.unpack(row["blocks"].as_py())
         log_p, is_open = _Shard(row, listed).evaluate(grams, depth)
+        once = np.ones(is_open.sum())
+        yield _scores(ids[is_open], once, 0 * once, [column[is_open] for column in grams])
+        ids, *figures = map(np.append, sums, (ids, ~is_open, log_p))
         document, firsts = _groups(ids)
-        yield {
-            "doc_id": ids[firsts],
-            **dict.fromkeys(GRAM, np.zeros(len(firsts), np.int64)),
-            "n_tokens": np.bincount(document[~is_open], minlength=len(firsts)),
-            "score": np.bincount(document, log_p),
-        }
-        yield {
-            "doc_id": ids[is_open],
-            **{name: column[is_open] for name, column in zip(GRAM, grams)},
-            "n_tokens": np.ones(is_open.sum(), np.int64),
-            "score": np.zeros(is_open.sum()),
-        }
+        sums = [ids[firsts], *[np.bincount(document, figure) for figure in figures]]
+        if len(firsts) > _DOCUMENTS_HELD:
+            yield _scores(*sums)
+            sums = [column[:0] for column in sums]
+    yield _scores(*sums)
+
+
+def _scores(ids: np.ndarray, tokens: np.ndarray, score: np.ndarray, grams: Sequence[np.ndarray] = ()) -> Columns:
+    return {"doc_id": ids, **dict(zip(GRAM, grams or [0 * ids] * 3)), "n_tokens": tokens, "score": score}
 
 
 class _Shard:
