@@ -71,6 +71,12 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContex
     return overrides(spark, {name: settings[name] for name in unset})
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Like `defaults`, but for good."""
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free each action's shuffle files when it ends, for steps that all end in a stored table."""
     return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
