@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -21,15 +22,16 @@ Columns = Mapping[str, Any]
 Work = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 # Texts are handed over about this many bytes at a time. A longer text comes whole.
-CHUNK_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 19
 # What a row counts for beyond its text, which bounds the rows of a chunk too.
 _ROW_BYTES = 512
+# A batch is held several times over on its way to a task, mostly outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within a block, send tasks a few megabytes at a time; each batch is held several times over."""
-    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    """Within a block, use `SMALL_BATCHES`, unless the session has chosen a size."""
+    return defaults(spark, SMALL_BATCHES)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -60,8 +62,9 @@ def map_texts(
     """Like `map_batches`, on small chunks of the `whole_text` and of some ``others`` columns."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (batch.slice(*cut) for cut in cuts(batch["text"], chunk_bytes))
+        slices = (batch.slice(*cut) for batch in batches for cut in cuts(batch["text"], CHUNK_BYTES // 2))
+        for bundle in bundles(slices, chunk_bytes):
+            yield pa.concat_batches(list(bundle))
 
     texts = rows.select(whole_text().alias("text"), *others)
     return map_batches(texts, lambda batches: work(chunks(batches)), schema)
@@ -77,6 +80,20 @@ def map_groups(rows: DataFrame, key: Sequence[str], work: Work, schema: str) ->
     return rows.groupBy(*key).applyInArrow(apply, schema)
 
 
+def bundles(chunks: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Consecutive chunks, grouped until they hold so much text. Finish a group before the next."""
+
+    def bundle(first: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size = 0
+        for chunk in chain([first], chunks):
+            yield chunk
+            size += chunk["text"].nbytes + _ROW_BYTES * len(chunk)
+            if size >= text_bytes:
+                return
+
+    return map(bundle, chunks)
+
+
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     """The rows of some batches, for tables in which a row holds a whole tile or shard."""
     return (row for batch in batches for row in batch.to_struct_array())

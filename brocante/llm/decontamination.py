@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brocante.llm.arrays import starts_of
-from brocante.llm.batches import Columns, map_texts, whole_text
+from brocante.llm.batches import Columns, map_texts, small_batches, whole_text
 from brocante.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, passage_frequencies
 from brocante.llm.words import Words
 from brocante.operators.joins import broadcast_if_small, stack
@@ -87,14 +87,15 @@ def find_leaks(
     items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer"))
     (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 16)).first()
     parts, leaks = math.ceil((size or 0) / part_bytes), [empty_table(items.sparkSession, LEAK_SCHEMA)]
-    frequencies = passage_frequencies(documents) if parts else None
-    for part in range(parts):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        sought, excerpts = _excerpts(table.sort_by([("item_id", "ascending"), ("text", "ascending")]))
-        if excerpts:
-            space = fit_latent_space(documents, frequencies, sought, rank, passes)
-            search = partial(_search, space, _targets(space.project(sought)), excerpts, criteria)
-            leaks.append(written(map_texts(documents, search, LEAK_SCHEMA, "doc_id")))
+    with small_batches(documents.sparkSession):
+        frequencies = passage_frequencies(documents) if parts else None
+        for part in range(parts):
+            table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
+            sought, excerpts = _excerpts(table.sort_by([("item_id", "ascending"), ("text", "ascending")]))
+            if excerpts:
+                space = fit_latent_space(documents, frequencies, sought, rank, passes)
+                search = partial(_search, space, _targets(space.project(sought)), excerpts, criteria)
+                leaks.append(written(map_texts(documents, search, LEAK_SCHEMA, "doc_id")))
     return stack(*leaks)
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.graph.components import connected_components
-from brocante.llm.arrays import flattened, list_column, runs, scramble, tally
-from brocante.llm.batches import Columns, Work, map_groups, map_texts, text_function
+from brocante.llm.arrays import list_column, runs, scramble, tally
+from brocante.llm.batches import Columns, Work, map_groups, map_texts, small_batches, text_function
 from brocante.llm.prefixes import list_links, merge_components
 from brocante.llm.words import Words, shingles
 from brocante.operators.joins import HotKeys, broadcast_if_small, salted_join
@@ -32,10 +32,10 @@ from brocante.scratch import written
 from brocante.session import freeing_shuffles
 
 # About this many shingles are compared in one lot of step 2.
-LOT_SHINGLES = 2_000_000
+LOT_SHINGLES = 1_000_000
 # A tile holds about this many shingles, each document counting for `_DOCUMENT_LOAD` more.
 TILE_LOAD = 1_000_000
-_DOCUMENT_LOAD = 1_000
+_DOCUMENT_LOAD = 10_000
 
 
 class JaccardJoin:
@@ -61,7 +61,7 @@ class JaccardJoin:
             raise ValueError("threshold must be above 0 and at most 1")
         self._threshold, self._tile_load = Fraction(threshold).limit_denominator(10_000), tile_load
         texts = documents.select("doc_id", "text").dropna(subset="doc_id")
-        with freeing_shuffles(documents.sparkSession):
+        with freeing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
             self.members = written(_fold_copies(texts, width))
             self._sets = written(self._ordered_sets(self._promising_sets(texts, width)))
 
@@ -104,7 +104,7 @@ class JaccardJoin:
         cores = texts.sparkSession.sparkContext.defaultParallelism
         lots = max(math.ceil((total or 0) / LOT_SHINGLES), cores)
         schema = "lot bigint, holders array<bigint>, shingles array<bigint>"
-        dealt = map_texts(texts, partial(_deal, width, lots), schema, "doc_id", chunk_bytes=4 << 20)
+        dealt = map_texts(texts, partial(_deal, width, lots), schema, "doc_id", chunk_bytes=2 << 20)
         repeated = map_groups(dealt, ["lot"], _repeated, "doc_id bigint, shingle bigint")
         sizes = self.members.where(F.col("doc_id") == F.col("representative")).where("is_clear")
         part, whole = self._threshold.as_integer_ratio()
@@ -257,8 +257,8 @@ def _deal(width: int, lots: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[C
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    table = pa.Table.from_batches(batches)
-    holders, hashes = flattened(table["holders"])[1], flattened(table["shingles"])[1]
+    parts = ([batch[name].flatten() for name in ("holders", "shingles")] for batch in batches)
+    holders, hashes = np.concatenate([np.array(part) for part in parts], axis=1)
     order = np.argsort(hashes)
     _, sizes = runs(hashes[order])
     repeated = np.sort(order[np.repeat(sizes > 1, sizes)])

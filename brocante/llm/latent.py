@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from brocante.llm.arrays import owners_of, ranges, runs, starts_of
-from brocante.llm.batches import Columns, map_groups, map_texts
+from brocante.llm.batches import CHUNK_BYTES, Columns, map_groups, map_texts
 from brocante.llm.words import Words
 
 PASSAGE_WORDS = 32
@@ -171,6 +171,7 @@ def _summed(
         yield {"slice": batch["slice"][:1], "cells": [total.astype(np.float64).tobytes()]}
 
     schema = "slice int, cells binary"
-    slices = map_groups(map_texts(documents, accumulate, schema), ["slice"], combine, schema).collect()
+    sums = map_texts(documents, accumulate, schema, chunk_bytes=2 * CHUNK_BYTES)
+    slices = map_groups(sums, ["slice"], combine, schema).collect()
     cells = np.frombuffer(b"".join(row.cells for row in sorted(slices)))
     return cells.reshape(shape) if slices else np.zeros(shape)

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brocante.llm.arrays import starts_of
-from brocante.llm.batches import Columns, map_texts
+from brocante.llm.arrays import list_column, owners_of, starts_of
+from brocante.llm.batches import Columns, bundles, map_texts
 
 TOKEN_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -27,8 +27,8 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, t
 # A bucket is numbered in this many independent lanes, so that no task sorts a whole bucket.
 LANES = 1 << 16
 
-# Large chunks, since the share of distinct words falls with their size.
-_CHUNK_BYTES = 48 << 20
+# This much text shares one list of words; the more text, the smaller its share of distinct ones.
+_SHARED_BYTES = 40 << 20
 _WORDS_AT_ONCE = 512
 _BLANKS = " \t\n\v\f\r"
 _DIVIDER = " \x01 "
@@ -48,7 +48,7 @@ def decompose(
         raise ValueError("max_length must be a power of two")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_documents, definition, end_id, max_length)
-    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id", chunk_bytes=_CHUNK_BYTES)
+    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id", chunk_bytes=_SHARED_BYTES)
 
 
 def bucket_by_length(pieces: DataFrame) -> DataFrame:
@@ -74,21 +74,32 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
 def _cut_documents(
     definition: str, end_id: int, max_length: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, sizes = _Encoder(definition), max_length >> np.arange(max_length.bit_length())
-    for chunk in chunks:
-        tokens = pc.binary_join_element_wise(encoder.encode(chunk["text"]), _packed([end_id]), b"")
-        totals = pc.binary_length(tokens).to_numpy() // TOKEN_TYPE.itemsize
-        times = totals[:, None] // sizes
-        times[:, 1:] %= 2
-        owners, size = np.divmod(np.repeat(np.arange(times.size), times.ravel()), len(sizes))
-        lengths = sizes[size]
-        yield {
-            "doc_id": chunk["doc_id"].take(owners),
-            "start": starts_of(lengths) - starts_of(totals)[owners],
-            "length": lengths,
-            "doc_tokens": totals[owners],
-            "token_ids": _split_ids(tokens.buffers()[2], lengths),
-        }
+    encoder = _Encoder(definition)
+    for bundle in bundles(chunks, _SHARED_BYTES):
+        for doc_ids, ids in encoder.encode(bundle):
+            yield _pieces(doc_ids, pc.binary_join_element_wise(ids, _packed([end_id]), b""), max_length)
+        pa.default_memory_pool().release_unused()
+
+
+def _pieces(doc_ids: pa.Array, tokens: pa.Array, max_length: int) -> Columns:
+    totals = pc.binary_length(tokens).to_numpy() // TOKEN_TYPE.itemsize
+    sizes = max_length >> np.arange(max_length.bit_length())
+    times = totals[:, None] // sizes
+    times[:, 1:] %= 2
+    owners, size = np.divmod(owners_of(times.ravel()), len(sizes))
+    lengths = sizes[size]
+    return {
+        "doc_id": doc_ids.take(owners),
+        "start": starts_of(lengths) - starts_of(totals)[owners],
+        "length": lengths,
+        "doc_tokens": totals[owners],
+        "token_ids": _split_ids(tokens.buffers()[2], lengths),
+    }
+
+
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    lists = pc.ascii_split_whitespace(texts)
+    return lists.value_lengths().to_numpy(), lists.flatten().dictionary_encode()
 
 
 def _packed(ids: Sequence[int] | np.ndarray) -> bytes:
@@ -101,7 +112,7 @@ def _split_ids(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word of a chunk once."""
+    """A tokenizer that, if it drops white space, encodes each distinct word of many texts once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -111,23 +122,29 @@ class _Encoder:
         self._by_word = all(self._ids(f"One{gap}two,{gap}{gap}3") == apart for gap in _BLANKS)
         self._divider = self._ids(_DIVIDER)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
+    def encode(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """For each chunk, its documents and the packed ids of their texts."""
         if not self._by_word:
-            return self._singly(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
-        groups = (words.dictionary.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
+            yield from ((chunk["doc_id"], self._singly(chunk["text"].to_pylist())) for chunk in chunks)
+            return
+        doc_ids, sizes, words = zip(*[(chunk["doc_id"], *_coded_words(chunk["text"])) for chunk in chunks])
+        known = pa.chunked_array([own.dictionary for own in words]).dictionary_encode().chunks
+        places = [listed.indices.take(own.indices) for listed, own in zip(known, words, strict=True)]
+        distinct = known[0].dictionary
+        del known, words
+        pa.default_memory_pool().release_unused()
+        groups = (distinct.slice(start, _WORDS_AT_ONCE) for start in range(0, len(distinct), _WORDS_AT_ONCE))
         ids = pa.concat_arrays([self._together(group) for group in groups])
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+        for documents, counts, own in zip(doc_ids, sizes, places):
+            yield documents, pc.binary_join(list_column(counts, ids.take(own)), b"")
 
-    def _together(self, words: list[str]) -> pa.Array:
+    def _together(self, words: pa.Array) -> pa.Array:
         """Encode words as one text with dividers, unless a word has the divider's id in it."""
-        ids = np.array(self._ids(_DIVIDER.join([*words, ""])), TOKEN_TYPE)
+        (text,) = pc.binary_join(list_column([len(words)], words), pa.scalar(_DIVIDER, words.type))
+        ids = np.array(self._ids(text.as_py() + _DIVIDER), TOKEN_TYPE)
         ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else []
         if len(ends) != len(words):
-            return self._singly(words)
+            return self._singly(words.to_pylist())
         return _split_ids(pa.py_buffer(np.delete(ids, ends)), np.diff(ends, prepend=-1) - 1)
 
     def _singly(self, texts: list[str]) -> pa.Array:

@@ -9,8 +9,7 @@ import pytest
 from brocante.llm import queries
 from brocante.llm.jaccard import JaccardJoin, drop_near_copies
 from brocante.llm.prefixes import PrefixIndex
-from brocante.sources.tables import read_table
-from tests.compare import rows_of
+from tests.compare import assert_same, duck, rows_of
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, words_of
 
 
@@ -42,7 +41,7 @@ def families():
     return [(number * 7919 % 1009, text) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("threshold", "width", "tile_load"), [(0.75, 5, 4_000), (0.5, 2, 10**6)])
+@pytest.mark.parametrize(("threshold", "width", "tile_load"), [(0.75, 5, 40_000), (0.5, 2, 10**6)])
 def test_links_and_components_equal_brute_force(spark, eager_salting, threshold, width, tile_load):
     links, components = brute_force(families(), Fraction(threshold), width)
     join = JaccardJoin(documents(spark, families()), threshold, width, tile_load)
@@ -88,6 +87,6 @@ def test_a_prefix_grows_only_where_that_saves_verifications():
     assert probe([twin, stranger(1, 1), stranger(2, 2)]) == ([0], 3)
 
 
-def test_the_job_equals_brute_force(spark, small_dir):
-    rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert sorted(queries.near_copy_groups(spark, small_dir).collect()) == brute_force(rows)[1]
+def test_the_job_agrees_with_its_sql(spark, medium_dir):
+    expected = duck(medium_dir, queries.SQL_DEFINITIONS["near_copy_groups"])
+    assert_same(queries.near_copy_groups(spark, medium_dir), expected)
