@@ -1,19 +1,31 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes all that the stage before it kept. All but the last return rows of ``documents``
-unchanged. The classifiers learn from their own input, without the held-out documents.
+unchanged, further columns included. The classifiers learn from their own input, without the
+held-out documents.
+
+Odd rows have a defined fate. Null and empty texts have no language and go in the first stage; a
+later stage treats null as empty. Texts of any length are read whole. A null ``lang`` only keeps a
+document from teaching, and no stage reads ``source`` or ``n_chars``. A score at a threshold stays.
+Repeated rows become one in the third stage, which lets rows without a ``doc_id`` pass. An empty
+table gives an empty table.
+
+A stage whose result is computed only when it is written leaves `SMALL_BATCHES` as a default of the
+session; `run` takes that back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brocante.llm.batches import SMALL_BATCHES, small_batches
 from brocante.llm.decontamination import drop_contaminated, find_leaks
 from brocante.llm.jaccard import drop_near_copies
 from brocante.llm.language import fit_language_model, keep_languages
 from brocante.llm.quality import fit_quality_model, keep_good
 from brocante.llm.queries import held_out, pack_documents
 from brocante.scratch import written
+from brocante.session import set_defaults
 from brocante.sources.tables import read_table
 
 # A document stays if its language is about twice as likely as all others together.
@@ -22,12 +34,14 @@ MIN_LANGUAGE_SCORE = 0.65
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are not clearly in one of the corpus's languages."""
+    set_defaults(spark, SMALL_BATCHES)
     model = fit_language_model(docs.where(~held_out()))
     return keep_languages(docs, model, min_score=MIN_LANGUAGE_SCORE)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than not."""
+    set_defaults(spark, SMALL_BATCHES)
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return keep_good(docs, fit_quality_model(docs, labels))
 
@@ -44,6 +58,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into bucketed sequences of token ids."""
+    set_defaults(spark, SMALL_BATCHES)
     return pack_documents(docs)
 
 
@@ -59,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents of a folder, storing each one's result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = written(stage(spark, docs, sf_dir))
     return docs
