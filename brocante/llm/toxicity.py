@@ -24,6 +24,8 @@ from brocante.scratch import written
 STEM_BYTES = 6
 # The likelihood-ratio statistic that a term must reach: a chance of one in a thousand.
 MIN_EVIDENCE = 10.83
+# It must also multiply the odds of harm by this, or a large sample would admit every common word.
+MIN_ODDS_RATIO = 2.0
 # The most (example, term) pairs that a fit may hold in memory.
 MAX_ENTRIES = 4_000_000
 
@@ -178,7 +180,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
         .groupBy("term")
         .agg(F.sum("users").alias("users"), (F.sum("harmful") / F.sum("users")).alias("share"))
         .withColumn("evidence", 2 * F.col("users") * surprise)
-        .where((share > usual) & (F.col("evidence") >= MIN_EVIDENCE))
+        .where(share * (1 - usual) >= MIN_ODDS_RATIO * usual * (1 - share))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .toArrow()
