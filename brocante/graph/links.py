@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import fan_out
-from brocante.operators.joins import HotKeys
+from brocante.operators.joins import HotKeys, fair_share
 from brocante.scratch import checkpointed, written
 from brocante.session import overrides
 
@@ -85,8 +85,9 @@ def from_neighbors(value: Column) -> Column:
     return F.when(~is_own(), value)
 
 
-def planned_for(links: DataFrame) -> AbstractContextManager[None]:
-    """Set the session up, for the length of a block, to iterate over some stored links.
+@contextmanager
+def planned_for(links: DataFrame) -> Iterator[int]:
+    """Set the session up, for the length of a block, to iterate over stored links; give their number.
 
     Algorithms do so `in_own_session`, which leaves the caller's other work alone.
     All steps use one number of partitions, sized to the links, so that their tables stay aligned.
@@ -103,7 +104,8 @@ def planned_for(links: DataFrame) -> AbstractContextManager[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    return overrides(spark, settings)
+    with overrides(spark, settings):
+        yield count
 
 
 @contextmanager
@@ -128,10 +130,10 @@ def cached_graph(links: DataFrame) -> Iterator[Graph]:
     links, src, dst = written(links), F.col("src"), F.col("dst")
     ends = links.select(fan_out({"id": src, "neighbor": dst}, {"id": dst, "neighbor": src}))
     is_link = F.col("id") != F.col("neighbor")
-    with planned_for(links):
+    with planned_for(links) as count:
         vertices = written(ends.groupBy("id").agg(F.count_if(is_link).alias("degree")))
         loops = vertices.select("id", F.col("id").alias("neighbor"))
-        hubs = HotKeys.largest(vertices, ["id"], "degree")
+        hubs = HotKeys.largest(vertices, ["id"], "degree", fair_share(links.sparkSession, 2 * count))
         with cached_arcs(ends.where(is_link).unionByName(loops), hubs) as arcs:
             yield Graph(arcs.rows, hubs, vertices)
 

@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brocante.session import shuffle_partitions, side_by_side
 
-# A key with no more rows than this is never worth splitting.
+# A key with more rows than this is split. Where a table's size is known, so is a key that outweighs
+# an average partition, from the smaller number of rows on.
 HOT_KEY_ROWS = 50_000
+HEAVY_KEY_ROWS = 200
 # A key gets at most one salt per shuffle partition, but may always get this many.
 SALT_ALLOWANCE = 64
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -85,6 +87,11 @@ class HotKeys:
         return F.coalesce(*tiers, F.lit(1))
 
 
+def fair_share(spark: SparkSession, total_rows: int) -> int:
+    """The most rows that one key of a table may have without being split."""
+    return min(max(total_rows // shuffle_partitions(spark), HEAVY_KEY_ROWS), HOT_KEY_ROWS)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
