@@ -162,12 +162,12 @@ class Store:
         """
         last = self.publish()
         start = Commit(last.count, origin=last.count) if afresh else last
-        batch = Batch(replace(self, pin=start), write_aliases)
+        batch = Batch(replace(self, pin=start), writer, write_aliases)
         try:
             yield batch
         finally:
             batch.release()
-        commit = batch.outcome(writer)
+        commit = batch.outcome()
         files.write_text(self.spark, self._marker(batch.batch_id), json.dumps(asdict(commit)))
         replace(self, pin=commit).publish()
 
@@ -212,12 +212,12 @@ class Batch:
         superseded: Those that readers no longer need after it, each with the path that it then has.
     """
 
-    def __init__(self, store: Store, write_aliases: bool) -> None:
+    def __init__(self, store: Store, writer: str, write_aliases: bool) -> None:
         self.store = store
         self.batch_id = store.batch_count()
         self.made: list[str] = []
         self.superseded: dict[str, str] = {}
-        self._write_aliases = write_aliases
+        self._writer, self._write_aliases = writer, write_aliases
         self._cached: list[DataFrame] = []
         self._since = dict(store.last_commit().since)
         self._swaps: dict[str, Swap] = {}
@@ -241,9 +241,10 @@ class Batch:
             self._save(table, table.fold(parts) if table.fold else parts, last)
         self.superseded |= {store.folder(table, span): store.folder(table, span) for span in replaced}
         written = store.scan(table, [own]).select(*table.columns)
-        if table.published:
+        is_whole = not earlier and last == own
+        if table.published and (is_whole or not written.isEmpty()):
             size = sum(files.sizes(store.spark, store.folder(table, own)).values())
-            self._draft(table, written, size, rivals, is_whole=[*earlier, last] == [own])
+            self._draft(table, written, size, rivals, is_whole)
         return written
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -256,10 +257,10 @@ class Batch:
         while self._cached:
             self._cached.pop().unpersist()
 
-    def outcome(self, writer: str = "") -> Commit:
+    def outcome(self) -> Commit:
         """The commit of what has been written so far."""
         origin = self.store.last_commit().origin
-        return Commit(self.batch_id + 1, origin, writer, dict(self._since), dict(self._swaps))
+        return Commit(self.batch_id + 1, origin, self._writer, dict(self._since), dict(self._swaps))
 
     def _save(self, table: Table, rows: DataFrame, span: range) -> None:
         if table.day_of:
@@ -268,7 +269,9 @@ class Batch:
             writer = days.sortWithinPartitions(*order).write.partitionBy("event_day")
             writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         else:
-            writer = (rows if table.whole else rows.hint("rebalance")).write
+            # Rows from a stream's state or from many batches lie in far more partitions than they fill.
+            is_scattered = (self._writer and not table.whole) or len(span) > 1
+            writer = (rows.hint("rebalance") if is_scattered else rows).write
         writer.option("partitionOverwriteMode", "static").parquet(self.store.folder(table, span), mode="overwrite")
         self.made.append(self.store.folder(table, span))
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brocante.functions.columns import fan_out
+from brocante.functions.columns import fan_out, rank_in
 from brocante.functions.measures import sums
 from brocante.operators.events import clean_events
 from brocante.operators.graph_tables import build_edges, build_vertices, preferred_vertices
@@ -61,11 +61,17 @@ class Step(NamedTuple):
 
 
 def _write_vertices(facts: DataFrame, batch: Batch) -> None:
+    """Only an id that is not new itself, but has a new role or label, can change a published row."""
     is_offer = _is_new(LABEL) | (_is_new(ROLE) & (F.col("type") != PRODUCT))
     label = F.concat_ws(" - ", "subject", "detail").alias("label")
-    offers = facts.where(is_offer).select(F.col("subject").alias("id"), "type", label)
-    contested = batch.cache(offers.select("id").subtract(facts.where(_is_new(ID)).select("subject")))
-    batch.write(VERTICES, preferred_vertices(offers), partial(looked_up, keys=contested))
+    offer = F.struct(rank_in(F.col("type"), ROLE_FIELDS), "type", label)
+    offers = batch.cache(
+        facts.where(is_offer | _is_new(ID))
+        .groupBy(F.col("subject").alias("id"))
+        .agg(F.min(F.when(is_offer, offer)).alias("best"), F.bool_or(_is_new(ID)).alias("is_new"))
+    )
+    contested = offers.where(~F.col("is_new")).select("id")
+    batch.write(VERTICES, offers.select("id", "best.*"), partial(looked_up, keys=contested))
 
 
 def _write_edges(facts: DataFrame, batch: Batch) -> None:
@@ -92,9 +98,10 @@ def graph_job(
     """Keep the tables of some steps over all clean events so far, and commit them together."""
 
     def update(facts: DataFrame, batch: Batch) -> None:
-        news = batch.cache(facts.where(F.col("is_new") | (F.col("kind") == TOTAL)))
-        # The cache is filled first, or steps that start together would each update the state.
-        news.count()
+        news = facts.where(F.col("is_new") | (F.col("kind") == TOTAL))
+        if len(steps) > 1:
+            # The cache is filled first, or steps that start together would each update the state.
+            batch.cache(news).count()
         side_by_side(facts.sparkSession, *[partial(step.write, news, batch) for step in steps])
 
     prepare = partial(_counted_facts, kinds={kind for step in steps for kind in step.kinds})

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from brocante.functions.measures import activity
 from brocante.functions.times import ACTIVITY_WINDOWS, MINUTE, Windowing, window_bounds
 from brocante.operators.events import valid_events
-from brocante.operators.incremental import looked_up
 from brocante.operators.versions import newest_per
 from brocante.schema import WINDOW_KEY, WINDOW_SCHEMA
 from brocante.sources.store import Batch, Table
@@ -33,7 +32,8 @@ def window_job(
     """Upsert into `WINDOWS` the running totals of the windows that each batch changes."""
 
     def update(changed: DataFrame, batch: Batch) -> None:
-        batch.write(WINDOWS, batch.cache(changed), partial(looked_up, keys=changed.select("window_start")))
+        oldest = batch.cache(changed).agg(F.min("window_start")).scalar()
+        batch.write(WINDOWS, changed, lambda shown: shown.where(F.col("window_start") >= oldest))
 
     prepare = partial(_live_activity, windowing=windowing, lateness=lateness)
     return TableJob("windows", prepare, update, output_mode="update", state_partitions=state_partitions)

@@ -51,14 +51,14 @@ def test_overlapping_batches_show_one_row_per_key_merged_or_not(spark, tmp_path,
     pages = []
     for merge_at in (16, 2):
         monkeypatch.setattr(storage, "MERGE_SIZES", (merge_at, 1))
-        monkeypatch.setattr(publishing, "FILES_TO_JOIN", merge_at)
         site = Site.under(spark, tmp_path / str(merge_at))
         for line in OVERLAPPING:
             land(site.feed, line)
         site.catch_up(files_per_batch=1)
         assert graph_tables(site) == TABLES
         assert window_counts(site) == [(micros(-30), 2), (micros(0), 3), (micros(30), 1)]
-        assert len(list((site.output / "edges").glob("*.parquet"))) == (1 if merge_at == 2 else 3)
+        assert len(list((site.output / "edges").glob("*.parquet"))) == 2
+        assert len(list((site.output / "windows").glob("*.parquet"))) == 1
         assert [row[2] for row in rows_of(describe_output(spark, str(site.output)))] == [3, 1, 4, 3]
         pages.append(json.loads(next(dashboard.refreshes(spark, str(site.output), max_edges=1)).to_json()))
     assert pages[0] == pages[1]

@@ -9,6 +9,7 @@ from brocante.operators.incremental import append_unseen
 from brocante.operators.versions import newest_per
 from brocante.operators.windows import windowed_activity
 from brocante.schema import EDGE_SCHEMA, VERTEX_SCHEMA
+from brocante.sources import publishing
 from brocante.sources import store as storage
 from brocante.sources.archive import archive_delivery, describe_archive, read_archive
 from brocante.sources.ownership import ForeignOutputError
@@ -65,6 +66,17 @@ def test_merging_keeps_updates_and_withdrawals_in_few_folders(store, monkeypatch
     assert store.log(PRICES).count() == store.batch_count() == 7
 
 
+def test_small_published_files_are_joined(store, monkeypatch):
+    monkeypatch.setattr(publishing, "FILES_TO_JOIN", 3)
+    names, file_counts = Table("names", "id string", published=True), []
+    for name in "abcde":
+        with store.next_batch() as batch:
+            batch.write(names, table(store.spark, names.schema, [(name,)]))
+        shown = store.spark.read.parquet(f"{store.root}/names")
+        file_counts.append(len(shown.inputFiles()))
+    assert file_counts == [1, 2, 3, 1, 2] and rows_of(shown) == [(name,) for name in "abcde"]
+
+
 def test_unseen_rows_are_found_across_days_and_merges(store, monkeypatch):
     monkeypatch.setattr(storage, "MERGE_SIZES", (2, 1))
     for rows in ([("a", 0), (None, DAY)], [], [(None, DAY), ("a", DAY), ("a", DAY)]):
