@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -44,7 +43,7 @@ def text_function(compute: Callable[[pa.Array], Columns], schema: str, name: str
     fields = _arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts.slice(*cut)) for cut in cuts(texts, CHUNK_BYTES)]
+        parts = [compute(texts.slice(*cut)) for cut in _cuts(texts, CHUNK_BYTES)]
         return pa.concat_arrays([batch.to_struct_array() for batch in _batches(parts, fields)])
 
     return F.arrow_udf(apply, schema)(whole_text(name))
@@ -53,7 +52,13 @@ def text_function(compute: Callable[[pa.Array], Columns], schema: str, name: str
 def map_batches(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """The rows that ``work`` makes of each task's batches."""
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: _batches(work(batches), fields), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from _batches(work(batches), fields)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -62,9 +67,16 @@ def map_texts(
     """Like `map_batches`, on small chunks of the `whole_text` and of some ``others`` columns."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(*cut) for batch in batches for cut in cuts(batch["text"], CHUNK_BYTES // 2))
-        for bundle in bundles(slices, chunk_bytes):
-            yield pa.concat_batches(list(bundle))
+        held, size = [], 0
+        for batch in batches:
+            for cut in _cuts(batch["text"], CHUNK_BYTES // 2):
+                held.append(batch.slice(*cut))
+                size += held[-1]["text"].nbytes + _ROW_BYTES * len(held[-1])
+                if size >= chunk_bytes:
+                    chunk, held, size = pa.concat_batches(held), [], 0
+                    yield chunk
+        if held:
+            yield pa.concat_batches(held)
 
     texts = rows.select(whole_text().alias("text"), *others)
     return map_batches(texts, lambda batches: work(chunks(batches)), schema)
@@ -80,18 +92,10 @@ def map_groups(rows: DataFrame, key: Sequence[str], work: Work, schema: str) ->
     return rows.groupBy(*key).applyInArrow(apply, schema)
 
 
-def bundles(chunks: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Consecutive chunks, grouped until they hold so much text. Finish a group before the next."""
-
-    def bundle(first: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        size = 0
-        for chunk in chain([first], chunks):
-            yield chunk
-            size += chunk["text"].nbytes + _ROW_BYTES * len(chunk)
-            if size >= text_bytes:
-                return
-
-    return map(bundle, chunks)
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -99,7 +103,7 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
 
-def cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+def _cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     """The offset and the length of each chunk of some texts."""
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     return zip(*runs(np.cumsum(weights) // chunk_bytes))

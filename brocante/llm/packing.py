@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brocante.llm.arrays import list_column, owners_of, starts_of
-from brocante.llm.batches import Columns, bundles, map_texts
+from brocante.llm.batches import Columns, map_texts, release_memory
 
 TOKEN_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 # A bucket is numbered in this many independent lanes, so that no task sorts a whole bucket.
 LANES = 1 << 16
+# A task forgets the words that it has met once it knows more than this many.
+REMEMBERED_WORDS = 1_000_000
 
-# This much text shares one list of words; the more text, the smaller its share of distinct ones.
-_SHARED_BYTES = 40 << 20
+_CHUNK_BYTES = 3 << 20
 _WORDS_AT_ONCE = 512
 _BLANKS = " \t\n\v\f\r"
 _DIVIDER = " \x01 "
@@ -48,7 +49,7 @@ def decompose(
         raise ValueError("max_length must be a power of two")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_documents, definition, end_id, max_length)
-    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id", chunk_bytes=_SHARED_BYTES)
+    return map_texts(documents, cut, PIECE_SCHEMA, "doc_id", chunk_bytes=_CHUNK_BYTES)
 
 
 def bucket_by_length(pieces: DataFrame) -> DataFrame:
@@ -75,10 +76,10 @@ def _cut_documents(
     definition: str, end_id: int, max_length: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     encoder = _Encoder(definition)
-    for bundle in bundles(chunks, _SHARED_BYTES):
-        for doc_ids, ids in encoder.encode(bundle):
-            yield _pieces(doc_ids, pc.binary_join_element_wise(ids, _packed([end_id]), b""), max_length)
-        pa.default_memory_pool().release_unused()
+    for chunk in chunks:
+        tokens = pc.binary_join_element_wise(encoder.encode(chunk["text"]), _packed([end_id]), b"")
+        yield _pieces(chunk["doc_id"], tokens, max_length)
+        release_memory()
 
 
 def _pieces(doc_ids: pa.Array, tokens: pa.Array, max_length: int) -> Columns:
@@ -97,11 +98,6 @@ def _pieces(doc_ids: pa.Array, tokens: pa.Array, max_length: int) -> Columns:
     }
 
 
-def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    lists = pc.ascii_split_whitespace(texts)
-    return lists.value_lengths().to_numpy(), lists.flatten().dictionary_encode()
-
-
 def _packed(ids: Sequence[int] | np.ndarray) -> bytes:
     return np.asarray(ids, TOKEN_TYPE).tobytes()
 
@@ -112,7 +108,7 @@ def _split_ids(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word of many texts once."""
+    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -121,22 +117,29 @@ class _Encoder:
         apart = self._ids("One") + self._ids("two,") + self._ids("3")
         self._by_word = all(self._ids(f"One{gap}two,{gap}{gap}3") == apart for gap in _BLANKS)
         self._divider = self._ids(_DIVIDER)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """For each chunk, its documents and the packed ids of their texts."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         if not self._by_word:
-            yield from ((chunk["doc_id"], self._singly(chunk["text"].to_pylist())) for chunk in chunks)
-            return
-        doc_ids, sizes, words = zip(*[(chunk["doc_id"], *_coded_words(chunk["text"])) for chunk in chunks])
-        known = pa.chunked_array([own.dictionary for own in words]).dictionary_encode().chunks
-        places = [listed.indices.take(own.indices) for listed, own in zip(known, words, strict=True)]
-        distinct = known[0].dictionary
-        del known, words
-        pa.default_memory_pool().release_unused()
-        groups = (distinct.slice(start, _WORDS_AT_ONCE) for start in range(0, len(distinct), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._together(group) for group in groups])
-        for documents, counts, own in zip(doc_ids, sizes, places):
-            yield documents, pc.binary_join(list_column(counts, ids.take(own)), b"")
+            return self._singly(texts.to_pylist())
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = lists.flatten().dictionary_encode()
+        ids = self._recall(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of some words, of which only those not met before are encoded."""
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
+        wanted = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        learned = [self._together(new.slice(start, _WORDS_AT_ONCE)) for start in range(0, len(new), _WORDS_AT_ONCE)]
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *learned])
+        return self._word_ids.take(places)
 
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode words as one text with dividers, unless a word has the divider's id in it."""
