@@ -27,7 +27,7 @@ from brocante.llm.arrays import list_column, runs, scramble, tally
 from brocante.llm.batches import Columns, Work, map_groups, map_texts, small_batches, text_function
 from brocante.llm.prefixes import list_links, merge_components
 from brocante.llm.words import Words, shingles
-from brocante.operators.joins import HotKeys, broadcast_if_small, salted_join
+from brocante.operators.joins import HEAVY_KEY_ROWS, HotKeys, broadcast_if_small, salted_join
 from brocante.scratch import written
 from brocante.session import freeing_shuffles
 
@@ -50,8 +50,8 @@ class JaccardJoin:
     Creating the join reads the texts twice and stores what `components` and `links` need.
 
     Attributes:
-        members: Each ``doc_id`` with its ``n_shingles`` and its ``representative``, the smallest
-            id that has the same set.
+        members: Each ``doc_id`` with its ``n_rows``, its ``n_shingles`` and its ``representative``,
+            the smallest id that has the same set.
     """
 
     def __init__(
@@ -76,7 +76,7 @@ class JaccardJoin:
         anchors = written(self._anchors(visits))
         tile = _tile_among("tiles")
         ring = F.array_distinct(F.array(F.pmod(tile - 1, "tiles"), F.pmod(tile + 1, "tiles")))
-        edges = _join_tiles(salted_join(visits, anchors, "anchor"), tile, ring, merge, schema)
+        edges = _join_tiles(_with_plans(visits, anchors), tile, ring, merge, schema)
         found = _components(edges)
         crowded = anchors.where(F.col("tiles") > 3)
         if not crowded.isEmpty():
@@ -93,7 +93,7 @@ class JaccardJoin:
         A group of near copies has about the square of its size in links; `components` avoids them.
         """
         visits = _visits(self._sets)
-        visits = salted_join(visits, self._anchors(visits), "anchor")
+        visits = _with_plans(visits, written(self._anchors(visits)))
         every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
         work, schema = partial(list_links, self._threshold), "src bigint, dst bigint, jaccard double"
         return _join_tiles(visits, _tile_among("tiles"), every_tile, work, schema).distinct()
@@ -146,7 +146,7 @@ class JaccardJoin:
     def _anchors(self, visits: DataFrame) -> DataFrame:
         """The number of ``tiles`` of each anchor at which two or more sets meet."""
         sizes = visits.groupBy("anchor").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
-        return sizes.where(F.col("sets") > 1).select("anchor", self._tiles_for("load").alias("tiles"))
+        return sizes.where(F.col("sets") > 1).select("anchor", "sets", self._tiles_for("load").alias("tiles"))
 
     def _strays(self, found: DataFrame, anchors: DataFrame) -> tuple[DataFrame, Column, Column]:
         """Visits, their tile and its partners, so that all pairs outside a main component meet."""
@@ -162,22 +162,31 @@ class JaccardJoin:
                 self._tiles_for(F.sum("load") - F.max("load")).alias("stray_tiles"),
             )
             .where(F.col("stray_tiles") > 0)
-            .join(anchors, "anchor", "left_semi")
+            .join(anchors, "anchor")
         )
         in_main, strays = F.col("component") == F.col("main"), F.col("stray_tiles")
         tile = F.when(in_main, strays + _tile_among("main_tiles")).otherwise(_tile_among("stray_tiles"))
         partners = F.sequence(F.lit(0), strays + F.when(in_main, 0).otherwise(F.col("main_tiles")) - 1)
-        return salted_join(visits, plans, "anchor"), tile, partners
+        return _with_plans(visits, written(plans)), tile, partners
 
     def _tiles_for(self, load: Column | str) -> Column:
         return F.ceil(F.try_divide(load, F.lit(self._tile_load)))
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` is the smallest of its component, or null."""
-    components = JaccardJoin(documents, threshold, width).components()
-    copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(broadcast_if_small(written(copies)), "doc_id", "left_anti").to(documents.schema)
+    """Of each component one row, unchanged, with the smallest ``doc_id``; and all rows without an id.
+
+    Of the rows that repeat an id, one for each different text stays.
+    """
+    join = JaccardJoin(documents, threshold, width)
+    copies = join.components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    kept = documents.join(broadcast_if_small(written(copies)), "doc_id", "left_anti")
+    repeated = join.members.where(F.col("n_rows") > 1).select("doc_id")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        folded = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(folded)
+    return kept.select(*[kept[f"`{name}`"] for name in documents.columns])
 
 
 def _fold_copies(texts: DataFrame, width: int) -> DataFrame:
@@ -186,11 +195,16 @@ def _fold_copies(texts: DataFrame, width: int) -> DataFrame:
     summaries = written(
         texts.select("doc_id", summary.alias("summary"))
         .groupBy("doc_id")
-        .agg(F.max("summary").size.alias("n_shingles"), F.when(is_clear, F.max("summary")).alias("digest"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("summary").size.alias("n_shingles"),
+            F.when(is_clear, F.max("summary")).alias("digest"),
+        )
     )
     firsts = written(summaries.groupBy("digest").agg(F.min("doc_id").alias("first")))
     return salted_join(summaries, firsts, "digest", "left").select(
         "doc_id",
+        "n_rows",
         "n_shingles",
         F.coalesce("first", "doc_id").alias("representative"),
         F.col("first").isNotNull().alias("is_clear"),
@@ -203,6 +217,11 @@ def _visits(sets: DataFrame) -> DataFrame:
     return sets.withColumns({"anchor": F.explode("anchors"), "load": load}).drop("anchors")
 
 
+def _with_plans(visits: DataFrame, plans: DataFrame) -> DataFrame:
+    """Give each visit its anchor's row. Visits carry whole sets, so few of them make a key hot."""
+    return salted_join(visits, plans, "anchor", hot=HotKeys.largest(plans, ["anchor"], "sets", HEAVY_KEY_ROWS))
+
+
 def _tile_among(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
@@ -211,7 +230,9 @@ def _join_tiles(visits: DataFrame, tile: Column, partners: Column, work: Work, s
     """Run ``work`` once on the sets of each tile together with those of each of its partners."""
     paired = visits.withColumn("partner", F.explode(partners))
     paired = paired.withColumns({"low": F.least(tile, "partner"), "high": F.greatest(tile, "partner")})
-    return map_groups(paired, ["anchor", "low", "high"], work, schema)
+    # Rows that a join has left grouped by anchor would otherwise stay so, all tiles in one task.
+    key = ["anchor", "low", "high"]
+    return map_groups(paired.repartition(*key), key, work, schema)
 
 
 def _components(edges: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_one_of_each_group_stays_and_an_empty_table_works(spark):
-    rows = documents(spark, [(3, prose(1, 50)), (2, prose(1, 51)), (5, prose(2, 50)), (None, "x")])
+    rows = documents(spark, [(3, prose(1, 50)), (2, prose(1, 51)), *[(5, prose(2, 50))] * 3, (None, "x")])
     kept = drop_near_copies(rows.select("score", "text", "doc_id"))
     assert kept.columns == ["score", "text", "doc_id"]
     assert rows_of(kept.select("doc_id")) == [(2,), (5,), (None,)]
