@@ -104,15 +104,7 @@ def fit_language_model(
     an id, a language or a letter teach nothing. ``penalty`` weighs the squared length of a
     machine's weights against its mean loss.
     """
-
-    def compact(texts: pa.Array) -> Columns:
-        return {"row": [row.tobytes() for row in _features(texts).astype(np.float16)]}
-
-    sample = labelled_sample(documents, documents, "lang", max_examples, balanced=True)
-    rows = sorted(sample.select("doc_id", "label", text_function(compact, "row binary").row).collect())
-    features = np.frombuffer(b"".join(row[2] for row in rows), np.float16).reshape(-1, FEATURES)
-    lettered = features.any(axis=1)
-    features, langs = features[lettered], np.array([row.label for row in rows], object)[lettered]
+    features, langs = _examples(labelled_sample(documents, documents, "lang", max_examples, balanced=True))
     family_of = {lang: family for family, members in families.items() for lang in members}
     kin = np.array([family_of.get(lang, OTHER_FAMILY) for lang in langs], object)
     return LanguageModel(
@@ -143,6 +135,18 @@ def keep_languages(
     return documents.where(is_wanted & (found.score >= min_score))
 
 
+def _examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features, in half precision, and the language of each example that has a letter."""
+
+    def compact(texts: pa.Array) -> Columns:
+        return {"row": [row.tobytes() if row.any() else None for row in _features(texts).astype(np.float16)]}
+
+    described = sample.select("doc_id", "label", text_function(compact, "row binary").row.alias("features"))
+    rows = sorted(row for row in described.collect() if row.features)
+    features = np.frombuffer(b"".join(row.features for row in rows), np.float16)
+    return features.reshape(-1, FEATURES), np.array([row.label for row in rows], object)
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     """Unit rows of damped n-gram counts. Anything but a letter is a gap; gaps alone do not count."""
     owners, letters = characters(texts, lambda sign: ord(sign.lower()[0]) if sign.isalpha() else 0)
