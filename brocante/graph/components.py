@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brocante.graph.links import cached_graph, iterate, undirected
 from brocante.operators.graph_tables import end_ids
-from brocante.operators.joins import HotKeys, fair_share, salted_join, salted_lookups
+from brocante.operators.joins import balanced_join, salted_join, salted_lookups
 from brocante.scratch import written
 from brocante.session import in_own_session
 from brocante.sources.store import Store, Table
@@ -49,8 +49,7 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     groups = members.groupBy("label").agg(
         F.min("id").alias(name), F.count("*").alias(f"{name}_size")
     )
-    hot = HotKeys.largest(groups, ["label"], f"{name}_size", fair_share(members.sparkSession, members.count()))
-    return salted_join(members, groups, "label", hot=hot).drop("label")
+    return balanced_join(members, groups, "label").drop("label")
 
 
 def _extend(stored: DataFrame, links: DataFrame) -> DataFrame:
@@ -90,5 +89,5 @@ def _label(links: DataFrame, is_contracted: bool = False) -> DataFrame:
     if borders.isEmpty():
         return labels
     deeper = _label(borders, is_contracted=True).toDF("label", "deeper")
-    merged = salted_join(labels, deeper, "label", "left")
+    merged = balanced_join(labels, deeper, "label", "left")
     return written(merged.select("id", F.coalesce("deeper", "label").alias("label")))

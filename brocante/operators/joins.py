@@ -109,6 +109,12 @@ def salted_join(
     return hot.scatter(rows, key).join(hot.copy(lookup, key), hot.join_key(key), how).drop(SALT)
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `salted_join` of stored rows that splits every key beyond its `fair_share`."""
+    hot = HotKeys.find(rows, [key], fair_share(rows.sparkSession, rows.count()))
+    return salted_join(rows, lookup, key, how, hot)
+
+
 def expanding_join(
     rows: DataFrame, others: DataFrame, key: Sequence[str], min_rows: int
 ) -> DataFrame:
