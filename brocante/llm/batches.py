@@ -94,8 +94,10 @@ def map_groups(rows: DataFrame, key: Sequence[str], work: Work, schema: str) ->
 
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its tasks and would keep their peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # Arrow trims only the pool that is in use, and NumPy allocates from the system's.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

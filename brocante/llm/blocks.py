@@ -18,14 +18,16 @@ _ESCAPE = (1 << 24) - 1
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long columns. Each byte of each column is coded with its own statistics."""
-    values = np.asarray(columns, np.int64)
-    codes = np.minimum(values.view(np.uint64), _ESCAPE).astype("<u4", order="C")
-    planes = codes.view(np.uint8).reshape(*values.shape, 4).transpose(0, 2, 1)[:, :3]
-    parts = [plane.tobytes() for column in planes.copy() for plane in column]
-    parts.append(values[codes == _ESCAPE].tobytes())
+    parts, escaped = [], []
+    for column in columns:
+        values = column.astype("<i8", copy=False)
+        codes = np.minimum(values.view("<u8"), _ESCAPE)
+        parts += [codes.view(np.uint8)[byte::8].copy() for byte in range(3)]
+        escaped.append(values[codes == _ESCAPE].tobytes())
+    parts.append(b"".join(escaped))
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
     coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
-    return b"".join([np.array(values.shape, "<i4").tobytes(), *coded, stream.flush()])
+    return b"".join([np.array([len(columns), len(columns[0])], "<i4").tobytes(), *coded, stream.flush()])
 
 
 def unpack(blocks: Sequence[bytes]) -> np.ndarray:

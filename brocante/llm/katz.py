@@ -14,15 +14,17 @@ Tokens are the runs of anything but ASCII white space, with A to Z in lower case
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brocante.llm import trigrams
@@ -33,86 +35,116 @@ from brocante.llm.trigrams import GRAM, GRAM_SCHEMA, MAX_DISCOUNTED, Discounts,
 from brocante.operators.joins import HotKeys, salted_join, stack
 from brocante.scratch import passing_tables, scratch_folder, written
 from brocante.session import freeing_shuffles
+from brocante.sources import files
+from brocante.sources.snapshots import write_snapshot
 
 # Tasks get a list of this many frequent words. All other words are found by joins.
 LISTED_WORDS = 500_000
-# A shard holds about this many training tokens; a task scores twice as many at a time.
+# A shard holds about this many training tokens; a task scores half as many again at a time.
 SHARD_TOKENS = 500_000
-MIN_SHARDS, SHARDS_PER_BUCKET = 256, 8
+# The number of shards bounds that of the hot contexts, which are broadcast.
+MIN_SHARDS, MAX_SHARDS = 256, 800_000
+SHARDS_PER_BUCKET = 8
 
-_CHUNK_BYTES = 5 << 20
+_CHUNK_BYTES = 4 << 20
 _IMPORT_KEY = ["order", "previous", "word"]
-_TABLES = "array<struct<places binary, logarithms binary>>"
+_WEIGHTS = "array<struct<places binary, logarithms binary>>"
+_SHARD_SCHEMA = f"shard int, counts binary, probabilities {_WEIGHTS}, backoffs {_WEIGHTS}"
 
 
 @dataclass(frozen=True)
+class WordTotals:
+    """The training ``tokens``, how many are ``distinct``, and the ``spectrum`` of the rare ones."""
+
+    tokens: int
+    distinct: int
+    spectrum: Sequence[tuple[int, int]]
+
+    @property
+    def discounts(self) -> Discounts:
+        return Discounts.good_turing(dict(self.spectrum))
+
+    @property
+    def denominator(self) -> int:
+        """What a word's discounted count is divided by."""
+        return self.tokens + (not self._spared)
+
+    @property
+    def unknown(self) -> float:
+        """The probability of the unknown word."""
+        return (self._spared or 1) / self.denominator
+
+    @property
+    def _spared(self) -> float:
+        return float(sum(number * (count - self.discounts.kept(count)) for count, number in self.spectrum))
+
+
 class KatzModel:
-    """A fitted model. Its tables are on shared storage and last as long as the application.
-
-    Attributes:
-        train_tokens: The tokens that it was counted from.
-        vocabulary: How many of them differ.
-        shards: Per ``shard``, the packed ``counts``, ``probabilities`` and ``backoffs``.
-        common: By order, the probability ``p`` of words and of the n-grams of hot contexts.
-        hot_backoffs: By order, the ``backoff`` weights of those contexts, at most one per shard.
-    """
+    """The model that `fit_katz` has stored in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, files.qualified(spark, folder)
+        facts = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        self.totals = WordTotals(**facts["totals"])
+        self.layout = _read_layout(spark, folder, facts["shards"])
 
-    train_tokens: int
-    vocabulary: int
-    layout: Layout
-    discounts: Mapping[int, Discounts]
-    word_total: int
-    unknown: float
-    shards: DataFrame
-    common: Mapping[int, DataFrame]
-    hot_backoffs: Mapping[int, DataFrame]
+    def shards(self) -> DataFrame:
+        """Per ``shard``, the packed ``counts``, ``probabilities`` and ``backoffs``, in their buckets."""
+        with _passing_name(self._spark) as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({_SHARD_SCHEMA}) USING parquet "
+                f"CLUSTERED BY (shard) INTO {_buckets(self.layout)} BUCKETS LOCATION {{folder}}",
+                folder=f"{self._folder}/shards",
+            )
+            return self._spark.table(name)
+
+    def common(self, order: int) -> DataFrame:
+        """The probability ``p`` of each word, with its ``count``, or of each n-gram of a hot context."""
+        return self._spark.read.parquet(f"{self._folder}/common_{order}")
+
+    def hot_backoffs(self, order: int) -> DataFrame:
+        """The ``backoff`` weight of each hot context."""
+        return self._spark.read.parquet(f"{self._folder}/contexts_{order}").drop("total")
 
 
 def fit_katz(
-    documents: DataFrame, min_shards: int = MIN_SHARDS, listed_words: int = LISTED_WORDS
+    documents: DataFrame, folder: str | None = None, min_shards: int = MIN_SHARDS, listed_words: int = LISTED_WORDS
 ) -> KatzModel:
     """Count every row's whole ``text``, a null one as empty. Without rows, all words are unknown.
 
-    The two parameters decide where n-grams are kept, and never change a probability.
+    The model is stored in a new ``folder``, by default in one that lasts as long as the application.
+    The other two parameters decide where n-grams are kept, and never change a probability.
     """
     spark = documents.sparkSession
+    folder = files.qualified(spark, folder or scratch_folder(spark))
     with freeing_shuffles(spark), small_batches(spark), passing_tables(spark) as kept_for_now:
         schema = "is_context boolean, key bigint, count bigint"
         tallies = map_texts(documents, trigrams.count_words, schema, chunk_bytes=_CHUNK_BYTES)
-        tallies = kept_for_now(tallies.groupBy("is_context", "key").agg(F.sum("count").alias("count")))
-        words = tallies.where(~F.col("is_context")).select("key", "count")
-        classes = words.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2)))
-        spectrum = sorted(classes.agg(F.count("*"), F.sum("count")).collect())
-        discounts = {1: Discounts.good_turing({count: number for count, number, _ in spectrum})}
-        tokens = sum(mass for _, _, mass in spectrum)
-        kept = sum(mass * discounts[1].kept(count) / count for count, _, mass in spectrum)
-        word_total = tokens + int(tokens == kept)
-
-        shard_count = max(min_shards, math.ceil(tokens / SHARD_TOKENS))
-        layout = _layout(tallies, tokens, shard_count, listed_words)
+        tallies = kept_for_now(_totals(tallies, "is_context", "key"))
+        words = tallies.where(~F.col("is_context")).drop("is_context")
+        totals = _word_totals(words)
+        shards = min(max(min_shards, math.ceil(totals.tokens / SHARD_TOKENS)), MAX_SHARDS)
+        hot = tallies.where(F.col("is_context") & (F.col("count") > totals.tokens / shards))
+        _saved(hot.select("key"), f"{folder}/hot")
+        _saved(_most_frequent(words, listed_words), f"{folder}/listed")
+        layout = _read_layout(spark, folder, shards)
+
         counted = kept_for_now(_count_shards(documents, layout))
-        discounts |= _higher_discounts(counted, sums := written(_common_counts(counted)))
-        unigrams = _coded(words, layout).withColumn("p", _kept(discounts[1]) / word_total)
-        common, hot_backoffs = {1: written(unigrams)}, {}
+        sums = kept_for_now(_common_counts(counted))
+        discounts = {1: totals.discounts} | _higher_discounts(counted, sums)
+        unigrams = _coded(words, layout).withColumn("p", _kept(discounts[1]) / totals.denominator)
+        common = {1: _saved(unigrams, f"{folder}/common_1")}
         for order in (2, 3):
             level = sums.where(F.col("order") == order).withColumn("kept", _kept(discounts[order]))
-            common[order], hot_backoffs[order] = _normalise(level, common[order - 1], order)
-        weigh = partial(trigrams.weigh_shards, layout, discounts, word_total)
-        buckets = math.ceil(shard_count / SHARDS_PER_BUCKET)
-        schema = f"shard int, counts binary, probabilities {_TABLES}, backoffs {_TABLES}"
-        complete = _with_imports(counted, kept_for_now(_imports(counted, common)), buckets)
-        shards = _bucketed(map_batches(complete, weigh, schema), buckets)
-    return KatzModel(
-        train_tokens=tokens,
-        vocabulary=sum(number for _, number, _ in spectrum),
-        layout=layout,
-        discounts=discounts,
-        word_total=word_total,
-        unknown=1 - float(kept) / word_total,
-        shards=shards,
-        common=common,
-        hot_backoffs=hot_backoffs,
-    )
+            common[order] = _normalise(level, common[order - 1], order, folder)
+
+        weigh = partial(trigrams.weigh_shards, layout, discounts, totals.denominator)
+        complete = _with_imports(counted, kept_for_now(_imports(counted, common)), _buckets(layout))
+        with _passing_name(spark) as name:
+            writer = map_batches(complete, weigh, _SHARD_SCHEMA).write.bucketBy(_buckets(layout), "shard")
+            writer.saveAsTable(name, "parquet", path=f"{folder}/shards")
+    files.write_text(spark, f"{folder}/model.json", json.dumps({"totals": asdict(totals), "shards": shards}))
+    return KatzModel(spark, folder)
 
 
 def katz_scores(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -126,13 +158,13 @@ def katz_scores(documents: DataFrame, model: KatzModel) -> DataFrame:
     dealt = map_texts(texts, deal, BLOCK_SCHEMA, "doc_id", chunk_bytes=_CHUNK_BYTES)
     so_far = Window.partitionBy("shard").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
     bundles = (
-        dealt.repartition(math.ceil(model.layout.shards / SHARDS_PER_BUCKET), "shard")
-        .withColumn("bundle", F.floor(F.sum("size").over(so_far) / (2 * SHARD_TOKENS)))
+        dealt.repartition(_buckets(model.layout), "shard")
+        .withColumn("bundle", F.floor(F.sum("size").over(so_far) / (1.5 * SHARD_TOKENS)))
         .groupBy("shard", "bundle")
         .agg(F.collect_list("block").alias("blocks"))
-        .join(model.shards.hint("merge"), "shard", "left")
+        .join(model.shards().hint("merge"), "shard", "left")
     )
-    score = partial(trigrams.score_shards, model.layout, model.discounts[1], model.word_total)
+    score = partial(trigrams.score_shards, model.layout, model.totals.discounts, model.totals.denominator)
     parts = map_batches(bundles, score, f"doc_id bigint, {GRAM_SCHEMA}, n_tokens bigint, score double")
     with freeing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         parts = written(_totals(parts, "doc_id", *GRAM))
@@ -147,7 +179,7 @@ def unigram_scores(documents: DataFrame, model: KatzModel, pseudo_count: float =
     ``base_score`` is the decimal log-probability under the word counts alone, each raised by
     ``pseudo_count``, and ``n_known`` the number of tokens that the model has seen.
     """
-    layout, total = model.layout, model.train_tokens + pseudo_count * (model.vocabulary + 1)
+    layout, total = model.layout, model.totals.tokens + pseudo_count * (model.totals.distinct + 1)
 
     def score_listed(texts: pa.Array) -> Columns:
         sizes, stream, places = trigrams.tokenise(texts)
@@ -166,7 +198,7 @@ def unigram_scores(documents: DataFrame, model: KatzModel, pseudo_count: float =
     with small_batches(documents.sparkSession):
         parts = written(texts.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
     others = parts.select("doc_id", F.explode("others").alias("word"))
-    others = salted_join(others, model.common[1], "word", "left").select(
+    others = salted_join(others, model.common(1), "word", "left").select(
         "doc_id",
         F.col("count").isNotNull().cast("bigint").alias("n_known"),
         F.log10((F.zeroifnull("count") + pseudo_count) / total).alias("base_score"),
@@ -174,18 +206,26 @@ def unigram_scores(documents: DataFrame, model: KatzModel, pseudo_count: float =
     return _totals(stack(parts.drop("others"), others), "doc_id")
 
 
-def _layout(tallies: DataFrame, tokens: int, shards: int, listed_words: int) -> Layout:
-    """A context is hot if it would fill a shard, so each length has fewer of them than shards."""
-    hot = tallies.where(F.col("is_context") & (F.col("count") > tokens / shards)).toArrow()
-    words = tallies.where(~F.col("is_context"))
+def _word_totals(words: DataFrame) -> WordTotals:
+    classes = words.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("count_class"))
+    rows = sorted(classes.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect())
+    spectrum = [(row.count_class, row.words) for row in rows if row.count_class <= MAX_DISCOUNTED + 1]
+    return WordTotals(sum(row.tokens for row in rows), sum(row.words for row in rows), spectrum)
+
+
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
     # There are fewer different counts than the square root of twice the tokens.
     histogram = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     counts, numbers = np.array(histogram, np.int64).reshape(-1, 2).T
-    too_rare = counts[numbers.cumsum() > listed_words].max(initial=0)
-    table = words.where(F.col("count") > int(too_rare)).toArrow()
-    table = table.sort_by([("count", "descending"), ("key", "ascending")])
-    listed = np.append(trigrams.START, table["key"].to_numpy()), np.append(0, table["count"].to_numpy())
-    return Layout(tallies.sparkSession.sparkContext.broadcast(listed), hot["key"].to_numpy(), shards)
+    return words.where(F.col("count") > int(counts[numbers.cumsum() > most].max(initial=0)))
+
+
+def _read_layout(spark: SparkSession, folder: str, shards: int) -> Layout:
+    listed = spark.read.schema("key bigint, count bigint").parquet(f"{folder}/listed").toArrow()
+    listed = listed.sort_by([("count", "descending"), ("key", "ascending")])
+    columns = np.append(trigrams.START, listed["key"].to_numpy()), np.append(0, listed["count"].to_numpy())
+    hot = spark.read.schema("key bigint").parquet(f"{folder}/hot").toArrow()
+    return Layout(spark.sparkContext.broadcast(columns), hot["key"].to_numpy(), shards)
 
 
 def _coded(words: DataFrame, layout: Layout) -> DataFrame:
@@ -222,20 +262,18 @@ def _higher_discounts(counted: DataFrame, common: DataFrame) -> dict[int, Discou
     }
 
 
-def _normalise(level: DataFrame, lower: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
-    """The probabilities and the backoff weights of one order's common n-grams.
+def _normalise(level: DataFrame, lower: DataFrame, order: int, folder: str) -> DataFrame:
+    """Store the backoff weights and the probabilities of one order's common n-grams; return the latter.
 
     A shorter n-gram has at most one partner per hot context, so no key of these joins is large.
     """
     context, shorter = list(GRAM[-order:-1]), list(GRAM[1 - order :])
     total = F.sum("count") + (F.sum("count") == F.sum("kept")).cast("int")
-    contexts = written(
-        level.join(lower.select(*shorter, "p"), shorter)
-        .groupBy(*context)
-        .agg(total.alias("total"), trigrams.backoff_weight(total, F.sum("kept"), F.sum("p")).alias("backoff"))
-    )
+    backoff = trigrams.backoff_weight(total, F.sum("kept"), F.sum("p"))
+    contexts = level.join(lower.select(*shorter, "p"), shorter).groupBy(*context)
+    contexts = _saved(contexts.agg(total.alias("total"), backoff.alias("backoff")), f"{folder}/contexts_{order}")
     chance = (F.col("kept") / F.col("total")).alias("p")
-    return level.join(F.broadcast(contexts), context).select(*GRAM[-order:], chance), contexts.drop("total")
+    return _saved(level.join(F.broadcast(contexts), context).select(*GRAM[-order:], chance), f"{folder}/common_{order}")
 
 
 def _imports(counted: DataFrame, common: Mapping[int, DataFrame]) -> DataFrame:
@@ -257,25 +295,34 @@ def _with_imports(counted: DataFrame, imports: DataFrame, buckets: int) -> DataF
 
 def _finish(trigram_rows: DataFrame, model: KatzModel) -> DataFrame:
     """Add ``p``, the rest of Katz's recursion for trigrams that their shard has left open."""
-    rows, chance = trigram_rows, F.lit(model.unknown)
+    rows, chance = trigram_rows, F.lit(model.totals.unknown)
     for order in (1, 2, 3):
         key = list(GRAM[-order:])
-        seen = model.common[order].select(*key, F.col("p").alias("seen"))
+        seen = model.common(order).select(*key, F.col("p").alias("seen"))
         rows = salted_join(rows, seen, key, "left", HotKeys.find(trigram_rows, key))
         if order > 1:
-            rows = rows.join(F.broadcast(model.hot_backoffs[order]), key[:-1], "left")
+            rows = rows.join(F.broadcast(model.hot_backoffs(order)), key[:-1], "left")
             chance = F.coalesce("backoff", F.lit(1.0)) * F.col("p")
         rows = rows.withColumn("p", F.coalesce("seen", chance)).drop("seen", "backoff")
     return rows
 
 
-def _bucketed(shards: DataFrame, buckets: int) -> DataFrame:
-    """Store rows bucketed by shard. The catalog forgets the table, but the plan keeps its layout."""
-    spark, name = shards.sparkSession, f"katz_{uuid.uuid4().hex}"
-    shards.write.bucketBy(buckets, "shard").saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Buckets need a table of the catalog. Dropping it keeps its files, and plans keep its layout."""
+    name = f"katz_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    return write_snapshot(rows, path, mode="error")
+
+
+def _buckets(layout: Layout) -> int:
+    return math.ceil(layout.shards / SHARDS_PER_BUCKET)
 
 
 def _kept(discounts: Discounts) -> Column:

@@ -110,7 +110,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         is_test,
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 
 from brocante.llm import blocks
-from brocante.llm.arrays import Lookup, list_column, owners_of, ranges, row_hashes, runs, scramble, starts_of
+from brocante.llm.arrays import Lookup, list_column, ranges, row_hashes, runs, starts_of
 from brocante.llm.batches import Columns, each_row
 from brocante.llm.words import Words
 
@@ -34,6 +35,8 @@ MAX_DISCOUNTED = 5
 # Every word's hash is made negative, which tells it from the code of a listed word.
 START, END = -1, -2
 _NEGATIVE = np.int64(-1 << 63)
+# One context in this many is looked at to find the hot ones.
+_PROBE_STEP = 101
 # A task sums the scores of its shards by document, until it holds this many documents.
 _DOCUMENTS_HELD = 500_000
 
@@ -75,7 +78,7 @@ class Layout:
     """How words are coded and trigrams are dealt to shards.
 
     The most frequent words are listed, `START` first, and their code is their place in the list.
-    Any other word's code is its hash.
+    Any other word's code is its hash. ``listed`` holds the hashes and the counts of the list.
     """
 
     def __init__(self, listed: Broadcast, hot_contexts: np.ndarray, shards: int) -> None:
@@ -105,8 +108,9 @@ class Layout:
     def deal(self, columns: Sequence[np.ndarray], spread: np.ndarray) -> Columns:
         """Blocks of `trigrams` and further columns. At depth 3, ``spread`` helps draw the shard."""
         earlier, previous, _, depth = columns[:4]
-        keys = row_hashes(previous, earlier * (depth > 1), spread * (depth > 2))
-        return blocks.by_shard(scramble(keys).view(np.uint64) % np.uint64(self.shards), columns)
+        # Codes run from the most frequent word on, so they deal the heaviest ones out in turn.
+        keys = np.where(depth == 1, previous, row_hashes(previous, earlier, spread * (depth > 2)))
+        return blocks.by_shard(keys.view(np.uint64) % np.uint64(self.shards), columns)
 
 
 def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,31 +123,36 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The count of each token, and of each context that is frequent enough in a chunk to be hot."""
+    """The count of each token, and an estimate of each context's, which only decides what is hot."""
     for chunk in chunks:
         _, stream, places = tokenise(chunk["text"])
-        keys, counts = np.unique(stream[places], return_counts=True)
-        yield {"is_context": np.zeros(len(keys), bool), "key": keys, "count": counts}
-        for contexts in (stream[places - 1], row_hashes(stream[places - 2], stream[places - 1])):
-            keys, counts = np.unique(contexts, return_counts=True)
-            often = counts > max(len(places) / 100_000, 1)
-            yield {"is_context": often[often], "key": keys[often], "count": counts[often]}
+        earlier, previous = (stream[places[::_PROBE_STEP] - back] for back in (2, 1))
+        contexts = np.append(previous, row_hashes(earlier, previous))
+        for is_context, keys, weight in ((False, stream[places], 1), (True, contexts, _PROBE_STEP)):
+            keys, counts = np.unique(keys, return_counts=True)
+            yield {"is_context": np.full(len(keys), is_context), "key": keys, "count": weight * counts}
 
 
 def deal_counts(layout: Layout, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Blocks of each chunk's trigrams with their counts."""
-    for chunk in chunks:
+
+    def deal(chunk: pa.RecordBatch) -> Columns:
         sizes, columns = layout.trigrams(chunk["text"])
-        columns = _merged(*columns, np.ones(sizes.sum(), np.int32))
-        yield layout.deal(columns, spread=columns[2])
+        columns = _merged(*columns, np.ones(sizes.sum(), np.int8))
+        return layout.deal(columns, spread=columns[2])
+
+    return map(deal, chunks)
 
 
 def deal_tokens(layout: Layout, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Blocks of each chunk's trigrams with their documents."""
-    for chunk in chunks:
+
+    def deal(chunk: pa.RecordBatch) -> Columns:
         sizes, columns = layout.trigrams(chunk["text"])
-        ids = chunk["doc_id"].to_numpy().astype(np.int64)[owners_of(sizes)]
-        yield layout.deal([*columns, ids], spread=ids)
+        ids = np.repeat(chunk["doc_id"].to_numpy().astype(np.int64), sizes)
+        return layout.deal([*columns, ids], spread=ids)
+
+    return map(deal, chunks)
 
 
 def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -177,28 +186,32 @@ def weigh_shards(
     Both are listed in the order in which their n-grams and contexts first occur in the counts.
     """
     listed = discounts[1].kept(layout.listed_counts) / tokens
-    for row in each_row(batches):
-        *grams, depth, counts = blocks.unpack([row["counts"].as_py()])
-        *key, chances = [field.to_numpy() for field in row["imports"].values.flatten()]
-        imported = Lookup(row_hashes(*key), chances, np.nan)
-        word, unlisted = grams[2], grams[2] < 0
-        lower = listed[word * ~unlisted]
-        lower[unlisted] = imported[_common_key(1, 0, word[unlisted])]
-        probabilities, backoffs = [], []
-        for order in (2, 3):
-            ids, firsts = _groups(*grams[-order:])
-            words, own = [column[firsts] for column in grams[-order:]], depth[firsts] < order
-            sums = np.bincount(ids, counts).astype(np.int64)
-            kept, context = discounts[order].kept(sums), _numbered(row_hashes(*words[:-1]))
-            total, all_kept, covered = (np.bincount(context, part) for part in (sums, kept, lower[firsts]))
-            total = total + (total == all_kept)
-            chances = kept / total[context]
-            chances[~own] = imported[_common_key(order, words[-2][~own], words[-1][~own])]
-            probabilities.append(_stored(chances))
-            backoffs.append(_stored(backoff_weight(total, all_kept, covered)))
-            lower = chances[ids]
-        given = {name: [row[name].as_py()] for name in ("shard", "counts")}
-        yield given | {"probabilities": [probabilities], "backoffs": [backoffs]}
+    return map(partial(_weigh_shard, listed, discounts), each_row(batches))
+
+
+def _weigh_shard(listed: np.ndarray, discounts: Mapping[int, Discounts], row: pa.StructScalar) -> Columns:
+    *grams, depth, counts = blocks.unpack([row["counts"].as_py()])
+    *key, common_chances = [field.to_numpy() for field in row["imports"].values.flatten()]
+    imported, probabilities, backoffs = Lookup(row_hashes(*key), common_chances, np.nan), [], []
+
+    def weigh(order: int, lower: np.ndarray) -> np.ndarray:
+        """Store an order's tables. Takes each trigram's probability under the order below; gives its own."""
+        ids, firsts = _groups(*grams[-order:])
+        context, sums = _numbered(row_hashes(*grams[-order:-1])[firsts]), np.bincount(ids, counts).astype(np.int64)
+        kept = discounts[order].kept(sums)
+        total, all_kept, covered = (np.bincount(context, part) for part in (sums, kept, lower[firsts]))
+        total = total + (total == all_kept)
+        chances, is_common = kept / total[context], depth[firsts] >= order
+        chances[is_common] = imported[_common_key(order, *[column[firsts[is_common]] for column in grams[1:]])]
+        probabilities.append(_stored(chances))
+        backoffs.append(_stored(backoff_weight(total, all_kept, covered)))
+        return chances[ids]
+
+    of_words, unlisted = listed[np.maximum(grams[2], 0)], grams[2] < 0
+    of_words[unlisted] = imported[_common_key(1, 0, grams[2][unlisted])]
+    weigh(3, weigh(2, of_words))
+    given = {name: [row[name].as_py()] for name in ("shard", "counts")}
+    return given | {"probabilities": [probabilities], "backoffs": [backoffs]}
 
 
 def score_shards(
@@ -211,19 +224,20 @@ def score_shards(
     listed = np.log10(np.append(np.nan, discounts.kept(layout.listed_counts[1:]) / tokens))
     sums = [np.zeros(0, np.int64)] * 3
     for row in each_row(batches):
-        *grams, depth, ids = blocks.unpack(row["blocks"].as_py())
-        log_p, is_open = _Shard(row, listed).evaluate(grams, depth)
-        once = np.ones(is_open.sum())
-        yield _scores(ids[is_open], once, 0 * once, [column[is_open] for column in grams])
-        ids, *figures = map(np.append, sums, (ids, ~is_open, log_p))
-        document, firsts = _groups(ids)
-        sums = [ids[firsts], *[np.bincount(document, figure) for figure in figures]]
-        if len(firsts) > _DOCUMENTS_HELD:
+        more, open_trigrams = _Shard(row, listed).score(row["blocks"].as_py())
+        yield open_trigrams
+        sums = _by_document(*map(np.append, sums, more))
+        if len(sums[0]) > _DOCUMENTS_HELD:
             yield _scores(*sums)
             sums = [column[:0] for column in sums]
     yield _scores(*sums)
 
 
+def _by_document(ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    document, distinct = pd.factorize(ids, size_hint=len(ids) // 3)
+    return [distinct, *[np.bincount(document, figure) for figure in figures]]
+
+
 def _scores(ids: np.ndarray, tokens: np.ndarray, score: np.ndarray, grams: Sequence[np.ndarray] = ()) -> Columns:
     return {"doc_id": ids, **dict(zip(GRAM, grams or [0 * ids] * 3)), "n_tokens": tokens, "score": score}
 
@@ -233,9 +247,17 @@ class _Shard:
 
     def __init__(self, row: pa.StructScalar, listed: np.ndarray) -> None:
         self._row, self._listed = row, listed
-        self._grams = blocks.unpack([row["counts"].as_py()])[:3] if row["counts"].is_valid else None
+        self._grams = blocks.unpack([row["counts"].as_py()])[:3].copy() if row["counts"].is_valid else None
+
+    def score(self, token_blocks: Sequence[bytes]) -> tuple[list[np.ndarray], Columns]:
+        """The settled tokens and the score of each document, and the trigrams that stay open."""
+        *grams, depth, ids = blocks.unpack(token_blocks)
+        log_p, is_open = self._evaluate(grams, depth)
+        once = np.ones(is_open.sum())
+        open_trigrams = _scores(ids[is_open], once, 0 * once, [column[is_open] for column in grams])
+        return _by_document(ids, ~is_open, log_p), open_trigrams
 
-    def evaluate(self, grams: Sequence[np.ndarray], depth: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _evaluate(self, grams: Sequence[np.ndarray], depth: np.ndarray) -> tuple[np.ndarray, ...]:
         """Katz's recursion as far as the shard can take it, and for which tokens it is open."""
         order = len(grams)
         if order == 1:
@@ -247,7 +269,7 @@ class _Shard:
         log_p[is_open] = 0
         if len(unseen):
             grams = [column[unseen] for column in grams]
-            lower, is_open[unseen] = self.evaluate(grams[1:], depth[unseen])
+            lower, is_open[unseen] = self._evaluate(grams[1:], depth[unseen])
             log_p[unseen] = self._find("backoffs", order, grams[:-1], 0.0) + lower
         return log_p, is_open
 
@@ -263,16 +285,16 @@ class _Shard:
 
 def _merged(*columns: np.ndarray) -> list[np.ndarray]:
     """Counted trigrams sorted by the low bits of their codes, with equal neighbours summed."""
-    earlier, previous, word = (column & (1 << 21) - 1 for column in columns[:3])
-    order = np.argsort(previous << 42 | earlier << 21 | word)
-    *keys, counts = [column[order] for column in columns]
-    starts, _ = runs(*keys[:3])
-    return [*[column[starts] for column in keys], np.diff(np.append(0, counts.cumsum())[starts], append=counts.sum())]
+    (earlier, previous, word, depth, counts), low = columns, (1 << 21) - 1
+    order = np.argsort((previous & low) << 42 | (earlier & low) << 21 | word & low)
+    starts, sizes = runs(earlier[order], previous[order], word[order])
+    firsts, sums = order[starts], np.diff(counts[order].cumsum()[starts + sizes - 1], prepend=0)
+    return [earlier[firsts], previous[firsts], word[firsts], depth[firsts].astype(np.int8), sums]
 
 
 def _numbered(keys: np.ndarray) -> np.ndarray:
     """For each key, how many different ones come before its first occurrence."""
-    return pd.factorize(keys)[0]
+    return pd.factorize(keys, size_hint=len(keys) // 2)[0]
 
 
 def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

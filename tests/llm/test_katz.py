@@ -10,7 +10,7 @@ import pytest
 from brocante.llm import katz, queries
 from brocante.llm.trigrams import Discounts
 from brocante.sources.tables import read_table
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, plan_of, prose, words_of
 
 
 def trigrams_of(text):
@@ -63,17 +63,19 @@ def test_good_turing_discounts_of_a_worked_example():
 
 @pytest.mark.parametrize(("min_shards", "listed_words"), [(1, 10**6), (90, 40)])
 def test_scores_equal_the_dictionary_version_wherever_ngrams_are_kept(
-    spark, eager_salting, monkeypatch, min_shards, listed_words
+    spark, eager_salting, monkeypatch, tmp_path, min_shards, listed_words
 ):
     monkeypatch.setattr(katz, "SHARD_TOKENS", 20_000)
-    model = katz.fit_katz(documents(spark, enumerate(TRAINING)), min_shards, listed_words)
+    katz.fit_katz(documents(spark, enumerate(TRAINING)), f"{tmp_path}/a model", min_shards, listed_words)
+    model = katz.KatzModel(spark, f"{tmp_path}/a model")
+    assert "Exchange" not in plan_of(model.shards().groupBy("shard").count()) and not spark.catalog.listTables()
     texts = {number * 10**9 - 5: text for number, text in enumerate(TRAINING + UNSEEN)}
     found = katz.katz_scores(documents(spark, texts.items()), model).collect()
     chance, _ = plain_model(TRAINING)
     assert {row.doc_id: row.n_tokens for row in found} == {n: len(words_of(t)) + 1 for n, t in texts.items()}
     expected = {number: log_chance(chance, text) for number, text in texts.items()}
     assert {row.doc_id: row.score for row in found} == pytest.approx(expected, rel=1e-10)
-    assert model.common[3].isEmpty() == (min_shards == 1)
+    assert model.common(3).isEmpty() == (min_shards == 1)
 
 
 @pytest.mark.parametrize("context", [(), (b"w1",), (b"so", b"so"), (b"the", b"of"), (b"new", b"w2")])
