@@ -27,7 +27,7 @@ from brocante.llm.arrays import list_column, runs, scramble, tally
 from brocante.llm.batches import Columns, Work, map_groups, map_texts, small_batches, text_function
 from brocante.llm.prefixes import list_links, merge_components
 from brocante.llm.words import Words, shingles
-from brocante.operators.joins import HEAVY_KEY_ROWS, HotKeys, broadcast_if_small, salted_join
+from brocante.operators.joins import HEAVY_KEY_ROWS, HotKeys, balanced_join, broadcast_if_small, salted_join
 from brocante.scratch import written
 from brocante.session import freeing_shuffles
 
@@ -83,7 +83,7 @@ class JaccardJoin:
             missed = written(_join_tiles(*self._strays(found, crowded), merge, schema))
             if not missed.isEmpty():
                 found = _components(found.toDF("dst", "src").unionByName(missed))
-        placed = salted_join(self.members, found.toDF("representative", "component"), "representative", "left")
+        placed = balanced_join(self.members, found.toDF("representative", "component"), "representative", "left")
         component = F.coalesce("component", "representative").alias("component_id")
         return placed.select("doc_id", "n_shingles", component)
 
@@ -202,7 +202,7 @@ def _fold_copies(texts: DataFrame, width: int) -> DataFrame:
         )
     )
     firsts = written(summaries.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    return salted_join(summaries, firsts, "digest", "left").select(
+    return balanced_join(summaries, firsts, "digest", "left").select(
         "doc_id",
         "n_rows",
         "n_shingles",
