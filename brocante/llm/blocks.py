@@ -17,30 +17,40 @@ _ESCAPE = (1 << 24) - 1
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress equally long columns. Each byte of each column is coded with its own statistics."""
-    parts, escaped = [], []
+    """Compress equally long columns. Each byte of each column is coded with its own statistics.
+
+    A column that never falls is stored as its steps.
+    """
+    parts, escaped, rising = [], [], []
     for column in columns:
         values = column.astype("<i8", copy=False)
+        rising.append((values[1:] >= values[:-1]).all())
+        if rising[-1]:
+            values = np.diff(values, prepend=0)
         codes = np.minimum(values.view("<u8"), _ESCAPE)
         parts += [codes.view(np.uint8)[byte::8].copy() for byte in range(3)]
         escaped.append(values[codes == _ESCAPE].tobytes())
     parts.append(b"".join(escaped))
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
     coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
-    return b"".join([np.array([len(columns), len(columns[0])], "<i4").tobytes(), *coded, stream.flush()])
+    header = np.array([len(columns), len(columns[0]), (1 << np.flatnonzero(rising)).sum()], "<i4")
+    return b"".join([header.tobytes(), *coded, stream.flush()])
 
 
 def unpack(blocks: Sequence[bytes]) -> np.ndarray:
     """The columns of some blocks, one block after the other."""
-    shapes = [np.frombuffer(block, "<i4", 2).tolist() for block in blocks]
-    values, start = np.zeros((shapes[0][0], sum(length for _, length in shapes)), "<i8"), 0
-    for block, (width, length) in zip(blocks, shapes):
-        data = np.frombuffer(zstandard.decompress(block[8:]), np.uint8)
+    headers = [np.frombuffer(block, "<i4", 3).tolist() for block in blocks]
+    values, start = np.zeros((headers[0][0], sum(length for _, length, _ in headers)), "<i8"), 0
+    for block, (width, length, rising) in zip(blocks, headers):
+        data = np.frombuffer(zstandard.decompress(block[12:]), np.uint8)
         planes, escaped = np.split(data, [3 * width * length])
         part, start = values[:, start : start + length], start + length
         for byte in range(3):
             part.view(np.uint8)[:, byte::8] = planes.reshape(width, 3, length)[:, byte]
         part[part == _ESCAPE] = escaped.view("<i8")
+        for number, column in enumerate(part):
+            if rising >> number & 1:
+                column.cumsum(out=column)
     return values
 
 

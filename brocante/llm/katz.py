@@ -36,7 +36,6 @@ from brocante.operators.joins import HotKeys, salted_join, stack
 from brocante.scratch import passing_tables, scratch_folder, written
 from brocante.session import freeing_shuffles
 from brocante.sources import files
-from brocante.sources.snapshots import write_snapshot
 
 # Tasks get a list of this many frequent words. All other words are found by joins.
 LISTED_WORDS = 500_000
@@ -318,7 +317,8 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 def _saved(rows: DataFrame, path: str) -> DataFrame:
-    return write_snapshot(rows, path, mode="error")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _buckets(layout: Layout) -> int:
