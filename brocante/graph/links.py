@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import fan_out
@@ -40,6 +40,17 @@ def event_links(events: DataFrame) -> DataFrame:
     return undirected(events.select(partners.alias("src"), F.col("product_id").alias("dst")))
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Two rows (``id``, ``neighbor``) per link."""
+    src, dst = F.col("src"), F.col("dst")
+    return links.select(fan_out({"id": src, "neighbor": dst}, {"id": dst, "neighbor": src}))
+
+
+def vertices_of(links: DataFrame) -> DataFrame:
+    """Each ``id`` of some `undirected` links, and its ``degree``, for which self-links do not count."""
+    return both_ways(links).groupBy("id").agg(F.count_if(F.col("id") != F.col("neighbor")).alias("degree"))
+
+
 @dataclass(frozen=True)
 class Arcs:
     """Cached (``id``, ``neighbor``) rows. Those of a hub are split over many partitions."""
@@ -85,6 +96,12 @@ def from_neighbors(value: Column) -> Column:
     return F.when(~is_own(), value)
 
 
+def partitions_for(spark: SparkSession, count: int, most: int) -> int:
+    """Over how many partitions to spread ``count`` links, so that each holds at ``most`` so many."""
+    busy_cores = min(count // MIN_LINKS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(count / most))
+
+
 @contextmanager
 def planned_for(links: DataFrame) -> Iterator[int]:
     """Set the session up, for the length of a block, to iterate over stored links; give their number.
@@ -94,10 +111,7 @@ def planned_for(links: DataFrame) -> Iterator[int]:
     There is then nothing to adapt or to broadcast, and every step can run the same compiled code.
     """
     spark, count = links.sparkSession, links.count()
-    partitions = max(
-        min(count // MIN_LINKS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism),
-        math.ceil(count / MAX_LINKS_PER_PARTITION),
-    )
+    partitions = partitions_for(spark, count, MAX_LINKS_PER_PARTITION)
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
@@ -127,14 +141,13 @@ def cached_graph(links: DataFrame) -> Iterator[Graph]:
     A lost executor's share is rebuilt from tables on shared storage. Checkpoints would not do
     here: in a plan that reads it twice, Spark overlooks a cache built on a partitioned one.
     """
-    links, src, dst = written(links), F.col("src"), F.col("dst")
-    ends = links.select(fan_out({"id": src, "neighbor": dst}, {"id": dst, "neighbor": src}))
+    links = written(links)
     is_link = F.col("id") != F.col("neighbor")
     with planned_for(links) as count:
-        vertices = written(ends.groupBy("id").agg(F.count_if(is_link).alias("degree")))
+        vertices = written(vertices_of(links))
         loops = vertices.select("id", F.col("id").alias("neighbor"))
         hubs = HotKeys.largest(vertices, ["id"], "degree", fair_share(links.sparkSession, 2 * count))
-        with cached_arcs(ends.where(is_link).unionByName(loops), hubs) as arcs:
+        with cached_arcs(both_ways(links).where(is_link).unionByName(loops), hubs) as arcs:
             yield Graph(arcs.rows, hubs, vertices)
 
 

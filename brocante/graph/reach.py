@@ -1,35 +1,93 @@
 """Neighborhood sizes from HyperLogLog sketches (HyperANF, Boldi et al. 2011).
 
 Listing everything within two links of a hub's neighbors is quadratic. Passing a sketch of bounded
-size along each link is linear.
+size along each link is linear. Sketches travel compressed, once per block of neighbors. Their
+registers are independent, so a large graph is searched one band of registers at a time.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brocante.graph.links import cached_graph, own
+from brocante.graph.blocks import Block, block_graph
 from brocante.scratch import checkpointed
 from brocante.session import in_own_session
 
 # 2^10 registers: 1 KB per vertex at most, and a standard error of 3.3%.
 PRECISION = 10
+# About how large a block's band of registers is, and what it receives from one other block.
+BAND_BYTES = 64 * 1024 * 1024
+
+_RANK_BITS = 40
+_SKETCHES_AT_ONCE = 1024
 
 
 @in_own_session
 def estimate_reach(links: DataFrame, max_hops: int = 3, precision: int = PRECISION) -> DataFrame:
     """Each vertex's ``degree``, and as ``reach_<n>`` the ids within n links, itself included."""
-    with cached_graph(links) as graph:
-        balls = graph.rows.groupBy("id").agg(
-            (F.count("*") - 1).alias("degree"),
-            F.hll_sketch_agg(F.xxhash64("neighbor"), precision).alias("ball"),
-        )
-        at_least = F.col("degree") + 1
-        for hops in range(2, max_hops + 1):
-            known = {name: own(name) for name in balls.drop("id", "ball").columns}
-            balls = graph.gather(balls, **known, ball=F.hll_union_agg("ball")).withColumn(
-                f"reach_{hops}", F.greatest(F.hll_sketch_estimate("ball"), at_least)
-            )
-            at_least = F.col(f"reach_{hops}")
-        return checkpointed(balls.drop("ball"))
+    registers, names = 1 << precision, [f"reach_{hops}" for hops in range(2, max_hops + 1)]
+    with block_graph(links) as graph:
+        if not names:
+            return checkpointed(graph.vertices.drop("key"))
+        count, arcs = graph.vertices.agg(F.count("*"), F.zeroifnull(F.sum("degree"))).first()
+        width = max(BAND_BYTES * graph.blocks // max(count, arcs // graph.blocks, 1), 1)
+        hashes, tallies = checkpointed(graph.state_of(F.xxhash64("id"))), []
+        for first in range(0, registers, width):
+            balls = graph.mapped(hashes, partial(_own_sketches, precision, range(first, min(first + width, registers))))
+            balls = graph.step(balls, _united)
+            for place in range(len(names)):
+                balls = graph.step(balls, _united)
+                tallies.append(checkpointed(graph.mapped(balls, partial(_tallied, place, len(names)))))
+        reach = graph.rows(graph.mapped(graph.summed(tallies), partial(_estimates, registers)), *names)
+    at_least = F.col("degree") + 1
+    for name in names:
+        reach, at_least = reach.withColumn(name, F.greatest(F.round(name).cast("bigint"), at_least)), F.col(name)
+    return reach
+
+
+def _own_sketches(precision: int, band: range, hashes: np.ndarray) -> np.ndarray:
+    """A band of the sketches that hold each vertex alone."""
+    places = (hashes & ((1 << precision) - 1)) - band.start
+    ranks = _RANK_BITS + 1 - np.frexp(hashes.view(np.uint64) >> np.uint64(64 - _RANK_BITS))[1]
+    inside = (places >= 0) & (places < len(band))
+    sketches = np.zeros((len(hashes), len(band)), np.uint8)
+    sketches[inside, places[inside]] = ranks[inside]
+    return sketches
+
+
+def _united(block: Block) -> np.ndarray:
+    """Each vertex's sketch merged with its neighbors'. Runs are folded pairwise, so a hub takes few passes."""
+    balls = block.values.copy()
+    for tile in block.tiles:
+        sketches, left, stride = tile.received, np.arange(len(tile.received)), 1
+        places = left - np.repeat(tile.starts, tile.sizes)
+        while len(left) > len(tile.starts):
+            is_second = places[left] & stride > 0
+            seconds = left[is_second]
+            sketches[seconds - stride] = np.maximum(sketches.take(seconds - stride, 0), sketches.take(seconds, 0))
+            left, stride = left[~is_second], 2 * stride
+        balls[tile.members] = np.maximum(balls.take(tile.members, 0), sketches.take(tile.starts, 0))
+    return balls
+
+
+def _tallied(place: int, places: int, sketches: np.ndarray) -> np.ndarray:
+    """Each sketch's empty registers and its sum of 2^-register, in one of some places for distances."""
+    tallies, weights = np.zeros((2, places, len(sketches))), 0.5 ** np.arange(_RANK_BITS + 2)
+    for first in range(0, len(sketches), _SKETCHES_AT_ONCE):
+        some = slice(first, first + _SKETCHES_AT_ONCE)
+        tallies[:, place, some] = (sketches[some] == 0).sum(axis=1), weights.take(sketches[some]).sum(axis=1)
+    return tallies
+
+
+def _estimates(registers: int, tallies: np.ndarray) -> np.ndarray:
+    """The estimator of Ertl (2017), which needs no separate rule for small sets."""
+    empty, weight = tallies
+    share = empty / registers
+    for power in range(registers.bit_length() + 6):
+        share = share * share
+        weight = weight + registers * share * 2.0**power
+    return registers**2 / (2 * np.log(2) * weight)

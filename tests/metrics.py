@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -26,6 +27,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             attempt = context.statusStore().lastStageAttempt(stage)
             work.read += attempt.inputRecords()
             work.shuffled += attempt.shuffleWriteRecords()
+            work.shuffled_bytes += attempt.shuffleWriteBytes()
 
 
 def _next_stage(spark: SparkSession) -> int:
