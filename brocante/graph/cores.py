@@ -2,24 +2,70 @@
 
 A vertex's bound starts at its degree and becomes the largest h such that h of its neighbors have a
 bound of at least h. Bounds only fall, and settle on the core numbers of all cores at once.
+
+A fall can set off a long chain of others, so a large graph takes many steps, and takes them on packed
+blocks. On a small graph, starting a job costs more than its work, so joins take several steps per job.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brocante.graph.links import Graph, cached_graph, converge, is_own, own
+from brocante.graph.blocks import Block, block_graph
+from brocante.graph.links import Graph, cached_graph, converge, is_own, is_small, own
+from brocante.scratch import passing_tables
 from brocante.session import in_own_session
 
 
 @in_own_session
 def core_numbers(links: DataFrame) -> DataFrame:
     """Each vertex's ``degree``, and as ``core_number`` the largest k whose k-core holds it."""
+    with passing_tables(links.sparkSession) as stored:
+        links = stored(links)
+        bounds = _settle_by_joins(links) if is_small(links) else _settle_in_blocks(links)
+    return bounds.select("id", "degree", F.col("value").cast("int").alias("core_number"))
+
+
+def _settle_in_blocks(links: DataFrame) -> DataFrame:
+    with block_graph(links) as graph:
+        bounds = graph.state_of(F.col("degree").cast("int"))
+        while True:
+            bounds = graph.step(bounds, _h_indices, report=lambda block, after: [np.sum(after < block.values)])
+            if bounds.where(F.col("figures")[0] > 0).isEmpty():
+                return graph.rows(bounds, "value")
+
+
+def _h_indices(block: Block) -> np.ndarray:
+    """A block's new bounds. Only those that too few neighbors support are worked out anew."""
+    bounds = block.values.copy()
+    arcs = [(np.repeat(tile.members, tile.sizes), tile.received) for tile in block.tiles]
+    support = block.degrees.astype(np.int64)
+    for receivers, received in arcs:
+        np.subtract.at(support, receivers[received < bounds.take(receivers)], 1)
+    falls = support < bounds
+    if falls.any():
+        # Each falling vertex counts its neighbors in one bin per level, from its bound down to 1.
+        levels = np.where(falls, bounds, 0).astype(np.int32)
+        ends = np.cumsum(levels, dtype=np.int32)
+        bins = np.zeros(ends[-1], np.int32)
+        for receivers, received in arcs:
+            counted = np.flatnonzero(falls.take(receivers))
+            falling = receivers[counted]
+            np.add.at(bins, ends[falling] - np.minimum(received[counted], levels[falling]), np.int32(1))
+        levels, ends, degrees = levels[falls], ends[falls], block.degrees[falls]
+        bins[ends[:-1]] -= degrees[:-1]
+        is_held = np.cumsum(bins, out=bins) >= np.repeat(ends, levels) - np.arange(len(bins), dtype=np.int32)
+        bounds[falls] = np.add.reduceat(is_held, ends - levels, dtype=np.int32)
+    return bounds.astype(np.min_scalar_type(bounds.max()))
+
+
+def _settle_by_joins(links: DataFrame) -> DataFrame:
     with cached_graph(links) as graph:
         start = graph.vertices.toDF("id", "value").withColumn("is_open", F.lit(True))
         bounds = converge(graph, start, _tighten, _within_reach)
-    return graph.vertices.join(bounds, "id").select("id", "degree", F.col("value").cast("int").alias("core_number"))
+    return graph.vertices.join(bounds, "id")
 
 
 def _tighten(graph: Graph, bounds: DataFrame) -> DataFrame:

@@ -96,6 +96,11 @@ def from_neighbors(value: Column) -> Column:
     return F.when(~is_own(), value)
 
 
+def is_small(links: DataFrame) -> bool:
+    """Whether stored links are too few to be worth spreading over several cores."""
+    return links.count() < MIN_LINKS_PER_PARTITION
+
+
 def partitions_for(spark: SparkSession, count: int, most: int) -> int:
     """Over how many partitions to spread ``count`` links, so that each holds at ``most`` so many."""
     busy_cores = min(count // MIN_LINKS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism)

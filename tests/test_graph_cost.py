@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brocante.graph import blocks
+from brocante.graph.cores import core_numbers
 from brocante.graph.reach import estimate_reach
 from tests.compare import rows_of
 from tests.metrics import measured
-from tests.test_graph_algorithms import distances, link_table, neighbors_of
+from tests.test_graph_algorithms import distances, link_table, neighbors_of, peeled
 
 DRAW = random.Random(5)
 PAIRS = [(f"v{DRAW.randrange(600)}", f"v{DRAW.randrange(600)}") for _ in range(3000)]
@@ -43,3 +44,11 @@ def test_ids_with_equal_hashes_stay_apart(spark, eager_salting, monkeypatch):
     monkeypatch.setattr(blocks, "_key", lambda name, seed: key(name, seed) if seed else F.length(name).cast("bigint"))
     found = estimate_reach(link_table(spark, itertools.pairwise("abcd")))
     assert rows_of(found) == [("a", 1, 3, 4), ("b", 2, 4, 4), ("c", 2, 4, 4), ("d", 1, 3, 4)]
+
+
+def test_a_long_chain_of_falling_cores_does_not_shuffle_the_links_again(spark, eager_salting):
+    pairs = [*PAIRS, *itertools.pairwise(["hub", *[f"tail{n}" for n in range(34)]])]
+    with measured(spark) as work:
+        found = rows_of(core_numbers(link_table(spark, pairs)))
+    assert work.shuffled < 6 * len(pairs)
+    assert sorted(found) == peeled(pairs)
