@@ -3,19 +3,19 @@
 Links pull their ends together, all vertices push each other apart in proportion to their degrees,
 and gravity keeps separate components in view. The push is not computed pair by pair. Vertices are
 summed into a grid of fixed size, and each feels the field of that grid (the particle-mesh method).
-A step therefore costs one pass over the links.
+A step therefore costs one pass over the links. Within tasks, a place is the complex number x + iy.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.columns import uniform_hash
-from brocante.graph.links import cached_graph, from_neighbors, own
-from brocante.scratch import checkpointed
+from brocante.graph.blocks import Block, block_graph
 from brocante.session import in_own_session
 
 AXES = ("x", "y")
@@ -32,70 +32,54 @@ HEAT = 0.3
 @in_own_session
 def force_layout(links: DataFrame, steps: int = 20, seed: int = 42) -> DataFrame:
     """Each vertex's ``degree`` and its place ``x``, ``y`` in the square from -1 to 1."""
-    scattered = {axis: uniform_hash(F.lit(seed), F.lit(axis), "id") * 2 - 1 for axis in AXES}
-    pulled, cell, pushed = _pulled(), _cell(), _pushed()
-    mass = F.col("degree") + 1
-    weighed = [F.sum(mass), *[F.sum(mass * F.col(axis)) / F.sum(mass) for axis in AXES]]
-    with cached_graph(links) as graph:
-        places = graph.vertices.withColumns(scattered)
+    scattered = [uniform_hash(F.lit(seed), F.lit(axis), "id") * 2 - 1 for axis in AXES]
+    with block_graph(links) as graph:
+        places = graph.mapped(graph.state_of(*scattered), lambda axes: axes[0] + 1j * axes[1])
         for step in range(steps):
-            gridded = checkpointed(graph.gather(places, **pulled).withColumn("cell", cell))
-            limit = F.lit(HEAT * (1 - step / (2 * steps)))
-            field = _field(gridded.groupBy("cell").agg(*weighed)).withColumn("limit", limit)
-            places = gridded.join(F.broadcast(field), "cell").select("id", "degree", *pushed)
-    return places
+            pulled = graph.step(places, _pulled, report=_weighed)
+            grid = graph.totals(pulled, 3 * GRID * GRID).reshape(3, -1)
+            places = graph.mapped(pulled, partial(_pushed, *_field(grid), HEAT * (1 - step / (2 * steps))))
+        return graph.rows(graph.mapped(places, lambda points: np.stack([points.real, points.imag])), *AXES)
 
 
-def _pulled() -> dict[str, Column]:
-    """The aggregates that move a vertex towards the mean of its neighbors."""
-    moved = {
-        axis: own(axis) + PULL * F.zeroifnull(F.avg(from_neighbors(F.col(axis))) - own(axis))
-        for axis in AXES
-    }
-    return {"degree": own("degree"), **moved}
+def _pulled(block: Block) -> np.ndarray:
+    """Each vertex moved towards the mean of its neighbors."""
+    means = np.divide(block.neighbor_sums(), block.degrees, out=block.values.copy(), where=block.degrees > 0)
+    return block.values + PULL * (means - block.values)
 
 
-def _cell() -> Column:
-    column, row = (F.least(F.floor((F.col(axis) + 1) * GRID / 2), F.lit(GRID - 1)) for axis in AXES)
+def _cells(places: np.ndarray) -> np.ndarray:
+    column, row = (np.clip(((axis + 1) * GRID / 2).astype(int), 0, GRID - 1) for axis in (places.real, places.imag))
     return column * GRID + row
 
 
-def _pushed() -> list[Column]:
-    """A vertex's place after repulsion less gravity has moved it, no farther than ``limit``."""
+def _weighed(block: Block, places: np.ndarray) -> np.ndarray:
+    """The block's mass in each grid cell, and then its moments along the two axes."""
+    cells, masses = _cells(places), block.degrees + 1.0
+    return np.concatenate([np.bincount(cells, masses * arm, GRID * GRID) for arm in (1, places.real, places.imag)])
 
-    def force(axis: str) -> Column:
-        within_cell = F.col("density") * (F.col(axis) - F.col(f"center_{axis}"))
-        return PUSH * (F.col(f"field_{axis}") + within_cell - F.col(axis))
 
-    brake = F.col("limit") / F.greatest(F.hypot(*[force(axis) for axis in AXES]), "limit")
-    return [
-        F.greatest(F.least(F.col(axis) + brake * force(axis), F.lit(1.0)), F.lit(-1.0)).alias(axis)
-        for axis in AXES
-    ]
+def _pushed(
+    densities: np.ndarray, centers: np.ndarray, field: np.ndarray, limit: float, places: np.ndarray
+) -> np.ndarray:
+    """Each vertex's place after repulsion less gravity has moved it, no farther than ``limit``."""
+    cells = _cells(places)
+    forces = PUSH * (field[cells] + densities[cells] * (places - centers[cells]) - places)
+    moved = places + limit / np.maximum(np.abs(forces), limit) * forces
+    return np.clip(moved.real, -1, 1) + 1j * np.clip(moved.imag, -1, 1)
 
 
-def _field(cells: DataFrame) -> DataFrame:
-    """From each grid cell's mass and center: its density, and the push of all other cells.
+def _field(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From each grid cell's mass and moments: its density, its center, and the push of all other cells.
 
     The grid has `GRID` squared cells, whatever the size of the graph. Masses are scaled so that an
     even disc of radius 1 has density 1 and just balances gravity.
     """
-    grid = np.zeros((GRID * GRID, 3))
-    for cell, *figures in cells.collect():
-        grid[cell] = figures
-    masses, side = grid[:, 0] / max(grid[:, 0].sum(), 1), 2 / GRID
+    masses, side = grid[0] / max(grid[0].sum(), 1), 2 / GRID
+    centers = (grid[1] + 1j * grid[2]) / np.maximum(grid[0], 1)
 
     offsets = np.fft.fftfreq(2 * GRID, 1 / (2 * GRID)) * side
     apart = offsets[:, None] + 1j * offsets[None, :]
     kernel = np.divide(apart, np.abs(apart) ** 2, out=np.zeros_like(apart), where=apart != 0)
     spectrum = np.fft.fft2(masses.reshape(GRID, GRID), kernel.shape) * np.fft.fft2(kernel)
-    field = np.fft.ifft2(spectrum)[:GRID, :GRID].ravel()
-    columns = {
-        "cell": np.arange(GRID * GRID),
-        "density": masses * np.pi / side**2,
-        "center_x": grid[:, 1],
-        "center_y": grid[:, 2],
-        "field_x": field.real,
-        "field_y": field.imag,
-    }
-    return cells.sparkSession.createDataFrame(pa.table(columns))
+    return masses * np.pi / side**2, centers, np.fft.ifft2(spectrum)[:GRID, :GRID].ravel()

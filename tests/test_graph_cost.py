@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brocante.graph import blocks
 from brocante.graph.cores import core_numbers
+from brocante.graph.layout import force_layout
 from brocante.graph.reach import estimate_reach
 from tests.compare import rows_of
 from tests.metrics import measured
@@ -52,3 +53,11 @@ def test_a_long_chain_of_falling_cores_does_not_shuffle_the_links_again(spark, e
         found = rows_of(core_numbers(link_table(spark, pairs)))
     assert work.shuffled < 6 * len(pairs)
     assert sorted(found) == peeled(pairs)
+
+
+def test_the_layout_shuffles_no_row_per_link_and_ignores_partitions(spark, links, monkeypatch):
+    with measured(spark) as work:
+        spread = rows_of(force_layout(links, steps=4))
+    assert work.shuffled < 10 * len(PAIRS)
+    monkeypatch.undo()
+    assert spread == [pytest.approx(row) for row in rows_of(force_layout(links, steps=4))]
