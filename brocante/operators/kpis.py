@@ -17,6 +17,7 @@ from brocante.operators.joins import broadcast_if_small, stack
 from brocante.operators.ordering import running
 from brocante.schema import ADDITIVE_KPIS, KPI_NAMES, PURCHASE, UNIQUE_COUNTS, USER
 from brocante.scratch import checkpointed
+from brocante.sizing import in_small_tasks
 
 # The name of each grouping of a city and category cube, by Spark's grouping id.
 CUBE_LEVELS = {0: "city_category", 1: "city", 2: "category", 3: "all"}
@@ -56,9 +57,10 @@ def compute_kpis(events: DataFrame) -> DataFrame:
     return id_tallies(events).agg(*additive_totals(), *unique_counts())
 
 
+@in_small_tasks
 def kpis_per_window(events: DataFrame, windowing: Windowing) -> DataFrame:
     """The KPIs of each window. Tallies per pane, not events, are copied to their windows."""
-    return (
+    return checkpointed(
         id_tallies(events, floor_time("timestamp_ts", windowing.pane).alias("pane"))
         .groupBy(windowing.of("pane"), "type", "id")
         .agg(*sums(*ADDITIVE_KPIS))

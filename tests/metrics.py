@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -30,6 +30,19 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.shuffled_bytes += attempt.shuffleWriteBytes()
 
 
+def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one task of an action takes from files and shuffles."""
+    store, first, most = spark.sparkContext._jsc.sc().statusStore(), _next_stage(spark), 0
+    action()
+    for stage in range(first, _next_stage(spark)):
+        tasks = store.taskList(stage, 0, 10_000).iterator()
+        while tasks.hasNext():
+            if (metrics := tasks.next().taskMetrics()).isDefined():
+                task = metrics.get()
+                most = max(most, task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead())
+    return most
+
+
 def _next_stage(spark: SparkSession) -> int:
     """Run a stage without rows, to learn how far the numbering has come."""
     spark.range(0, 1, 1, 1).where("id < 0").collect()
