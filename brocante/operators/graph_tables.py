@@ -22,6 +22,8 @@ from brocante.schema import (
     STRONGEST_FIRST,
     USER,
 )
+from brocante.scratch import checkpointed
+from brocante.sizing import in_small_tasks
 
 # A set of relationships is kept as bits, which Spark combines in a fixed-size buffer.
 _BITS = {relationship: 1 << place for place, relationship in enumerate(STRONGEST_FIRST)}
@@ -131,6 +133,7 @@ def vertex_degrees(events: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def daily_growth(events: DataFrame) -> DataFrame:
     """New and accumulated vertices and edges of each kind, for every day with events."""
     day, product = utc_day("timestamp_ts"), F.col("product_id")
@@ -142,7 +145,7 @@ def daily_growth(events: DataFrame) -> DataFrame:
         {"kind": "day", "id": F.unix_date(day).cast("string"), "to": ""},
     )
     kinds = (*ROLE_FIELDS, *ACTIONS, OFFER)
-    days = (
+    days = checkpointed(
         events.select(day.alias("event_day"), elements)
         .groupBy("kind", "id", "to")
         .agg(F.min("event_day").alias("event_day"))

@@ -7,6 +7,7 @@ import pytest
 from brocante import sizing
 from brocante.functions.times import Windowing
 from brocante.operators.events import clean_events
+from brocante.operators.graph_tables import daily_growth
 from brocante.operators.kpis import kpis_per_window
 from brocante.session import overrides
 from brocante.streaming import jobs
@@ -49,3 +50,8 @@ def test_window_kpis_split_a_large_input(spark, stored):
     events, settings = clean_events(stored(EVENTS)), spark.conf.getAll
     assert largest_task(spark, lambda: kpis_per_window(events, Windowing(2000, 1000)).collect()) < COUNT / 2
     assert spark.conf.getAll == settings
+
+
+def test_daily_growth_splits_a_large_input(spark, stored):
+    events = clean_events(stored(EVENTS))
+    assert largest_task(spark, lambda: daily_growth(events).collect()) < COUNT / 2
