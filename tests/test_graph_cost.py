@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from brocante.graph import blocks
 from brocante.graph.cores import core_numbers
+from brocante.graph.embeddings import embed_vertices
 from brocante.graph.layout import force_layout
+from brocante.graph.links import Arcs
 from brocante.graph.reach import estimate_reach
 from tests.compare import rows_of
 from tests.metrics import measured
@@ -61,3 +63,17 @@ def test_the_layout_shuffles_no_row_per_link_and_ignores_partitions(spark, links
     assert work.shuffled < 10 * len(PAIRS)
     monkeypatch.undo()
     assert spread == [pytest.approx(row) for row in rows_of(force_layout(links, steps=4))]
+
+
+def test_embeddings_combine_one_receiver_at_a_time(links, monkeypatch, capsys):
+    gather = Arcs.gather
+
+    def explained(arcs, values, **aggregates):
+        gathered = gather(arcs, values, **aggregates)
+        gathered.explain()
+        return gathered
+
+    monkeypatch.setattr(Arcs, "gather", explained)
+    assert embed_vertices(links, dimensions=2, steps=1).count() == len(NEIGHBORS)
+    (combining,) = [line for line in capsys.readouterr().out.splitlines() if "partial_sum" in line]
+    assert "SortAggregate" in combining
