@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.measures import is_action
+from brocante.graph.blocks import Block, block_graph
 from brocante.graph.links import (
     STEPS_PER_CHECKPOINT,
     Arcs,
@@ -51,15 +53,18 @@ def seed_affinity(
     """How close each vertex is to the ids in ``seeds``: PageRank that restarts only at those."""
     seeds = checkpointed(seeds.toDF("id").distinct().withColumn("is_seed", F.lit(True)))
     weight = 1 / max(seeds.count(), 1)
-    score = (1 - damping) * weight * own("is_seed").cast("double") + damping * _inflow()
-    with cached_graph(links) as graph:
-        start = (
-            graph.vertices.join(seeds, "id", "left")
-            .fillna({"is_seed": False})
-            .withColumn("score", weight * F.col("is_seed").cast("double"))
-        )
-        step = partial(graph.gather, degree=own("degree"), is_seed=own("is_seed"), score=score)
-        return iterate(start, step, iterations).drop("degree")
+
+    def spread(block: Block) -> np.ndarray:
+        is_seed = block.values[1]
+        return np.stack([_shares(block, (1 - damping) * weight * is_seed, damping), is_seed])
+
+    with block_graph(links) as graph:
+        seeded = F.col("is_seed").isNotNull().cast("double")
+        state = graph.state_of(weight * seeded / _outlets(), seeded, vertices=graph.vertices.join(seeds, "id", "left"))
+        for _ in range(iterations):
+            state = graph.step(state, spread, outgoing=itemgetter(0))
+        shares = graph.rows(state, "share", "is_seed")
+    return shares.select("id", F.col("is_seed").cast("boolean"), (F.col("share") * _outlets()).alias("score"))
 
 
 @in_own_session
@@ -89,6 +94,16 @@ def hubs_and_authorities(events: DataFrame, iterations: int = ITERATIONS) -> Dat
     )
 
 
+def _outlets() -> Column:
+    """Into how many shares a vertex splits its score."""
+    return F.greatest("degree", F.lit(1))
+
+
+def _shares(block: Block, restart: np.ndarray | float, damping: float) -> np.ndarray:
+    """What each vertex passes along each of its links, once it has received its neighbors' shares."""
+    return (restart + damping * block.neighbor_sums()) / np.maximum(block.degrees, 1)
+
+
 def _inflow() -> Column:
     """What a vertex receives when each neighbor splits its score among its links."""
     return F.zeroifnull(F.sum(from_neighbors(F.col("score") / F.col("degree"))))

@@ -11,7 +11,9 @@ from brocante.graph.cores import core_numbers
 from brocante.graph.embeddings import embed_vertices
 from brocante.graph.layout import force_layout
 from brocante.graph.links import Arcs
+from brocante.graph.ranking import seed_affinity
 from brocante.graph.reach import estimate_reach
+from tests.builders import table
 from tests.compare import rows_of
 from tests.metrics import measured
 from tests.test_graph_algorithms import distances, link_table, neighbors_of, peeled
@@ -77,3 +79,17 @@ def test_embeddings_combine_one_receiver_at_a_time(links, monkeypatch, capsys):
     assert embed_vertices(links, dimensions=2, steps=1).count() == len(NEIGHBORS)
     (combining,) = [line for line in capsys.readouterr().out.splitlines() if "partial_sum" in line]
     assert "SortAggregate" in combining
+
+
+def test_affinity_shuffles_no_row_per_link_and_step(spark, links):
+    seeds = ["v1", "hub", "alone", "absent"]
+    scores = weights = {vertex: (vertex in seeds) / len(seeds) for vertex in NEIGHBORS}
+    for _ in range(6):
+        scores = {
+            vertex: 0.15 * weights[vertex] + 0.85 * sum(scores[n] / len(NEIGHBORS[n]) for n in around)
+            for vertex, around in NEIGHBORS.items()
+        }
+    with measured(spark) as work:
+        found = rows_of(seed_affinity(links, table(spark, "id string", zip(seeds)), iterations=6))
+    assert work.shuffled < 6 * len(PAIRS)
+    assert sorted(found) == [(vertex, vertex in seeds, pytest.approx(scores[vertex])) for vertex in sorted(scores)]
