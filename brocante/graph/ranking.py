@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -10,16 +11,7 @@ from pyspark.sql import functions as F
 
 from brocante.functions.measures import is_action
 from brocante.graph.blocks import Block, block_graph
-from brocante.graph.links import (
-    STEPS_PER_CHECKPOINT,
-    Arcs,
-    cached_arcs,
-    cached_graph,
-    from_neighbors,
-    iterate,
-    own,
-    planned_for,
-)
+from brocante.graph.links import STEPS_PER_CHECKPOINT, Arcs, cached_arcs, planned_for
 from brocante.schema import PURCHASE, SELLER
 from brocante.scratch import checkpointed, written
 from brocante.session import in_own_session
@@ -31,19 +23,16 @@ DAMPING = 0.85
 @in_own_session
 def pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each vertex's ``degree`` and PageRank ``score``. Scores add up to 1."""
-    with cached_graph(links) as graph:
+    with block_graph(links) as graph:
         count, unlinked = graph.vertices.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
         count = max(count, 1)
         # Unlinked vertices all have this score and spread it evenly, so it needs no pass over them.
         floor = 1 / count
-        degree, inflow = own("degree"), damping * _inflow()
-
-        def step(scores: DataFrame) -> DataFrame:
-            nonlocal floor
+        shares = graph.state_of(floor / _outlets())
+        for _ in range(iterations):
             floor = (1 - damping + damping * unlinked * floor) / count
-            return graph.gather(scores, degree=degree, score=floor + inflow)
-
-        return iterate(graph.vertices.withColumn("score", F.lit(floor)), step, iterations)
+            shares = graph.step(shares, partial(_shares, restart=floor, damping=damping))
+        return graph.rows(shares, "share").select("id", "degree", (F.col("share") * _outlets()).alias("score"))
 
 
 @in_own_session
@@ -104,11 +93,6 @@ def _shares(block: Block, restart: np.ndarray | float, damping: float) -> np.nda
     return (restart + damping * block.neighbor_sums()) / np.maximum(block.degrees, 1)
 
 
-def _inflow() -> Column:
-    """What a vertex receives when each neighbor splits its score among its links."""
-    return F.zeroifnull(F.sum(from_neighbors(F.col("score") / F.col("degree"))))
-
-
 def _summed(arcs: Arcs, scores: DataFrame) -> DataFrame:
     return arcs.gather(scores, score=F.sum("score"))
 

@@ -11,7 +11,7 @@ from brocante.graph.cores import core_numbers
 from brocante.graph.embeddings import embed_vertices
 from brocante.graph.layout import force_layout
 from brocante.graph.links import Arcs
-from brocante.graph.ranking import seed_affinity
+from brocante.graph.ranking import pagerank, seed_affinity
 from brocante.graph.reach import estimate_reach
 from tests.builders import table
 from tests.compare import rows_of
@@ -93,3 +93,10 @@ def test_affinity_shuffles_no_row_per_link_and_step(spark, links):
         found = rows_of(seed_affinity(links, table(spark, "id string", zip(seeds)), iterations=6))
     assert work.shuffled < 6 * len(PAIRS)
     assert sorted(found) == [(vertex, vertex in seeds, pytest.approx(scores[vertex])) for vertex in sorted(scores)]
+
+
+def test_pagerank_shuffles_no_row_per_link_and_step(spark, links):
+    with measured(spark) as work:
+        found = rows_of(pagerank(links, iterations=6))
+    assert work.shuffled < 6 * len(PAIRS)
+    assert len(found) == len(NEIGHBORS) and sum(score for *_, score in found) == pytest.approx(1)
