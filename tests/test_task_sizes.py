@@ -6,6 +6,7 @@ import pytest
 
 from brocante import sizing
 from brocante.functions.times import Windowing
+from brocante.graph.communities import find_communities
 from brocante.operators.events import clean_events
 from brocante.operators.graph_tables import daily_growth
 from brocante.operators.kpis import kpis_per_window
@@ -55,3 +56,9 @@ def test_window_kpis_split_a_large_input(spark, stored):
 def test_daily_growth_splits_a_large_input(spark, stored):
     events = clean_events(stored(EVENTS))
     assert largest_task(spark, lambda: daily_growth(events).collect()) < COUNT / 2
+
+
+def test_communities_split_a_large_graph(spark, stored, monkeypatch):
+    events = clean_events(stored(EVENTS))
+    monkeypatch.setattr("brocante.graph.communities.LINKS_PER_PARTITION", COUNT // PIECES)
+    assert largest_task(spark, lambda: find_communities(events).collect()) < COUNT
