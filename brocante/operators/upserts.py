@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brocante.operators.joins import stack
 from brocante.schema import EDGE_COLUMNS, EDGE_SCHEMA, VERTEX_SCHEMA, WINDOW_KEY, WINDOW_SCHEMA
 from brocante.scratch import written
+from brocante.sizing import small_tasks
 from brocante.sources.store import Store, Table
 from brocante.sources.tables import conform
 
@@ -25,7 +26,7 @@ DISTINCT_EDGES = Table("edges", f"{EDGE_SCHEMA}, first_batch_id bigint", publish
 def seed(store: Store, table: Table, rows: DataFrame) -> None:
     """Start a table from existing rows, one per key, unless it has been started already."""
     if not store.batch_count():
-        with store.next_batch() as batch:
+        with small_tasks(rows), store.next_batch() as batch:
             batch.write(table, conform(rows, table.schema))
 
 
@@ -55,11 +56,12 @@ def merge_edges(store: Store, edges: DataFrame) -> DataFrame:
         .when(F.bool_or("is_stored"), "matched")
         .otherwise("inserted")
     )
-    compared = written(
-        stack(stored, edges.withColumn("is_stored", F.lit(False)))
-        .groupBy(*EDGE_COLUMNS)
-        .agg(outcome.alias("outcome"), F.min("first_batch_id").alias("first_batch_id"))
-    )
+    with small_tasks(stored, edges):
+        compared = written(
+            stack(stored, edges.withColumn("is_stored", F.lit(False)))
+            .groupBy(*EDGE_COLUMNS)
+            .agg(outcome.alias("outcome"), F.min("first_batch_id").alias("first_batch_id"))
+        )
     with store.next_batch() as batch:
         batch.write(DISTINCT_EDGES, compared.where(F.col("outcome") == "inserted"))
     return compared

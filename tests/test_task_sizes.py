@@ -8,11 +8,14 @@ from brocante import sizing
 from brocante.functions.times import Windowing
 from brocante.graph.communities import find_communities
 from brocante.operators.events import clean_events
-from brocante.operators.graph_tables import daily_growth
+from brocante.operators.graph_tables import daily_growth, event_edges
 from brocante.operators.kpis import kpis_per_window
+from brocante.operators.upserts import merge_edges
 from brocante.session import overrides
+from brocante.sources.store import Store
 from brocante.streaming import jobs
 from tests.builders import event
+from tests.compare import rows_of
 from tests.metrics import largest_task
 
 COUNT = 4000
@@ -62,3 +65,9 @@ def test_communities_split_a_large_graph(spark, stored, monkeypatch):
     events = clean_events(stored(EVENTS))
     monkeypatch.setattr("brocante.graph.communities.LINKS_PER_PARTITION", COUNT // PIECES)
     assert largest_task(spark, lambda: find_communities(events).collect()) < COUNT
+
+
+def test_a_merge_splits_many_edges(spark, stored, tmp_path):
+    edges, store = clean_events(stored(EVENTS * 2)).select(event_edges()), Store(spark, f"{tmp_path}/edges", "merge")
+    assert largest_task(spark, lambda: merge_edges(store, edges)) < 1.1 * COUNT
+    assert rows_of(merge_edges(store, edges).groupBy("outcome").count()) == [("matched", COUNT + 20)]
