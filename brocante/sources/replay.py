@@ -15,11 +15,14 @@ from brocante.functions.columns import translate
 from brocante.operators.joins import salted_join
 from brocante.scratch import scratch_folder, written
 from brocante.session import shuffle_partitions
+from brocante.sizing import small_tasks
 from brocante.sources import files
 from brocante.sources.feed import HIDING_MARKS
 
 FEED_PERIODS = 20
 LINES_PER_FILE = 5_000_000
+# One task reads a whole row group, and Parquet would put millions of events into one.
+DELIVERED_ROWS_PER_FILE = 200_000
 
 
 def restore_feed(feed_lines: DataFrame, folder: str, periods: int = FEED_PERIODS) -> str:
@@ -81,9 +84,10 @@ class Deliveries:
         self._root = scratch_folder(self._spark)
         numbers = range(1, len(boundaries) + 2)
         delivery = F.coalesce(*[F.when(in_delivery(n, boundaries), n) for n in numbers])
-        rows.withColumn("delivery", delivery).write.parquet(
-            f"{self._root}/waiting", partitionBy="delivery"
-        )
+        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", DELIVERED_ROWS_PER_FILE)
+        # Each task sorts its rows by delivery.
+        with small_tasks(rows):
+            writer.parquet(f"{self._root}/waiting", partitionBy="delivery")
         files.make_folder(self._spark, f"{self._root}/watched")
         self.numbers = [n for n in numbers if files.exists(self._spark, self._waiting(n))]
 

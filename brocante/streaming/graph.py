@@ -38,6 +38,7 @@ from brocante.schema import (
 )
 from brocante.scratch import checkpointed
 from brocante.session import side_by_side
+from brocante.sizing import small_tasks
 from brocante.sources.store import Batch, Store, Table
 from brocante.streaming.jobs import STATE_ON_DISK, TableJob
 
@@ -105,7 +106,7 @@ def graph_job(
         side_by_side(facts.sparkSession, *[partial(step.write, news, batch) for step in steps])
 
     prepare = partial(_counted_facts, kinds={kind for step in steps for kind in step.kinds})
-    return TableJob(name, prepare, update, "update", STATE_ON_DISK, write_aliases=write_aliases)
+    return TableJob(name, prepare, update, "update", STATE_ON_DISK, write_aliases=write_aliases, small_tasks=True)
 
 
 def snapshot_job(write_aliases: bool = True) -> TableJob:
@@ -145,7 +146,8 @@ def accumulated_sizes(store: Store) -> DataFrame:
         .agg(F.count("id").alias("vertex_count"), F.count("src").alias("edge_count"))
     )
     totals = {name: (F.sum, name) for name in ("vertex_count", "edge_count")}
-    return kpis.join(running(checkpointed(growth), "batch_id", totals), "batch_id")
+    with small_tasks(vertices):
+        return kpis.join(running(checkpointed(growth), "batch_id", totals), "batch_id")
 
 
 def _counted_facts(events: DataFrame, kinds: Collection[int]) -> DataFrame:

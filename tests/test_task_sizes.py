@@ -12,8 +12,9 @@ from brocante.operators.graph_tables import daily_growth, event_edges
 from brocante.operators.kpis import kpis_per_window
 from brocante.operators.upserts import merge_edges
 from brocante.session import overrides
+from brocante.sources.replay import Deliveries
 from brocante.sources.store import Store
-from brocante.streaming import jobs
+from brocante.streaming import graph, jobs
 from tests.builders import event
 from tests.compare import rows_of
 from tests.metrics import largest_task
@@ -50,6 +51,29 @@ def test_a_stricter_limit_of_the_session_is_kept(spark):
             assert sizing.task_limits(spark)["spark.sql.files.maxPartitionBytes"] == str(expected)
 
 
+def test_the_live_graph_splits_a_long_history(spark, stored, tmp_path, monkeypatch):
+    history = stored(EVENTS * 2)
+    monkeypatch.setattr(jobs, "HISTORY_BYTES_PER_PARTITION", sizing.PARTITION_BYTES)
+    job = graph.graph_job().sized_for(history)
+    assert largest_task(spark, lambda: catch_up(job, history, tmp_path)) < 1.1 * COUNT
+    sizes = graph.accumulated_sizes(job.store(spark, f"{tmp_path}/output"))
+    assert rows_of(sizes.select("total_events", "vertex_count", "edge_count")) == [(2 * COUNT, COUNT + 40, COUNT + 20)]
+
+
+def test_a_replayed_delivery_can_be_split(spark, stored, monkeypatch):
+    monkeypatch.setattr("brocante.sources.replay.DELIVERED_ROWS_PER_FILE", COUNT // PIECES)
+    history = stored(EVENTS * 2)
+    monkeypatch.setattr(jobs, "HISTORY_BYTES_PER_PARTITION", sizing.PARTITION_BYTES)
+    job = graph.graph_job([graph.EDGE_STEP]).sized_for(history)
+
+    def replay():
+        deliveries = Deliveries(history, [])
+        assert list(deliveries) == [1]
+        job.catch_up(deliveries.stream(), jobs.Folders.scratch(spark))
+
+    assert largest_task(spark, replay) < 1.1 * COUNT
+
+
 def test_window_kpis_split_a_large_input(spark, stored):
     events, settings = clean_events(stored(EVENTS)), spark.conf.getAll
     assert largest_task(spark, lambda: kpis_per_window(events, Windowing(2000, 1000)).collect()) < COUNT / 2
