@@ -1 +1,8 @@
 """Models learned from the event history."""
+
+from pyspark import cloudpickle
+
+import brocante
+
+# Tasks carry the code that they run, so executors need no installation of this package.
+cloudpickle.register_pickle_by_value(brocante)
