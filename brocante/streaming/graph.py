@@ -38,7 +38,7 @@ from brocante.schema import (
 )
 from brocante.scratch import checkpointed
 from brocante.session import side_by_side
-from brocante.sizing import small_tasks
+from brocante.sizing import small_tasks, spread_over
 from brocante.sources.store import Batch, Store, Table
 from brocante.streaming.jobs import STATE_ON_DISK, TableJob
 
@@ -48,6 +48,8 @@ KPIS = Table("kpis", KPI_SCHEMA, whole=True, published=True)
 
 # How each table is computed from a bounded set of clean events.
 BUILDERS = {VERTICES: build_vertices, EDGES: build_edges, KPIS: compute_kpis}
+# A snapshot's shuffles get at least one partition per so many events of its batch.
+EVENTS_PER_PARTITION = 250_000
 
 # The kinds of facts. All events state the one fact of the kind TOTAL.
 ID, ROLE, LABEL, EDGE, TOTAL = range(5)
@@ -116,11 +118,12 @@ def snapshot_job(write_aliases: bool = True) -> TableJob:
         return clean_events(events).select(*ROLE_FIELDS.values(), "product_cat", "action_type", "price")
 
     def update(events: DataFrame, batch: Batch) -> None:
-        batch.cache(events).count()
+        count = batch.cache(events).count()
         writes = [partial(batch.write, replace(table, whole=True), build(events)) for table, build in BUILDERS.items()]
-        side_by_side(events.sparkSession, *writes)
+        with spread_over(events.sparkSession, count / EVENTS_PER_PARTITION):
+            side_by_side(events.sparkSession, *writes)
 
-    return TableJob("graph_snapshots", prepare, update, write_aliases=write_aliases)
+    return TableJob("graph_snapshots", prepare, update, write_aliases=write_aliases, small_tasks=True)
 
 
 def current_kpis(store: Store) -> DataFrame:

@@ -74,6 +74,14 @@ def test_a_replayed_delivery_can_be_split(spark, stored, monkeypatch):
     assert largest_task(spark, replay) < 1.1 * COUNT
 
 
+def test_a_snapshot_splits_a_large_batch(spark, stored, tmp_path, monkeypatch):
+    history, job = stored(EVENTS * 2), graph.snapshot_job()
+    monkeypatch.setattr(graph, "EVENTS_PER_PARTITION", 2 * COUNT // PIECES)
+    assert largest_task(spark, lambda: catch_up(job, history, tmp_path)) < 1.1 * COUNT
+    sizes = graph.snapshot_sizes(job.store(spark, f"{tmp_path}/output"))
+    assert rows_of(sizes.select("total_events", "vertex_count", "edge_count")) == [(2 * COUNT, COUNT + 40, COUNT + 20)]
+
+
 def test_window_kpis_split_a_large_input(spark, stored):
     events, settings = clean_events(stored(EVENTS)), spark.conf.getAll
     assert largest_task(spark, lambda: kpis_per_window(events, Windowing(2000, 1000)).collect()) < COUNT / 2
