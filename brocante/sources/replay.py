@@ -23,9 +23,13 @@ FEED_PERIODS = 20
 LINES_PER_FILE = 5_000_000
 # One task reads a whole row group, and Parquet would put millions of events into one.
 DELIVERED_ROWS_PER_FILE = 200_000
+# One task sorts a file's lines. A delivery is read as one batch, so it may come in many small files.
+DELIVERED_LINES_PER_FILE = 100_000
 
 
-def restore_feed(feed_lines: DataFrame, folder: str, periods: int = FEED_PERIODS) -> str:
+def restore_feed(
+    feed_lines: DataFrame, folder: str, periods: int = FEED_PERIODS, lines_per_file: int = LINES_PER_FILE
+) -> str:
     """Write a captured feed into a folder, so that a stream meets its lines as they landed.
 
     The landing times are cut into ``periods`` of equal length. The small files of each are packed
@@ -37,13 +41,13 @@ def restore_feed(feed_lines: DataFrame, folder: str, periods: int = FEED_PERIODS
     files.make_folder(spark, folder)
     if not count:
         return folder
-    lots, packed = math.ceil(count / periods / LINES_PER_FILE), f"{scratch_folder(spark)}/packed"
+    lots, packed = math.ceil(count / periods / lines_per_file), f"{scratch_folder(spark)}/packed"
     period = F.floor((landed - first) / ((last - first) // periods + 1))
     place = period * lots + F.pmod(F.xxhash64("file_name"), F.lit(lots))
     mark = translate(F.substring("file_name", 1, 1), {mark: mark for mark in HIDING_MARKS}, "")
     (
         feed_lines.withColumn("name", F.format_string(f"%sevents_{first}_%d", mark, place))
-        .repartition(shuffle_partitions(spark), "name")
+        .repartition(max(shuffle_partitions(spark), lots), "name")
         .sortWithinPartitions("name", "landed_at", "file_name", "line_no")
         # A line feed within a captured line would split it; a carriage return means the same in JSON.
         .select("name", F.replace("line", F.lit("\n"), F.lit("\r")))
@@ -111,7 +115,9 @@ def deliver_feed(feed_lines: DataFrame, boundaries: Sequence[datetime], folder:
     A file belongs to the delivery in which its first line landed.
     """
     firsts = feed_lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    dated = written(salted_join(feed_lines.drop("landed_at"), firsts, "file_name"))
+    with small_tasks(feed_lines):
+        dated = written(salted_join(feed_lines.drop("landed_at"), firsts, "file_name"))
     for number in range(1, len(boundaries) + 2):
-        restore_feed(dated.where(in_delivery(number, boundaries)), folder, periods=1)
+        delivery = dated.where(in_delivery(number, boundaries))
+        restore_feed(delivery, folder, periods=1, lines_per_file=DELIVERED_LINES_PER_FILE)
         yield number

@@ -1,5 +1,7 @@
 """A larger input makes more tasks, not larger ones. The events are made up for these tests."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +14,10 @@ from brocante.operators.graph_tables import daily_growth, event_edges
 from brocante.operators.kpis import kpis_per_window
 from brocante.operators.upserts import merge_edges
 from brocante.session import overrides
-from brocante.sources.replay import Deliveries
+from brocante.sources.replay import Deliveries, deliver_feed
 from brocante.sources.store import Store
 from brocante.streaming import graph, jobs
-from tests.builders import event
+from tests.builders import event, moment
 from tests.compare import rows_of
 from tests.metrics import largest_task
 
@@ -93,6 +95,17 @@ def test_daily_growth_splits_a_large_input(spark, stored):
     assert largest_task(spark, lambda: daily_growth(events).collect()) < COUNT / 2
 
 
+def test_a_large_delivery_lands_in_several_files(spark, stored, tmp_path, monkeypatch):
+    lines = list(map(json.dumps, EVENTS))
+    captured = stored(
+        [{"file_name": f"f{n // 5}", "line_no": n, "landed_at": moment(n), "line": lines[n]} for n in range(COUNT)]
+    )
+    monkeypatch.setattr("brocante.sources.replay.DELIVERED_LINES_PER_FILE", COUNT // PIECES)
+    assert largest_task(spark, lambda: list(deliver_feed(captured, [], f"{tmp_path}/feed"))) < COUNT / 2
+    landed = [line for path in (tmp_path / "feed").glob("events_*") for line in path.read_text().splitlines()]
+    assert sorted(landed) == sorted(lines)
+
+
 def test_communities_split_a_large_graph(spark, stored, monkeypatch):
     events = clean_events(stored(EVENTS))
     monkeypatch.setattr("brocante.graph.communities.LINKS_PER_PARTITION", COUNT // PIECES)
