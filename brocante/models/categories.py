@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brocante.functions.measures import finite
-from brocante.operators.joins import broadcast_if_small, salted_join
+from brocante.operators.joins import HotKeys, broadcast_if_small, salted_join
 from brocante.scratch import checkpointed
+from brocante.sizing import in_small_tasks
 
 
+@in_small_tasks
 def predict_categories(events: DataFrame, listings: DataFrame, categories: DataFrame) -> DataFrame:
     """``predicted_cat`` and its ``confidence`` for each listing that has events.
 
@@ -33,7 +35,17 @@ def predict_categories(events: DataFrame, listings: DataFrame, categories: DataF
         labeled.where(F.col("listed_cat").isNotNull())
         .groupBy("trait", F.col("listed_cat").alias("label"))
         .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy("trait")))
+        .groupBy("trait")
+        .agg(F.collect_list(F.struct("label", "count")).alias("tally"), F.sum("count").alias("total"))
+    )
+    # A trait's tally travels to each product as one row, and is spelled out only where it is summed.
+    hot = HotKeys.find(labeled, ["product_id"])
+    share = hot.join_key(["product_id"])
+    ballots = (
+        hot.scatter(salted_join(labeled, tallies, "trait", "left"), ["product_id"], by=["trait"])
+        .drop("trait")
+        .repartition(*share)
+        .select(*share, "listed_cat", "total", F.inline_outer("tally"))
     )
 
     others_with_label = F.col("count") - F.col("label").eqNullSafe(F.col("listed_cat")).cast("int")
@@ -48,10 +60,12 @@ def predict_categories(events: DataFrame, listings: DataFrame, categories: DataF
         for label, size in leaders
     ]
     usual_label = F.array_min(F.array(*standings))["label"] if leaders else F.lit(None)
-    return (
-        salted_join(labeled, tallies, "trait", "left")
-        .groupBy("product_id", "listed_cat", "label")
+    return checkpointed(
+        ballots.groupBy(*share, "listed_cat", "label")
         .agg(F.sum(others_with_label / (others + 1)).alias("votes"))
+        .repartition("product_id")
+        .groupBy("product_id", "listed_cat", "label")
+        .agg(F.sum(votes).alias("votes"))
         .groupBy("product_id", "listed_cat")
         .agg(
             winner.alias("predicted_cat"),

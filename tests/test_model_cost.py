@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from brocante.models.categories import predict_categories
 from brocante.models.recommender import recommend
 from brocante.session import overrides
-from tests.builders import clean_table, event
+from tests.builders import clean_table, event, table
 from tests.compare import rows_of
 from tests.metrics import measured
 
@@ -40,3 +41,10 @@ def test_a_scattered_crawler_gets_the_same_recommendations(spark, eager_salting,
     scattered = rows_of(recommend(events))
     monkeypatch.undo()
     assert scattered == rows_of(recommend(events)) and len(scattered) == 10 * len(baskets)
+
+
+def test_votes_are_summed_where_they_are_spelled_out(spark, events):
+    listings = table(spark, "product_id string, product_cat string", [(f"p{n}", f"c{n % 60}") for n in range(120)])
+    with measured(spark) as work:
+        assert len(rows_of(predict_categories(events, listings, listings.select("product_cat")))) == 120
+    assert work.shuffled < 8 * len(TOUCHES)
