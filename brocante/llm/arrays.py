@@ -84,3 +84,54 @@ class Lookup:
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._values[self._index.get_indexer(keys)]
+
+
+class Numbering:
+    """Numbers some 64-bit integers from 0 on, in the order in which they first occur; any other is -1.
+
+    ``firsts`` is where each number first occurs. Each slot of a table goes to the first key that
+    hashes to it, and the other keys go on to a smaller table, so every step takes whole arrays.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._tables = keys, []
+        places = np.arange(len(keys), dtype=np.int32)
+        self._first_places = self._enter(keys, places)
+        self.firsts = np.flatnonzero(self._first_places == places)
+        self._numbers = np.full(len(keys) + 1, -1)
+        self._numbers[self.firsts] = places[: len(self.firsts)]
+
+    @property
+    def numbers(self) -> np.ndarray:
+        """The number of each key that was given."""
+        return self._numbers.take(self._first_places)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._numbers.take(self._find(keys, 0))
+
+    def _enter(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Add tables for the keys at these places, and return where each first occurs."""
+        if not len(keys):
+            return places
+        table = np.full(2 << len(keys).bit_length(), len(self._keys), np.int32)
+        self._tables.append(table)
+        slots = self._slots(keys, len(self._tables) - 1)
+        np.minimum.at(table, slots, places)
+        found = table.take(slots)
+        lost = np.flatnonzero(self._keys.take(found) != keys)
+        found[lost] = self._enter(keys.take(lost), places.take(lost))
+        return found
+
+    def _find(self, keys: np.ndarray, level: int) -> np.ndarray:
+        """Where each key first occurs; for an unknown one, the place after the last."""
+        if level == len(self._tables) or not len(keys):
+            return np.full(len(keys), len(self._keys))
+        found = self._tables[level].take(self._slots(keys, level))
+        lost = np.flatnonzero((self._keys.take(found, mode="clip") != keys) & (found < len(self._keys)))
+        found[lost] = self._find(keys.take(lost), level + 1)
+        return found
+
+    def _slots(self, keys: np.ndarray, level: int) -> np.ndarray:
+        bits = keys.view(np.uint64) * np.uint64(pow(int(_GOLDEN), level + 1, 1 << 64))
+        bits >>= np.uint64(65 - len(self._tables[level]).bit_length())
+        return bits.view(np.int64)

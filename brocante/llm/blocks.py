@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import zstandard
 
-from brocante.llm.arrays import runs
+from brocante.llm.arrays import runs, starts_of
 from brocante.llm.batches import Columns
 
 BLOCK_SCHEMA = "shard int, size bigint, block binary"
 
 # A value that does not fit in three bytes is marked by this one, and stored in full at the end.
 _ESCAPE = (1 << 24) - 1
+# Short repeats among such bytes are mere chance, and looking for them costs time.
+_CODING = {"min_match": 7, "hash_log": 6}
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -21,43 +23,67 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
     A column that never falls is stored as its steps.
     """
-    parts, escaped, rising = [], [], []
-    for column in columns:
-        values = column.astype("<i8", copy=False)
-        rising.append((values[1:] >= values[:-1]).all())
-        if rising[-1]:
-            values = np.diff(values, prepend=0)
-        codes = np.minimum(values.view("<u8"), _ESCAPE)
-        parts += [codes.view(np.uint8)[byte::8].copy() for byte in range(3)]
-        escaped.append(values[codes == _ESCAPE].tobytes())
-    parts.append(b"".join(escaped))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
-    coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
-    header = np.array([len(columns), len(columns[0]), (1 << np.flatnonzero(rising)).sum()], "<i4")
-    return b"".join([header.tobytes(), *coded, stream.flush()])
+    return _pack_runs(columns, np.array([len(columns[0])]))[0]
 
 
 def unpack(blocks: Sequence[bytes]) -> np.ndarray:
     """The columns of some blocks, one block after the other."""
     headers = [np.frombuffer(block, "<i4", 3).tolist() for block in blocks]
-    values, start = np.zeros((headers[0][0], sum(length for _, length, _ in headers)), "<i8"), 0
+    values, start = np.empty((headers[0][0], sum(length for _, length, _ in headers)), "<i8"), 0
+    decompressor = zstandard.ZstdDecompressor()
     for block, (width, length, rising) in zip(blocks, headers):
-        data = np.frombuffer(zstandard.decompress(block[12:]), np.uint8)
-        planes, escaped = np.split(data, [3 * width * length])
+        data = np.frombuffer(decompressor.decompress(block[12:]), np.uint8)
+        planes = data[: 3 * width * length].reshape(width, 3, length)
+        codes = planes[:, 2].astype(np.int32)
+        for byte in (1, 0):
+            codes <<= 8
+            codes |= planes[:, byte]
         part, start = values[:, start : start + length], start + length
-        for byte in range(3):
-            part.view(np.uint8)[:, byte::8] = planes.reshape(width, 3, length)[:, byte]
-        part[part == _ESCAPE] = escaped.view("<i8")
-        for number, column in enumerate(part):
+        part[:] = codes
+        part[codes == _ESCAPE] = data[planes.size :].view("<i8")
+        for number in range(width):
             if rising >> number & 1:
-                column.cumsum(out=column)
+                part[number].cumsum(out=part[number])
     return values
 
 
 def by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
     """Rows of `BLOCK_SCHEMA`: one block for each shard, with its rows in their present order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    starts, sizes = runs(shards[order])
-    columns = [column[order] for column in columns]
-    blocks = [pack([column[start:][:size] for column in columns]) for start, size in zip(starts, sizes)]
+    narrow = shards.astype(np.min_scalar_type(shards.max()))
+    order = np.argsort(narrow, kind="stable")
+    starts, sizes = runs(narrow.take(order))
+    blocks = _pack_runs((column.take(order) for column in columns), sizes)
     return {"shard": shards[order[starts]], "size": sizes, "block": blocks}
+
+
+def _pack_runs(columns: Iterable[np.ndarray], sizes: np.ndarray) -> list[bytes]:
+    """A block for each run of rows. Blocks are small, so all but the compression is done for all at once."""
+    planes, escaped, rising = zip(*[_split_bytes(column, sizes) for column in columns])
+    flags = sum(rises << number for number, rises in enumerate(rising))
+    headers = np.column_stack([np.full(len(sizes), len(planes)), sizes, flags]).astype("<i4")
+    planes = [memoryview(plane) for column in planes for plane in column]
+    coding = zstandard.ZstdCompressionParameters.from_level(1, **_CODING)
+    compressor, blocks = zstandard.ZstdCompressor(compression_params=coding), []
+    for header, start, size, *in_full in zip(headers, starts_of(sizes).tolist(), sizes.tolist(), *escaped):
+        parts = [plane[start : start + size] for plane in planes] + [b"".join(in_full)]
+        stream = compressor.compressobj(sum(map(len, parts)))
+        coded = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+        blocks.append(b"".join([header.tobytes(), *coded, stream.flush()]))
+    return blocks
+
+
+def _split_bytes(column: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], list[bytes], np.ndarray]:
+    """The three bytes of a column's values; and by run, the values stored in full and whether it never falls."""
+    values, starts = column.astype("<i8", copy=False), starts_of(sizes)
+    falls = np.append(False, values[1:] < values[:-1])
+    falls[starts] = False
+    rising = ~np.logical_or.reduceat(falls, starts)
+    if rising.any():
+        before = np.append(0, values[:-1])
+        before[starts] = 0
+        values = values - before * np.repeat(rising, sizes)
+    large, codes = np.flatnonzero(values.view("<u8") >= _ESCAPE), values.astype(np.uint32)
+    codes[large] = _ESCAPE
+    in_full, edges = values[large].tobytes(), (8 * large.searchsorted(np.append(starts, len(values)))).tolist()
+    planes = [(codes >> 8 * byte).astype(np.uint8) for byte in range(3)]
+    return planes, [in_full[start:end] for start, end in zip(edges, edges[1:])], rising

@@ -15,13 +15,12 @@ from functools import partial
 from typing import TypeVar
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column
 
 from brocante.llm import blocks
-from brocante.llm.arrays import Lookup, list_column, ranges, row_hashes, runs, starts_of
+from brocante.llm.arrays import Lookup, Numbering, list_column, ranges, row_hashes, runs, starts_of
 from brocante.llm.batches import Columns, each_row
 from brocante.llm.words import Words
 
@@ -39,6 +38,8 @@ _NEGATIVE = np.int64(-1 << 63)
 _PROBE_STEP = 101
 # A task sums the scores of its shards by document, until it holds this many documents.
 _DOCUMENTS_HELD = 500_000
+# Likewise it sums the counts of its chunks by word.
+_WORDS_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ class Layout:
 
     def __init__(self, listed: Broadcast, hot_contexts: np.ndarray, shards: int) -> None:
         self._listed, self.shards = listed, shards
-        self._is_hot = Lookup(hot_contexts, np.ones(len(hot_contexts), bool), False)
-        self._places: Lookup | None = None
+        self._hot = Numbering(hot_contexts)
+        self._places: Numbering | None = None
 
     @property
     def listed_counts(self) -> np.ndarray:
@@ -93,23 +94,25 @@ class Layout:
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The code of each word."""
         if self._places is None:
-            self._places = Lookup(self._listed.value[0], np.arange(len(self.listed_counts)), -1)
+            self._places = Numbering(self._listed.value[0])
         places = self._places[hashes]
         return np.where(places < 0, hashes, places)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """The tokens in each text; and each token's three codes and its depth."""
         sizes, stream, places = tokenise(texts)
-        depth, codes = self._is_hot[stream[places - 1]] + np.int8(1), self.codes(stream)
-        after_hot = places[depth == 2]
-        depth[depth == 2] += self._is_hot[row_hashes(stream[after_hot - 2], stream[after_hot - 1])]
-        return sizes, [codes[places - 2], codes[places - 1], codes[places], depth]
+        depth, codes = (self._hot[stream[places - 1]] >= 0) + np.int8(1), self.codes(stream)
+        deeper = np.flatnonzero(depth == 2)
+        depth[deeper] += self._hot[row_hashes(stream[places[deeper] - 2], stream[places[deeper] - 1])] >= 0
+        firsts = places - 2
+        return sizes, [*[codes[place:].take(firsts) for place in range(3)], depth]
 
     def deal(self, columns: Sequence[np.ndarray], spread: np.ndarray) -> Columns:
         """Blocks of `trigrams` and further columns. At depth 3, ``spread`` helps draw the shard."""
         earlier, previous, _, depth = columns[:4]
         # Codes run from the most frequent word on, so they deal the heaviest ones out in turn.
-        keys = np.where(depth == 1, previous, row_hashes(previous, earlier, spread * (depth > 2)))
+        keys, deeper = previous.copy(), np.flatnonzero(depth > 1)
+        keys[deeper] = row_hashes(previous[deeper], earlier[deeper], spread[deeper] * (depth[deeper] > 2))
         return blocks.by_shard(keys.view(np.uint64) % np.uint64(self.shards), columns)
 
 
@@ -124,13 +127,25 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The count of each token, and an estimate of each context's, which only decides what is hot."""
+
+    def tallies(is_context: bool, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        return {"is_context": np.full(len(keys), is_context), "key": keys, "count": counts.astype(np.int64)}
+
+    sums = [np.zeros(0, np.int64)] * 2
     for chunk in chunks:
         _, stream, places = tokenise(chunk["text"])
         earlier, previous = (stream[places[::_PROBE_STEP] - back] for back in (2, 1))
-        contexts = np.append(previous, row_hashes(earlier, previous))
-        for is_context, keys, weight in ((False, stream[places], 1), (True, contexts, _PROBE_STEP)):
-            keys, counts = np.unique(keys, return_counts=True)
-            yield {"is_context": np.full(len(keys), is_context), "key": keys, "count": weight * counts}
+        contexts, counts = np.unique(np.append(previous, row_hashes(earlier, previous)), return_counts=True)
+        yield tallies(True, contexts, _PROBE_STEP * counts)
+        words, counts = map(np.append, sums, np.unique(stream[places], return_counts=True))
+        # A stable sort only has to merge the two ascending halves.
+        order = np.argsort(words, kind="stable")
+        starts, sizes = runs(words.take(order))
+        sums = [words.take(order[starts]), _run_sums(counts.take(order), starts + sizes)]
+        if len(starts) > _WORDS_HELD:
+            yield tallies(False, *sums)
+            sums = [column[:0] for column in sums]
+    yield tallies(False, *sums)
 
 
 def deal_counts(layout: Layout, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -167,8 +182,9 @@ def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums, is_common = np.bincount(ids, counts[rows]).astype(np.int64), depth[rows][firsts] >= order
         spectrum = np.bincount(sums[~is_common & (sums <= MAX_DISCOUNTED + 1)])
         spectra += [(order, count, number) for count, number in enumerate(spectrum.tolist())]
-        words = [column[rows][firsts[is_common]] * (3 - place <= order) for place, column in enumerate(grams)]
-        common.append([np.full(is_common.sum(), order), *words, sums[is_common]])
+        shared = firsts[is_common]
+        words = [column[rows][shared] * (3 - place <= order) for place, column in enumerate(grams)]
+        common.append([np.full(len(shared), order), *words, sums[is_common]])
     entries = pa.StructArray.from_arrays(np.concatenate(common, axis=1), ["order", *GRAM, "count"])
     yield {
         "shard": table["shard"][:1].combine_chunks(),
@@ -197,7 +213,8 @@ def _weigh_shard(listed: np.ndarray, discounts: Mapping[int, Discounts], row: pa
     def weigh(order: int, lower: np.ndarray) -> np.ndarray:
         """Store an order's tables. Takes each trigram's probability under the order below; gives its own."""
         ids, firsts = _groups(*grams[-order:])
-        context, sums = _numbered(row_hashes(*grams[-order:-1])[firsts]), np.bincount(ids, counts).astype(np.int64)
+        context, _ = _groups(*[column.take(firsts) for column in grams[-order:-1]])
+        sums = np.bincount(ids, counts).astype(np.int64)
         kept = discounts[order].kept(sums)
         total, all_kept, covered = (np.bincount(context, part) for part in (sums, kept, lower[firsts]))
         total = total + (total == all_kept)
@@ -234,8 +251,8 @@ def score_shards(
 
 
 def _by_document(ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
-    document, distinct = pd.factorize(ids, size_hint=len(ids) // 3)
-    return [distinct, *[np.bincount(document, figure) for figure in figures]]
+    document, firsts = _groups(ids)
+    return [ids.take(firsts), *[np.bincount(document, figure) for figure in figures]]
 
 
 def _scores(ids: np.ndarray, tokens: np.ndarray, score: np.ndarray, grams: Sequence[np.ndarray] = ()) -> Columns:
@@ -279,28 +296,27 @@ class _Shard:
         table, known = self._row[name][order - 2].as_py(), self._grams[-order:][: len(words)]
         logarithms = np.append(np.frombuffer(table["logarithms"]), default)
         places = np.append(blocks.unpack([table["places"]]), -1)
-        ids = _numbered(np.append(row_hashes(*known), row_hashes(*words)))[known.shape[1] :]
-        return logarithms[places[np.minimum(ids, len(places) - 1)]]
+        return logarithms.take(places.take(Numbering(row_hashes(*known))[row_hashes(*words)]))
 
 
 def _merged(*columns: np.ndarray) -> list[np.ndarray]:
     """Counted trigrams sorted by the low bits of their codes, with equal neighbours summed."""
     (earlier, previous, word, depth, counts), low = columns, (1 << 21) - 1
     order = np.argsort((previous & low) << 42 | (earlier & low) << 21 | word & low)
-    starts, sizes = runs(earlier[order], previous[order], word[order])
-    firsts, sums = order[starts], np.diff(counts[order].cumsum()[starts + sizes - 1], prepend=0)
-    return [earlier[firsts], previous[firsts], word[firsts], depth[firsts].astype(np.int8), sums]
+    grams = [column.take(order) for column in (earlier, previous, word)]
+    starts, sizes = runs(*grams)
+    depth, sums = depth.astype(np.int8).take(order), _run_sums(counts.take(order), starts + sizes)
+    return [*[column.take(starts) for column in (*grams, depth)], sums]
 
 
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """For each key, how many different ones come before its first occurrence."""
-    return pd.factorize(keys, size_hint=len(keys) // 2)[0]
+def _run_sums(counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.diff(counts.cumsum().take(ends - 1), prepend=0)
 
 
 def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each row's group of equal rows, and the first row of each group."""
-    ids = _numbered(row_hashes(*columns))
-    return ids, runs(np.maximum.accumulate(ids))[0]
+    groups = Numbering(row_hashes(*columns))
+    return groups.numbers, groups.firsts
 
 
 def _common_key(order: int, previous: np.ndarray | int, word: np.ndarray) -> np.ndarray:

@@ -5,9 +5,10 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
-from brocante.llm import katz, queries
+from brocante.llm import katz, queries, trigrams
 from brocante.llm.trigrams import Discounts
 from brocante.sources.tables import read_table
 from tests.llm.corpus import documents, plan_of, prose, words_of
@@ -61,6 +62,27 @@ def test_good_turing_discounts_of_a_worked_example():
     assert shares == pytest.approx([1, 4 / 9, 5 / 9, 2.5 / 3, 4 / 9, 5 / 9, 1])
 
 
+def word_counts_of_a_task(chunks):
+    parts = trigrams.count_words(pa.record_batch({"text": texts}) for texts in chunks)
+    rows = [row for part in parts for row in pa.table(part).to_pylist()]
+    return [(row["key"], row["count"]) for row in rows if not row["is_context"]]
+
+
+def test_a_task_sends_one_count_per_word_however_many_chunks_it_reads():
+    chunks = [[prose(n, 200, 50), ""] for n in range(10)]
+    expected = Counter(word for texts in chunks for text in texts for _, _, word in trigrams_of(text))
+    assert sorted(count for _, count in word_counts_of_a_task(chunks)) == sorted(expected.values())
+
+
+def test_a_task_that_holds_too_many_words_sends_them_early_and_loses_none(monkeypatch):
+    chunks = [[prose(n, 200, 500)] for n in range(10)]
+    whole = word_counts_of_a_task(chunks)
+    monkeypatch.setattr(trigrams, "_WORDS_HELD", 150)
+    parts = word_counts_of_a_task(chunks)
+    assert len(parts) > len(whole)
+    assert sum((Counter({key: count}) for key, count in parts), Counter()) == dict(whole)
+
+
 @pytest.mark.parametrize(("min_shards", "listed_words"), [(1, 10**6), (90, 40)])
 def test_scores_equal_the_dictionary_version_wherever_ngrams_are_kept(
     spark, eager_salting, monkeypatch, tmp_path, min_shards, listed_words

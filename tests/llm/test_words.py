@@ -1,15 +1,20 @@
 """Words, shingles and blocks against plain Python, on arbitrary input."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brocante.llm import blocks
+from brocante.llm.arrays import Numbering
 from brocante.llm.words import Words, shingles
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.text("aAbÉé\x00\xa0  \t\n\x0b\x1c😀", max_size=60), min_size=1, max_size=6)
+INTEGERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 40) | st.integers(2**24 - 3, 2**24 + 1)
 arbitrary = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -56,3 +61,32 @@ def test_words_of_letters_ignore_case_and_punctuation():
 def test_blocks_return_what_was_packed(rows):
     columns = np.array(rows, np.int64).reshape(-1, 2).T
     assert blocks.unpack([blocks.pack(columns)] * 2).tolist() == np.tile(columns, 2).tolist()
+
+
+@arbitrary
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 7, 70_000]), INTEGERS, INTEGERS), min_size=1))
+def test_each_shard_gets_its_own_rows_in_their_order(rows):
+    shards, *columns = np.array(rows, np.int64).T
+    dealt = blocks.by_shard(shards, columns)
+    assert dealt["shard"].tolist() == sorted(set(shards))
+    for shard, size, block in zip(dealt["shard"], dealt["size"], dealt["block"]):
+        own = [values for of, *values in rows if of == shard]
+        assert (size, blocks.unpack([block]).T.tolist()) == (len(own), own)
+
+
+def test_many_small_blocks_share_one_compressor():
+    with mock.patch.object(zstandard, "ZstdCompressor", wraps=zstandard.ZstdCompressor) as compressor:
+        dealt = blocks.by_shard(np.arange(5000) % 250, [np.arange(5000)])
+    assert (len(dealt["block"]), compressor.call_count) == (250, 1)
+
+
+@arbitrary
+@given(st.lists(INTEGERS), st.lists(INTEGERS), st.sampled_from([0, 3000]))
+def test_keys_are_numbered_as_a_dictionary_numbers_them(keys, others, more):
+    pool = np.random.default_rng(len(keys)).integers(-(2**63), 2**63 - 1, more).tolist()
+    keys, asked = keys + pool[::2] + pool[::3], others + keys + pool
+    expected = {key: number for number, key in enumerate(dict.fromkeys(keys))}
+    numbering = Numbering(np.array(keys, np.int64))
+    assert numbering.numbers.tolist() == [expected[key] for key in keys]
+    assert numbering.firsts.tolist() == sorted(np.unique(np.array(keys, np.int64), return_index=True)[1])
+    assert numbering[np.array(asked, np.int64)].tolist() == [expected.get(key, -1) for key in asked]
