@@ -7,6 +7,8 @@ A batch drawn from one bucket needs no padding, and no sequence crosses a docume
 
 from __future__ import annotations
 
+import json
+import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -33,6 +35,21 @@ _CHUNK_BYTES = 3 << 20
 _WORDS_AT_ONCE = 512
 _BLANKS = " \t\n\v\f\r"
 _DIVIDER = " \x01 "
+_SPELLED_AT_ONCE = 8192
+_CLOSING_SIGNS = '.,;:!?)"'
+# These steps make one piece of a run of letters, and treat each letter without regard to the others.
+_LETTERWISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def decompose(
@@ -102,13 +119,53 @@ def _packed(ids: Sequence[int] | np.ndarray) -> bytes:
     return np.asarray(ids, TOKEN_TYPE).tobytes()
 
 
+def _slices(words: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (words.slice(start, size) for start in range(0, len(words), size))
+
+
 def _split_ids(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
     offsets = (np.append(0, np.cumsum(lengths)) * TOKEN_TYPE.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), ids])
 
 
+class _Spelling(dict):
+    """For `str.translate`: each letter as a tokenizer hands it to its model, and a space for all else."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    @staticmethod
+    def suits(definition: str) -> bool:
+        """Whether a tokenizer has the `_LETTERWISE_STEPS`, and no added token that a plain word could hold."""
+        parts = json.loads(definition)
+        normalizers = (parts.get("normalizer") or {}).get("normalizers", [])
+        splitters = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        added = [set(token["content"]) - set(_CLOSING_SIGNS) for token in parts.get("added_tokens", [])]
+        return (
+            normalizers + splitters == _LETTERWISE_STEPS
+            and parts["model"].get("type") == "BPE"
+            and all(any(sign.isascii() and not sign.isalpha() for sign in signs) for signs in added)
+        )
+
+    def __missing__(self, point: int) -> str:
+        letter, spelled = chr(point), " "
+        # Hangul's jamo and a few letters beyond the basic plane merge with the letter before them.
+        may_merge = 0x1100 <= point <= 0x11FF or point > 0xFFFF
+        if letter.isalpha() and not may_merge and unicodedata.is_normalized("NFC", letter):
+            normal = self._tokenizer.normalizer.normalize_str(f"x{letter}x")
+            (piece, _), *further = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            if not further:
+                spelled = piece[1:-1]
+        self[point] = spelled
+        return spelled
+
+
 class _Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    """A tokenizer that, if it drops white space, encodes each distinct word only once.
+
+    Normalising and splitting cost a tokenizer more than its model does. Where a `_Spelling` suits it,
+    the letters of a *plain* word, which has nothing else but closing signs, go straight to the model.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -117,6 +174,7 @@ class _Encoder:
         apart = self._ids("One") + self._ids("two,") + self._ids("3")
         self._by_word = all(self._ids(f"One{gap}two,{gap}{gap}3") == apart for gap in _BLANKS)
         self._divider = self._ids(_DIVIDER)
+        self._spelling = _Spelling(self._tokenizer) if _Spelling.suits(definition) else None
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -137,10 +195,31 @@ class _Encoder:
         places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [self._together(new.slice(start, _WORDS_AT_ONCE)) for start in range(0, len(new), _WORDS_AT_ONCE)]
+        learned = [self._learn(words) for words in _slices(new, _SPELLED_AT_ONCE)]
         self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *learned])
         return self._word_ids.take(places)
 
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some words: first of a plain word's letters, then of whatever is left."""
+        if self._spelling is None:
+            return self._in_full(words)
+        tokenize, ids, lengths, left = self._tokenizer.model.tokenize, [], [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            stem = word.rstrip(_CLOSING_SIGNS)
+            spelled = stem.translate(self._spelling)
+            if " " in spelled:
+                stem = spelled = ""
+            tokens = tokenize(spelled)
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+            left.append(word[len(stem) :])
+        stems, rests = _split_ids(pa.py_buffer(_packed(ids)), np.array(lengths)), pa.array(left).dictionary_encode()
+        return pc.binary_join_element_wise(stems, self._in_full(rests.dictionary).take(rests.indices), b"")
+
+    def _in_full(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some words, by all steps of the tokenizer."""
+        return pa.concat_arrays([self._together(some) for some in _slices(words, _WORDS_AT_ONCE)])
+
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode words as one text with dividers, unless a word has the divider's id in it."""
         (text,) = pc.binary_join(list_column([len(words)], words), pa.scalar(_DIVIDER, words.type))

@@ -1,15 +1,19 @@
 """Power-of-two packing, by an exact round trip against the tokenizer itself."""
 
+import itertools
 import os
+import random
 import struct
 import zlib
 from collections import defaultdict
+from unittest import mock
 
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from brocante.llm import queries
-from brocante.llm.packing import bucket_by_length, decompose, write_buckets
+from brocante.llm.packing import _Encoder, bucket_by_length, decompose, write_buckets
 from brocante.sources.tables import read_table
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import documents, prose
@@ -46,6 +50,48 @@ def test_the_pieces_of_a_document_are_its_binary_digits_and_give_its_ids_back(sp
         assert {row.doc_tokens for row in own} == {total}
 
 
+def ids_without_end(tokenizer, text):
+    return packed_ids(tokenizer, text)[:-4]
+
+
+def assert_encoded_alike(tokenizer, texts):
+    found = _Encoder(tokenizer.to_str()).encode(pa.array(texts)).to_pylist()
+    assert found == [ids_without_end(tokenizer, text) for text in texts]
+
+
+def test_plain_words_are_not_normalised_and_split_one_by_one():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    parts = itertools.product(["The", "ré", "Über", "при", "漢"], "abcdeñß", "fghijklmno", ["", ".", ",", '?"'])
+    text, encoder = " ".join(map("".join, parts)), _Encoder(tokenizer.to_str())
+    with mock.patch.object(encoder, "_ids", wraps=encoder._ids) as in_full:
+        assert encoder.encode(pa.array([text])).to_pylist() == [ids_without_end(tokenizer, text)]
+    assert sum(len(call.args[0]) for call in in_full.call_args_list) < len(text) / 100
+
+
+def test_every_character_gets_the_ids_of_the_tokenizer():
+    signs = [chr(point) for point in range(0x17000) if not 0xD800 <= point <= 0xDFFF]
+    words = [f"{sign}e{sign}{sign}." for sign in signs]
+    texts = [" ".join(words[start : start + 500]) for start in range(0, len(words), 500)]
+    assert_encoded_alike(Tokenizer.from_file(tokenizer_file()), texts)
+
+
+def test_characters_that_affect_their_neighbours_get_the_ids_of_the_tokenizer():
+    # Made up for the test: jumbles of letters that merge or change length, signs and special tokens.
+    letters = "aEsΣİẞǅǺ각가Åक़́"
+    parts = [*letters, *"'.,)\"<1\x01\xa0    ", "'ll", "<|endoftext|>"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(2000)]
+    assert_encoded_alike(Tokenizer.from_file(tokenizer_file()), texts)
+
+
+def test_added_words_and_other_normalizers_are_honoured():
+    extended, rewriting = (Tokenizer.from_file(tokenizer_file()) for _ in range(2))
+    extended.add_tokens(["ocant", "qz."])
+    rewriting.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("ca", "k")])
+    for tokenizer in (extended, rewriting):
+        assert_encoded_alike(tokenizer, ["Brocante, aqz. cat"])
+
+
 def test_repeated_rows_get_their_own_sequences_whatever_the_partitioning(spark, tmp_path):
     rows = documents(spark, [(1, "a b"), (1, "a b"), (None, ""), (2, prose(2, 99))])
     sequences = bucket_by_length(decompose(rows, tokenizer_file(), 2))
