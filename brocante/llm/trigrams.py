@@ -9,9 +9,9 @@ does not exceed its depth is spread over shards, and Spark sums it up in the com
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain, groupby
 from typing import TypeVar
 
 import numpy as np
@@ -21,13 +21,14 @@ from pyspark.sql import Column
 
 from brocante.llm import blocks
 from brocante.llm.arrays import Lookup, Numbering, list_column, ranges, row_hashes, runs, starts_of
-from brocante.llm.batches import Columns, each_row
+from brocante.llm.batches import Columns, each_row, text_pieces
 from brocante.llm.words import Words
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 GRAM = ("earlier", "previous", "word")
 GRAM_SCHEMA = "earlier bigint, previous bigint, word bigint"
+IMPORT_KEY = ("order", "previous", "word")
 # Counts above this one are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
 
@@ -40,6 +41,9 @@ _PROBE_STEP = 101
 _DOCUMENTS_HELD = 500_000
 # Likewise it sums the counts of its chunks by word.
 _WORDS_HELD = 1_000_000
+# It unpacks and scores about this many tokens at a time.
+_TOKENS_HELD = 50_000
+_SUMS_PER_BATCH = 20_000
 
 
 @dataclass(frozen=True)
@@ -100,20 +104,27 @@ class Layout:
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """The tokens in each text; and each token's three codes and its depth."""
+        sizes, *columns = map(np.concatenate, zip(*map(self._piece_trigrams, text_pieces(texts))))
+        return sizes, columns
+
+    def deal(self, columns: Sequence[np.ndarray], spread: np.ndarray) -> Columns:
+        """Blocks of `trigrams` and further columns. At depth 3, ``spread`` helps draw the shard."""
+        return blocks.by_shard(self._shards_of(columns, spread), columns)
+
+    def _piece_trigrams(self, texts: pa.Array) -> list[np.ndarray]:
         sizes, stream, places = tokenise(texts)
         depth, codes = (self._hot[stream[places - 1]] >= 0) + np.int8(1), self.codes(stream)
         deeper = np.flatnonzero(depth == 2)
         depth[deeper] += self._hot[row_hashes(stream[places[deeper] - 2], stream[places[deeper] - 1])] >= 0
         firsts = places - 2
-        return sizes, [*[codes[place:].take(firsts) for place in range(3)], depth]
+        return [sizes, *[codes[place:].take(firsts) for place in range(3)], depth]
 
-    def deal(self, columns: Sequence[np.ndarray], spread: np.ndarray) -> Columns:
-        """Blocks of `trigrams` and further columns. At depth 3, ``spread`` helps draw the shard."""
+    def _shards_of(self, columns: Sequence[np.ndarray], spread: np.ndarray) -> np.ndarray:
         earlier, previous, _, depth = columns[:4]
         # Codes run from the most frequent word on, so they deal the heaviest ones out in turn.
         keys, deeper = previous.copy(), np.flatnonzero(depth > 1)
         keys[deeper] = row_hashes(previous[deeper], earlier[deeper], spread[deeper] * (depth[deeper] > 2))
-        return blocks.by_shard(keys.view(np.uint64) % np.uint64(self.shards), columns)
+        return (keys.view(np.uint64) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
 
 
 def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,13 +142,17 @@ def count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def tallies(is_context: bool, keys: np.ndarray, counts: np.ndarray) -> Columns:
         return {"is_context": np.full(len(keys), is_context), "key": keys, "count": counts.astype(np.int64)}
 
+    def tokens_and_probes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        _, stream, places = tokenise(texts)
+        earlier, previous = (stream[places[::_PROBE_STEP] - back] for back in (2, 1))
+        return stream[places], np.append(previous, row_hashes(earlier, previous))
+
     sums = [np.zeros(0, np.int64)] * 2
     for chunk in chunks:
-        _, stream, places = tokenise(chunk["text"])
-        earlier, previous = (stream[places[::_PROBE_STEP] - back] for back in (2, 1))
-        contexts, counts = np.unique(np.append(previous, row_hashes(earlier, previous)), return_counts=True)
+        tokens, probes = map(np.concatenate, zip(*map(tokens_and_probes, text_pieces(chunk["text"]))))
+        contexts, counts = np.unique(probes, return_counts=True)
         yield tallies(True, contexts, _PROBE_STEP * counts)
-        words, counts = map(np.append, sums, np.unique(stream[places], return_counts=True))
+        words, counts = map(np.append, sums, np.unique(tokens, return_counts=True))
         # A stable sort only has to merge the two ascending halves.
         order = np.argsort(words, kind="stable")
         starts, sizes = runs(words.take(order))
@@ -194,20 +209,18 @@ def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     }
 
 
-def weigh_shards(
+def weigh_shard(
     layout: Layout, discounts: Mapping[int, Discounts], tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Add to each shard's counts the probabilities and the backoff weights of orders 2 and 3.
+    """Add to a shard's counts the probabilities and the backoff weights of orders 2 and 3.
 
-    Both are listed in the order in which their n-grams and contexts first occur in the counts.
+    One row has the ``counts``, and each other the probability ``p`` of a common n-gram.
+    Both results are listed in the order in which their n-grams and contexts first occur in the counts.
     """
-    listed = discounts[1].kept(layout.listed_counts) / tokens
-    return map(partial(_weigh_shard, listed, discounts), each_row(batches))
-
-
-def _weigh_shard(listed: np.ndarray, discounts: Mapping[int, Discounts], row: pa.StructScalar) -> Columns:
-    *grams, depth, counts = blocks.unpack([row["counts"].as_py()])
-    *key, common_chances = [field.to_numpy() for field in row["imports"].values.flatten()]
+    table = pa.Table.from_batches(batches)
+    packed = table["counts"].drop_null().to_pylist()
+    *grams, depth, counts = blocks.unpack(packed)
+    *key, common_chances = [table[name].drop_null().to_numpy() for name in (*IMPORT_KEY, "p")]
     imported, probabilities, backoffs = Lookup(row_hashes(*key), common_chances, np.nan), [], []
 
     def weigh(order: int, lower: np.ndarray) -> np.ndarray:
@@ -224,11 +237,11 @@ def _weigh_shard(listed: np.ndarray, discounts: Mapping[int, Discounts], row: pa
         backoffs.append(_stored(backoff_weight(total, all_kept, covered)))
         return chances[ids]
 
-    of_words, unlisted = listed[np.maximum(grams[2], 0)], grams[2] < 0
+    of_words, unlisted = discounts[1].kept(layout.listed_counts[np.maximum(grams[2], 0)]) / tokens, grams[2] < 0
     of_words[unlisted] = imported[_common_key(1, 0, grams[2][unlisted])]
     weigh(3, weigh(2, of_words))
-    given = {name: [row[name].as_py()] for name in ("shard", "counts")}
-    return given | {"probabilities": [probabilities], "backoffs": [backoffs]}
+    given = {"shard": table["shard"][:1].combine_chunks(), "counts": packed}
+    yield given | {"probabilities": [probabilities], "backoffs": [backoffs]}
 
 
 def score_shards(
@@ -236,23 +249,71 @@ def score_shards(
 ) -> Iterator[Columns]:
     """By document, the sum of what a shard knows; and each trigram that the common tables finish.
 
+    Rows come shard by shard: first that of `weigh_shard`, if there is one, then the blocks of tokens.
     A sum has the code of `START`, which is never predicted, as its word.
     """
     listed = np.log10(np.append(np.nan, discounts.kept(layout.listed_counts[1:]) / tokens))
-    sums = [np.zeros(0, np.int64)] * 3
-    for row in each_row(batches):
-        more, open_trigrams = _Shard(row, listed).score(row["blocks"].as_py())
-        yield open_trigrams
-        sums = _by_document(*map(np.append, sums, more))
-        if len(sums[0]) > _DOCUMENTS_HELD:
-            yield _scores(*sums)
-            sums = [column[:0] for column in sums]
-    yield _scores(*sums)
-
+    sums = _Sums()
+    for _, rows in groupby(each_row(batches), lambda row: row["shard"].as_py()):
+        first = next(rows)
+        for more, open_trigrams in map(_Shard(first, listed).score, _bundles(chain([first], rows))):
+            yield open_trigrams
+            sums.add(*more)
+            if sums.documents > _DOCUMENTS_HELD:
+                yield from sums.rows()
+                sums = _Sums()
+    yield from sums.rows()
+
+
+def _bundles(rows: Iterable[pa.StructScalar]) -> Iterator[list[bytes]]:
+    """The blocks among some rows, in lists of about `_TOKENS_HELD` tokens."""
+    held, size = [], 0
+    for row in rows:
+        if (block := row["block"]).is_valid:
+            held.append(block.as_py())
+            size += row["size"].as_py()
+        if size >= _TOKENS_HELD:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+class _Sums:
+    """Tokens and scores by document. Those of new documents wait until it pays to number all anew."""
+
+    def __init__(self) -> None:
+        self._columns = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        self._waiting, self._waiting_rows = [], 0
+        self._merge()
 
-def _by_document(ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
-    document, firsts = _groups(ids)
-    return [ids.take(firsts), *[np.bincount(document, figure) for figure in figures]]
+    @property
+    def documents(self) -> int:
+        return len(self._columns[0])
+
+    def add(self, ids: np.ndarray, *figures: np.ndarray) -> None:
+        places = self._places[ids]
+        known, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        for total, figure in zip(self._columns[1:], figures):
+            np.add.at(total, places.take(known), figure.take(known))
+        if len(new):
+            self._waiting.append([column.take(new) for column in (ids, *figures)])
+            self._waiting_rows += len(new)
+        if self._waiting_rows > _DOCUMENTS_HELD // 4:
+            self._merge()
+
+    def rows(self) -> Iterator[Columns]:
+        """All sums, in small batches: the executor keeps room for the largest that it gets."""
+        self._merge()
+        for start in range(0, self.documents, _SUMS_PER_BATCH):
+            yield _scores(*[column[start : start + _SUMS_PER_BATCH] for column in self._columns])
+
+    def _merge(self) -> None:
+        ids, *figures = map(np.concatenate, zip(self._columns, *self._waiting))
+        self._waiting, self._waiting_rows = [], 0
+        document, firsts = _groups(ids)
+        self._columns = [ids.take(firsts), *[np.bincount(document, part).astype(part.dtype) for part in figures]]
+        self._places = Numbering(self._columns[0])
 
 
 def _scores(ids: np.ndarray, tokens: np.ndarray, score: np.ndarray, grams: Sequence[np.ndarray] = ()) -> Columns:
@@ -260,19 +321,20 @@ def _scores(ids: np.ndarray, tokens: np.ndarray, score: np.ndarray, grams: Seque
 
 
 class _Shard:
-    """A row of `weigh_shards`, or of nulls if it got no counts, and the listed words' logarithms."""
+    """A row of `weigh_shard`, or of nulls if it got no counts, and the listed words' logarithms."""
 
     def __init__(self, row: pa.StructScalar, listed: np.ndarray) -> None:
-        self._row, self._listed = row, listed
+        self._row, self._listed, self._tables = row, listed, {}
         self._grams = blocks.unpack([row["counts"].as_py()])[:3].copy() if row["counts"].is_valid else None
 
     def score(self, token_blocks: Sequence[bytes]) -> tuple[list[np.ndarray], Columns]:
-        """The settled tokens and the score of each document, and the trigrams that stay open."""
+        """The document, the settled tokens and the score of each run of tokens; and the trigrams that stay open."""
         *grams, depth, ids = blocks.unpack(token_blocks)
         log_p, is_open = self._evaluate(grams, depth)
         once = np.ones(is_open.sum())
         open_trigrams = _scores(ids[is_open], once, 0 * once, [column[is_open] for column in grams])
-        return _by_document(ids, ~is_open, log_p), open_trigrams
+        starts, sizes = runs(ids)
+        return [ids.take(starts), _run_sums(~is_open, starts + sizes), np.add.reduceat(log_p, starts)], open_trigrams
 
     def _evaluate(self, grams: Sequence[np.ndarray], depth: np.ndarray) -> tuple[np.ndarray, ...]:
         """Katz's recursion as far as the shard can take it, and for which tokens it is open."""
@@ -293,20 +355,26 @@ class _Shard:
     def _find(self, name: str, order: int, words: Sequence[np.ndarray], default: float) -> np.ndarray:
         if self._grams is None:
             return np.full(len(words[0]), default)
-        table, known = self._row[name][order - 2].as_py(), self._grams[-order:][: len(words)]
-        logarithms = np.append(np.frombuffer(table["logarithms"]), default)
-        places = np.append(blocks.unpack([table["places"]]), -1)
-        return logarithms.take(places.take(Numbering(row_hashes(*known))[row_hashes(*words)]))
+        if (name, order) not in self._tables:
+            self._tables[name, order] = self._unpack(name, order, len(words), default)
+        numbers, logarithms = self._tables[name, order]
+        return logarithms.take(numbers[row_hashes(*words)])
+
+    def _unpack(self, name: str, order: int, width: int, default: float) -> tuple[Numbering, np.ndarray]:
+        """The numbers of a table's n-grams or contexts, and their logarithms followed by the ``default``."""
+        table, keys = self._row[name][order - 2].as_py(), row_hashes(*self._grams[-order:][:width])
+        logarithms = np.append(np.frombuffer(table["logarithms"]).take(blocks.unpack([table["places"]])), default)
+        return Numbering(keys.take(runs(keys)[0])), logarithms
 
 
 def _merged(*columns: np.ndarray) -> list[np.ndarray]:
     """Counted trigrams sorted by the low bits of their codes, with equal neighbours summed."""
     (earlier, previous, word, depth, counts), low = columns, (1 << 21) - 1
     order = np.argsort((previous & low) << 42 | (earlier & low) << 21 | word & low)
-    grams = [column.take(order) for column in (earlier, previous, word)]
-    starts, sizes = runs(*grams)
-    depth, sums = depth.astype(np.int8).take(order), _run_sums(counts.take(order), starts + sizes)
-    return [*[column.take(starts) for column in (*grams, depth)], sums]
+    starts, sizes = runs(*[column.take(order) for column in (earlier, previous, word)])
+    sums, firsts = _run_sums(counts.take(order), starts + sizes), order.take(starts)
+    del order, starts, sizes
+    return [*[column.take(firsts) for column in (earlier, previous, word, depth.astype(np.int8))], sums]
 
 
 def _run_sums(counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
